@@ -1,0 +1,77 @@
+"""A trainable face detector: a linear model slid over the picture at several scales.
+
+Windows are described by integral channel features (Dollar et al., 2009): the mean of each colour
+and gradient channel in each cell of the window, which costs the same at any scale.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from tallyloom.media.faces import Box
+from tallyloom.media.pixels import oriented_gradients
+
+_CELLS = 5
+_ORIENTATIONS = 4
+_STEPS_PER_SIDE = 10
+_SAME_FACE_OVERLAP = 0.3
+
+
+def candidate_windows(height: int, width: int, min_size: int, scale_step: float) -> np.ndarray:
+    """Square ``(x, y, w, h)`` windows of growing size, a tenth of their side apart."""
+    windows = [np.empty((0, 4), np.intp)]
+    size = float(min_size)
+    while (side := int(size)) <= min(height, width):
+        stride = max(1, side // _STEPS_PER_SIDE)
+        x, y = np.mgrid[: width - side + 1 : stride, : height - side + 1 : stride].reshape(2, -1)
+        windows.append(np.column_stack([x, y, np.full((len(x), 2), side)]))
+        size *= scale_step
+    return np.concatenate(windows)
+
+
+def window_features(pixels: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """One row per window: cell means of four gradient directions and of red over blue."""
+    length, orientation = oriented_gradients(pixels, _ORIENTATIONS)
+    gradients = length[..., None] * (orientation[..., None] == np.arange(_ORIENTATIONS))
+    warmth = np.maximum(pixels[..., 0].astype(np.float64) - pixels[..., 2], 0)
+    channels = np.sqrt(np.dstack([gradients, warmth]) / 255)
+    integral = np.pad(channels, ((1, 0), (1, 0), (0, 0))).cumsum(axis=0).cumsum(axis=1)
+    cuts = windows[:, 2:3] * np.arange(_CELLS + 1) // _CELLS
+    corners = integral[(windows[:, 1:2] + cuts)[:, :, None], (windows[:, :1] + cuts)[:, None, :]]
+    sums = np.diff(np.diff(corners, axis=1), axis=2)
+    areas = np.diff(cuts)[:, :, None, None] * np.diff(cuts)[:, None, :, None]
+    return (sums / areas).reshape(len(windows), np.prod(sums.shape[1:]))
+
+
+def overlaps(windows: np.ndarray, box: Sequence[int]) -> np.ndarray:
+    """The intersection over union of each window with one box."""
+    box = np.asarray(box)
+    ends = np.minimum(windows[:, :2] + windows[:, 2:], box[:2] + box[2:])
+    shared = (ends - np.maximum(windows[:, :2], box[:2])).clip(0).prod(axis=1)
+    return shared / (windows[:, 2:].prod(axis=1) + box[2:].prod() - shared)
+
+
+@dataclass(frozen=True)
+class WindowDetector:
+    """Reports a face where at least ``min_neighbors`` overlapping windows score above 0."""
+
+    weights: Sequence[float]
+    bias: float
+    min_size: int = 50
+    scale_step: float = 1.1
+    min_neighbors: int = 5
+
+    def __call__(self, pixels: np.ndarray) -> list[Box]:
+        windows = candidate_windows(*pixels.shape[:2], self.min_size, self.scale_step)
+        margins = window_features(pixels, windows) @ self.weights + self.bias
+        hits = windows[np.argsort(-margins)[: np.count_nonzero(margins > 0)]]
+        boxes = []
+        while len(hits):
+            same_face = overlaps(hits, hits[0]) > _SAME_FACE_OVERLAP
+            if same_face.sum() >= self.min_neighbors:
+                boxes.append(tuple(hits[same_face].mean(axis=0).astype(int)))
+            hits = hits[~same_face]
+        return boxes

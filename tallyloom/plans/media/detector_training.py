@@ -1,0 +1,75 @@
+"""Training the sliding-window face detector from pictures whose faces are known."""
+
+from __future__ import annotations
+
+import zlib
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.media.batches import map_batches
+from tallyloom.media.decoding import ImageDecoder, decode_rgb
+from tallyloom.media.window_detector import (
+    WindowDetector,
+    candidate_windows,
+    overlaps,
+    window_features,
+)
+from tallyloom.ml.classifiers import fit_logistic, has_two_classes
+from tallyloom.ml.features import fit_standardizer
+from tallyloom.ml.selection import RAW_FEATURES, raw_coefficients, with_raw_features
+from tallyloom.ml.training import training_set
+from tallyloom.workspace import materialize
+
+# A window shows a face from the first overlap with it, and background below the second.
+FACE_OVERLAP = 0.6
+BACKGROUND_OVERLAP = 0.45
+
+
+class NothingToLearnError(ValueError):
+    """The pictures do not show both faces and background."""
+
+
+def train_window_detector(
+    annotated: DataFrame,
+    face_windows: int = 4,
+    background_windows: int = 16,
+    decode: ImageDecoder = decode_rgb,
+) -> WindowDetector:
+    """Fit a detector to pictures with an ``image`` and the ``boxes`` of their faces.
+
+    Neighbouring windows are nearly alike, so every picture contributes a repeatable draw of so
+    many face and background windows as examples.
+    """
+
+    def examples(content: bytes | None, boxes: list[dict] | None) -> list[list[tuple]] | None:
+        pixels = decode(content)
+        if pixels is None:
+            return None
+        windows = candidate_windows(*pixels.shape[:2], WindowDetector.min_size, WindowDetector.scale_step)
+        match = np.zeros(len(windows))
+        for box in boxes or []:
+            match = np.maximum(match, overlaps(windows, [box[side] for side in "xywh"]))
+        lots = np.random.default_rng(zlib.crc32(content))
+        faces = lots.permutation(np.flatnonzero(match >= FACE_OVERLAP))[:face_windows]
+        others = lots.permutation(np.flatnonzero(match < BACKGROUND_OVERLAP))[:background_windows]
+        labels = [1] * len(faces) + [0] * len(others)
+        return [list(zip(labels, window_features(pixels, windows[np.r_[faces, others]])))]
+
+    drawn = map_batches(
+        annotated.select("image", "boxes"),
+        ["image", "boxes"],
+        lambda *columns: list(map(examples, *columns)),
+        "examples array<struct<label: int, vector: array<double>>>",
+    )
+    listed = drawn.select(F.inline("examples")).withColumn("id", F.monotonically_increasing_id())
+    rows = with_raw_features(materialize(listed))
+    if not has_two_classes(rows):
+        raise NothingToLearnError("the pictures must show both faces and background")
+    standardizer = fit_standardizer(rows, RAW_FEATURES)
+    training = training_set(standardizer.transform(rows), "id")
+    model = fit_logistic(training, c=0.1, max_iterations=50, tolerance=1e-4)
+    weights, bias = raw_coefficients(PipelineModel([*standardizer.stages, model]))
+    return WindowDetector(weights.tolist(), bias)

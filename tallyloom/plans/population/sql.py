@@ -106,7 +106,8 @@ EDITED_RECORDS_WITH_LAST_EDIT_SQL = f"""
            max(content) FILTER (field = 'series') AS series,
            max(content) FILTER (field = 'value') AS value,
            max(content) FILTER (field = 'footnotes') AS footnotes,
-           max(content) FILTER (field = 'source') AS source, max(edit_id) AS last_edit_id
+           max(content) FILTER (field = 'source') AS source,
+           (SELECT max(edit_id) FROM accepted WHERE accepted.id = writes.id) AS last_edit_id
     FROM writes GROUP BY id"""
 
 EDITED_RECORDS_SQL = f"SELECT * EXCLUDE (last_edit_id) FROM ({EDITED_RECORDS_WITH_LAST_EDIT_SQL})"

@@ -25,6 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path as an escaped URI, which PyArrow can open inside a task."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
     system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")

@@ -1,34 +1,63 @@
-"""Media files that lie in folders, as tables of ``file_path`` and ``file_bytes``."""
+"""Media files that lie in folders, as tables with ``file_path`` and ``file_bytes``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.arrays import class_index
+from tallyloom.media.batches import map_batches
 from tallyloom.sources import filesystem
 from tallyloom.sources.stores import empty_table
 
 
-def read_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
-    """All non-empty files below the given subfolders of ``root``, with paths relative to it."""
-    folders = [f"{root}/{name}" for name in subfolders if filesystem.exists(spark, f"{root}/{name}")]
-    if not folders:
-        return empty_table(spark, StructType.fromDDL("file_path string, file_bytes binary"))
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+def read_class_folders(
+    spark: SparkSession, root: str, dataset: str, classes: Sequence[str]
+) -> DataFrame:
+    """The non-empty files in ``<root>/<dataset>/<class>``, with paths relative to ``root``.
+
+    Each has its folder's ``class_name``, and that name's place in ``classes`` as ``class_index``.
+    """
+    folders = [f"{root}/{dataset}/{name}" for name in classes]
+    present = [filesystem.literal_path(path) for path in folders if filesystem.exists(spark, path)]
+    if present:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+    else:
+        files = empty_table(spark, StructType.fromDDL("path string, content binary"))
     relative = F.substr("path", F.lit(len(filesystem.qualified(spark, root)) + 2))
-    return reader.load([filesystem.literal_path(folder) for folder in folders]).select(
-        relative.alias("file_path"), F.col("content").alias("file_bytes")
+    folder = F.substring_index(F.substr(relative, F.lit(len(dataset) + 2)), "/", 1)
+    return files.select(
+        relative.alias("file_path"),
+        folder.alias("class_name"),
+        class_index(folder, classes).alias("class_index"),
+        F.col("content").alias("file_bytes"),
     )
 
 
-def read_class_folders(
-    spark: SparkSession, root: str, dataset: str, classes: Sequence[str]
-) -> DataFrame:
-    """The files of ``<root>/<dataset>/<class>``, with ``class_name`` and its ``class_index``."""
-    files = read_files(spark, root, [f"{dataset}/{name}" for name in classes])
-    folder = F.substring_index(F.substr("file_path", F.lit(len(dataset) + 2)), "/", 1)
-    return files.withColumns({"class_name": folder, "class_index": class_index(folder, classes)})
+def read_files(named: DataFrame, root: str) -> DataFrame:
+    """Add the ``file_bytes`` at each row's ``file_path`` under ``root``; null if there is no file.
+
+    Executors open the files directly, so a folder of any size is never listed. A path that leads
+    out of ``root`` counts as missing.
+    """
+    location = filesystem.as_uri(named.sparkSession, root)
+
+    def convert(paths: list[str | None]) -> list[tuple[bytes] | None]:
+        system, folder = FileSystem.from_uri(location)
+
+        def read(path: str | None) -> tuple[bytes] | None:
+            if not path or ".." in path.split("/"):
+                return None
+            try:
+                with system.open_input_stream(f"{folder}/{path}", compression=None) as stream:
+                    return (stream.read(),)
+            except (FileNotFoundError, NotADirectoryError):
+                return None
+
+        return [read(path) for path in paths]
+
+    return map_batches(named, ["file_path"], convert, "file_bytes binary", keep_inputs=True)

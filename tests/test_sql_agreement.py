@@ -8,6 +8,10 @@ from tallyloom.plans.company import queries as company
 from tallyloom.plans.company import sql as company_sql
 from tallyloom.plans.films import queries as films
 from tallyloom.plans.films import sql as films_sql
+from tallyloom.plans.games import queries as games
+from tallyloom.plans.games import sql as games_sql
+from tallyloom.plans.media import queries as media
+from tallyloom.plans.media import sql as media_sql
 from tallyloom.plans.population import queries as population
 from tallyloom.plans.population import sql as population_sql
 from tallyloom.plans.shop import queries as shop
@@ -78,6 +82,11 @@ STATED_IN_SQL = {
     company.project_relations: company_sql.PROJECT_RELATIONS_SQL,
     company.named_parent_children: company_sql.NAMED_PARENT_CHILDREN_SQL,
     company.company_child_counts: company_sql.CHILD_COUNTS_SQL,
+    games.game_numeric_features: games_sql.NUMERIC_FEATURES_SQL,
+    games.game_label_codes: games_sql.LABEL_CODES_SQL,
+    games.game_description_tfidf: games_sql.DESCRIPTION_TFIDF_SQL,
+    media.balanced_subset: media_sql.BALANCED_SUBSET_SQL,
+    media.class_weights: media_sql.CLASS_WEIGHTS_SQL,
 }
 
 each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
