@@ -6,6 +6,7 @@ and gradient channel in each cell of the window, which costs the same at any sca
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,12 +22,17 @@ _SAME_FACE_OVERLAP = 0.3
 
 
 def candidate_windows(height: int, width: int, min_size: int, scale_step: float) -> np.ndarray:
-    """Square ``(x, y, w, h)`` windows of growing size, a tenth of their side apart."""
+    """Square ``(x, y, w, h)`` windows of growing size, at most a tenth of their side apart."""
+
+    def offsets(extent: int, side: int) -> np.ndarray:
+        """Evenly spaced from edge to edge, so that no strip of the picture goes unsearched."""
+        steps = math.ceil((extent - side) * _STEPS_PER_SIDE / side)
+        return np.linspace(0, extent - side, steps + 1).astype(np.intp)
+
     windows = [np.empty((0, 4), np.intp)]
     size = float(min_size)
     while (side := int(size)) <= min(height, width):
-        stride = max(1, side // _STEPS_PER_SIDE)
-        x, y = np.mgrid[: width - side + 1 : stride, : height - side + 1 : stride].reshape(2, -1)
+        x, y = np.reshape(np.meshgrid(offsets(width, side), offsets(height, side)), (2, -1))
         windows.append(np.column_stack([x, y, np.full((len(x), 2), side)]))
         size *= scale_step
     return np.concatenate(windows)

@@ -21,6 +21,11 @@ from tallyloom.workspace import materialize
 
 THRESHOLD = 0.5
 _SMALLEST_PROBABILITY = 1e-7
+_RUNNING_COUNTS = {
+    "point_no": "step",
+    "true_positives": "positives",
+    "false_positives": "negatives",
+}
 
 
 def decide(probability: Column, classes: Sequence[str]) -> tuple[Column, Column]:
@@ -96,18 +101,21 @@ def classification_report(cases: DataFrame) -> DataFrame:
 
 def roc_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score, from the highest, after a starting point without threshold."""
-    points = _operating_points(scores, by)
-    at_score = F.struct("point_no", F.col("score").alias("threshold"), "true_positives", "false_positives")
-    origin = at_score.withField("threshold", F.lit(None).cast("double"))
-    for count in ("point_no", "true_positives", "false_positives"):
-        origin = origin.withField(count, F.lit(0).cast("bigint"))
-    listed = F.when(F.col("point_no") == 1, F.array(origin, at_score)).otherwise(F.array(at_score))
-    totals = ("true_positives_total", "false_positives_total")
-    rates = {
-        "tpr": F.try_divide("true_positives", totals[0]),
-        "fpr": F.try_divide("false_positives", totals[1]),
-    }
-    return points.select(*by, F.inline(listed), *totals).withColumns(rates).drop(*totals)
+    points = _operating_points(scores, by).withColumnRenamed("score", "threshold")
+    start = points.groupBy(*by).agg(
+        *[F.lit(0).alias(count) for count in _RUNNING_COUNTS],
+        F.sum("positives").alias("true_positives_total"),
+        F.sum("negatives").alias("false_positives_total"),
+    )
+    return points.unionByName(start, allowMissingColumns=True).select(
+        *by,
+        "point_no",
+        "threshold",
+        "true_positives",
+        "false_positives",
+        F.try_divide("true_positives", "true_positives_total").alias("tpr"),
+        F.try_divide("false_positives", "false_positives_total").alias("fpr"),
+    )
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -161,5 +169,4 @@ def _operating_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(~F.col("positive")).alias("negatives"),
         F.lit(1).alias("step"),
     )
-    running = {"point_no": "step", "true_positives": "positives", "false_positives": "negatives"}
-    return running_totals(levels, running, [F.desc("score")], by)
+    return running_totals(levels, _RUNNING_COUNTS, [F.desc("score")], by)

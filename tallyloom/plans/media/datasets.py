@@ -16,6 +16,7 @@ from tallyloom.media.images import with_tensors
 from tallyloom.ml.sampling import SEED, random_order, stratified_split
 from tallyloom.operators.ordering import number_rows
 from tallyloom.sources.delimited import TextFormat
+from tallyloom.sources.filesystem import count_files
 from tallyloom.sources.media_folders import read_class_folders, read_files
 from tallyloom.sources.stores import Store
 from tallyloom.workspace import run_each
@@ -69,7 +70,8 @@ def load_image_folders(root: str, dataset: str, classes: Sequence[str], target:
     files = read_class_folders(target.spark, root, dataset, classes)
     stored = target.replace(f"{dataset}_tensors", with_tensors(files).dropna(subset="tensor"))
     loaded = stored.count()
-    logger.info("%s: loaded %d pictures, skipped %d", dataset, loaded, files.count() - loaded)
+    found = sum(count_files(target.spark, f"{root}/{dataset}/{name}") for name in classes)
+    logger.info("%s: loaded %d pictures, skipped %d", dataset, loaded, found - loaded)
     return stored
 
 

@@ -37,6 +37,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files below a folder, including the empty and hidden ones that Spark skips."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of one file, which is refused if it is larger than ``max_bytes``."""
     system, location = _locate(spark, path)

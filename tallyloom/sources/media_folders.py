@@ -52,11 +52,10 @@ def read_files(named: DataFrame, root: str) -> DataFrame:
         def read(path: str | None) -> tuple[bytes] | None:
             if not path or ".." in path.split("/"):
                 return None
-            try:
-                with system.open_input_stream(f"{folder}/{path}", compression=None) as stream:
-                    return (stream.read(),)
-            except (FileNotFoundError, NotADirectoryError):
+            if not system.get_file_info(f"{folder}/{path}").is_file:
                 return None
+            with system.open_input_stream(f"{folder}/{path}", compression=None) as stream:
+                return (stream.read(),)
 
         return [read(path) for path in paths]
 
