@@ -31,4 +31,7 @@ def has_type(value: Column, data_type: str) -> Column:
 
 def typed_value(value: Column, data_type: str) -> Column:
     """A variant as ``data_type``, or null if it holds another type: ``"12"`` is not 12."""
+    if data_type == "string":
+        # Any JSON value casts to a string, but only a string casts to binary.
+        return value.try_cast("binary").cast("string")
     return F.when(has_type(value, data_type), value.try_cast(data_type))

@@ -62,12 +62,3 @@ def map_decoded(
         return [None if media is None else describe(media) for media in map(decode, files)]
 
     return map_batches(rows, [column], convert, outputs, keep_inputs)
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Share a table of a few Parquet files among all cores; larger tables are left unshuffled.
-
-    Spark sizes scan tasks by bytes, which understates the work of decoding compressed media.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if len(files.inputFiles()) < cores else files

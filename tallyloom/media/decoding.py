@@ -103,14 +103,19 @@ def _unfilter(filters: np.ndarray, filtered: np.ndarray) -> np.ndarray:
 def _unfilter_by_diagonals(filters: np.ndarray, filtered: np.ndarray) -> np.ndarray:
     """A pixel needs only its left and upper neighbours, so a whole diagonal is rebuilt at once."""
     height, width, channels = filtered.shape
-    padded = np.zeros((height + 1, width + 1, channels), np.int16)
+    # With a zero border above and to the left, a diagonal is a slice of the flattened picture.
+    pixels = np.pad(filtered, ((1, 0), (1, 0), (0, 0))).astype(np.int16).reshape(-1, channels)
+    line = width + 1
     for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, up, corner = padded[y + 1, x], padded[y, x + 1], padded[y, x]
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        start = line + 1 + diagonal + top * width
+        own, left, up, corner = (
+            pixels[start - back :: width][: bottom - top] for back in (0, 1, line, line + 1)
+        )
+        rise, run = up - corner, left - corner
+        to_left, to_up, to_corner = abs(rise), abs(run), abs(rise + run)
         paeth = np.where(to_up <= to_corner, up, corner)
-        paeth = np.where((to_left <= to_up) & (to_left <= to_corner), left, paeth)
-        predicted = np.choose(filters[y, None], [0, left, up, (left + up) >> 1, paeth])
-        padded[y + 1, x + 1] = (filtered[y, x] + predicted) & 255
-    return padded[1:, 1:].astype(np.uint8)
+        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, paeth)
+        own += filters[top:bottom, None].choose([0, left, up, (left + up) >> 1, paeth])
+        own &= 255
+    return pixels.reshape(height + 1, line, channels)[1:, 1:].astype(np.uint8)

@@ -16,14 +16,19 @@ def resize_nearest(pixels: np.ndarray, size: int) -> np.ndarray:
 
 
 def resize_bilinear(pixels: np.ndarray, size: int) -> np.ndarray:
-    """A square picture of unrounded doubles, with pixel centres aligned and edges repeated."""
+    """A square picture of unrounded values, with pixel centres aligned and edges repeated.
 
-    def weights(side: int) -> np.ndarray:
-        centres = ((np.arange(size) + 0.5) * side / size - 0.5).clip(0, side - 1)
-        return np.maximum(0, 1 - abs(centres[:, None] - np.arange(side)))
-
-    planes = np.ascontiguousarray(pixels.transpose(2, 0, 1), np.float64)
-    return (weights(pixels.shape[0]) @ planes @ weights(pixels.shape[1]).T).transpose(1, 2, 0)
+    For bytes and a size of 64 or 128, every result fits single precision exactly.
+    """
+    values = pixels.astype(np.float32)
+    for axis in (1, 0):
+        side = values.shape[axis]
+        share, before = np.modf(((np.arange(size) + 0.5) * side / size - 0.5).clip(0, side - 1))
+        values, step = (values.take(before.astype(np.intp) + n, axis, mode="clip") for n in (0, 1))
+        step -= values
+        step *= np.expand_dims(share.astype(np.float32), (1 - axis, 2))
+        values += step
+    return values
 
 
 def pool(pixels: np.ndarray, size: int) -> np.ndarray:
@@ -35,21 +40,22 @@ def pool(pixels: np.ndarray, size: int) -> np.ndarray:
 
 def color_histogram(pixels: np.ndarray, bins: int = 32) -> np.ndarray:
     """Pixel counts in equal bins over 0..255, for each channel in turn."""
-    channels = pixels.shape[2]
-    slots = pixels.astype(np.intp) * bins // 256 + np.arange(channels) * bins
-    return np.bincount(slots.ravel(), minlength=channels * bins).astype(np.int32)
+    channels = (pixels * (bins / 256)).astype(np.uint8).reshape(-1, pixels.shape[2]).T
+    return np.concatenate([np.bincount(values, minlength=bins) for values in channels], dtype=np.int32)
 
 
 def oriented_gradients(pixels: np.ndarray, orientations: int) -> tuple[np.ndarray, np.ndarray]:
     """Per pixel, the length and the orientation bin of the longest gradient among its channels."""
-    values = pixels.astype(np.float64)
-    across, down = np.zeros_like(values), np.zeros_like(values)
+    values = pixels.astype(np.float32)
+    height, width, channels = values.shape
+    across, down = np.zeros((2, height, width, channels), np.float32)
     across[:, 1:-1] = values[:, 2:] - values[:, :-2]
     down[1:-1] = values[2:] - values[:-2]
-    strongest = (across * across + down * down).argmax(axis=2)[..., None]
-    gx, gy = (np.take_along_axis(part, strongest, axis=2)[..., 0] for part in (across, down))
-    angle = np.degrees(np.arctan2(gy, gx)) % 180
-    return np.sqrt(gx * gx + gy * gy), (angle * orientations / 180).astype(np.intp) % orientations
+    first_channel = np.arange(0, values.size, channels).reshape(height, width)
+    strongest = first_channel + (across * across + down * down).argmax(axis=2)
+    gx, gy = (part.take(strongest).astype(np.float64) for part in (across, down))
+    half_turns = np.arctan2(gy, gx) / np.pi
+    return np.sqrt(gx * gx + gy * gy), np.floor(half_turns * orientations).astype(int) % orientations
 
 
 def hog(pixels: np.ndarray, orientations: int = 8, cell: int = 8) -> np.ndarray:

@@ -15,7 +15,8 @@ import numpy as np
 from tallyloom.media.faces import Box
 from tallyloom.media.pixels import oriented_gradients
 
-_CELLS = 5
+_CELLS = 4
+_SHRINK = 2
 _ORIENTATIONS = 4
 _STEPS_PER_SIDE = 10
 _SAME_FACE_OVERLAP = 0.3
@@ -27,29 +28,40 @@ def candidate_windows(height: int, width: int, min_size: int, scale_step: float)
     def offsets(extent: int, side: int) -> np.ndarray:
         """Evenly spaced from edge to edge, so that no strip of the picture goes unsearched."""
         steps = math.ceil((extent - side) * _STEPS_PER_SIDE / side)
-        return np.linspace(0, extent - side, steps + 1).astype(np.intp)
+        return np.arange(steps + 1) * (extent - side) // max(steps, 1)
 
     windows = [np.empty((0, 4), np.intp)]
     size = float(min_size)
     while (side := int(size)) <= min(height, width):
-        x, y = np.reshape(np.meshgrid(offsets(width, side), offsets(height, side)), (2, -1))
-        windows.append(np.column_stack([x, y, np.full((len(x), 2), side)]))
+        x, y = offsets(width, side), offsets(height, side)
+        grid = np.full((len(y), len(x), 4), side)
+        grid[..., 0], grid[..., 1] = x, y[:, None]
+        windows.append(grid.reshape(-1, 4))
         size *= scale_step
     return np.concatenate(windows)
 
 
 def window_features(pixels: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """One row per window: cell means of four gradient directions and of red over blue."""
-    length, orientation = oriented_gradients(pixels, _ORIENTATIONS)
+    """One row per window: cell means of four gradient directions and of red over blue.
+
+    A ring of cells around the window is included, which tells a whole face from a part of one.
+    """
+    small = pixels[::_SHRINK, ::_SHRINK]
+    length, orientation = oriented_gradients(small, _ORIENTATIONS)
     gradients = length[..., None] * (orientation[..., None] == np.arange(_ORIENTATIONS))
-    warmth = np.maximum(pixels[..., 0].astype(np.float64) - pixels[..., 2], 0)
+    warmth = np.maximum(small[..., 0].astype(np.float64) - small[..., 2], 0)
     channels = np.sqrt(np.dstack([gradients, warmth]) / 255)
     integral = np.pad(channels, ((1, 0), (1, 0), (0, 0))).cumsum(axis=0).cumsum(axis=1)
-    cuts = windows[:, 2:3] * np.arange(_CELLS + 1) // _CELLS
-    corners = integral[(windows[:, 1:2] + cuts)[:, :, None], (windows[:, :1] + cuts)[:, None, :]]
-    sums = np.diff(np.diff(corners, axis=1), axis=2)
-    areas = np.diff(cuts)[:, :, None, None] * np.diff(cuts)[:, None, :, None]
-    return (sums / areas).reshape(len(windows), np.prod(sums.shape[1:]))
+
+    x, y, side, _ = windows.T[..., None]
+    cuts = side * np.arange(-1, _CELLS + 2) // _CELLS
+    rows = ((y + cuts) // _SHRINK).clip(0, small.shape[0])
+    columns = ((x + cuts) // _SHRINK).clip(0, small.shape[1])
+    corners = (rows * integral.shape[1])[:, :, None] + columns[:, None, :]
+    at_corners = integral.astype(np.float32).reshape(-1, integral.shape[2]).take(corners, axis=0)
+    sums = np.diff(np.diff(at_corners, axis=1), axis=2)
+    cell_area = np.square(side / _CELLS / _SHRINK, dtype=np.float32)
+    return sums.reshape(len(windows), np.prod(sums.shape[1:])) / cell_area
 
 
 def overlaps(windows: np.ndarray, box: Sequence[int]) -> np.ndarray:
@@ -72,7 +84,7 @@ class WindowDetector:
 
     def __call__(self, pixels: np.ndarray) -> list[Box]:
         windows = candidate_windows(*pixels.shape[:2], self.min_size, self.scale_step)
-        margins = window_features(pixels, windows) @ self.weights + self.bias
+        margins = window_features(pixels, windows) @ np.float32(self.weights) + self.bias
         hits = windows[np.argsort(-margins)[: np.count_nonzero(margins > 0)]]
         boxes = []
         while len(hits):

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.ml.sampling import SEED
 from tallyloom.ml.training import TrainingSet
@@ -38,7 +38,7 @@ class Boosting:
 
 
 class BoostingRun(NamedTuple):
-    """The errors after each boosting round, the round with the least, and the trees grown."""
+    """The errors after each boosting round, the round with the least, and the model up to it."""
 
     train_rmse: list[float]
     valid_rmse: list[float]
@@ -60,7 +60,8 @@ def boost_until_stalled(training: TrainingSet, valid: DataFrame, settings: Boost
         best = best_round(errors, settings.patience)
         last = min(best + settings.patience, settings.tree_limit)
         if last <= trees:
-            return BoostingRun(_rmse_per_round(model, training.rows)[:last], errors[:last], best, model)
+            training_errors = _rmse_per_round(model, training.rows)
+            return BoostingRun(training_errors[:last], errors[:last], best, first_trees(model, best))
         trees = min(2 * trees, settings.tree_limit)
 
 
@@ -75,5 +76,13 @@ def best_round(errors: list[float], patience: int) -> int:
     return best
 
 
+def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model as it stood after ``count`` trees. Only the JVM class has a constructor for it."""
+    grown = model._java_obj
+    build = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    trees, weights = grown.trees()[:count], grown.treeWeights()[:count]
+    return GBTRegressionModel(build(grown.uid(), trees, weights, model.numFeatures))
+
+
 def _rmse_per_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
     return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]

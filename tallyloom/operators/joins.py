@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from tallyloom.operators.partitioning import estimated_bytes
 
 HOT_KEY_ROWS = 200_000
 
@@ -16,11 +19,6 @@ _SALT = "_salt"
 _GROUP = "_group"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for stored tables is the size of their files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -48,9 +46,10 @@ def lookup_join(
         return rows.join(table, keys, how)
 
     salts = F.when(key_hash.isin(hot_hashes), 4 * settings.numShufflePartitions()).otherwise(1)
-    # Unlike a random number, the input partition stays the same when a lost task is run again,
-    # and unlike a hash of the row it also separates exact copies.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    # Unlike a random number, this stays the same when a lost task is run again. The partition id
+    # is part of it so that exact copies are separated too.
+    plain = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, NumericType | StringType)]
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *plain), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 

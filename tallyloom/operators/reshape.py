@@ -50,6 +50,14 @@ def stack_measures(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return rows.select(*keep, *doubles).unpivot(list(keep), list(columns), "measure", "value")
 
 
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies a plain column's expression into every later filter on it, but not a generator's.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def drop_matching(rows: DataFrame, pattern: str) -> DataFrame:
     """Drop the columns whose name starts with a match of the regular expression."""
     return rows.drop(*[column for column in rows.columns if re.match(pattern, column)])

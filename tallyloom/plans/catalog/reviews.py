@@ -17,7 +17,7 @@ from tallyloom.functions.numbers import round_half_even, stddev_from_sums
 from tallyloom.functions.text import contains_any
 from tallyloom.operators.grids import complete_grid, grid_cells
 from tallyloom.operators.ordering import number_rows, top_k, top_k_with_ties
-from tallyloom.operators.reshape import explode_children
+from tallyloom.operators.reshape import explode_children, with_column_once
 from tallyloom.workspace import materialize
 
 # A comment is negative if it contains one of these, even inside another word.
@@ -287,5 +287,5 @@ def _dated_reviews(
     products: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
     reviews = review_rows(products, ["review_date", *fields], keep)
-    dated = reviews.withColumn("reviewed_at", parse_instant(F.col("review_date")))
+    dated = with_column_once(reviews, "reviewed_at", parse_instant(F.col("review_date")))
     return dated.drop("review_date").dropna(subset="reviewed_at")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.documents import parse_object, typed_value
+from tallyloom.operators.partitioning import TEXT_WORTH_SPREADING, spread
+from tallyloom.operators.reshape import with_column_once
 from tallyloom.sources.stores import Source, Store, replace_all
 from tallyloom.workspace import materialize
 
@@ -80,8 +82,7 @@ def _parse(documents: DataFrame, collections: Mapping[str, Mapping[str, str]]) -
         ).alias(field)
         for field, kind in types.items()
     ]
-    return (
-        documents.where(collection.isin(list(collections)))
-        .withColumn("parsed", parse_object(F.col("body"), types))
-        .select("doc_id", collection, parsed.isNotNull().alias("is_valid"), *values, "body")
+    chosen = spread(documents.where(collection.isin(*collections)), "doc_id", TEXT_WORTH_SPREADING)
+    return with_column_once(chosen, "parsed", parse_object(F.col("body"), types)).select(
+        "doc_id", collection, parsed.isNotNull().alias("is_valid"), *values, "body"
     )

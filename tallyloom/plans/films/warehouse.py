@@ -15,7 +15,7 @@ from tallyloom.operators.constraints import Unique
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import number_rows
 from tallyloom.sources.delimited import TextFormat
-from tallyloom.sources.stores import FolderStore, Store
+from tallyloom.sources.stores import FolderStore, Store, replace_all
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.workspace import run_each
 
@@ -59,7 +59,7 @@ def build_warehouse(movies: DataFrame, ratings: DataFrame, target: FolderStore)
         DIM_MOVIE: lambda: _keyed_films(movies, first_key=1, load_no=1),
         DIM_USER: lambda: number_rows(ratings.select(*_RATING_COLUMNS), "user_key"),
     }
-    stored = run_each(target.spark, lambda name: target.replace(name, dimensions[name]()), dimensions)
+    stored = replace_all(target, dimensions)
     target.replace(FACT_RATINGS, rating_facts(stored[DIM_USER], stored[DIM_MOVIE]))
     facts = add_date_columns(target)
     keys = {DIM_MOVIE: "movie_key", DIM_USER: "user_key", FACT_RATINGS: "rating_key"}

@@ -14,6 +14,7 @@ from tallyloom.functions.text import number_list_stats, token_count
 from tallyloom.ml.features import Tfidf, impute_medians
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.partitioning import TEXT_WORTH_SPREADING, spread
 from tallyloom.workspace import materialize
 
 VOCABULARY_SIZE = 300
@@ -40,8 +41,8 @@ def label_codes(listings: DataFrame) -> DataFrame:
 def numeric_features(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The twelve numeric features. Missing, unparsable and infinite ones take the training median."""
     derived = _derived_features()
-    rows = listings.select(*keep, *[value.alias(name) for name, value in derived.items()],
-                           _is_training().alias("is_training"), *CODED_COLUMNS)
+    computed = _spread(listings).withColumns({**derived, "is_training": _is_training()})
+    rows = computed.select(*keep, *derived, "is_training", *CODED_COLUMNS)
     can_be_missing = [name for name in derived if dict(rows.dtypes)[name] == "double"]
     rows = materialize(rows.withColumns({name: finite(F.col(name)) for name in can_be_missing}))
     rows = impute_medians(rows, rows.where("is_training"), can_be_missing)
@@ -58,7 +59,12 @@ def fit_description_weights(
     listings: DataFrame, size: int = VOCABULARY_SIZE, stop_words: Sequence[str] = STOP_WORDS
 ) -> Tfidf:
     """TF-IDF weights of the most frequent words in the training descriptions."""
-    return Tfidf.fit(listings.where(_is_training()), "description", size, stop_words)
+    return Tfidf.fit(_spread(listings.where(_is_training())), "description", size, stop_words)
+
+
+def description_weights(listings: DataFrame, weights: Tfidf) -> DataFrame:
+    """One row per listing and vocabulary word in its description, with the word's weight."""
+    return weights.term_weights(_spread(listings), "description", "listing_id")
 
 
 def feature_vectors(listings: DataFrame) -> DataFrame:
@@ -91,5 +97,9 @@ def _derived_features() -> dict[str, Column]:
     }
 
 
+def _spread(listings: DataFrame) -> DataFrame:
+    return spread(listings, "listing_id", TEXT_WORTH_SPREADING)
+
+
 def _is_training() -> Column:
     return F.col("source_file") == "train"

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import clip
-from tallyloom.ml.boosting import Boosting, BoostingRun, boost_until_stalled
+from tallyloom.ml.boosting import Boosting, BoostingRun, boost_until_stalled, first_trees
 from tallyloom.ml.metrics import rmse
-from tallyloom.ml.sampling import holdout_split, random_order
-from tallyloom.ml.training import TrainingSet, training_set
+from tallyloom.ml.sampling import holdout_split, in_split, random_order
+from tallyloom.ml.training import training_set
 from tallyloom.plans.games.features import feature_vectors
 from tallyloom.plans.games.listings import usable_listings
 from tallyloom.sources.delimited import CSV_WITH_HEADER
 from tallyloom.sources.stores import FolderStore
-from tallyloom.workspace import materialize, run_each
+from tallyloom.workspace import materialize, run_steps
 
 logger = logging.getLogger(__name__)
 
@@ -35,29 +35,28 @@ def forecast_ratings(
     listings; a refit on all of them, saved and loaded again, predicts the test listings.
     """
     labelled, unlabelled = _split_features(listings)
-    training, run = _search_tree_count(labelled, settings)
-
-    def fit_best(scope: str) -> GBTRegressionModel:
-        if scope == "all":
-            return settings.fit(training_set(labelled, "listing_id"), run.best_round)
-        stopped_there = run.model.getNumTrees == run.best_round
-        return run.model if stopped_there else settings.fit(training, run.best_round)
-
-    models = run_each(target.spark, fit_best, ("train", "all"))
+    everything = training_set(labelled, "listing_id")
+    steps = {"search": lambda: _search_tree_count(labelled, settings)}
+    if settings.tree_limit <= settings.patience:
+        # So few trees are cheaper to grow during the search, and cut back, than to wait for.
+        steps["refit"] = lambda: settings.fit(everything, settings.tree_limit)
+    done = run_steps(target.spark, steps)
+    run = done["search"]
+    refit = done["refit"] if "refit" in done else settings.fit(everything, run.best_round)
     with target.folder(MODEL).new_version() as path:
-        models["all"].save(path)
+        first_trees(refit, run.best_round).save(path)
     forecast = materialize(_predict(GBTRegressionModel.load(path), unlabelled))
     submission = forecast.select("app_id", "prediction").toDF("ID", "Average User Rating")
     CSV_WITH_HEADER.publish(submission, target.folder(SUBMISSION))
-    return _predict(models["train"], labelled).unionByName(forecast)
+    return _predict(run.model, labelled).unionByName(forecast)
 
 
 def boosting_history(listings: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
     """Training and held-out error after every boosting round, beside that of the training mean."""
     labelled, _ = _split_features(listings)
-    training, run = _search_tree_count(labelled, settings)
-    mean = training.rows.agg(F.avg("label")).first()[0]
-    baseline = _held_out(labelled).agg(rmse(F.col("label"), F.lit(mean))).first()[0]
+    run = _search_tree_count(labelled, settings)
+    mean = in_split(labelled, "train").agg(F.avg("label")).first()[0]
+    baseline = in_split(labelled, "valid").agg(rmse(F.col("label"), F.lit(mean))).first()[0]
     rows = [
         (round_no, *errors, baseline, round_no == run.best_round, settings.tree_limit)
         for round_no, errors in enumerate(zip(run.train_rmse, run.valid_rmse), start=1)
@@ -78,16 +77,12 @@ def _split_features(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled, vectors.where(~has_label).withColumn("split", F.lit("test"))
 
 
-def _search_tree_count(labelled: DataFrame, settings: Boosting) -> tuple[TrainingSet, BoostingRun]:
-    training = training_set(labelled.where(F.col("split") == "train"), "listing_id")
-    run = boost_until_stalled(training, _held_out(labelled), settings)
+def _search_tree_count(labelled: DataFrame, settings: Boosting) -> BoostingRun:
+    training = training_set(in_split(labelled, "train"), "listing_id")
+    run = boost_until_stalled(training, in_split(labelled, "valid"), settings)
     best_error = run.valid_rmse[run.best_round - 1]
     logger.info("best boosting round %d, held-out RMSE %.4f", run.best_round, best_error)
-    return training, run
-
-
-def _held_out(labelled: DataFrame) -> DataFrame:
-    return labelled.where(F.col("split") == "valid")
+    return run
 
 
 def _predict(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:

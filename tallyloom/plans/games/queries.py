@@ -28,8 +28,7 @@ def game_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each of the 300 most frequent words in each description."""
     listings = usable_listings(_listings(spark, data_dir))
-    weights = features.fit_description_weights(listings)
-    return weights.term_weights(listings, "description", "listing_id")
+    return features.description_weights(listings, features.fit_description_weights(listings))
 
 
 def game_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

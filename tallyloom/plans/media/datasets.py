@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import class_index
 from tallyloom.media.audio import with_clip_properties
-from tallyloom.media.batches import spread
 from tallyloom.media.images import with_tensors
 from tallyloom.ml.sampling import SEED, random_order, stratified_split
 from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.partitioning import pack_small_files, spread
 from tallyloom.sources.delimited import TextFormat
 from tallyloom.sources.filesystem import count_files
 from tallyloom.sources.media_folders import read_class_folders, read_files
@@ -38,7 +38,7 @@ SPLIT_PERCENTAGES = {
 def files_of(media: DataFrame, datasets: Sequence[str], *columns: str) -> DataFrame:
     """The id, bytes and further columns of the files of some datasets, ready to be decoded."""
     chosen = media.where(F.col("dataset").isin(*datasets))
-    return spread(chosen.select("file_id", *columns, "file_bytes"))
+    return spread(chosen.select("file_id", *columns, "file_bytes"), "file_id")
 
 
 def labelled_files(
@@ -67,10 +67,10 @@ def split_datasets(
 
 def load_image_folders(root: str, dataset: str, classes: Sequence[str], target: Store) -> DataFrame:
     """Store one labelled tensor per readable picture under ``<root>/<dataset>/<class>``."""
-    files = read_class_folders(target.spark, root, dataset, classes)
+    found = sum(count_files(target.spark, f"{root}/{dataset}/{name}") for name in classes)
+    files = pack_small_files(read_class_folders(target.spark, root, dataset, classes), found)
     stored = target.replace(f"{dataset}_tensors", with_tensors(files).dropna(subset="tensor"))
     loaded = stored.count()
-    found = sum(count_files(target.spark, f"{root}/{dataset}/{name}") for name in classes)
     logger.info("%s: loaded %d pictures, skipped %d", dataset, loaded, found - loaded)
     return stored
 
@@ -82,7 +82,7 @@ def load_clip_manifest(manifest_csv: str, root: str, target: Store) -> DataFrame
     """
     text = TextFormat(header=True, null_mark="\\N", line_end=None)
     manifest = text.read(target.spark, manifest_csv, "Filename string, Class string")
-    named = read_files(spread(manifest.toDF("file_path", "label")), root)
+    named = read_files(spread(manifest.toDF("file_path", "label"), "file_path"), root)
     readable = F.col("sample_rate").isNotNull()
     status = F.when(readable, "ok").when(F.col("file_bytes").isNull(), "missing")
     clips = with_clip_properties(named).withColumns(

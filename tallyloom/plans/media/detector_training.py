@@ -62,7 +62,7 @@ def train_window_detector(
         annotated.select("image", "boxes"),
         ["image", "boxes"],
         lambda *columns: list(map(examples, *columns)),
-        "examples array<struct<label: int, vector: array<double>>>",
+        "examples array<struct<label: int, vector: array<float>>>",
     )
     listed = drawn.select(F.inline("examples")).withColumn("id", F.monotonically_increasing_id())
     rows = with_raw_features(materialize(listed))

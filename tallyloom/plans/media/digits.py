@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arrays import argmax, class_index, one_hot
 from tallyloom.media.images import with_gray_pixels
 from tallyloom.ml.classifiers import ConstantModel, fit_dense_network, with_probabilities
-from tallyloom.ml.sampling import holdout_split
-from tallyloom.ml.selection import in_split, store_evaluation
+from tallyloom.ml.sampling import holdout_split, in_split
+from tallyloom.ml.selection import store_evaluation
 from tallyloom.ml.training import loss_history, training_set
 from tallyloom.plans.media.datasets import DIGITS, files_of, labelled_files
 from tallyloom.sources.stores import Store

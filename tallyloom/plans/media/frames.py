@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import data_url_text, percent_caption, strict_unbase64
-from tallyloom.media.batches import spread
 from tallyloom.media.faces import FaceFinder, with_face_boxes, with_face_crops, with_face_scores
 from tallyloom.media.models import ImageModel
 from tallyloom.ml.metrics import decide
+from tallyloom.operators.partitioning import spread
 from tallyloom.plans.media.datasets import MASKS
 from tallyloom.sources.stores import Store
 
@@ -26,7 +26,7 @@ def with_images(frames: DataFrame) -> DataFrame:
 
 def stored_pictures(deliveries: DataFrame) -> DataFrame:
     """The ``frame_id`` and ``image`` of every stored frame, once however often it was delivered."""
-    return with_images(spread(deliveries.select("frame_id", "payload").distinct()))
+    return with_images(spread(deliveries.select("frame_id", "payload").distinct(), "frame_id"))
 
 
 def with_detections(

@@ -12,7 +12,7 @@ from tallyloom.media.images import with_embeddings
 from tallyloom.media.models import LinearImageModel, load_image_model, shape_and_color
 from tallyloom.ml import metrics, selection
 from tallyloom.ml.classifiers import ConstantModel, has_two_classes
-from tallyloom.ml.sampling import class_balance, stratified_split
+from tallyloom.ml.sampling import class_balance, in_split, stratified_split
 from tallyloom.ml.training import map_vectors
 from tallyloom.plans.media.datasets import MASKS, SPLIT_PERCENTAGES, labelled_files
 from tallyloom.sources.stores import FolderStore, Store
@@ -33,7 +33,7 @@ def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
     scoring and a running camera stream can pick it up.
     """
     faces = weighted_faces(media, fixed_features)
-    training = selection.in_split(faces, "train")
+    training = in_split(faces, "train")
     if not has_two_classes(training):
         return store_predictions(with_only_class(faces), target)
     weights, bias = selection.raw_coefficients(selection.fit_best_logistic(faces, "file_id", len(MASKS)))
@@ -49,7 +49,7 @@ def weighted_faces(media: DataFrame, network: Callable[[np.ndarray], np.ndarray]
     faces = materialize(described.dropna(subset="vector"))
     ids = faces.select("file_id", "actual")
     splits = stratified_split(ids, "file_id", ["actual"], SPLIT_PERCENTAGES["masks"])
-    balance = materialize(class_balance(selection.in_split(splits, "train"), "actual"))
+    balance = materialize(class_balance(in_split(splits, "train"), "actual"))
     selection.report_rows("training classes", balance)
     weighted = splits.join(balance.select("actual", "weight"), "actual", "left").drop("actual")
     return faces.join(materialize(weighted), "file_id")
@@ -57,7 +57,7 @@ def weighted_faces(media: DataFrame, network: Callable[[np.ndarray], np.ndarray]
 
 def with_only_class(faces: DataFrame) -> DataFrame:
     """The prediction for faces whose training split has a single class: that class."""
-    model = ConstantModel.fit(selection.in_split(faces, "train"), len(MASKS))
+    model = ConstantModel.fit(in_split(faces, "train"), len(MASKS))
     return faces.withColumn("p_without_mask", F.lit(model.probabilities[1]))
 
 
@@ -77,7 +77,7 @@ def store_predictions(scored: DataFrame, target: Store) -> DataFrame:
     predictions = target.replace("predictions", decided)
     both = predictions.withColumn("probabilities", F.array(1 - probability, probability))
     selection.store_evaluation(both, "valid", target)
-    scores = selection.in_split(predictions, "valid").select(
+    scores = in_split(predictions, "valid").select(
         (F.col("label") == 1).alias("positive"), probability.alias("score")
     )
     selection.report_rows("validation", target.replace("validation_auc", metrics.roc_auc(scores)))

@@ -10,7 +10,7 @@ from tallyloom.functions.arrays import argmax, class_name
 from tallyloom.media.audio import with_mfcc
 from tallyloom.ml import selection
 from tallyloom.ml.classifiers import ConstantModel, has_two_classes, with_probabilities
-from tallyloom.ml.sampling import class_balance, stratified_split
+from tallyloom.ml.sampling import class_balance, in_split, stratified_split
 from tallyloom.plans.media.datasets import SENTIMENTS, files_of, labelled_files
 from tallyloom.sources.stores import FolderStore
 from tallyloom.workspace import materialize
@@ -30,7 +30,7 @@ def classify_sentiment(media: DataFrame, target: FolderStore) -> DataFrame:
     clips = features.join(_splits(features), "file_id")
     selection.report_rows("classes", class_balance(features, "actual"))
 
-    training = selection.in_split(clips, "train")
+    training = in_split(clips, "train")
     if has_two_classes(training):
         with target.folder(MODEL).new_version() as path:
             selection.fit_best_logistic(clips, "file_id", len(SENTIMENTS)).save(path)
@@ -51,6 +51,6 @@ def _splits(clips: DataFrame) -> DataFrame:
     """A fifth of each class is ``test``; of all other clips together, a fifth is ``valid``."""
     ids = clips.select("file_id", "label")
     first = stratified_split(ids, "file_id", ["label"], {"test": 20, "other": 80})
-    others = selection.in_split(first, "other").select("file_id")
+    others = in_split(first, "other").select("file_id")
     second = stratified_split(others, "file_id", [], {"train": 80, "valid": 20})
-    return materialize(selection.in_split(first, "test").drop("label").unionByName(second))
+    return materialize(in_split(first, "test").drop("label").unionByName(second))

@@ -15,6 +15,7 @@ from tallyloom.media.images import with_embeddings
 from tallyloom.ml import selection
 from tallyloom.ml.classifiers import fit_dense_network, has_two_classes, with_probabilities
 from tallyloom.ml.metrics import cross_entropy
+from tallyloom.ml.sampling import in_split
 from tallyloom.ml.training import map_vectors, training_set
 from tallyloom.plans.media import masks
 from tallyloom.plans.media.datasets import MASKS
@@ -68,7 +69,7 @@ def transfer_to_masks(
     validation loss, which the result names as ``stage``.
     """
     faces = masks.weighted_faces(media, network.trunk)
-    training = selection.in_split(faces, "train")
+    training = in_split(faces, "train")
     if not has_two_classes(training):
         predictions = masks.store_predictions(masks.with_only_class(faces), target)
         return predictions.withColumn("stage", F.lit("frozen"))
@@ -95,7 +96,7 @@ def transfer_to_masks(
     }
     scored = with_probabilities(tuned, faces.withColumn("features", array_to_vector("vector")), len(MASKS))
     scored = materialize(scored.withColumns(stages).drop("vector", "features", "probabilities"))
-    best = _best_stage(selection.in_split(scored, "valid"), list(stages))
+    best = _best_stage(in_split(scored, "valid"), list(stages))
     predictions = masks.store_predictions(scored.withColumnRenamed(best, "p_without_mask"), target)
     return predictions.withColumn("stage", F.lit(best))
 

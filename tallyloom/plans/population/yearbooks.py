@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import csv_record, is_csv_record
 from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.partitioning import TEXT_WORTH_SPREADING, spread
+from tallyloom.operators.reshape import with_column_once
 from tallyloom.sources.delimited import CSV_WITH_HEADER
 from tallyloom.sources.stores import FolderStore, Store
+from tallyloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +42,8 @@ _HEADER_LINE = 2
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """One record per well-formed data line, under the line's id. Missing footnotes are ''."""
-    return _data_rows(lines).select(F.col("line_id").alias("id"), *FIELDS).fillna("", "footnotes")
+    records = _with_fields(_data_lines(lines).where("well_formed"))
+    return records.select(F.col("line_id").alias("id"), *FIELDS).fillna("", "footnotes")
 
 
 def reload_records(lines: DataFrame, target: Store) -> int:
@@ -55,15 +59,14 @@ def repair_files(lines: DataFrame, target: FolderStore) -> DataFrame:
     Each file becomes a folder of CSV parts under its own name. Lines without exactly seven
     well-formed fields are stored apart, with their file and line number.
     """
-    rows = _data_rows(lines).select("file_name", "line_no", *FIELDS)
-    indexed = number_rows(rows, "row_index", ["line_no"], by=["file_name"], start=0)
-    repaired = indexed.select("file_name", "row_index", *FIELDS)
+    checked = materialize(_data_lines(lines).drop("line_id"))
+    indexed = number_rows(checked.where("well_formed"), "row_index", ["line_no"], ["file_name"], 0)
+    repaired = _with_fields(indexed).select("file_name", "row_index", *FIELDS)
     titled = repaired.sortWithinPartitions("file_name", "row_index").toDF(
         "file_name", "row_index", *header_titles(lines)
     )
     CSV_WITH_HEADER.publish(titled, target.folder(REPAIRED_FILES), partition_by=["file_name"])
-    malformed = lines.where((F.col("line_no") > _HEADER_LINE) & ~_well_formed())
-    target.replace(MALFORMED_LINES, malformed.select("file_name", "line_no", "line_text"))
+    target.replace(MALFORMED_LINES, checked.where(~F.col("well_formed")).drop("well_formed"))
     return repaired
 
 
@@ -88,6 +91,11 @@ def _well_formed() -> Column:
     return is_csv_record(F.col("line_text"), len(FIELDS))
 
 
-def _data_rows(lines: DataFrame) -> DataFrame:
-    data = lines.where((F.col("line_no") > _HEADER_LINE) & _well_formed())
-    return data.withColumn("record", csv_record(F.col("line_text"), FIELDS)).select("*", "record.*")
+def _data_lines(lines: DataFrame) -> DataFrame:
+    data = spread(lines.where(F.col("line_no") > _HEADER_LINE), "line_id", TEXT_WORTH_SPREADING)
+    return with_column_once(data, "well_formed", _well_formed())
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    split = lines.withColumn("record", csv_record(F.col("line_text"), FIELDS))
+    return split.select("*", "record.*")

@@ -38,7 +38,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files below a folder, including the empty and hidden ones that Spark skips."""
+    """The number of files below a folder, including the empty ones that Spark skips."""
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
 

@@ -112,9 +112,19 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
-def replace_all(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace several independent tables at once, and return their stored rows."""
-    return run_each(store.spark, lambda name: store.replace(name, tables[name]), tables)
+def replace_all(
+    store: Store, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Replace several independent tables side by side, and return their stored rows.
+
+    A table that takes Spark passes of its own to build can be given as a function.
+    """
+
+    def replace(name: str) -> DataFrame:
+        rows = tables[name]
+        return store.replace(name, rows if isinstance(rows, DataFrame) else rows())
+
+    return run_each(store.spark, replace, tables)
 
 
 def _layout(schema: StructType, partition_by: Sequence[str]) -> str:

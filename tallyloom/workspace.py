@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,10 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def run_steps(spark: SparkSession, steps: Mapping[Item, Callable[[], Result]]) -> dict[Item, Result]:
+    """Run independent Spark steps side by side. Once all have ended, a failed one raises."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = {name: pool.submit(in_session(step)) for name, step in steps.items()}
+    return {name: future.result() for name, future in running.items()}
+
+
 def run_each(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Run an independent Spark step for every item at once. A failed step raises its error."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
-    return {item: future.result() for item, future in running.items()}
+    """Run the same Spark step for every item, side by side."""
+    return run_steps(spark, {item: partial(step, item) for item in items})
