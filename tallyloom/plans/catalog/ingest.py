@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructField, StructType
 
 from tallyloom.operators.reshape import explode_children, flatten_structs
 from tallyloom.sources.delimited import CSV_WITH_HEADER
@@ -15,13 +17,31 @@ from tallyloom.sources.versions import VersionedFolder
 
 REQUIRED_FIELDS = ("product_id", "title", "description", "category", "price")
 REVIEW_FIELDS = ("rating", "comment_text", "review_date", "reviewer_name", "reviewer_email")
+# The fields that a camel-case service does not merely spell differently.
+_SERVICE_NAMES = {"product_id": "id", "comment_text": "comment", "review_date": "date"}
+
+
+def camel_case_name(field: str) -> str:
+    """A field's name in a service that writes ``discountPercentage`` and ``reviewerName``."""
+    first, *others = _SERVICE_NAMES.get(field, field).split("_")
+    return first + "".join(map(str.capitalize, others))
 
 
 def fetch_catalog(
-    spark: SparkSession, fetch: PageFetcher, export_dir: str, page_size: int = 30
+    spark: SparkSession,
+    fetch: PageFetcher,
+    export_dir: str,
+    page_size: int = 30,
+    service_name: Callable[[str], str] = str,
 ) -> DataFrame:
-    """Read all pages of the product service, and export them as CSV with nested fields as JSON."""
-    products = read_pages(spark, fetch, declared_schema("catalog_products"), "products", page_size)
+    """Read all pages of the product service, and export them as CSV with nested fields as JSON.
+
+    ``service_name`` gives the service's own name of each declared field, if that differs.
+    """
+    declared = declared_schema("catalog_products")
+    served = read_pages(spark, fetch, _renamed(declared, service_name), "products", page_size)
+    fields = [F.col(service_name(f.name)).cast(f.dataType).alias(f.name) for f in declared]
+    products = served.select("page_skip", *fields)
     nested = [field.name for field in products.schema if not isinstance(field.dataType, AtomicType)]
     flat = products.drop("page_skip").withColumns({name: F.to_json(name) for name in nested})
     CSV_WITH_HEADER.publish(flat, VersionedFolder(spark, export_dir))
@@ -53,3 +73,12 @@ def normalize_catalog(catalog: DataFrame, target: Store) -> dict[str, DataFrame]
     if lacking:
         raise ValueError(f"some products lack {', '.join(lacking)}")
     return replace_all(target, {"products": flat_products(catalog), "reviews": flat_reviews(catalog)})
+
+
+def _renamed(data_type: DataType, rename: Callable[[str], str]) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_renamed(data_type.elementType, rename))
+    if isinstance(data_type, StructType):
+        fields = [StructField(rename(f.name), _renamed(f.dataType, rename)) for f in data_type]
+        return StructType(fields)
+    return data_type

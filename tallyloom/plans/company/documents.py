@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.documents import parse_object, typed_value
@@ -56,6 +56,24 @@ class Company(NamedTuple):
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in ``<folder>/<collection>.json``, one per line, as a database exports them.
+
+    Object ids, written as ``{"$oid": "..."}``, become plain strings.
+    """
+    body = F.regexp_replace("value", r'\{\s*"\$oid"\s*:\s*("[0-9a-f]{24}")\s*\}', "$1")
+    # A cut-off document is no JSON, but it still starts with its id.
+    leading_id = F.regexp_extract("body", r'^\s*\{\s*"_id"\s*:\s*"([^"]+)"', 1)
+    doc_id = F.coalesce(F.nullif(leading_id, F.lit("")), F.get_json_object("body", "$._id"))
+    collections = [
+        spark.read.text(f"{folder}/{name}.json")
+        .select(body.alias("body"))
+        .select(doc_id.alias("doc_id"), F.lit(name).alias("collection_name"), "body")
+        for name in COLLECTION_FIELDS
+    ]
+    return reduce(DataFrame.unionByName, collections)
+
+
 def load_documents(documents: DataFrame, target: Store) -> DataFrame:
     """Replace the stored collections by those of an export, and return all its typed documents.
 

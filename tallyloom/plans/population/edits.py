@@ -31,10 +31,11 @@ _REQUIRED_FIELDS = tuple(field for field in FIELDS if field != "footnotes")
 
 
 def validate_requests(edits: DataFrame) -> DataFrame:
-    """Add ``is_valid``, the record fields of the body, and the ``named_fields`` that it holds.
+    """Every request once, with ``is_valid``, its record fields and the ``named_fields`` among them.
 
     A body must be a JSON object whose record fields are strings or null. A create also needs every
-    field but the footnotes; a delete needs no body.
+    field but the footnotes; a delete needs no body. The result is stored, so that bodies are
+    parsed only once.
     """
     body = F.col("parsed")
 
@@ -46,22 +47,23 @@ def validate_requests(edits: DataFrame) -> DataFrame:
     kind = F.col("edit_kind")
     valid = (kind == "delete") | (readable & ((kind == "update") | ((kind == "create") & complete)))
     named = F.array(*[F.when(body[field].isNotNull(), field) for field in FIELDS])
-    return edits.withColumn("parsed", parse_object(F.col("body"), FIELDS)).select(
+    parsed = edits.distinct().withColumn("parsed", parse_object(F.col("body"), FIELDS))
+    requests = parsed.select(
         *edits.columns,
         F.coalesce(valid, F.lit(False)).alias("is_valid"),
         F.array_compact(named).alias("named_fields"),
         *[typed_value(body[field], "string").alias(field) for field in FIELDS],
     )
+    return materialize(requests)
 
 
-def judge_requests(edits: DataFrame, live_ids: DataFrame, last_id: int) -> DataFrame:
-    """Every request once, validated, with its ``outcome`` and the ``affected_id``.
+def judge_requests(requests: DataFrame, live_ids: DataFrame, last_id: int) -> DataFrame:
+    """Add to every validated request its ``outcome`` and the ``affected_id``.
 
     ``live_ids`` holds the ``id`` of each record that exists before the first request, and
     ``last_id`` is the largest id ever used. The result is stored, as callers read it repeatedly.
     """
     edit_id, kind, valid = F.col("edit_id"), F.col("edit_kind"), F.col("is_valid")
-    requests = materialize(validate_requests(edits.distinct()))
     creates = number_rows(
         requests.where(valid & (kind == "create")), "affected_id", ["edit_id"], start=last_id + 1
     )
@@ -115,7 +117,7 @@ def apply_edits(edits: DataFrame, target: Store) -> dict[str, int]:
     The records are replaced last, so after a failure they are untouched and the job can be rerun.
     """
     records = target.read(RECORDS)
-    judged = judge_requests(edits, records, last_key(records, "id"))
+    judged = judge_requests(validate_requests(edits), records, last_key(records, "id"))
     counts = dict.fromkeys(OUTCOMES, 0) | dict(judged.groupBy("outcome").count().collect())
     target.replace(REFUSED_EDITS, refused_requests(judged))
     target.replace(RECORDS, merge_requests(records, judged))

@@ -53,7 +53,7 @@ def population_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request was applied, invalid or aimed at an unknown record."""
     ids = materialize(yearbooks.parse_records(_lines(spark, data_dir)).select("id"))
-    requests = read_table(spark, data_dir, "population_edits")
+    requests = edits.validate_requests(read_table(spark, data_dir, "population_edits"))
     judged = edits.judge_requests(requests, ids, last_key(ids, "id"))
     return judged.select("edit_id", "outcome", "affected_id")
 

@@ -11,7 +11,7 @@ from tallyloom.plans.population import edits
 from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
 from tallyloom.streaming.sinks import StreamTarget
 from tallyloom.streaming.sources import first_deliveries
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, run_steps
 
 
 def current_records(target: StreamTarget) -> DataFrame:
@@ -28,12 +28,12 @@ def start_record_edits(
     that batch, so a replay assigns the same ids. Deleted records stay behind as marks, which keeps
     their ids from being used again. Refused requests go to the output ``refused_edits``.
     """
-    table = target.table(RECORDS, "id")
+    table, refusals = target.table(RECORDS, "id"), target.log(edits.REFUSED_EDITS)
     never_edited = {"last_edit_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
     table.start_with(records.withColumns(never_edited))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch, before = materialize(batch), table.read(before=batch_id)
+        batch, before = edits.validate_requests(batch), table.read(before=batch_id)
         aimed_at = batch.select(F.col("record_id").alias("id")).distinct()
         touched = materialize(_live(before).join(aimed_at, "id", "left_semi"))
         judged = edits.judge_requests(batch, touched, last_key(before, "id"))
@@ -46,8 +46,12 @@ def start_record_edits(
             F.col("affected_id").alias("id"), F.lit(True).alias("is_deleted")
         )
         changed = kept.withColumn("is_deleted", F.lit(False))
-        target.log(edits.REFUSED_EDITS).write(edits.refused_requests(judged), batch_id)
-        table.upsert(changed.unionByName(removed, allowMissingColumns=True), batch_id)
+        changed = changed.unionByName(removed, allowMissingColumns=True)
+        writes = {
+            "refusals": lambda: refusals.write(edits.refused_requests(judged), batch_id),
+            "records": lambda: table.upsert(changed, batch_id),
+        }
+        run_steps(target.spark, writes)
 
     return target.start(first_deliveries(requests, "edit_id", horizon), merge)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyloom.sources.filesystem import literal_path
@@ -17,6 +18,14 @@ from tallyloom.sources.versions import VersionedFolder
 
 BATCHES_PER_SNAPSHOT = 32
 
+# RocksDB keeps state on disk instead of the heap, and uploads only what each batch changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -89,11 +98,15 @@ class StreamTarget:
 
     With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped. Without one it
     works off the files that are there, in several batches, and ends.
+
+    The job's state is cut into ``state_partitions``, by default one per core. Spark keeps that
+    number from the first start on, so name it if the cluster will grow.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def log(self, name: str) -> BatchLog:
         """An append-only output."""
@@ -109,4 +122,22 @@ class StreamTarget:
         """Start the job, passing each micro-batch and its id to ``handle``."""
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        # A stream copies the session's settings as it starts.
+        with _set(rows.sparkSession, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+
+
+@contextmanager
+def _set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -31,6 +31,15 @@ def test_fetched_products_equal_the_service_and_are_exported(spark, catalog, sto
     assert (exported.columns, exported.count()) == (catalog.columns, len(records))
 
 
+def test_a_camel_case_service_is_read_under_the_declared_names(spark, tmp_path):
+    product = {"id": 7, "meta": {"qrCode": "q"}, "reviews": [{"comment": "c", "reviewerName": "n"}]}
+    (tmp_path / "0.json").write_text(json.dumps({"products": [product], "total": 1}))
+    pages = fetch_from(f"{tmp_path}/{{skip}}.json")
+    row = ingest.fetch_catalog(spark, pages, f"{tmp_path}/csv", 30, ingest.camel_case_name).first()
+    assert (row.product_id, row.meta.qr_code) == (7, "q")
+    assert (row.reviews[0].comment_text, row.reviews[0].reviewer_name) == ("c", "n")
+
+
 def test_the_review_table_is_stored_beside_the_products(catalog, store, odd_dir):
     ingest.normalize_catalog(catalog, store)
     assert_matches_sql(store.read("reviews"), odd_dir, sql.FLAT_REVIEWS_SQL)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyloom.plans.company.documents import BROKEN_DOCUMENTS, Company, load_documents
+from tallyloom.plans.company.documents import BROKEN_DOCUMENTS, Company, load_documents, read_export
 from tallyloom.plans.company.maintenance import Maintenance
 from tallyloom.plans.company.reports import projects_with_owners
 from tallyloom.sources.tables import read_table
@@ -22,6 +22,17 @@ def test_each_collection_gets_a_table_and_broken_documents_keep_their_text(loade
     assert broken["20"] == "null"
 
 
+def test_a_database_export_is_read_with_its_object_ids(spark, tmp_path):
+    team, person, project = (f'{{"$oid": "{digit * 24}"}}' for digit in "abc")
+    (tmp_path / "departments.json").write_text(f'{{"name": "Data", "_id": {team}}}\n')
+    (tmp_path / "employees.json").write_text(f'{{"_id": {person}, "department_id": {team}}}\n')
+    (tmp_path / "projects.json").write_text(
+        f'{{"_id": {project}, "employee_id": {person}}}\n{{"_id": "cut off", "tit\n'
+    )
+    owned = projects_with_owners(Company.parse(read_export(spark, str(tmp_path))))
+    assert sorted(rows_of(owned)) == [("c" * 24, None, None, "Data"), ("cut off", None, None, None)]
+
+
 def test_each_change_sees_the_ones_before_it(loaded):
     script = Maintenance(loaded)
     script.close_department("Audit")
