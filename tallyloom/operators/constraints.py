@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup_join
+from tallyloom.workspace import materialize, run_each
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ class Unique:
     name: ClassVar[str] = "unique"
 
     def repeated_values(self, rows: DataFrame) -> DataFrame:
+        """The values that more than one row has."""
         counts = rows.dropna(subset=self.column).groupBy(self.column).agg(F.count("*").alias("_n"))
         return counts.where(F.col("_n") > 1).select(self.column)
 
@@ -75,6 +77,7 @@ class ForeignKey:
     name: ClassVar[str] = "foreign_key"
 
     def known_values(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The parent's distinct values, under the name of this rule's column."""
         return tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
 
 
@@ -97,25 +100,29 @@ class TableRules:
 def find_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]) -> DataFrame:
     """One row per table row and broken rule: ``table_name``, ``row_id``, ``column_name``, ``rule``.
 
-    The value rules of a table share one scan. Each other rule shuffles only the key and its own
-    column.
+    The value rules of a table share one scan. A uniqueness rule shuffles only its own column; the
+    repeated values are stored, so that when they are few the rows need no second shuffle.
     """
-    found = []
-    for name, table_rules in rules.items():
-        rows = tables[name]
+
+    def violations_in(name: str) -> DataFrame:
+        rows, table_rules = tables[name], rules[name]
         origin = [F.lit(name).alias("table_name"), F.col(table_rules.key).alias("row_id")]
         value_rules = table_rules.of_kind(ValueRule)
         breaches = F.array(*[F.when(rule.broken(), _label(rule)) for rule in value_rules])
         suspects = rows.where(_any_broken(value_rules))
-        found.append(suspects.select(*origin, F.explode(F.array_compact(breaches)).alias("breach")))
+        found = suspects.select(*origin, F.explode(F.array_compact(breaches)).alias("breach"))
         for rule in table_rules.of_kind(Unique | ForeignKey):
             filled = rows.select(*{table_rules.key, rule.column}).dropna(subset=rule.column)
             if isinstance(rule, Unique):
-                broken = lookup_join(filled, rule.repeated_values(rows), rule.column, "left_semi")
+                listed, how = materialize(rule.repeated_values(rows)), "left_semi"
             else:
-                broken = lookup_join(filled, rule.known_values(tables), rule.column, "left_anti")
-            found.append(broken.select(*origin, _label(rule).alias("breach")))
-    return reduce(DataFrame.unionByName, found).select("table_name", "row_id", "breach.*")
+                listed, how = rule.known_values(tables), "left_anti"
+            broken = lookup_join(filled, listed, rule.column, how)
+            found = found.unionByName(broken.select(*origin, _label(rule).alias("breach")))
+        return found.select("table_name", "row_id", "breach.*")
+
+    spark = next(iter(tables.values())).sparkSession
+    return reduce(DataFrame.unionByName, run_each(spark, violations_in, rules).values())
 
 
 def screen(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -128,7 +135,7 @@ def screen(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame])
     for number, rule in enumerate([*rules.of_kind(Unique), *rules.of_kind(ForeignKey)]):
         mark = f"_listed_{number}"
         if isinstance(rule, Unique):
-            listed = rule.repeated_values(rows)
+            listed = materialize(rule.repeated_values(rows))
             refusal = refusal.when(F.col(mark), "repeated_value")
         else:
             listed = rule.known_values(parents)

@@ -89,6 +89,13 @@ def alerts(products: DataFrame) -> DataFrame:
     return products.select(F.explode(F.array(*raised)).alias("alert"), *shown).dropna(subset="alert")
 
 
+def restocking_order(products: DataFrame, below: int = LOW_STOCK) -> DataFrame:
+    """All products that are low on stock, numbered from the emptiest shelf."""
+    shown = ("product_id", "title", "stock", "category", "price")
+    short = products.where(F.col("stock") < below).select(*shown)
+    return number_rows(short, "position", ["stock", "product_id"]).select("position", *shown)
+
+
 def with_stock_level(products: DataFrame) -> DataFrame:
     """Each product's price and discount beside its stock level."""
     return products.select(

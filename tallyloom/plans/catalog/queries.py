@@ -50,6 +50,11 @@ def product_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.alerts(_catalog(spark, data_dir))
 
 
+def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products with fewer than 20 in stock, lowest stock first."""
+    return inventory.restocking_order(_catalog(spark, data_dir))
+
+
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price and discount beside its stock level."""
     return inventory.with_stock_level(_catalog(spark, data_dir))

@@ -150,6 +150,11 @@ TOP_BRANDS_SQL = """
            count(*) AS product_count
     FROM catalog_products WHERE brand IS NOT NULL GROUP BY brand QUALIFY position <= 10"""
 
+LOW_STOCK_SQL = """
+    SELECT row_number() OVER (ORDER BY stock, product_id) AS position, product_id, title, stock,
+           category, price
+    FROM catalog_products WHERE stock < 20"""
+
 STOCK_LEVELS_SQL = """
     SELECT product_id, price, discount_percentage, stock,
            ['Critical', 'Low', 'Medium', 'High'][level_order] AS stock_level, level_order

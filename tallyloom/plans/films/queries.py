@@ -15,6 +15,11 @@ def ratings_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.build_warehouse(*_exports(spark, data_dir), target)
 
 
+def rating_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row and one surrogate key per user who rated anything."""
+    return warehouse.distinct_users(read_table(spark, data_dir, "movie_ratings"))
+
+
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated films among those with at least 50 ratings."""
     return reports.best_rated(*_exports(spark, data_dir))

@@ -10,6 +10,9 @@ DATED_RATINGS_SQL = r"""
            month(rating_date)::INTEGER AS rating_month, year(rating_date)::INTEGER AS rating_year
     FROM movie_ratings JOIN movies USING (movie_id)"""
 
+RATING_USER_DIMENSION_SQL = """
+    SELECT DISTINCT user_id, dense_rank() OVER (ORDER BY user_id) AS user_key FROM movie_ratings"""
+
 TOP_RATED_MOVIES_SQL = """
     SELECT row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, movie_id)::INTEGER AS position, *
     FROM (

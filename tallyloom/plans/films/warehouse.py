@@ -74,6 +74,11 @@ def rating_facts(dim_user: DataFrame, dim_movie: DataFrame) -> DataFrame:
     return number_rows(joined, "rating_key").select(*keys, *_RATING_COLUMNS, "title", "genres")
 
 
+def distinct_users(ratings: DataFrame) -> DataFrame:
+    """A user dimension with one row per user instead of one per rating, keyed in id order."""
+    return number_rows(ratings.select("user_id").distinct(), "user_key", ["user_id"])
+
+
 def with_rating_dates(ratings: DataFrame) -> DataFrame:
     """Add the UTC day, month and year of ``rated_at``; they are null where it is no valid time."""
     dated = ratings.withColumn("rating_date", parse_event_date(F.col("rated_at")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.ml.boosting import Boosting
+from tallyloom.operators.statistics import profile
 from tallyloom.plans.games import features, forecast
 from tallyloom.plans.games.listings import usable_listings
 from tallyloom.sources.stores import FolderStore
@@ -14,6 +15,12 @@ from tallyloom.sources.tables import read_table
 SHORT_RUN = Boosting(tree_limit=50)
 
 
+def game_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of nulls in each column of the labelled training listings."""
+    training = usable_listings(_listings(spark, data_dir)).dropna(subset="target")
+    return profile(training).select("column_name", "row_count", "null_count")
+
+
 def game_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve numeric model features of every usable listing."""
     listings = usable_listings(_listings(spark, data_dir))

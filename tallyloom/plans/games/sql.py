@@ -8,6 +8,12 @@ USABLE_LISTINGS_SQL = f"""
               END AS target
     FROM game_listings WHERE source_file = 'test' OR target IS NOT NULL"""
 
+MISSING_VALUES_SQL = f"""
+    SELECT column_name, row_count, row_count - filled AS null_count FROM (
+        SELECT count(*) AS row_count, count(COLUMNS(* EXCLUDE (unnamed_18)))
+        FROM ({USABLE_LISTINGS_SQL}) WHERE source_file = 'train'
+    ) UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (row_count))))"""
+
 LABEL_CODES_SQL = f"""
     SELECT column_name, label_value,
            row_number() OVER (PARTITION BY column_name ORDER BY label_value) - 1 AS code,

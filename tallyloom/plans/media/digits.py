@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import argmax, class_index, one_hot
@@ -40,14 +40,8 @@ def classify_digits(
     """
     files = labelled_files(media, "digits", DIGITS, "file_path")
     images = materialize(with_gray_pixels(files, SIDE).dropna(subset="pixels"))
-    known = images.where(~F.col("file_path").startswith(TEST_FOLDER)).select("file_id")
-    splits = holdout_split(known, ["file_id"], HELD_OUT_PERCENT)
-    rows = images.join(splits, "file_id", "left").select(
-        "file_id",
-        F.coalesce("split", F.lit("test")).alias("split"),
-        "label",
-        array_to_vector("pixels").alias("features"),
-    )
+    features = array_to_vector("pixels").alias("features")
+    rows = images.select("file_id", _split(images).alias("split"), "label", features)
     training = training_set(in_split(rows, "train"), "file_id", cost_per_value=hidden_layers[0])
     if training.count:
         model = fit_dense_network(training, [SIDE * SIDE, *hidden_layers, len(DIGITS)], iterations)
@@ -59,3 +53,11 @@ def classify_digits(
     predictions = target.replace("predictions", scored.withColumns(outcome))
     store_evaluation(predictions, "test", target)
     return predictions.select("file_id", "split", *outcome, "probabilities")
+
+
+def _split(images: DataFrame) -> Column:
+    """Only the ids are sorted; the pictures then compare theirs with the last one to train on."""
+    is_test = F.col("file_path").startswith(TEST_FOLDER)
+    known = holdout_split(images.where(~is_test).select("file_id"), ["file_id"], HELD_OUT_PERCENT)
+    last_trained = in_split(known, "train").agg(F.max("file_id")).first()[0]
+    return F.when(is_test, "test").when(F.col("file_id") <= last_trained, "train").otherwise("valid")

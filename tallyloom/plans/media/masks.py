@@ -14,6 +14,7 @@ from tallyloom.ml import metrics, selection
 from tallyloom.ml.classifiers import ConstantModel, has_two_classes
 from tallyloom.ml.sampling import class_balance, in_split, stratified_split
 from tallyloom.ml.training import map_vectors
+from tallyloom.operators.joins import lookup_join
 from tallyloom.plans.media.datasets import MASKS, SPLIT_PERCENTAGES, labelled_files
 from tallyloom.sources.stores import FolderStore, Store
 from tallyloom.workspace import materialize
@@ -32,7 +33,7 @@ def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
     The model becomes the next version in the store's ``mask_model`` folder, from where picture
     scoring and a running camera stream can pick it up.
     """
-    faces = weighted_faces(media, fixed_features)
+    faces = weighted_faces(media, fixed_features, target)
     training = in_split(faces, "train")
     if not has_two_classes(training):
         return store_predictions(with_only_class(faces), target)
@@ -43,16 +44,21 @@ def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
     return store_predictions(faces.withColumn("p_without_mask", probability), target)
 
 
-def weighted_faces(media: DataFrame, network: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Every readable, labelled face with its features, its split and its class's training weight."""
+def weighted_faces(
+    media: DataFrame, network: Callable[[np.ndarray], np.ndarray], target: Store
+) -> DataFrame:
+    """Every readable, labelled face with its features, its split and the weight of its class.
+
+    The counts and weights of the training classes are stored as ``class_balance``.
+    """
     described = with_embeddings(labelled_files(media, "masks", MASKS), network)
     faces = materialize(described.dropna(subset="vector"))
     ids = faces.select("file_id", "actual")
     splits = stratified_split(ids, "file_id", ["actual"], SPLIT_PERCENTAGES["masks"])
-    balance = materialize(class_balance(in_split(splits, "train"), "actual"))
+    balance = target.replace("class_balance", class_balance(in_split(splits, "train"), "actual"))
     selection.report_rows("training classes", balance)
-    weighted = splits.join(balance.select("actual", "weight"), "actual", "left").drop("actual")
-    return faces.join(materialize(weighted), "file_id")
+    weighted = lookup_join(splits, balance.select("actual", "weight"), "actual").drop("actual")
+    return materialize(faces.join(weighted, "file_id"))
 
 
 def with_only_class(faces: DataFrame) -> DataFrame:

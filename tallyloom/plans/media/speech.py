@@ -10,7 +10,7 @@ from tallyloom.functions.arrays import argmax, class_name
 from tallyloom.media.audio import with_mfcc
 from tallyloom.ml import selection
 from tallyloom.ml.classifiers import ConstantModel, has_two_classes, with_probabilities
-from tallyloom.ml.sampling import class_balance, in_split, stratified_split
+from tallyloom.ml.sampling import SEED, class_balance, in_split, stratified_split
 from tallyloom.plans.media.datasets import SENTIMENTS, files_of, labelled_files
 from tallyloom.sources.stores import FolderStore
 from tallyloom.workspace import materialize
@@ -27,8 +27,9 @@ def classify_sentiment(media: DataFrame, target: FolderStore) -> DataFrame:
     """Train, save and evaluate a sentiment model, and classify every labelled clip with it."""
     decoded = with_mfcc(labelled_files(media, "speech", SENTIMENTS)).dropna(subset="mfcc")
     features = materialize(decoded.withColumnRenamed("mfcc", "vector"))
-    clips = features.join(_splits(features), "file_id")
-    selection.report_rows("classes", class_balance(features, "actual"))
+    clips = materialize(features.join(_splits(features), "file_id"))
+    balance = target.replace("class_balance", class_balance(clips, "actual"))
+    selection.report_rows("classes", balance)
 
     training = in_split(clips, "train")
     if has_two_classes(training):
@@ -52,5 +53,5 @@ def _splits(clips: DataFrame) -> DataFrame:
     ids = clips.select("file_id", "label")
     first = stratified_split(ids, "file_id", ["label"], {"test": 20, "other": 80})
     others = in_split(first, "other").select("file_id")
-    second = stratified_split(others, "file_id", [], {"train": 80, "valid": 20})
-    return materialize(in_split(first, "test").drop("label").unionByName(second))
+    second = stratified_split(others, "file_id", [], {"train": 80, "valid": 20}, SEED + 1)
+    return in_split(first, "test").drop("label").unionByName(second)

@@ -68,7 +68,7 @@ def transfer_to_masks(
     The trunk runs once per picture. Every labelled face is classified by the stage with the lower
     validation loss, which the result names as ``stage``.
     """
-    faces = masks.weighted_faces(media, network.trunk)
+    faces = masks.weighted_faces(media, network.trunk, target)
     training = in_split(faces, "train")
     if not has_two_classes(training):
         predictions = masks.store_predictions(masks.with_only_class(faces), target)

@@ -1,4 +1,4 @@
-"""Searching and deleting records by region, series and year."""
+"""Looking records up by id, and searching and deleting them by region, series and year."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.changes import delete_where
 from tallyloom.operators.ordering import number_rows, top_k
-from tallyloom.plans.population.yearbooks import RECORDS
+from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
 from tallyloom.sources.stores import Store
 
 logger = logging.getLogger(__name__)
 
 MAX_PAGE_SIZE = 1000
 # Pages up to this position are found by a top-k; deeper ones need a distributed sort.
-SHALLOW_POSITIONS = 100_000
+SHALLOW_POSITIONS = 2 * MAX_PAGE_SIZE
 
 
 class UnfilteredDeleteError(ValueError):
@@ -66,6 +66,12 @@ def search(records: DataFrame, wanted: RecordFilter, offset: int = 0, limit: int
     return numbered.where(position.between(offset + 1, last)).select(position, *records.columns)
 
 
+def look_up(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per distinct wanted ``id``: whether it was ``found``, and if so its record."""
+    matched = ids.select("id").distinct().join(records.withColumn("found", F.lit(True)), "id", "left")
+    return matched.fillna(False, "found").select("id", "found", *FIELDS)
+
+
 def delete_matching(target: Store, doomed: RecordFilter, delete_all: bool = False) -> int:
     """Delete the stored records that match, and return their number.
 

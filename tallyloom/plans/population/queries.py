@@ -68,6 +68,13 @@ def population_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, pages)
 
 
+def population_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded record, if any, behind each id that a change request names."""
+    requests = read_table(spark, data_dir, "population_edits")
+    named = requests.select(F.col("record_id").alias("id")).dropna()
+    return filters.look_up(yearbooks.parse_records(_lines(spark, data_dir)), named)
+
+
 def population_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records after the delete requests, of which the unfiltered one is refused."""
     target = _loaded_store(spark, data_dir)

@@ -36,6 +36,11 @@ SEARCH_PAGES_SQL = f"""
     SELECT 'everything', row_number() OVER (ORDER BY id) AS position, * FROM records
     QUALIFY position BETWEEN 201 AND 300"""
 
+RECORD_LOOKUP_SQL = f"""
+    SELECT record_id AS id, records.id IS NOT NULL AS found, records.* EXCLUDE (id)
+    FROM (SELECT DISTINCT record_id FROM population_edits WHERE record_id IS NOT NULL)
+    LEFT JOIN ({RECORDS_SQL}) records ON records.id = record_id"""
+
 REMAINING_RECORDS_SQL = f"""
     SELECT * FROM ({RECORDS_SQL})
     WHERE (series ILIKE '%SHARE%(_)%' AND year = '2008') IS NOT TRUE

@@ -112,7 +112,8 @@ def export_tables(
         # The verdicts are fixed before the target changes, as a retried task would see new rows.
         judged = materialize(screen(arriving, rules[table], loaded).join(held, key, "left"))
         accepted = F.col("refusal").isNull()
-        target.append(table, judged.where(accepted & F.col("_held").isNull()).select(present.columns))
+        new = judged.where(accepted & F.col("_held").isNull())
+        target.append(table, new.select(present.columns))
         target.replace(f"{table}_refused", judged.where(~accepted).drop("_held"))
         loaded[table] = target.read(table)
         outcomes.append(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tallyloom.functions.text import to_data_url
 from tallyloom.media.faces import FaceFinder, with_face_boxes
 from tallyloom.streaming.frames import inspect_frames
 from tallyloom.streaming.sinks import BatchLog, KeyedTable, StreamTarget
@@ -35,6 +36,12 @@ def snapshots(target: StreamTarget) -> KeyedTable:
     return target.table("snapshots", "camera_id")
 
 
+def snapshots_for_display(target: StreamTarget) -> DataFrame:
+    """The current snapshots, with each image as a data URL that a web page can show."""
+    current = snapshots(target).read()
+    return current.withColumn("image", to_data_url(F.col("image"), "image/png"))
+
+
 def throttle(frames: DataFrame, min_gap: timedelta = MIN_FRAME_GAP) -> DataFrame:
     """Keep a frame only if it was captured at least ``min_gap`` after its camera's last kept one.
 

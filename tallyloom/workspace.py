@@ -51,6 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def run_steps(spark: SparkSession, steps: Mapping[Item, Callable[[], Result]]) -> dict[Item, Result]:
     """Run independent Spark steps side by side. Once all have ended, a failed one raises."""
     in_session = inheritable_thread_target(spark)

@@ -73,8 +73,9 @@ def test_the_mask_model_is_accurate_and_ready_for_scoring(spark, media, store):
     assert ((served.probability > 0.5) == served.label).mean() >= 0.8
 
 
-def test_each_mask_class_weighs_half_of_the_training_faces(media):
-    faces = masks.weighted_faces(media, masks.fixed_features).where("split = 'train'").toPandas()
+def test_each_mask_class_weighs_half_of_the_training_faces(media, store):
+    weighted = masks.weighted_faces(media, masks.fixed_features, store)
+    faces = weighted.where("split = 'train'").toPandas()
     assert faces.groupby("actual").weight.sum().tolist() == pytest.approx([len(faces) / 2] * 2)
 
 

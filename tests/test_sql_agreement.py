@@ -37,6 +37,7 @@ STATED_IN_SQL = {
     catalog.category_distribution: catalog_sql.CATEGORY_DISTRIBUTION_SQL,
     catalog.top_brands: catalog_sql.TOP_BRANDS_SQL,
     catalog.product_alerts: catalog_sql.PRODUCT_ALERTS_SQL,
+    catalog.low_stock: catalog_sql.LOW_STOCK_SQL,
     catalog.stock_levels: catalog_sql.STOCK_LEVELS_SQL,
     catalog.price_segments: catalog_sql.PRICE_SEGMENTS_SQL,
     catalog.category_segment_ratings: catalog_sql.CATEGORY_SEGMENT_RATINGS_SQL,
@@ -65,6 +66,7 @@ STATED_IN_SQL = {
     catalog.catalog_histograms: catalog_sql.CATALOG_HISTOGRAMS_SQL,
     catalog.category_box_stats: catalog_sql.CATEGORY_BOX_STATS_SQL,
     catalog.catalog_densities: catalog_sql.CATALOG_DENSITIES_SQL,
+    films.rating_user_dimension: films_sql.RATING_USER_DIMENSION_SQL,
     films.top_rated_movies: films_sql.TOP_RATED_MOVIES_SQL,
     films.most_rated_movies: films_sql.MOST_RATED_MOVIES_SQL,
     films.genre_ratings: films_sql.GENRE_RATINGS_SQL,
@@ -75,6 +77,7 @@ STATED_IN_SQL = {
     population.population_apply_edits: population_sql.EDITED_RECORDS_SQL,
     population.population_edit_outcomes: population_sql.EDIT_OUTCOMES_SQL,
     population.population_search: population_sql.SEARCH_PAGES_SQL,
+    population.population_record_lookup: population_sql.RECORD_LOOKUP_SQL,
     population.population_delete_where: population_sql.REMAINING_RECORDS_SQL,
     company.company_documents_load: company_sql.TYPED_DOCUMENTS_SQL,
     company.company_maintenance_run: company_sql.MAINTAINED_DOCUMENTS_SQL,
@@ -82,6 +85,7 @@ STATED_IN_SQL = {
     company.project_relations: company_sql.PROJECT_RELATIONS_SQL,
     company.named_parent_children: company_sql.NAMED_PARENT_CHILDREN_SQL,
     company.company_child_counts: company_sql.CHILD_COUNTS_SQL,
+    games.game_missing_values: games_sql.MISSING_VALUES_SQL,
     games.game_numeric_features: games_sql.NUMERIC_FEATURES_SQL,
     games.game_label_codes: games_sql.LABEL_CODES_SQL,
     games.game_description_tfidf: games_sql.DESCRIPTION_TFIDF_SQL,

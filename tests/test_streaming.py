@@ -148,6 +148,8 @@ def test_a_late_or_broken_frame_never_replaces_a_snapshot(run_with_crash, delive
         for frame_id, camera, at, text in newest.values()
     ]
     assert_same_rows(rows_of(cameras.snapshots(target).read()), expected)
+    shown = [brute_force.frame_bytes(row.image) for row in cameras.snapshots_for_display(target).collect()]
+    assert sorted(shown) == sorted(row[3] for row in expected)
 
 
 def test_a_running_stream_picks_up_complete_models_only(spark, odd_dir, tmp_path, store):
