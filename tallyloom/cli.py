@@ -196,7 +196,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _source(spark: SparkSession, location: str) -> Source:
-    return _target(spark, location) if location.startswith("jdbc:") else ParquetSource(spark, location)
+    if location.startswith("jdbc:"):
+        return _target(spark, location)
+    return ParquetSource(spark, location)
 
 
 def _target(spark: SparkSession, location: str) -> Store:

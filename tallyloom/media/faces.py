@@ -105,7 +105,10 @@ def with_face_scores(
     def convert(contents: list[bytes | None]) -> list[list | None]:
         found = [faces_in(content) for content in contents]
         scores = iter(predict(model, [crop for faces in found for _, crop in faces or []]))
-        return [None if faces is None else [[(box, next(scores)) for box, _ in faces]] for faces in found]
+        return [
+            None if faces is None else [[(box, next(scores)) for box, _ in faces]]
+            for faces in found
+        ]
 
     outputs = f"faces array<struct<box: {BOX_TYPE}, probability: double>>"
     return map_batches(pictures, ["image"], convert, outputs, keep_image)

@@ -20,7 +20,7 @@ _DESCRIPTORS = {"hog": (hog, "array<double>"), "histogram": (color_histogram, "a
 def with_descriptors(
     files: DataFrame, names: Sequence[str] = ("hog", "histogram"), decode: ImageDecoder = decode_rgb
 ) -> DataFrame:
-    """Replace ``file_bytes`` by the picture's ``hog`` (1,568 values), ``histogram`` (96) or both."""
+    """Replace ``file_bytes`` by ``hog`` (1,568 values), ``histogram`` (96) or both."""
 
     def describe(pixels: np.ndarray) -> list[np.ndarray]:
         thumbnail = np.floor(resize_bilinear(pixels, DESCRIPTOR_SIZE) + 0.5)

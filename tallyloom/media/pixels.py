@@ -41,7 +41,8 @@ def pool(pixels: np.ndarray, size: int) -> np.ndarray:
 def color_histogram(pixels: np.ndarray, bins: int = 32) -> np.ndarray:
     """Pixel counts in equal bins over 0..255, for each channel in turn."""
     channels = (pixels * (bins / 256)).astype(np.uint8).reshape(-1, pixels.shape[2]).T
-    return np.concatenate([np.bincount(values, minlength=bins) for values in channels], dtype=np.int32)
+    counts = [np.bincount(values, minlength=bins) for values in channels]
+    return np.concatenate(counts, dtype=np.int32)
 
 
 def oriented_gradients(pixels: np.ndarray, orientations: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +56,8 @@ def oriented_gradients(pixels: np.ndarray, orientations: int) -> tuple[np.ndarra
     strongest = first_channel + (across * across + down * down).argmax(axis=2)
     gx, gy = (part.take(strongest).astype(np.float64) for part in (across, down))
     half_turns = np.arctan2(gy, gx) / np.pi
-    return np.sqrt(gx * gx + gy * gy), np.floor(half_turns * orientations).astype(int) % orientations
+    orientation = np.floor(half_turns * orientations).astype(int) % orientations
+    return np.sqrt(gx * gx + gy * gy), orientation
 
 
 def hog(pixels: np.ndarray, orientations: int = 8, cell: int = 8) -> np.ndarray:

@@ -25,7 +25,7 @@ class Boosting:
     min_leaf_rows: int = 20
 
     def fit(self, training: TrainingSet, trees: int) -> GBTRegressionModel:
-        """Grow exactly ``trees`` trees. They are the first trees of any longer fit on these rows."""
+        """Grow exactly ``trees`` trees. Any longer fit on these rows starts with the same."""
         return GBTRegressor(
             maxIter=trees,
             stepSize=self.learning_rate,
@@ -60,8 +60,8 @@ def boost_until_stalled(training: TrainingSet, valid: DataFrame, settings: Boost
         best = best_round(errors, settings.patience)
         last = min(best + settings.patience, settings.tree_limit)
         if last <= trees:
-            training_errors = _rmse_per_round(model, training.rows)
-            return BoostingRun(training_errors[:last], errors[:last], best, first_trees(model, best))
+            training_errors = _rmse_per_round(model, training.rows)[:last]
+            return BoostingRun(training_errors, errors[:last], best, first_trees(model, best))
         trees = min(2 * trees, settings.tree_limit)
 
 

@@ -145,7 +145,8 @@ def score_metrics(scores: DataFrame) -> DataFrame:
 
 
 def _cell_counts(cases: DataFrame) -> DataFrame:
-    return materialize(cases.select("actual", "predicted").dropna().groupBy("actual", "predicted").count())
+    complete = cases.select("actual", "predicted").dropna()
+    return materialize(complete.groupBy("actual", "predicted").count())
 
 
 def _class_counts(cells: DataFrame) -> DataFrame:

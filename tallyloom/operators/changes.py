@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.reshape import conform
 
 
 class Change(NamedTuple):
@@ -44,7 +45,7 @@ def apply_defaults(
     def value(name: str) -> Column:
         return F.col(name) if name in rows.columns else F.lit((defaults or {}).get(name))
 
-    return rows.select([value(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    return conform(rows.select([value(name).alias(name) for name in schema.names]), schema)
 
 
 def insert_rows(table: DataFrame, rows: DataFrame) -> Change:

@@ -49,9 +49,7 @@ def describe(values: DataFrame, measures: Sequence[str]) -> DataFrame:
         listed.join(moments, "measure", "left")
         .join(exact_quantiles(values, "value", quartiles, ["measure"]), "measure", "left")
         .fillna(0, ["value_count"])
-        .select(
-            "measure", "value_count", "mean_value", "std_value", "min_value", *quartiles, "max_value"
-        )
+        .select(*moments.drop("max_value").columns, *quartiles, "max_value")
     )
 
 

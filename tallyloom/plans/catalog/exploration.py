@@ -92,7 +92,8 @@ def density_curves(catalog: DataFrame, price_categories: int = 8) -> DataFrame:
 def sketched_price_quantiles(catalog: DataFrame) -> DataFrame:
     """Approximate price quartiles and tercile edges per category and overall, in a single pass."""
     found = approximate_quantiles(catalog, "price", PRICE_QUANTILES, "category")
-    return found.select("category", "quantile_name", F.col("value_count").alias("product_count"), "price")
+    count = F.col("value_count").alias("product_count")
+    return found.select("category", "quantile_name", count, "price")
 
 
 def _review_ratings(catalog: DataFrame) -> DataFrame:

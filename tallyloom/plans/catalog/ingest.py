@@ -72,7 +72,8 @@ def normalize_catalog(catalog: DataFrame, target: Store) -> dict[str, DataFrame]
     lacking = [field for field, count in zip(REQUIRED_FIELDS, counts) if count]
     if lacking:
         raise ValueError(f"some products lack {', '.join(lacking)}")
-    return replace_all(target, {"products": flat_products(catalog), "reviews": flat_reviews(catalog)})
+    tables = {"products": flat_products(catalog), "reviews": flat_reviews(catalog)}
+    return replace_all(target, tables)
 
 
 def _renamed(data_type: DataType, rename: Callable[[str], str]) -> DataType:

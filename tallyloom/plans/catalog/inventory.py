@@ -53,7 +53,8 @@ def category_sizes(products: DataFrame, largest: int = 8) -> DataFrame:
     sizes = products.groupBy("category").agg(
         F.count("*").alias("product_count"), sum_or_zero("stock").alias("total_stock")
     )
-    for position, figure in (("count_position", "product_count"), ("stock_position", "total_stock")):
+    rankings = {"count_position": "product_count", "stock_position": "total_stock"}
+    for position, figure in rankings.items():
         numbered = number_rows(sizes, position, [F.desc(figure), "category"])
         sizes = numbered.withColumn(position, F.col(position).cast("int"))
     leading = F.col("count_position") <= largest
@@ -64,7 +65,8 @@ def category_sizes(products: DataFrame, largest: int = 8) -> DataFrame:
 def largest_brands(products: DataFrame, k: int = 10) -> DataFrame:
     """The brands with the most products."""
     brands = products.dropna(subset="brand").groupBy("brand")
-    return top_k(brands.agg(F.count("*").alias("product_count")), [F.desc("product_count"), "brand"], k)
+    sizes = brands.agg(F.count("*").alias("product_count"))
+    return top_k(sizes, [F.desc("product_count"), "brand"], k)
 
 
 def alert_conditions(products: DataFrame) -> dict[str, Column]:
@@ -86,7 +88,8 @@ def alerts(products: DataFrame) -> DataFrame:
     """One row per product and alert that applies to it."""
     raised = [F.when(condition, name) for name, condition in alert_conditions(products).items()]
     shown = ("product_id", "title", "category", "price", "discount_percentage", "rating", "stock")
-    return products.select(F.explode(F.array(*raised)).alias("alert"), *shown).dropna(subset="alert")
+    alert = F.explode(F.array(*raised)).alias("alert")
+    return products.select(alert, *shown).dropna(subset="alert")
 
 
 def restocking_order(products: DataFrame, below: int = LOW_STOCK) -> DataFrame:
@@ -142,8 +145,9 @@ def ratings_by_discount_and_segment(products: DataFrame) -> DataFrame:
 
 def availability_grid(products: DataFrame) -> DataFrame:
     """Total stock for every category and availability status."""
-    cells = products.groupBy("category", "availability_status")
-    return complete_grid(cells.agg(F.sum("stock").alias("total_stock")), "category", "availability_status")
+    headings = ("category", "availability_status")
+    cells = products.groupBy(*headings).agg(F.sum("stock").alias("total_stock"))
+    return complete_grid(cells, *headings)
 
 
 def stock_value(products: DataFrame, k: int = 10) -> DataFrame:

@@ -82,9 +82,8 @@ def insights(products: DataFrame, k: int = 5) -> Insights:
             F.col(figure).cast("double").alias("figure"),
         )
 
-    overstated = number_rows(
-        reviews.most_overstated(products, k), "position", [F.desc("rating_difference"), "product_id"]
-    )
+    largest_first = [F.desc("rating_difference"), "product_id"]
+    overstated = number_rows(reviews.most_overstated(products, k), "position", largest_first)
     sections = [
         section("restock", first("restock", F.asc("stock")), "title", "stock"),
         section("overpriced", first("overpriced"), "title", "price"),

@@ -96,7 +96,7 @@ def wide_reviews(products: DataFrame) -> DataFrame:
 
 def most_reviewed(products: DataFrame, k: int = 10) -> DataFrame:
     """The products with the most reviews, and those with the most rated reviews."""
-    rated, total = F.col("rated_count"), F.col("rating_sum")
+    rated, total, squares = map(F.col, ("rated_count", "rating_sum", "rating_squares"))
     figures = _reviewed(products).select(
         "product_id",
         "title",
@@ -104,7 +104,7 @@ def most_reviewed(products: DataFrame, k: int = 10) -> DataFrame:
         "rated_count",
         "comment_count",
         round_half_even(F.try_divide(total, rated)).alias("avg_rating"),
-        round_half_even(stddev_from_sums(rated, total, F.col("rating_squares"))).alias("std_rating"),
+        round_half_even(stddev_from_sums(rated, total, squares)).alias("std_rating"),
     )
     lists = [
         top_k(figures, [F.desc(count), "product_id"], k).select(F.lit(name).alias("ranked_by"), "*")
@@ -138,7 +138,10 @@ def most_active_authors(products: DataFrame, min_reviews: int = 3, k: int = 10)
         review_rows(products, ["reviewer_name", "rating"])
         .dropna()
         .groupBy("reviewer_name")
-        .agg(F.count("*").alias("review_count"), round_half_even(F.avg("rating")).alias("avg_rating"))
+        .agg(
+            F.count("*").alias("review_count"),
+            round_half_even(F.avg("rating")).alias("avg_rating"),
+        )
         .where(F.col("review_count") >= min_reviews)
     )
     return top_k(activity, [F.desc("review_count"), "reviewer_name"], k)

@@ -45,15 +45,18 @@ class Maintenance:
     def add_employee(self, doc_id: str, name: str, age: int, department: str) -> None:
         """Add an employee to the named department."""
         row = self._document(doc_id=doc_id, name=name, age=age, department_id=department)
+        departments, employees, _ = self._company
         change = changes.insert_with_lookup(
-            self._company.employees, row, self._company.departments, "department_id", "name", "doc_id"
+            employees, row, departments, "department_id", "name", "doc_id"
         )
         self._record(f"add employee {name}", employees=change)
 
     def rename_department(self, name: str, new_name: str) -> None:
         """Give a department a new name."""
         named = F.col("name") == name
-        change = changes.update_first(self._company.departments, named, {"name": new_name}, "doc_id")
+        change = changes.update_first(
+            self._company.departments, named, {"name": new_name}, "doc_id"
+        )
         self._record(f"rename department {name}", departments=change)
 
     def close_department(self, name: str) -> None:
@@ -78,7 +81,7 @@ class Maintenance:
         self._record(f"delete project {title}", projects=change)
 
     def save(self) -> list[tuple[str, int]]:
-        """Store the collections, and return each change with the number of documents it affected."""
+        """Store the collections, and return each change with the number of affected documents."""
         if not self._steps:
             return []
         marks = [rows.select(F.lit(n).alias("step")) for n, (_, rows) in enumerate(self._steps)]

@@ -109,7 +109,9 @@ def append_films(movies: DataFrame, target: Store, load_no: int) -> FilmLoad:
 
 def _keyed_films(movies: DataFrame, first_key: int, load_no: int) -> DataFrame:
     numbered = number_rows(movies, "movie_key", start=first_key)
-    return numbered.select("movie_id", "movie_key", "title", "genres", F.lit(load_no).alias("load_no"))
+    return numbered.select(
+        "movie_id", "movie_key", "title", "genres", F.lit(load_no).alias("load_no")
+    )
 
 
 def _refuse_repeated_films(movies: DataFrame) -> None:

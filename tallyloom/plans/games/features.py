@@ -19,7 +19,9 @@ from tallyloom.workspace import materialize
 
 VOCABULARY_SIZE = 300
 # Words too common in descriptions to say anything about a game.
-STOP_WORDS = tuple("an and are as be for from in is it of on or that the this to with you your".split())
+STOP_WORDS = tuple(
+    "an and are as be for from in is it of on or that the this to with you your".split()
+)
 
 CODED_COLUMNS = {"primary_genre": "genre_code", "developer": "developer_code"}
 _MISSING_LABEL = "nan"
@@ -39,7 +41,7 @@ def label_codes(listings: DataFrame) -> DataFrame:
 
 
 def numeric_features(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The twelve numeric features. Missing, unparsable and infinite ones take the training median."""
+    """The twelve numeric features. Missing or unusable values take the training median."""
     derived = _derived_features()
     computed = _spread(listings).withColumns({**derived, "is_training": _is_training()})
     rows = computed.select(*keep, *derived, "is_training", *CODED_COLUMNS)

@@ -54,10 +54,12 @@ def read_listing_files(
     Rows get a ``listing_id`` if the files have none.
     """
     types = declared_schema("game_listings")
-    train, test = (
-        text.read_by_header(spark, paths[name], types, STORE_TITLES).withColumn("source_file", F.lit(name))
-        for name in SOURCE_FILES
-    )
+
+    def read(name: str) -> DataFrame:
+        rows = text.read_by_header(spark, paths[name], types, STORE_TITLES)
+        return rows.withColumn("source_file", F.lit(name))
+
+    train, test = map(read, SOURCE_FILES)
     rows = train.unionByName(test, allowMissingColumns=True)
     return materialize(rows) if "listing_id" in rows.columns else number_rows(rows, "listing_id")
 

@@ -46,16 +46,19 @@ def labelled_files(
 ) -> DataFrame:
     """The files that have one of the classes, by name as ``actual`` and by index as ``label``."""
     files = files_of(media.where(F.col("label").isin(*classes)), [dataset], "label", *columns)
-    return files.withColumns({"actual": F.col("label"), "label": class_index(F.col("label"), classes)})
+    label = F.col("label")
+    return files.withColumns({"actual": label, "label": class_index(label, classes)})
 
 
 def split_datasets(
     media: DataFrame, shares: Mapping[str, Mapping[str, int]] = SPLIT_PERCENTAGES, seed: int = SEED
 ) -> DataFrame:
     """Give every labelled file a ``split`` that keeps class shares, and a ``shuffle_position``."""
-    files = media.where(F.col("dataset").isin(*shares)).select("file_id", "dataset", "label").dropna()
+    labelled = media.select("file_id", "dataset", "label").dropna()
+    files = labelled.where(F.col("dataset").isin(*shares))
     # Another seed keeps the position in the shuffle from giving away the split.
-    shuffled = number_rows(files, "shuffle_position", random_order("file_id", seed + 1), ["dataset"])
+    order = random_order("file_id", seed + 1)
+    shuffled = number_rows(files, "shuffle_position", order, by=["dataset"])
 
     def split(dataset: str) -> DataFrame:
         rows = shuffled.where(F.col("dataset") == dataset)
@@ -86,7 +89,10 @@ def load_clip_manifest(manifest_csv: str, root: str, target: Store) -> DataFrame
     readable = F.col("sample_rate").isNotNull()
     status = F.when(readable, "ok").when(F.col("file_bytes").isNull(), "missing")
     clips = with_clip_properties(named).withColumns(
-        {"status": status.otherwise("unreadable"), "file_bytes": F.when(readable, F.col("file_bytes"))}
+        {
+            "status": status.otherwise("unreadable"),
+            "file_bytes": F.when(readable, F.col("file_bytes")),
+        }
     )
-    shown = ("file_path", "label", "status", "sample_rate", "channels", "sample_count", "duration_s")
-    return target.replace("clips", clips).select(*shown)
+    properties = ("sample_rate", "channels", "sample_count", "duration_s")
+    return target.replace("clips", clips).select("file_path", "label", "status", *properties)

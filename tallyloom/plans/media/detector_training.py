@@ -48,7 +48,9 @@ def train_window_detector(
         pixels = decode(content)
         if pixels is None:
             return None
-        windows = candidate_windows(*pixels.shape[:2], WindowDetector.min_size, WindowDetector.scale_step)
+        windows = candidate_windows(
+            *pixels.shape[:2], WindowDetector.min_size, WindowDetector.scale_step
+        )
         match = np.zeros(len(windows))
         for box in boxes or []:
             match = np.maximum(match, overlaps(windows, [box[side] for side in "xywh"]))

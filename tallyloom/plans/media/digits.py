@@ -24,7 +24,7 @@ HELD_OUT_PERCENT = 10
 
 
 def digit_vectors(media: DataFrame) -> DataFrame:
-    """Every readable digit as flat pixels in 0..1, with its digit and one-hot label if it has one."""
+    """Every readable digit as flat pixels in 0..1, with its digit and one-hot label, if any."""
     images = with_gray_pixels(files_of(media, ["digits"], "label"), SIDE).dropna(subset="pixels")
     digit = class_index(F.col("label"), DIGITS)
     encoded = one_hot(digit, len(DIGITS))
@@ -60,4 +60,5 @@ def _split(images: DataFrame) -> Column:
     is_test = F.col("file_path").startswith(TEST_FOLDER)
     known = holdout_split(images.where(~is_test).select("file_id"), ["file_id"], HELD_OUT_PERCENT)
     last_trained = in_split(known, "train").agg(F.max("file_id")).first()[0]
-    return F.when(is_test, "test").when(F.col("file_id") <= last_trained, "train").otherwise("valid")
+    is_train = F.col("file_id") <= last_trained
+    return F.when(is_test, "test").when(is_train, "train").otherwise("valid")

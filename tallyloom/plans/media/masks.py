@@ -13,7 +13,7 @@ from tallyloom.media.models import LinearImageModel, load_image_model, shape_and
 from tallyloom.ml import metrics, selection
 from tallyloom.ml.classifiers import ConstantModel, has_two_classes
 from tallyloom.ml.sampling import class_balance, in_split, stratified_split
-from tallyloom.ml.training import map_vectors
+from tallyloom.ml.vectors import map_vectors
 from tallyloom.operators.joins import lookup_join
 from tallyloom.plans.media.datasets import MASKS, SPLIT_PERCENTAGES, labelled_files
 from tallyloom.sources.stores import FolderStore, Store
@@ -37,7 +37,8 @@ def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
     training = in_split(faces, "train")
     if not has_two_classes(training):
         return store_predictions(with_only_class(faces), target)
-    weights, bias = selection.raw_coefficients(selection.fit_best_logistic(faces, "file_id", len(MASKS)))
+    best = selection.fit_best_logistic(faces, "file_id", len(MASKS))
+    weights, bias = selection.raw_coefficients(best)
     path = LinearImageModel("shape_and_color", weights.tolist(), bias).publish(target.folder(MODEL))
     model = load_image_model(target.spark, path)
     probability = map_vectors("vector", lambda rows: model.from_features(rows)[:, None])[0]

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.media.images import with_descriptors
 from tallyloom.ml import sampling
 from tallyloom.ml.neighbors import approximate_neighbors
-from tallyloom.plans.media import datasets, digits, frames, masks, pets, speech, transfer, uploads
+from tallyloom.plans.media import datasets, digits, frames, masks, pets, speech, uploads
 from tallyloom.plans.media.baselines import MASK_BY_COLOR, PET_BY_COLOR, WARM_FACES
+from tallyloom.plans.media.pet_comparison import compare_models
+from tallyloom.plans.media.transfer import PretrainedNetwork, transfer_to_masks
 from tallyloom.sources.stores import FolderStore
 from tallyloom.sources.tables import read_table
 
@@ -62,7 +64,7 @@ def speech_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pet_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions and the rank of five classifiers trained on the same pet pictures."""
-    return pets.compare_models(_pet_pictures(spark, data_dir), FolderStore.scratch(spark, "pets"))
+    return compare_models(_pet_pictures(spark, data_dir), FolderStore.scratch(spark, "pets"))
 
 
 def pet_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +99,8 @@ def mask_transfer_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled face, classified by a network pretrained on pets and adapted to masks."""
     media = _media(spark, data_dir)
     pet_files = datasets.labelled_files(media, "pets", datasets.PETS)
-    network = transfer.PretrainedNetwork.pretrain(pet_files, len(datasets.PETS), masks.fixed_features)
-    return transfer.transfer_to_masks(media, network, FolderStore.scratch(spark, "masks"))
+    network = PretrainedNetwork.pretrain(pet_files, len(datasets.PETS), masks.fixed_features)
+    return transfer_to_masks(media, network, FolderStore.scratch(spark, "masks"))
 
 
 def mask_image_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,8 @@ def _media(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pet_descriptor(media: DataFrame, name: str) -> DataFrame:
-    return with_descriptors(datasets.files_of(media, ["pets", "uploads"]), [name]).dropna(subset=name)
+    files = datasets.files_of(media, ["pets", "uploads"])
+    return with_descriptors(files, [name]).dropna(subset=name)
 
 
 def _pet_pictures(spark: SparkSession, data_dir: str) -> pets.PetPictures:

@@ -41,9 +41,8 @@ def classify_sentiment(media: DataFrame, target: FolderStore) -> DataFrame:
 
     scored = with_probabilities(model, selection.with_raw_features(clips), len(SENTIMENTS))
     predicted = class_name(argmax(F.col("probabilities")), SENTIMENTS).alias("predicted")
-    predictions = target.replace(
-        "predictions", scored.select("file_id", "split", "actual", predicted, "probabilities", "label")
-    )
+    decided = scored.select("file_id", "split", "actual", predicted, "probabilities", "label")
+    predictions = target.replace("predictions", decided)
     selection.store_evaluation(predictions, "test", target)
     return predictions.drop("label")
 

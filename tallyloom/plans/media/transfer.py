@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from tallyloom.ml import selection
 from tallyloom.ml.classifiers import fit_dense_network, has_two_classes, with_probabilities
 from tallyloom.ml.metrics import cross_entropy
 from tallyloom.ml.sampling import in_split
-from tallyloom.ml.training import map_vectors, training_set
+from tallyloom.ml.training import training_set
+from tallyloom.ml.vectors import map_vectors, sigmoid
 from tallyloom.plans.media import masks
 from tallyloom.plans.media.datasets import MASKS
 from tallyloom.sources.stores import FolderStore
@@ -52,7 +55,7 @@ class PretrainedNetwork:
     ) -> PretrainedNetwork:
         """Learn one top layer from other labelled pictures. Without any, the trunk stands alone."""
         pictures = materialize(with_embeddings(files, trunk).dropna(subset="vector"))
-        training = training_set(pictures.withColumn("features", array_to_vector("vector")), "file_id")
+        training = training_set(_with_features(pictures), "file_id", cost_per_value=units)
         if not training.count:
             return cls(trunk)
         model = fit_dense_network(training, [training.width, units, class_count], iterations)
@@ -74,39 +77,49 @@ def transfer_to_masks(
         predictions = masks.store_predictions(masks.with_only_class(faces), target)
         return predictions.withColumn("stage", F.lit("frozen"))
 
-    top = list(network.top)
-    outputs = faces.withColumn("vector", map_vectors("vector", lambda rows: _forward(top, rows)))
-    head = selection.fit_best_logistic(materialize(outputs), "file_id", len(MASKS))
-    weights, bias = selection.raw_coefficients(head)
-    # As a softmax layer, the head gives the first class a constant score of 0.
-    layers = [*top, (np.outer(weights, [0, 1]), np.array([0, bias]))]
-
-    tuned = fit_dense_network(
-        training_set(_balanced(training).withColumn("features", array_to_vector("vector")), "file_id"),
-        [len(layers[0][0]), *(len(biases) for _, biases in layers)],
-        tuning_iterations,
-        np.concatenate([part.ravel() for layer in layers for part in layer]),
-    )
+    layers = [*network.top, _fit_head(faces, network.top)]
+    tuned = _fine_tune(training, layers, tuning_iterations)
     with target.folder(TUNED_LAYERS).new_version() as path:
         tuned.save(path)
 
     stages = {
-        "frozen": map_vectors("vector", lambda rows: _forward(layers, rows))[1],
+        "frozen": map_vectors("vector", partial(_forward, layers))[1],
         "fine_tuned": F.col("probabilities")[1],
     }
-    scored = with_probabilities(tuned, faces.withColumn("features", array_to_vector("vector")), len(MASKS))
-    scored = materialize(scored.withColumns(stages).drop("vector", "features", "probabilities"))
+    scored = with_probabilities(tuned, _with_features(faces), len(MASKS)).withColumns(stages)
+    scored = materialize(scored.drop("vector", "features", "probabilities"))
     best = _best_stage(in_split(scored, "valid"), list(stages))
     predictions = masks.store_predictions(scored.withColumnRenamed(best, "p_without_mask"), target)
     return predictions.withColumn("stage", F.lit(best))
 
 
+def _fit_head(faces: DataFrame, top: Sequence[DenseLayer]) -> DenseLayer:
+    """Logistic regression on the frozen outputs, as a softmax layer that scores class 0 with 0."""
+    outputs = materialize(faces.withColumn("vector", map_vectors("vector", partial(_forward, top))))
+    head = selection.fit_best_logistic(outputs, "file_id", len(MASKS))
+    weights, bias = selection.raw_coefficients(head)
+    return np.outer(weights, [0, 1]), np.array([0, bias])
+
+
+def _fine_tune(
+    training: DataFrame, layers: Sequence[DenseLayer], iterations: int
+) -> MultilayerPerceptronClassificationModel:
+    sizes = [len(layers[0][0]), *(len(biases) for _, biases in layers)]
+    start = np.concatenate([part.ravel() for layer in layers for part in layer])
+    rows = training_set(_with_features(_balanced(training)), "file_id", cost_per_value=sizes[1])
+    return fit_dense_network(rows, sizes, iterations, start)
+
+
 def _forward(layers: Sequence[DenseLayer], rows: np.ndarray) -> np.ndarray:
     for weights, biases in layers:
-        rows = (1 + np.tanh((rows @ weights + biases) / 2)) / 2
+        rows = sigmoid(rows @ weights + biases)
     return rows
 
 
+def _with_features(pictures: DataFrame) -> DataFrame:
+    return pictures.withColumn("features", array_to_vector("vector"))
+
+
 def _balanced(training: DataFrame) -> DataFrame:
     """MLlib's network takes no weights, so rows are repeated in proportion to theirs instead."""
     lightest = training.agg(F.min("weight")).first()[0]

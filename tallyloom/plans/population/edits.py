@@ -40,7 +40,8 @@ def validate_requests(edits: DataFrame) -> DataFrame:
     body = F.col("parsed")
 
     def well_typed(field: str) -> Column:
-        return body[field].isNull() | F.is_variant_null(body[field]) | has_type(body[field], "string")
+        value = body[field]
+        return value.isNull() | F.is_variant_null(value) | has_type(value, "string")
 
     readable = reduce(and_, map(well_typed, FIELDS), body.isNotNull())
     complete = reduce(and_, (has_type(body[field], "string") for field in _REQUIRED_FIELDS))
@@ -108,7 +109,8 @@ def merge_requests(
 def refused_requests(judged: DataFrame) -> DataFrame:
     """The requests that changed nothing, as they were sent, with the ``reason``."""
     sent = ("edit_id", "sent_at", "edit_kind", "record_id", "body")
-    return judged.where(F.col("affected_id").isNull()).select(*sent, F.col("outcome").alias("reason"))
+    refused = judged.where(F.col("affected_id").isNull())
+    return refused.select(*sent, F.col("outcome").alias("reason"))
 
 
 def apply_edits(edits: DataFrame, target: Store) -> dict[str, int]:

@@ -53,7 +53,9 @@ class RecordFilter:
         return reduce(and_, parts, F.col("year") == self.year if self.year else F.lit(True))
 
 
-def search(records: DataFrame, wanted: RecordFilter, offset: int = 0, limit: int = 100) -> DataFrame:
+def search(
+    records: DataFrame, wanted: RecordFilter, offset: int = 0, limit: int = 100
+) -> DataFrame:
     """One page of the matching records, each with its ``position`` among all matches by id."""
     if not 1 <= limit <= MAX_PAGE_SIZE or offset < 0:
         raise ValueError(f"a page needs a limit from 1 to {MAX_PAGE_SIZE} and an offset from 0")
@@ -68,7 +70,8 @@ def search(records: DataFrame, wanted: RecordFilter, offset: int = 0, limit: int
 
 def look_up(records: DataFrame, ids: DataFrame) -> DataFrame:
     """One row per distinct wanted ``id``: whether it was ``found``, and if so its record."""
-    matched = ids.select("id").distinct().join(records.withColumn("found", F.lit(True)), "id", "left")
+    known = records.withColumn("found", F.lit(True))
+    matched = ids.select("id").distinct().join(known, "id", "left")
     return matched.fillna(False, "found").select("id", "found", *FIELDS)
 
 

@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime, time
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,8 +83,8 @@ def append_metrics(target: Store, metrics: DataFrame, run_date: date) -> int:
 def leaders(target: Store, size: int = 10) -> DataFrame:
     """The top spenders, the latest days and the best-selling products, from the stored tables."""
 
-    def report(name: str, table: str, subject: str, amount: str, order: Column) -> DataFrame:
-        return top_k(target.read(table), [order, subject], size).select(
+    def report(name: str, table: str, subject: str, amount: str, highest: str) -> DataFrame:
+        return top_k(target.read(table), [F.desc(highest), subject], size).select(
             F.lit(name).alias("report"),
             "position",
             F.col(subject).cast("string").alias("subject"),
@@ -92,8 +92,8 @@ def leaders(target: Store, size: int = 10) -> DataFrame:
         )
 
     reports = [
-        report("top_users", USER_SUMMARY, "user_id", "total_spent", F.desc("total_spent")),
-        report("recent_days", DAILY_SUMMARY, "sales_date", "total_revenue", F.desc("sales_date")),
-        report("top_products", PRODUCT_RANKING, "product_id", "total_revenue", F.asc("rank_position")),
+        report("top_users", USER_SUMMARY, "user_id", "total_spent", "total_spent"),
+        report("recent_days", DAILY_SUMMARY, "sales_date", "total_revenue", "sales_date"),
+        report("top_products", PRODUCT_RANKING, "product_id", "total_revenue", "total_revenue"),
     ]
     return reduce(DataFrame.unionByName, reports)

@@ -75,7 +75,8 @@ def shop_external_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken rule in the shop's tables, and missing or shared app ids among game listings."""
-    rules = {**RULES, "game_listings": TableRules("listing_id", (NotNull("app_id"), Unique("app_id")))}
+    listing_rules = TableRules("listing_id", (NotNull("app_id"), Unique("app_id")))
+    rules = {**RULES, "game_listings": listing_rules}
     return find_violations({name: read_table(spark, data_dir, name) for name in rules}, rules)
 
 

@@ -34,12 +34,15 @@ def import_tables(
     """
 
     def copy(table: str) -> str:
-        return text.publish(source.read(table), VersionedFolder(source.spark, f"{target_dir}/{table}"))
+        folder = VersionedFolder(source.spark, f"{target_dir}/{table}")
+        return text.publish(source.read(table), folder)
 
     return run_each(source.spark, copy, tables)
 
 
-def import_database(source: Source, warehouse: CatalogStore, text: TextFormat = IMPORT_TEXT) -> None:
+def import_database(
+    source: Source, warehouse: CatalogStore, text: TextFormat = IMPORT_TEXT
+) -> None:
     """Copy every table to a text folder of the warehouse, and declare external tables over them.
 
     Nothing is copied if one of the folders exists already.

@@ -42,5 +42,6 @@ def backfill_payments(orders: DataFrame, target: Store) -> DataFrame:
         "order_id", F.col("order_date").alias("paid_at")
     )
     numbered = number_rows(unpaid, "payment_id", ["order_id"], start=last_id + 1)
-    target.append(PAYMENTS, apply_defaults(numbered, payments.schema, {"payment_status": "success"}))
+    added = apply_defaults(numbered, payments.schema, {"payment_status": "success"})
+    target.append(PAYMENTS, added)
     return target.read(PAYMENTS).withColumn("is_new", F.col("payment_id") > last_id)

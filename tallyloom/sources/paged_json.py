@@ -66,4 +66,5 @@ def read_pages(
     expected = F.least(F.lit(page_size), total - F.col("page_skip"))
     complaint = F.format_string("the page at skip %d should hold %d records", "page_skip", expected)
     checked = F.when(F.array_size("records") == expected, F.col("records"))
-    return materialize(pages.select("page_skip", F.inline(checked.otherwise(F.raise_error(complaint)))))
+    records = F.inline(checked.otherwise(F.raise_error(complaint)))
+    return materialize(pages.select("page_skip", records))

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.reshape import conform
 from tallyloom.sources import filesystem
 from tallyloom.sources.delimited import TextFormat
-from tallyloom.sources.stores import conform
 from tallyloom.sources.versions import VersionedFolder
 from tallyloom.workspace import scratch_folder
 

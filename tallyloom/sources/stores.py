@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.reshape import conform
 from tallyloom.sources import filesystem
 from tallyloom.sources.versions import VersionedFolder
 from tallyloom.workspace import run_each, scratch_folder
@@ -100,16 +101,10 @@ class FolderStore:
         return scan.select([f"`{name}`" for name in schema.names])
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns, in its order and types. A missing column is an error."""
-    fields = schema.toNullable()
-    return rows.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields])
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that Spark knows to be empty when it plans a query."""
-    fields = schema.toNullable()
-    return spark.range(1).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    nulls = [F.lit(None).alias(name) for name in schema.names]
+    return conform(spark.range(1).limit(0).select(nulls), schema)
 
 
 def replace_all(

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.reshape import conform
 from tallyloom.sources import filesystem
-from tallyloom.sources.stores import Source, conform
+from tallyloom.sources.stores import Source
 
 SCHEMAS = {
     "shop_orders": """

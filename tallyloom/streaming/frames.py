@@ -55,10 +55,11 @@ class PublishedModels:
 
 
 def inspect_frames(frames: DataFrame) -> DataFrame:
-    """Add ``image``, its ``width`` and ``height``, and the ``reason`` why it is unreadable, if so."""
+    """Add ``image``, its ``width`` and ``height``, and for an unreadable one the ``reason``."""
     is_empty = F.coalesce(data_url_text(F.col("payload")), F.lit("")) == ""
     pictures = with_images(frames.withColumn("is_empty", is_empty))
-    sized = map_decoded(pictures, "image", png_size, tuple, "width int, height int", keep_inputs=True)
+    size = "width int, height int"
+    sized = map_decoded(pictures, "image", png_size, tuple, size, keep_inputs=True)
     reason = (
         F.when(F.col("is_empty"), "empty")
         .when(F.col("image").isNull(), "bad_base64")

@@ -34,7 +34,7 @@ class BatchLog:
     folder: VersionedFolder
 
     def write(self, rows: DataFrame, batch_id: int, folders_by: Sequence[str] = ()) -> None:
-        """Store a batch. The columns in ``folders_by`` only name subfolders; they are not read back."""
+        """Store a batch. Columns in ``folders_by`` only name subfolders, and are not read back."""
         with self.folder.new_version(batch_id, rows.drop(*folders_by).schema.json()) as path:
             rows.write.partitionBy(*folders_by).parquet(path)
 
@@ -76,7 +76,7 @@ class KeyedTable:
         since = max((number for number in snapshots if number <= before), default=0)
         base = self.snapshots.read([snapshots[since]]) if since in snapshots else None
         batches = [
-            self.changes.read([path]).select(F.struct("*").alias("row"), F.lit(number).alias("batch"))
+            self.changes.read([path]).select(F.struct("*"), F.lit(number)).toDF("row", "batch")
             for number, path in self.changes.folder.versions().items()
             if since <= number < before
         ]
@@ -123,13 +123,14 @@ class StreamTarget:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
         # A stream copies the session's settings as it starts.
-        with _set(rows.sparkSession, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+        with _temporarily(rows.sparkSession, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
 
 @contextmanager
-def _set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+def _temporarily(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -30,4 +30,5 @@ def first_deliveries(stream: DataFrame, key: str, horizon: str | None = None) ->
     if horizon is None:
         return stream.dropDuplicates([key])
     timed = stream.withColumn(ARRIVED_AT, stream["_metadata.file_modification_time"])
-    return timed.withWatermark(ARRIVED_AT, horizon).dropDuplicatesWithinWatermark([key]).drop(ARRIVED_AT)
+    recent = timed.withWatermark(ARRIVED_AT, horizon)
+    return recent.dropDuplicatesWithinWatermark([key]).drop(ARRIVED_AT)

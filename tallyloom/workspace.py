@@ -57,7 +57,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_steps(spark: SparkSession, steps: Mapping[Item, Callable[[], Result]]) -> dict[Item, Result]:
+def run_steps(
+    spark: SparkSession, steps: Mapping[Item, Callable[[], Result]]
+) -> dict[Item, Result]:
     """Run independent Spark steps side by side. Once all have ended, a failed one raises."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

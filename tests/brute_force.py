@@ -24,7 +24,9 @@ def bilinear(pixels, size):
 
 
 def nearest(pixels, size):
-    rows, columns = ([int((i + 0.5) * side / size) for i in range(size)] for side in pixels.shape[:2])
+    rows, columns = (
+        [int((i + 0.5) * side / size) for i in range(size)] for side in pixels.shape[:2]
+    )
     return pixels[np.ix_(rows, columns)]
 
 
@@ -85,10 +87,8 @@ def mfcc(samples, rate):
     decibels = 10 * np.log10((powers @ np.transpose(filters)).clip(1e-10))
     decibels = decibels.clip(decibels.max() - 80)
     bands = np.arange(128)
-    coefficients = [
-        (decibels @ np.cos(np.pi * k * (2 * bands + 1) / 256)).mean() * math.sqrt((2 if k else 1) / 128)
-        for k in range(128)
-    ]
+    cosines = [np.cos(np.pi * k * (2 * bands + 1) / 256) for k in range(128)]
+    coefficients = [(decibels @ wave).mean() / math.sqrt(wave @ wave) for wave in cosines]
     return len(starts), coefficients
 
 

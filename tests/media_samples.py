@@ -12,7 +12,8 @@ SKIN, CLOTH, WALL = (224, 172, 130), (90, 160, 220), (200, 205, 210)
 
 
 def png_chunk(kind, content):
-    return struct.pack(">I", len(content)) + kind + content + struct.pack(">I", zlib.crc32(kind + content))
+    checksum = struct.pack(">I", zlib.crc32(kind + content))
+    return struct.pack(">I", len(content)) + kind + content + checksum
 
 
 def png(pixels, filters=(0,)):

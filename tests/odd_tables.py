@@ -17,7 +17,18 @@ from tallyloom.plans.population.yearbooks import FIELDS
 from tallyloom.sources.tables import declared_schema
 from tests.media_samples import noise, payload, png, scene, tone, wav
 
-AWKWARD_TEXTS = ['a,"b"', "two\nlines", "cr\r\nlf", " padded ", "", "null", "\\N", "end\\", "é🎮", None]
+AWKWARD_TEXTS = [
+    'a,"b"',
+    "two\nlines",
+    "cr\r\nlf",
+    " padded ",
+    "",
+    "null",
+    "\\N",
+    "end\\",
+    "é🎮",
+    None,
+]
 NOON = datetime(2024, 3, 9, 12, tzinfo=UTC)
 LAST_MICROSECOND = datetime(2024, 3, 9, 23, 59, 59, 999999, tzinfo=UTC)
 
@@ -252,7 +263,13 @@ def _listings():
         "developer": ["Zed", "zed", None, "nan", "", "🎮", "～", "Zed "],
         "primary_genre": ["Games", None, "Puzzle"],
         "original_release_date": ["1/2/2020", "31/02/2020", "29/02/2020", "1/2/20", None, "soon"],
-        "current_version_release_date": ["03/02/2020", "1/1/2019", "13/13/2020", "9/9/2021", "1/3/2020"],
+        "current_version_release_date": [
+            "03/02/2020",
+            "1/1/2019",
+            "13/13/2020",
+            "9/9/2021",
+            "1/3/2020",
+        ],
         "description": [
             "The Maze, the MAZE and a maze_2!",
             None,

@@ -22,7 +22,12 @@ def catalog(spark, odd_dir):
 def test_fetched_products_equal_the_service_and_are_exported(spark, catalog, store, tmp_path):
     records = [json.loads(record) for record in catalog.toJSON().collect()]
     for skip in range(0, len(records), 5):
-        page = {"products": records[skip : skip + 5], "total": len(records), "skip": skip, "limit": 5}
+        page = {
+            "products": records[skip : skip + 5],
+            "total": len(records),
+            "skip": skip,
+            "limit": 5,
+        }
         (tmp_path / f"{skip}.json").write_text(json.dumps(page))
     export = store.folder("export")
     fetched = ingest.fetch_catalog(spark, fetch_from(f"{tmp_path}/{{skip}}.json"), export.path, 5)
@@ -66,7 +71,8 @@ def test_the_action_report_counts_all_products_per_rule(spark, small_dir):
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_approximate_quantiles_stay_within_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sorted_prices = "SELECT category, list_sort(list(price)) FROM catalog_products GROUP BY ROLLUP (1)"
+    sorted_prices = """
+        SELECT category, list(price ORDER BY price) FROM catalog_products GROUP BY ROLLUP (1)"""
     groups = dict(fetch(data_dir, sorted_prices))
     found = rows_of(queries.approx_price_quantiles(spark, data_dir))
     assert len(found) == 5 * len(groups)

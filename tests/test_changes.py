@@ -20,12 +20,15 @@ from tests.comparison import assert_same_rows, rows_of
 
 @pytest.fixture
 def table(spark):
-    return spark.createDataFrame([(3, "a", "x"), (1, "a", "y"), (2, None, "z")], "id int, k string, v string")
+    return spark.createDataFrame(
+        [(3, "a", "x"), (1, "a", "y"), (2, None, "z")], "id int, k string, v string"
+    )
 
 
 def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark, table):
     batch = spark.createDataFrame([(None, 9)], "k string, id bigint")
-    assert rows_of(changes.apply_defaults(batch, table.schema, {"k": "K", "v": "V"})) == [(9, None, "V")]
+    filled = changes.apply_defaults(batch, table.schema, {"k": "K", "v": "V"})
+    assert rows_of(filled) == [(9, None, "V")]
     with pytest.raises(ValueError, match="no column typo"):
         changes.apply_defaults(batch.withColumn("typo", F.lit(1)), table.schema)
 
@@ -69,7 +72,13 @@ def test_the_last_patch_that_names_a_field_wins(spark, table):
 
 @pytest.fixture
 def accounts(spark):
-    rows = [(1, "a", "on", 1), (2, "b", "", 9), (3, "b", None, None), (4, None, "on", 9), (5, "c", "on", 9)]
+    rows = [
+        (1, "a", "on", 1),
+        (2, "b", "", 9),
+        (3, "b", None, None),
+        (4, None, "on", 9),
+        (5, "c", "on", 9),
+    ]
     rules = TableRules(
         "id",
         (
@@ -103,9 +112,12 @@ def test_every_broken_rule_is_listed_and_nulls_pass_all_but_one(accounts):
 
 def test_screening_gives_the_first_reason(accounts):
     tables, rules = accounts
-    reasons = [row.refusal for row in screen(tables["accounts"], rules, tables).orderBy("id").collect()]
+    reasons = [
+        row.refusal for row in screen(tables["accounts"], rules, tables).orderBy("id").collect()
+    ]
     assert reasons == [None, "bad_value", "repeated_value", "bad_value", "no_parent"]
 
 
 def test_parents_are_loaded_first(accounts):
-    assert parents_first({"accounts": accounts[1], "teams": TableRules("team_id")}) == ["teams", "accounts"]
+    rules = {"accounts": accounts[1], "teams": TableRules("team_id")}
+    assert parents_first(rules) == ["teams", "accounts"]

@@ -32,7 +32,10 @@ def test_shop_commands(spark, odd_dir, tmp_path, store, capsys):
     assert str(spark.table("nightly.user_order_summary").first().snapshot_date) == "2025-03-01"
 
     main(["import-tables", odd_dir, "movies,shop_orders", f"{tmp_path}/text"])
-    assert sorted(folder.name for folder in (tmp_path / "text").iterdir()) == ["movies", "shop_orders"]
+    assert sorted(folder.name for folder in (tmp_path / "text").iterdir()) == [
+        "movies",
+        "shop_orders",
+    ]
 
     for table in TABLES:
         shutil.copy(f"{odd_dir}/{table}.parquet", tmp_path)
@@ -45,7 +48,14 @@ def test_shop_commands(spark, odd_dir, tmp_path, store, capsys):
 
 
 def test_loading_commands(odd_dir, tmp_path, store):
-    product = {"id": 1, "title": "t", "description": "d", "category": "c", "price": 2, "reviews": [{}]}
+    product = {
+        "id": 1,
+        "title": "t",
+        "description": "d",
+        "category": "c",
+        "price": 2,
+        "reviews": [{}],
+    }
     files = {
         "0.json": json.dumps({"products": [product], "total": 1}),
         "movies.csv": "movieId,title,genres\n1,Twin,Drama\n",
@@ -76,7 +86,8 @@ def test_listing_files_lead_to_a_submission(spark, tmp_path, store):
     rated = "".join(f"{number},{row},4.5\n" for number in range(5))
     (tmp_path / "train.csv").write_text(f"{titles},Average User Rating\n{rated}")
     (tmp_path / "test.csv").write_text(f"{titles}\n99,{row}\n")
-    main(["forecast-ratings", f"{tmp_path}/train.csv", f"{tmp_path}/test.csv", store.root, "--tree-limit", "2"])
+    files = [f"{tmp_path}/train.csv", f"{tmp_path}/test.csv"]
+    main(["forecast-ratings", *files, store.root, "--tree-limit", "2"])
     lines = spark.read.text(store.folder("submission").current()).collect()
     assert {line.value for line in lines} == {"ID,Average User Rating", "99,4.5"}
 

@@ -38,7 +38,9 @@ def test_gray_is_repeated_and_alpha_is_dropped():
     assert decode_rgb(png([[[1, 2, 3, 0]]])).tolist() == [[[1, 2, 3]]]
 
 
-@pytest.mark.parametrize(("content", "decode"), [(png(noise(4, 5)), decode_png), (wav([1, 2, 3]), decode_wav)])
+@pytest.mark.parametrize(
+    ("content", "decode"), [(png(noise(4, 5)), decode_png), (wav([1, 2, 3]), decode_wav)]
+)
 def test_a_file_cut_at_any_byte_is_unreadable(content, decode):
     assert decode(content) is not None
     assert all(decode(content[:length]) is None for length in range(len(content)))
@@ -47,10 +49,14 @@ def test_a_file_cut_at_any_byte_is_unreadable(content, decode):
 
 def test_no_damaged_byte_passes_in_a_picture_or_raises_in_a_clip():
     def damaged(content):
-        return (content[:n] + bytes([content[n] ^ 0xFF]) + content[n + 1 :] for n in range(len(content)))
+        return (
+            content[:n] + bytes([content[n] ^ 0xFF]) + content[n + 1 :] for n in range(len(content))
+        )
 
     assert all(decode_png(content) is None for content in damaged(png(noise(4, 5))))
-    assert all(clip is None or clip.samples.size for clip in map(decode_wav, damaged(wav([1, 2, 3]))))
+    assert all(
+        clip is None or clip.samples.size for clip in map(decode_wav, damaged(wav([1, 2, 3])))
+    )
 
 
 @pytest.mark.parametrize(
@@ -67,7 +73,8 @@ def test_no_damaged_byte_passes_in_a_picture_or_raises_in_a_clip():
 )
 def test_pixel_data_must_fit_the_header(width, data):
     header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, 1, 8, 0, 0, 0, 0))
-    assert decode_png(png([[0]])[:8] + header + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")) is None
+    content = png([[0]])[:8] + header + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")
+    assert decode_png(content) is None
 
 
 def test_every_integer_gradient_falls_in_its_exact_orientation_bin():

@@ -27,11 +27,15 @@ def test_facts_are_the_dated_ratings_of_known_films(spark, request, folder):
     assert_matches_sql(facts.drop(*KEYS.values()), data_dir, sql.DATED_RATINGS_SQL)
 
 
-def test_keys_have_no_gaps_and_lead_to_the_right_dimension_rows(movies, ratings, store, as_if_large):
+def test_keys_have_no_gaps_and_lead_to_the_right_dimension_rows(
+    movies, ratings, store, as_if_large
+):
     facts = warehouse.build_warehouse(movies, ratings, store)
     sizes = {DIM_MOVIE: movies.count(), DIM_USER: ratings.count(), FACT_RATINGS: facts.count()}
     for table, key in KEYS.items():
-        assert sorted(row[key] for row in store.read(table).collect()) == list(range(1, sizes[table] + 1))
+        assert sorted(row[key] for row in store.read(table).collect()) == list(
+            range(1, sizes[table] + 1)
+        )
     for dimension in (store.read(DIM_MOVIE).drop("load_no"), store.read(DIM_USER)):
         assert facts.select(dimension.columns).subtract(dimension).isEmpty()
     assert facts.select("user_key").distinct().count() == sizes[FACT_RATINGS]
@@ -49,7 +53,9 @@ def test_later_loads_keep_earlier_keys(movies, store, as_if_large):
     assert warehouse.append_films(movies, store, 2) == (0, 6)
     dimension = store.read(DIM_MOVIE)
     assert first_load < set(rows_of(dimension))
-    assert sorted(rows_of(dimension.select("movie_key", "load_no"))) == list(enumerate([1, 1, 2, 2, 2, 2], 1))
+    assert sorted(rows_of(dimension.select("movie_key", "load_no"))) == list(
+        enumerate([1, 1, 2, 2, 2, 2], 1)
+    )
 
 
 def test_csv_exports_are_read_by_position(spark, tmp_path):

@@ -106,7 +106,9 @@ def test_json_fields_are_not_converted(check):
 
     mistyped = dict.fromkeys(['{"a": "12"}', '{"a": 12.0}', '{"a": true}', '{"A": 12}'])
     check(field("bigint"), "string", {'{"a": 12}': 12, **mistyped})
-    check(field("string"), "string", {'{"a": " \\u00e9"}': " é", '{"a": 12}': None, '{"a": []}': None})
+    check(
+        field("string"), "string", {'{"a": " \\u00e9"}': " é", '{"a": 12}': None, '{"a": []}': None}
+    )
 
 
 def test_bands_include_their_upper_edge(check):

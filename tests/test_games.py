@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tallyloom.ml.boosting import Boosting, best_round, boost_until_stalled
@@ -40,17 +41,24 @@ def test_a_later_improvement_does_not_count_once_patience_ran_out():
     assert (best_round(errors, patience=2), best_round(errors, patience=3)) == (2, 5)
 
 
-def test_boosting_stops_a_patience_after_its_best_round(spark):
+def test_boosting_stops_a_patience_after_its_best_round(spark, tmp_path):
     x = F.col("id") % 50
     noisy = x + F.pmod(F.xxhash64("id"), F.lit(30))
-    rows = spark.range(300).select("id", array_to_vector(F.array(x)).alias("features"), noisy.alias("label"))
+    rows = spark.range(300).select(
+        "id", array_to_vector(F.array(x)).alias("features"), noisy.alias("label")
+    )
     training, valid = training_set(rows.where("id < 150"), "id"), rows.where("id >= 150")
     settings = Boosting(tree_limit=100, patience=2, learning_rate=0.3, depth=1, min_leaf_rows=1)
     run = boost_until_stalled(training, valid, settings)
     assert 2 < run.best_round == 1 + np.argmin(run.valid_rmse)
     assert len(run.valid_rmse) == len(run.train_rmse) == run.best_round + 2
     refit = settings.fit(training, run.best_round).transform(valid).toPandas()
-    assert math.sqrt(((refit.prediction - refit.label) ** 2).mean()) == pytest.approx(min(run.valid_rmse))
+    error = math.sqrt(((refit.prediction - refit.label) ** 2).mean())
+    assert error == pytest.approx(min(run.valid_rmse))
+
+    run.model.save(f"{tmp_path}/model")
+    reloaded = GBTRegressionModel.load(f"{tmp_path}/model").transform(valid).toPandas()
+    assert reloaded.prediction.tolist() == refit.prediction.tolist()
 
 
 def test_the_history_marks_the_best_round(spark, odd_dir):
@@ -68,11 +76,15 @@ def test_the_forecast_beats_the_mean_and_writes_its_submission(spark, medium_dir
     assert len(result) == result.listing_id.nunique() == listings.usable_listings(games).count()
     assert len(valid) == math.ceil((len(train) + len(valid)) / 5)
     assert result.prediction.between(0, 5).all() and test.actual.isna().all()
-    error, baseline = (np.sqrt(((valid.actual - p) ** 2).mean()) for p in (valid.prediction, train.actual.mean()))
+    error, baseline = (
+        np.sqrt(((valid.actual - p) ** 2).mean()) for p in (valid.prediction, train.actual.mean())
+    )
     assert error <= 0.85 * baseline
 
     submission = spark.read.csv(store.folder(forecast.SUBMISSION).current(), header=True).toPandas()
-    assert sorted(submission["Average User Rating"].astype(float)) == pytest.approx(sorted(test.prediction))
+    assert sorted(submission["Average User Rating"].astype(float)) == pytest.approx(
+        sorted(test.prediction)
+    )
 
 
 def test_a_forecast_needs_labelled_listings(spark, empty_dir):

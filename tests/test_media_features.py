@@ -25,7 +25,9 @@ def data_dir(request):
 
 def readable(data_dir, decode, *names):
     files = fetch(data_dir, "SELECT file_id, dataset, file_bytes FROM media_files")
-    return {n: content for n, name, content in files if name in names and decode(content) is not None}
+    return {
+        n: content for n, name, content in files if name in names and decode(content) is not None
+    }
 
 
 def test_color_histograms(spark, data_dir):
@@ -39,7 +41,9 @@ def test_gradient_histograms(spark, data_dir):
     found = dict(rows_of(queries.hog_features(spark, data_dir)))
     assert found.keys() == pictures.keys()
     for file_id, content in pictures.items():
-        assert found[file_id] == pytest.approx(brute_force.hog(brute_force.thumbnail(content)), abs=1e-12)
+        assert found[file_id] == pytest.approx(
+            brute_force.hog(brute_force.thumbnail(content)), abs=1e-12
+        )
 
 
 def test_cepstral_coefficients(spark, data_dir):
@@ -77,16 +81,23 @@ def media_root(tmp_path):
 
 def test_class_folders_load_as_labelled_tensors(media_root, store, caplog):
     with caplog.at_level(logging.INFO, "tallyloom"):
-        loaded = datasets.load_image_folders(str(media_root), "masks", datasets.MASKS, store).collect()
+        loaded = datasets.load_image_folders(
+            str(media_root), "masks", datasets.MASKS, store
+        ).collect()
     assert "loaded 3 pictures, skipped 1" in caplog.text
     contents = {row[2]: row[-1] for row in MEDIA}
     assert sorted(row.class_index for row in loaded) == [0, 0, 1]
     for row in loaded:
         pixels = decode_rgb(contents[row.file_path])
         tensor = brute_force.nearest(pixels, 128) / 255
-        assert (row.class_name, row.height, row.width) == (row.file_path.split("/")[1], *pixels.shape[:2])
+        assert (row.class_name, row.height, row.width) == (
+            row.file_path.split("/")[1],
+            *pixels.shape[:2],
+        )
         assert np.array_equal(unpack_tensor(row.tensor), tensor)
-        assert [row.mean_red, row.mean_green, row.mean_blue] == pytest.approx(tensor.mean(axis=(0, 1)))
+        assert [row.mean_red, row.mean_green, row.mean_blue] == pytest.approx(
+            tensor.mean(axis=(0, 1))
+        )
 
 
 def test_absent_class_folders_give_no_tensors(tmp_path, store):
@@ -94,7 +105,8 @@ def test_absent_class_folders_give_no_tensors(tmp_path, store):
 
 
 def test_every_manifest_row_gets_a_status(media_root, tmp_path, store):
-    unreadable, missing = ("unreadable", None, None, None, None), ("missing", None, None, None, None)
+    unreadable = ("unreadable", None, None, None, None)
+    missing = ("missing", None, None, None, None)
     expected = [
         ('speech/a b+c,"d".wav', "Positive", "ok", 22050, 1, 4000, 4000 / 22050),
         ("speech/2.wav", " odd, ", "ok", 44100, 2, 4000, 4000 / 44100),
@@ -104,8 +116,12 @@ def test_every_manifest_row_gets_a_status(media_root, tmp_path, store):
         ("../manifest.csv", "outside the root", *missing),
     ]
     with open(tmp_path / "manifest.csv", "w", newline="") as manifest:
-        csv.writer(manifest, quoting=csv.QUOTE_ALL).writerows([("Filename", "Class"), *(r[:2] for r in expected)])
+        csv.writer(manifest, quoting=csv.QUOTE_ALL).writerows(
+            [("Filename", "Class"), *(r[:2] for r in expected)]
+        )
     statuses = datasets.load_clip_manifest(f"{tmp_path}/manifest.csv", str(media_root), store)
     assert_same_rows(rows_of(statuses), expected)
     stored = store.read("clips").dropna(subset="file_bytes").select("file_path", "file_bytes")
-    assert dict(rows_of(stored)) == {row[0]: (media_root / row[0]).read_bytes() for row in expected[:2]}
+    assert dict(rows_of(stored)) == {
+        row[0]: (media_root / row[0]).read_bytes() for row in expected[:2]
+    }

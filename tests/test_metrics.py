@@ -29,8 +29,16 @@ def test_the_confusion_matrix_has_its_empty_cells(cases):
 
 
 def test_the_report_gives_zero_for_empty_denominators(cases):
-    scores = {"a": (2 / 3, 3), "b": (0.0, 1), "c": (0.0, 0), "macro": (2 / 9, 4), "weighted": (0.5, 4)}
-    expected = [(name, score, score, score, support, 0.5) for name, (score, support) in scores.items()]
+    scores = {
+        "a": (2 / 3, 3),
+        "b": (0.0, 1),
+        "c": (0.0, 0),
+        "macro": (2 / 9, 4),
+        "weighted": (0.5, 4),
+    }
+    expected = [
+        (name, score, score, score, support, 0.5) for name, (score, support) in scores.items()
+    ]
     assert_same_rows(rows_of(metrics.classification_report(cases)), expected)
     assert metrics.classification_report(cases.limit(0)).isEmpty()
 
@@ -44,7 +52,9 @@ def test_tied_scores_enter_the_curve_together(spark):
         (3, 0.0, 2, 2, 1, 1),
     ]
     loss = -(math.log(0.5) + math.log(1 - 1e-7)) / 2
-    assert_same_rows(rows_of(metrics.score_metrics(scores)), [(4, 0.75, 0.5, loss, math.sqrt(0.125), 0.875)])
+    assert_same_rows(
+        rows_of(metrics.score_metrics(scores)), [(4, 0.75, 0.5, loss, math.sqrt(0.125), 0.875)]
+    )
 
 
 def test_without_cases_only_the_counts_are_defined(spark):

@@ -6,6 +6,7 @@ import pytest
 from tallyloom.media.models import load_image_model, with_scores
 from tallyloom.ml.neighbors import approximate_neighbors, exact_neighbors
 from tallyloom.plans.media import datasets, digits, masks, pets, queries, speech
+from tallyloom.plans.media.pet_comparison import CANDIDATES, compare_models
 from tallyloom.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import rows_of
@@ -24,10 +25,16 @@ def pictures(media):
 @pytest.fixture(scope="module")
 def standardized(pictures):
     """Labelled pictures and uploads by id, and their features as standardized by NumPy."""
-    known, uploads = (part.select("file_id", "label", "vector").orderBy("file_id").toPandas() for part in pictures)
+    known, uploads = (
+        part.select("file_id", "label", "vector").orderBy("file_id").toPandas() for part in pictures
+    )
     raw = np.stack(known.vector)
     deviation = np.where(np.ptp(raw, axis=0) > 0, raw.std(axis=0), 1)
-    return known, uploads, *((np.stack(part.vector) - raw.mean(axis=0)) / deviation for part in (known, uploads))
+    return (
+        known,
+        uploads,
+        *((np.stack(part.vector) - raw.mean(axis=0)) / deviation for part in (known, uploads)),
+    )
 
 
 def accuracy(result, split):
@@ -66,10 +73,13 @@ def test_the_sentiment_of_unseen_clips_is_recognized(media, store):
 def test_the_mask_model_is_accurate_and_ready_for_scoring(spark, media, store):
     result = masks.train_mask_model(media, store).toPandas()
     assert accuracy(result, "valid") >= 0.8
-    assert np.allclose(result.confidence, np.maximum(result.p_without_mask, 1 - result.p_without_mask))
+    assert np.allclose(
+        result.confidence, np.maximum(result.p_without_mask, 1 - result.p_without_mask)
+    )
     assert store.read("validation_auc").first().roc_auc > 0.9
     model = load_image_model(spark, store.folder(masks.MODEL).current())
-    served = with_scores(datasets.labelled_files(media, "masks", datasets.MASKS), model).toPandas().dropna()
+    faces = datasets.labelled_files(media, "masks", datasets.MASKS)
+    served = with_scores(faces, model).toPandas().dropna()
     assert ((served.probability > 0.5) == served.label).mean() >= 0.8
 
 
@@ -84,19 +94,24 @@ def test_a_network_pretrained_on_pets_transfers_to_masks(spark, medium_dir):
 
 
 def test_five_models_are_ranked_on_one_split(pictures, store):
-    result = pets.compare_models(pictures, store).toPandas()
+    result = compare_models(pictures, store).toPandas()
     assert (result.groupby("file_id").split.nunique() == 1).all()
     assert (result.groupby("model").size() == pictures.labelled.count()).all()
     for _, rows in result.groupby("model"):
         tested = rows[rows.split == "test"]
         dogs, cats = (tested.p_dog[tested.actual == name].to_numpy() for name in ("dog", "cat"))
-        assert rows.test_auc.iloc[0] == pytest.approx((np.sign(dogs[:, None] - cats).mean() + 1) / 2)
+        assert rows.test_auc.iloc[0] == pytest.approx(
+            (np.sign(dogs[:, None] - cats).mean() + 1) / 2
+        )
         assert rows.test_accuracy.iloc[0] == pytest.approx(accuracy(rows, "test"))
     board = store.read("leaderboard").orderBy("model_rank").toPandas()
-    assert board.model_rank.tolist() == [1, 2, 3, 4, 5] and board.test_accuracy.is_monotonic_decreasing
+    assert board.model_rank.tolist() == [1, 2, 3, 4, 5]
+    assert board.test_accuracy.is_monotonic_decreasing
     assert board.test_accuracy.min() >= 0.65 and board.test_accuracy.max() >= 0.8
     assert store.read("upload_scores").count() == pictures.uploads.count()
-    assert store.read("roc_curves").where("tpr = 1 AND fpr = 1").count() == 5
+    for name in CANDIDATES:
+        assert store.read(f"roc_{name}").where("tpr = 1 AND fpr = 1").count() == 1
+        assert store.read(f"confusion_{name}").count() == 4
 
 
 def test_the_logistic_fit_reaches_the_exact_minimum(pictures, standardized, store):
@@ -131,7 +146,9 @@ def test_neighbours_are_exact_across_many_tiles_and_a_crowd_of_copies(spark):
     lots = np.random.default_rng(0)
     vectors, points = lots.normal(1000, 1, (90, 5)), lots.normal(1000, 1, (25, 5))
     vectors[::3] = points[0]
-    known = spark.createDataFrame([(n, n % 2, v) for n, v in enumerate(vectors.tolist())], ["id", "label", "vector"])
+    known = spark.createDataFrame(
+        [(n, n % 2, v) for n, v in enumerate(vectors.tolist())], ["id", "label", "vector"]
+    )
     asking = spark.createDataFrame(list(enumerate(points.tolist())), ["id", "vector"])
     found = dict(rows_of(exact_neighbors(known, asking, 4, values_per_tile=80).drop("mean_label")))
     distances = np.square(vectors - points[:, None]).sum(axis=2)
@@ -157,9 +174,13 @@ def test_next_to_nothing_to_learn_from_is_no_error(spark, odd_dir, empty_dir, qu
     assert query(spark, empty_dir).collect() == []
 
 
-def test_one_class_alone_gives_no_logistic_scores_and_a_tied_comparison(spark, odd_dir, empty_dir, store):
-    only_dogs = pets.PetPictures.extract(read_table(spark, odd_dir, "media_files").where("file_id <> 6"))
+def test_one_class_alone_gives_no_logistic_scores_and_a_tied_comparison(
+    spark, odd_dir, empty_dir, store
+):
+    only_dogs = pets.PetPictures.extract(
+        read_table(spark, odd_dir, "media_files").where("file_id <> 6")
+    )
     assert {row.p_dog for row in pets.fit_logistic_scores(only_dogs, store).collect()} == {None}
-    ranks = dict(rows_of(pets.compare_models(only_dogs, store).select("model_rank", "model")))
-    assert ranks == dict(enumerate(sorted(pets.CANDIDATES), 1))
+    ranks = dict(rows_of(compare_models(only_dogs, store).select("model_rank", "model")))
+    assert ranks == dict(enumerate(sorted(CANDIDATES), 1))
     assert queries.pet_model_comparison(spark, empty_dir).isEmpty()

@@ -31,7 +31,9 @@ def skewed(spark):
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_row_numbers_equal_a_window(skewed, by):
     order, group = [F.desc("v"), "id"], Window.partitionBy(*by)
-    expected = skewed.select("*", F.row_number().over(group.orderBy(*order)) + 9, F.count("*").over(group))
+    expected = skewed.select(
+        "*", F.row_number().over(group.orderBy(*order)) + 9, F.count("*").over(group)
+    )
     numbered = ordering.number_rows(skewed, "n", order, by, start=10, size="of")
     assert_same_rows(rows_of(numbered), rows_of(expected))
 
@@ -46,7 +48,9 @@ def test_running_totals_equal_a_window(skewed, by):
     group = Window.partitionBy(*by)
     so_far = F.coalesce(F.sum("v").over(group.orderBy("id")), F.lit(0))
     expected = skewed.select("*", so_far, F.sum("v").over(group))
-    assert_same_rows(rows_of(ordering.running_totals(skewed, {"sum": "v"}, ["id"], by)), rows_of(expected))
+    assert_same_rows(
+        rows_of(ordering.running_totals(skewed, {"sum": "v"}, ["id"], by)), rows_of(expected)
+    )
 
 
 def test_ranks_leave_gaps_after_ties(skewed):
@@ -68,7 +72,9 @@ def test_top_k_keeps_every_tie(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
-    table = spark.createDataFrame([(-1, "hot"), (3, "a"), (3, "b"), (None, "never")], "g int, t string")
+    table = spark.createDataFrame(
+        [(-1, "hot"), (3, "a"), (3, "b"), (None, "never")], "g int, t string"
+    )
     salted = lookup_join(skewed, table, "g", how, hot_key_rows=200)
     assert_same_rows(rows_of(salted), rows_of(skewed.join(table, "g", how)))
 
@@ -96,11 +102,15 @@ def test_quantiles_equal_numpy(spark, pairs):
     found = exact_quantiles(spark.createDataFrame(pairs, "g string, v int"), "v", wanted, ["g"])
     groups = {g: [v for key, v in pairs if key == g and v is not None] for g, _ in pairs}
     shares = [float(q) for q in wanted.values()]
-    expected = [(g, *np.quantile(values, shares).tolist()) for g, values in groups.items() if values]
+    expected = [
+        (g, *np.quantile(values, shares).tolist()) for g, values in groups.items() if values
+    ]
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("values", [[n / 10 for n in range(31)], [0.7 * n for n in range(61)], [4.0] * 3])
+@pytest.mark.parametrize(
+    "values", [[n / 10 for n in range(31)], [0.7 * n for n in range(61)], [4.0] * 3]
+)
 def test_values_on_bin_edges_fall_as_in_numpy(spark, values):
     rows = spark.createDataFrame([("m", value) for value in values], "measure string, value double")
     bins = histograms(rows, {"m": 30}).orderBy("bin_no").collect()

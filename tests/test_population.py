@@ -101,4 +101,6 @@ def test_merged_edits_equal_a_replay(spark, loaded, as_if_large, seed):
     assert edits.apply_edits(delivered, loaded) == Counter(outcomes.values())
     assert_same_rows(rows_of(loaded.read(RECORDS)), expected)
     refused = dict(rows_of(loaded.read(edits.REFUSED_EDITS).select("edit_id", "reason")))
-    assert refused == {n: outcome for n, outcome in outcomes.items() if outcome in edits.OUTCOMES[3:]}
+    assert refused == {
+        n: outcome for n, outcome in outcomes.items() if outcome in edits.OUTCOMES[3:]
+    }

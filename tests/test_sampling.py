@@ -1,7 +1,5 @@
 """Splits keep their shares and do not depend on how the rows are stored."""
 
-import pytest
-
 from tallyloom.ml.sampling import holdout_split, stratified_split
 from tallyloom.plans.media import queries
 from tallyloom.plans.media.datasets import SPLIT_PERCENTAGES, split_datasets

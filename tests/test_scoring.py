@@ -37,7 +37,13 @@ def test_uploads_are_validated_and_scored(spark, data_dir):
             return "undecodable", None, None, None, None
         tensor = brute_force.bilinear(decode_rgb(content), 128) / 255
         p = 1 / (1 + math.exp(-5 * (tensor[..., 1] - tensor[..., 2]).mean()))
-        return "ok", "dog" if p > 0.5 else "cat", round(max(p, 1 - p), 4), round(1 - p, 4), round(p, 4)
+        return (
+            "ok",
+            "dog" if p > 0.5 else "cat",
+            round(max(p, 1 - p), 4),
+            round(1 - p, 4),
+            round(p, 4),
+        )
 
     sent = "SELECT file_id, content_type, file_bytes FROM media_files WHERE dataset = 'uploads'"
     expected = [(file_id, *result(*upload)) for file_id, *upload in fetch(data_dir, sent)]
@@ -45,12 +51,19 @@ def test_uploads_are_validated_and_scored(spark, data_dir):
 
 
 def test_results_do_not_depend_on_the_batch_and_are_written_as_json(spark, odd_dir, store):
-    media, model_dir = read_table(spark, odd_dir, "media_files"), PET_BY_COLOR.publish(store.folder("model"))
-    single, batched = (sorted(rows_of(uploads.score_uploads(media, model_dir, store, n))) for n in (1, 16))
+    media = read_table(spark, odd_dir, "media_files")
+    model_dir = PET_BY_COLOR.publish(store.folder("model"))
+    single, batched = (
+        sorted(rows_of(uploads.score_uploads(media, model_dir, store, n))) for n in (1, 16)
+    )
     assert single == batched
     written = spark.read.json(store.folder(uploads.RESULTS_JSON).current())
     gray = written.where("filename = '2.png'").first()
-    assert (gray.label, gray.confidence, gray.probabilities.asDict()) == ("cat", 0.5, {"cat": 0.5, "dog": 0.5})
+    assert (gray.label, gray.confidence, gray.probabilities.asDict()) == (
+        "cat",
+        0.5,
+        {"cat": 0.5, "dog": 0.5},
+    )
 
 
 def test_scoring_without_a_model_is_an_error(spark, odd_dir, store, tmp_path):
@@ -79,18 +92,29 @@ def brightness_network():
 def test_an_onnx_network_and_another_decoder_can_be_plugged_in(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "model.onnx").write_bytes(brightness_network())
-    files = spark.createDataFrame([(bytes([51] * 3),), (None,), (bytes([255, 0, 0]),)], "file_bytes binary")
+    files = spark.createDataFrame(
+        [(bytes([51] * 3),), (None,), (bytes([255, 0, 0]),)], "file_bytes binary"
+    )
     scored = with_scores(
         files.coalesce(1),
         load_image_model(spark, str(tmp_path)),
         decode=lambda raw: raw and np.frombuffer(raw, np.uint8).reshape(1, 1, 3),
     )
-    assert [row.probability for row in scored.collect()] == pytest.approx([0.2, None, 1 / 3], abs=1e-3)
+    assert [row.probability for row in scored.collect()] == pytest.approx(
+        [0.2, None, 1 / 3], abs=1e-3
+    )
 
 
 def test_faces_in_stored_frames_are_classified(spark, data_dir):
     expected = [
-        (frame_id, number, *box, label, share, f"{'MASK' if label == 'with_mask' else 'NO MASK'} {share:.0%}")
+        (
+            frame_id,
+            number,
+            *box,
+            label,
+            share,
+            f"{'MASK' if label == 'with_mask' else 'NO MASK'} {share:.0%}",
+        )
         for frame_id, payload in distinct_frames(data_dir)
         for number, (label, share, box) in enumerate(brute_force.detections(payload) or [], 1)
     ]
@@ -98,9 +122,17 @@ def test_faces_in_stored_frames_are_classified(spark, data_dir):
 
 
 def test_faces_in_stored_frames_are_cropped(spark, data_dir):
-    pictures = {n: decode_rgb(brute_force.frame_bytes(text)) for n, text in distinct_frames(data_dir)}
+    pictures = {
+        n: decode_rgb(brute_force.frame_bytes(text)) for n, text in distinct_frames(data_dir)
+    }
     expected = [
-        (frame_id, number, *box, hashlib.sha256(crop.copy()).hexdigest(), float((crop @ [0.299, 0.587, 0.114]).mean()))
+        (
+            frame_id,
+            number,
+            *box,
+            hashlib.sha256(crop.copy()).hexdigest(),
+            float((crop @ [0.299, 0.587, 0.114]).mean()),
+        )
         for frame_id, pixels in pictures.items()
         if pixels is not None
         for number, (box, crop) in enumerate(brute_force.faces(pixels), 1)
@@ -122,7 +154,11 @@ def test_a_trained_detector_finds_faces_of_several_sizes_in_unseen_pictures(spar
     detector = train_window_detector(annotated.where("frame_id >= 40"))
     unseen = annotated.where("frame_id < 40").drop("boxes")
     found = rows_of(frames.locate_faces(unseen, FaceFinder(detector, padding_pct=0)))
-    right = {n for n, _, *box in found if any(overlaps(np.array([box]), true) > 0.5 for true in rows[n][2])}
+    right = {
+        n
+        for n, _, *box in found
+        if any(overlaps(np.array([box]), true) > 0.5 for true in rows[n][2])
+    }
     assert len(right) >= 27 and len(found) - len(right) <= 3
     assert detector(scene(height=20, width=20)) == []
     with pytest.raises(NothingToLearnError):

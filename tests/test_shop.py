@@ -38,7 +38,9 @@ def database(spark, namespace):
 
 def test_the_metric_log_keeps_every_run(spark, small_dir):
     log = rows_of(queries.shop_metric_log(spark, small_dir))
-    first, second = ([row for row in log if row[4] == datetime(2025, 1, day, tzinfo=UTC)] for day in (1, 2))
+    first, second = (
+        [row for row in log if row[4] == datetime(2025, 1, day, tzinfo=UTC)] for day in (1, 2)
+    )
     for run in (first, second):
         assert_same_rows([row[1:4] for row in run], fetch(small_dir, sql.HEADLINE_METRICS_SQL))
     assert sorted(row[0] for row in log) == list(range(1, len(log) + 1))
@@ -46,8 +48,14 @@ def test_the_metric_log_keeps_every_run(spark, small_dir):
 
 
 def test_daily_means_round_halves_away_from_zero(shop):
-    means = {row.sales_date: row.avg_order_value for row in summaries.sales_per_day(shop.read(ORDERS)).collect()}
-    assert (means[date(2024, 3, 9)], means[date(2024, 3, 10)]) == (Decimal("0.02"), Decimal("-0.02"))
+    means = {
+        row.sales_date: row.avg_order_value
+        for row in summaries.sales_per_day(shop.read(ORDERS)).collect()
+    }
+    assert (means[date(2024, 3, 9)], means[date(2024, 3, 10)]) == (
+        Decimal("0.02"),
+        Decimal("-0.02"),
+    )
 
 
 def test_a_rerun_completes_a_failed_analytics_run(spark, shop, store, odd_dir):
@@ -61,7 +69,8 @@ def test_a_rerun_completes_a_failed_analytics_run(spark, shop, store, odd_dir):
         analytics.run_analytics(shop, FailingStore(spark, store.root), RUN_DATE)
     run = analytics.run_analytics(shop, store, RUN_DATE)
     assert_matches_sql(run.leaders, odd_dir, sql.SHOP_LEADERS_SQL)
-    assert run.rows_written[analytics.USER_SUMMARY] == store.read(analytics.USER_SUMMARY).count() == 7
+    users = store.read(analytics.USER_SUMMARY)
+    assert run.rows_written[analytics.USER_SUMMARY] == users.count() == 7
     log = store.read(analytics.METRIC_LOG)
     assert log.select("result_id").distinct().count() == 2 * run.rows_written[analytics.METRIC_LOG]
 
@@ -106,14 +115,22 @@ def test_managed_tables_take_batches_and_survive_being_created_again(shop, wareh
 
 
 @pytest.mark.parametrize("to_database", [False, True])
-def test_an_export_sets_refused_rows_aside_and_can_be_rerun(spark, shop, store, tmp_path, to_database):
+def test_an_export_sets_refused_rows_aside_and_can_be_rerun(
+    spark, shop, store, tmp_path, to_database
+):
     target = database(spark, "SHOP") if to_database else store
     for table in TABLES:
         WAREHOUSE_TEXT.write(shop.read(table), f"{tmp_path}/text/{table}")
         target.create(table, declared_schema(table))
-    first, second = (rows_of(transfers.export_tables(f"{tmp_path}/text", target, RULES)) for _ in range(2))
+    first, second = (
+        rows_of(transfers.export_tables(f"{tmp_path}/text", target, RULES)) for _ in range(2)
+    )
     assert sorted(first) == sorted(second)
-    assert {(ORDERS, 10, "bad_value"), (ITEMS, 7, "no_parent"), (ITEMS, 8, "no_parent")} <= set(first)
+    assert {
+        (ORDERS, 10, "bad_value"),
+        (ITEMS, 7, "no_parent"),
+        (ITEMS, 8, "no_parent"),
+    } <= set(first)
     for table in TABLES:
         outcomes = {row_id: outcome for name, row_id, outcome in first if name == table}
         judged = [(*row, outcomes[row[0]]) for row in rows_of(shop.read(table))]
@@ -131,5 +148,7 @@ def test_refreshed_totals_do_not_change_again(shop, store):
 
 def test_a_second_backfill_adds_nothing(shop, store):
     store.replace(PAYMENTS, shop.read(PAYMENTS))
-    added = [upkeep.backfill_payments(shop.read(ORDERS), store).where("is_new").count() for _ in range(2)]
+    added = [
+        upkeep.backfill_payments(shop.read(ORDERS), store).where("is_new").count() for _ in range(2)
+    ]
     assert added == [4, 0]

@@ -86,13 +86,21 @@ def test_the_first_complete_write_of_a_version_stands(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "lost"),
-    [(delimited.IMPORT_TEXT, "null"), (delimited.CSV_WITH_HEADER, ""), (delimited.WAREHOUSE_TEXT, None)],
+    [
+        (delimited.IMPORT_TEXT, "null"),
+        (delimited.CSV_WITH_HEADER, ""),
+        (delimited.WAREHOUSE_TEXT, None),
+    ],
 )
 def test_text_reads_back_as_written(spark, tmp_path, text, lost):
     notes = [*AWKWARD_TEXTS, "\r", "\x01", '"', "\\\\", "#", "x" * 100_000]
-    rows = spark.createDataFrame([(n, LAST_MICROSECOND, n) for n in notes], "a string, at timestamp, z string")
+    rows = spark.createDataFrame(
+        [(n, LAST_MICROSECOND, n) for n in notes], "a string, at timestamp, z string"
+    )
     text.write(rows, str(tmp_path / "text"))
-    expected = [(None if n == lost else n, LAST_MICROSECOND, None if n == lost else n) for n in notes]
+    expected = [
+        (None if n == lost else n, LAST_MICROSECOND, None if n == lost else n) for n in notes
+    ]
     assert_same_rows(rows_of(text.read(spark, str(tmp_path / "text"), rows.schema)), expected)
 
 
@@ -121,7 +129,9 @@ def test_every_page_is_read(fetch_service):
 
 
 # Made-up damage: a cut-off page, an error answer, and a page that lacks a record.
-@pytest.mark.parametrize("damaged", ['{"items": [{"id"', '{"error": 1}', '{"items": [{}, {}]}', None])
+@pytest.mark.parametrize(
+    "damaged", ['{"items": [{"id"', '{"error": 1}', '{"items": [{}, {}]}', None]
+)
 def test_a_bad_page_ends_the_job(fetch_service, tmp_path, damaged):
     page = tmp_path / "3-3.json"
     if damaged is None:

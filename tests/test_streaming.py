@@ -79,10 +79,14 @@ def test_daily_sales_equal_the_batch_summary(run_with_crash, data_dir, target):
 
 def test_streamed_edits_equal_the_batch_merge(spark, run_with_crash, data_dir, target):
     initial = parse_records(read_table(spark, data_dir, "population_lines"))
-    run_with_crash("population_edits", lambda sent: records.start_record_edits(sent, initial, target))
+    run_with_crash(
+        "population_edits", lambda sent: records.start_record_edits(sent, initial, target)
+    )
     merged = population_sql.EDITED_RECORDS_WITH_LAST_EDIT_SQL
     assert_matches_sql(records.current_records(target), data_dir, merged)
-    refused = [row[:2] for row in fetch(data_dir, population_sql.EDIT_OUTCOMES_SQL) if row[2] is None]
+    refused = [
+        row[:2] for row in fetch(data_dir, population_sql.EDIT_OUTCOMES_SQL) if row[2] is None
+    ]
     assert_same_rows(rows_of(target.log(REFUSED_EDITS).read().select("edit_id", "reason")), refused)
 
 
@@ -112,7 +116,9 @@ def test_every_frame_is_scored_and_archived_once(run_with_crash, deliveries, tar
         assert (event.detections, event.face_count) == (faces or [], len(faces or []))
 
     archive = target.log(frames.ARCHIVE).read()
-    images = [(n, brute_force.frame_bytes(text)) for n, *_, text in deliveries if expected[n] is not None]
+    images = [
+        (n, brute_force.frame_bytes(text)) for n, *_, text in deliveries if expected[n] is not None
+    ]
     assert sorted(rows_of(archive.select("frame_id", "image"))) == images
     assert all("/processing_date=2" in path for path in archive.inputFiles())
 
@@ -148,12 +154,16 @@ def test_a_late_or_broken_frame_never_replaces_a_snapshot(run_with_crash, delive
         for frame_id, camera, at, text in newest.values()
     ]
     assert_same_rows(rows_of(cameras.snapshots(target).read()), expected)
-    shown = [brute_force.frame_bytes(row.image) for row in cameras.snapshots_for_display(target).collect()]
+    shown = [
+        brute_force.frame_bytes(row.image)
+        for row in cameras.snapshots_for_display(target).collect()
+    ]
     assert sorted(shown) == sorted(row[3] for row in expected)
 
 
 def test_a_running_stream_picks_up_complete_models_only(spark, odd_dir, tmp_path, store):
-    inbox, models = Inbox(spark, odd_dir, "camera_frames", tmp_path / "inbox"), store.folder("models")
+    inbox = Inbox(spark, odd_dir, "camera_frames", tmp_path / "inbox")
+    models = store.folder("models")
     target = StreamTarget(spark, str(tmp_path / "job"), interval="100 milliseconds")
     all_masked = LinearImageModel("channel_means", (0, 0, 0), -9)
     job = frames.start_scoring(inbox.stream, WARM_FACES, frames.PublishedModels(models), target)
@@ -176,7 +186,9 @@ def test_a_running_stream_picks_up_complete_models_only(spark, odd_dir, tmp_path
 
 
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, target):
-    table = KeyedTable(target.log("snapshots"), target.log("changes"), "key", batches_per_snapshot=2)
+    table = KeyedTable(
+        target.log("snapshots"), target.log("changes"), "key", batches_per_snapshot=2
+    )
     state, history = {None: -1, "untouched": -1}, []
     table.start_with(spark.createDataFrame(list(state.items()), "key string, value int"))
     for batch_id, keys in enumerate([["a"], [None, "b"], [], ["a"], [None, "a"]]):
