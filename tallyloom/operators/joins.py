@@ -56,7 +56,9 @@ def lookup_join(
 
 def attach_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to every row the figures of its group, where a null key forms a group like any other."""
-    group = F.struct(*by) if by else F.lit(0)
+    if not by:
+        return rows.withColumns({name: figures.select(name).scalar() for name in figures.columns})
+    group = F.struct(*by)
     keyed = figures.withColumn(_GROUP, group).drop(*by)
     return lookup_join(rows.withColumn(_GROUP, group), keyed, _GROUP, "inner").drop(_GROUP)
 

@@ -6,6 +6,7 @@ import logging
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,8 +95,7 @@ class Maintenance:
         return affected
 
     def _document(self, **fields: Any) -> DataFrame:
-        values = [F.lit(value).alias(name) for name, value in fields.items()]
-        return self._store.spark.range(0, 1, 1, 1).select(values)
+        return self._store.spark.createDataFrame(pa.Table.from_pylist([fields]))
 
     def _record(self, step: str, **changed: Change) -> None:
         for collection, change in changed.items():
