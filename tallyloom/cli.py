@@ -1,6 +1,6 @@
 """Run a job from the command line.
 
-A SOURCE is a folder of <table>.parquet inputs, or a database as JDBC_URL#SCHEMA.
+A SOURCE is a folder of <table>.parquet inputs, or anything that can be a TARGET.
 A TARGET is a folder, a database as JDBC_URL#SCHEMA, or a catalog namespace as FOLDER#NAMESPACE.
 Arguments that end in _dir are always folders.
 """
@@ -10,171 +10,27 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date
-from importlib import import_module
-from pkgutil import iter_modules
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tallyloom import plans
-from tallyloom.ml.boosting import Boosting
-from tallyloom.plans.catalog import ingest
-from tallyloom.plans.company import documents
-from tallyloom.plans.films import warehouse
-from tallyloom.plans.games import forecast, listings
-from tallyloom.plans.media import masks, uploads
-from tallyloom.plans.media.baselines import WARM_FACES
-from tallyloom.plans.population import edits, yearbooks
-from tallyloom.plans.shop import analytics, rules, transfers
+from tallyloom.commands import COMMANDS
 from tallyloom.session import create_session
-from tallyloom.sources.delimited import read_numbered_lines
-from tallyloom.sources.jdbc import JdbcStore
-from tallyloom.sources.paged_json import fetch_from
-from tallyloom.sources.spark_catalog import CatalogStore
-from tallyloom.sources.stores import FolderStore, Source, Store
-from tallyloom.sources.tables import ParquetSource, read_declared
-from tallyloom.sources.versions import VersionedFolder
-from tallyloom.streaming import frames
-from tallyloom.streaming.sinks import StreamTarget
-from tallyloom.streaming.sources import read_stream
+from tallyloom.workspace import scratch_scope
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output_dir: str = "") -> None:
-    """Run a named query on a folder of input tables; show its first rows or write it as Parquet."""
-    known = named_queries()
-    if name not in known:
-        raise SystemExit(f"no query is named {name}; choose from: {', '.join(sorted(known))}")
-    result = known[name](spark, data_dir)
-    if output_dir:
-        result.write.parquet(output_dir)
-    else:
-        result.show()
-
-
-def shop_analytics(spark: SparkSession, source: str, target: str, run_date: str) -> None:
-    """Rebuild the shop's summaries, extend its metric log and show the leaders."""
-    day = date.fromisoformat(run_date)
-    analytics.run_analytics(_source(spark, source), _target(spark, target), day).leaders.show(30)
-
-
-def import_tables(spark: SparkSession, source: str, tables: str, target_dir: str) -> None:
-    """Copy the tables of a comma list to folders of delimited text."""
-    transfers.import_tables(_source(spark, source), tables.split(","), target_dir)
-
-
-def import_database(spark: SparkSession, source: str, warehouse_dir: str, namespace: str) -> None:
-    """Copy every table to delimited text, and declare external tables over the copies."""
-    transfers.import_database(_source(spark, source), CatalogStore(spark, namespace, warehouse_dir))
-
-
-def export_shop(spark: SparkSession, warehouse_dir: str, target: str) -> None:
-    """Load the shop's warehouse text into existing tables, setting refused rows aside."""
-    outcomes = transfers.export_tables(warehouse_dir, _target(spark, target), rules.RULES)
-    outcomes.groupBy("table_name", "outcome").count().show()
-
-
-def fetch_catalog(spark: SparkSession, address: str, target_dir: str, page_size: int = 30) -> None:
-    """Read a camel-case product service at an address with {skip} and {limit} into flat tables."""
-    pages, export_dir = fetch_from(address), f"{target_dir}/export"
-    products = ingest.fetch_catalog(spark, pages, export_dir, page_size, ingest.camel_case_name)
-    ingest.normalize_catalog(products.drop("page_skip"), FolderStore(spark, target_dir))
-
-
-def film_warehouse(spark: SparkSession, movies_csv: str, ratings_csv: str, target_dir: str) -> None:
-    """Build the film warehouse from its two CSV exports."""
-    exports = warehouse.read_exports(spark, movies_csv, ratings_csv)
-    warehouse.build_warehouse(*exports, FolderStore(spark, target_dir))
-
-
-def repair_yearbooks(spark: SparkSession, yearbook_dir: str, target_dir: str) -> None:
-    """Rewrite yearbook files as regular CSV."""
-    yearbooks.repair_files(read_numbered_lines(spark, yearbook_dir), FolderStore(spark, target_dir))
-
-
-def load_population(spark: SparkSession, yearbook_dir: str, target: str) -> None:
-    """Replace the population records by those of the yearbook files."""
-    yearbooks.reload_records(read_numbered_lines(spark, yearbook_dir), _target(spark, target))
-
-
-def edit_population(spark: SparkSession, source: str, target: str) -> None:
-    """Merge the source's log of requests into the stored population records."""
-    requests = read_declared(_source(spark, source), "population_edits")
-    edits.apply_edits(requests, _target(spark, target))
-
-
-def load_company(spark: SparkSession, export_dir: str, target: str) -> None:
-    """Load the company's three exported JSON collections into typed tables."""
-    documents.load_documents(documents.read_export(spark, export_dir), _target(spark, target))
-
-
-def forecast_ratings(
-    spark: SparkSession,
-    train_csv: str,
-    test_csv: str,
-    target_dir: str,
-    tree_limit: int = Boosting.tree_limit,
-) -> None:
-    """Learn game ratings from the training file, and write a submission for the test file."""
-    games = listings.read_listing_files(spark, {"train": train_csv, "test": test_csv})
-    forecast.forecast_ratings(games, FolderStore(spark, target_dir), Boosting(tree_limit))
-
-
-def train_masks(spark: SparkSession, source: str, target_dir: str) -> None:
-    """Train the mask model, and publish it in the folder mask_model of the target."""
-    media = read_declared(_source(spark, source), "media_files")
-    masks.train_mask_model(media, FolderStore(spark, target_dir))
-
-
-def score_uploads(spark: SparkSession, source: str, model_dir: str, target_dir: str) -> None:
-    """Score uploaded pictures with the model.onnx or model.json of a folder."""
-    media = read_declared(_source(spark, source), "media_files")
-    uploads.score_uploads(media, model_dir, FolderStore(spark, target_dir))
-
-
-def watch_cameras(
-    spark: SparkSession, frames_dir: str, models_dir: str, target_dir: str, interval: str = ""
-) -> None:
-    """Score arriving frames with the newest published model; without an interval, until drained."""
-    stream = read_stream(spark, frames_dir, "camera_frames")
-    models = frames.PublishedModels(VersionedFolder(spark, models_dir))
-    target = StreamTarget(spark, target_dir, interval or None)
-    frames.start_scoring(stream, WARM_FACES, models, target).awaitTermination()
-
-
-COMMANDS = (
-    query,
-    shop_analytics,
-    import_tables,
-    import_database,
-    export_shop,
-    fetch_catalog,
-    film_warehouse,
-    repair_yearbooks,
-    load_population,
-    edit_population,
-    load_company,
-    forecast_ratings,
-    train_masks,
-    score_uploads,
-    watch_cameras,
-)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every subject's ``queries`` module."""
-    subjects = (subject.name for subject in iter_modules(plans.__path__, f"{plans.__name__}."))
-    modules = [import_module(f"{subject}.queries") for subject in subjects]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and free its intermediate tables afterwards."""
+    given = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or create_session()
+    with scratch_scope(spark):
+        given.pop("command")(spark, **given)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line, whose arguments are the parameters of the command functions."""
+def _parser() -> argparse.ArgumentParser:
+    """The arguments of a command are the parameters of its function, after the session."""
     parser = argparse.ArgumentParser(
         "tallyloom", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
@@ -184,27 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         usage = commands.add_parser(name, help=summary, description=summary)
         usage.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
+            flag = "--" + parameter.name.replace("_", "-")
             if parameter.default is parameter.empty:
                 usage.add_argument(parameter.name)
+            elif parameter.default is False:
+                usage.add_argument(flag, action="store_true")
             else:
-                flag = "--" + parameter.name.replace("_", "-")
                 usage.add_argument(flag, type=type(parameter.default), default=parameter.default)
-    given = vars(parser.parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tallyloom").setLevel(logging.INFO)
-    given.pop("command")(SparkSession.getActiveSession() or create_session(), **given)
-
-
-def _source(spark: SparkSession, location: str) -> Source:
-    if location.startswith("jdbc:"):
-        return _target(spark, location)
-    return ParquetSource(spark, location)
-
-
-def _target(spark: SparkSession, location: str) -> Store:
-    place, marked, namespace = location.rpartition("#")
-    if location.startswith("jdbc:"):
-        if not marked:
-            raise SystemExit("name the schema of a database after its URL: JDBC_URL#SCHEMA")
-        return JdbcStore(spark, place, namespace)
-    return CatalogStore(spark, namespace, place) if marked else FolderStore(spark, location)
+    return parser

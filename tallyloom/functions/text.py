@@ -54,6 +54,11 @@ def csv_record(line: Column, fields: Iterable[str]) -> Column:
     return F.from_csv(line, schema, {"escape": '"'})
 
 
+def unescape_path(path: Column) -> Column:
+    """A path without the percent escapes of a URL. Unlike in a query string, ``+`` is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def data_url_text(payload: Column) -> Column:
     """What follows the first comma of a data URL, or the whole text if it has no comma."""
     return F.substr(payload, F.instr(payload, ",") + 1)

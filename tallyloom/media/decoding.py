@@ -1,7 +1,8 @@
 """Bytes to pixels and samples. A file that is cut off or damaged decodes to ``None``.
 
-Spark's image source reads files, not binary columns, hence this reader for plain 8-bit PNG. For
-other formats, pass a decoder of your own wherever a job takes ``decode``.
+Spark's image source reads files, not binary columns, hence this reader for plain 8-bit PNG. Other
+formats are converted once, as their folders are imported, or read by a decoder of your own wherever
+a job takes ``decode``.
 """
 
 from __future__ import annotations
@@ -63,6 +64,21 @@ def png_size(content: bytes | None) -> tuple[int, int] | None:
     return None if scanlines is None else scanlines[1].shape[1::-1]
 
 
+def encode_png(pixels: np.ndarray) -> bytes:
+    """Height x width x channels bytes as a PNG whose rows are quick to decode."""
+    height, width, channels = pixels.shape
+    colour = next(kind for kind, count in _PNG_CHANNELS.items() if count == channels)
+    steps = np.diff(pixels, axis=1, prepend=np.uint8(0)).reshape(height, -1)
+    chunks = [
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0),
+        b"IDAT" + zlib.compress(np.insert(steps, 0, _SUB, axis=1).tobytes()),
+        b"IEND",
+    ]
+    return _PNG_SIGNATURE + b"".join(
+        (len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks
+    )
+
+
 def _png_scanlines(content: bytes | None) -> tuple[np.ndarray, np.ndarray] | None:
     """The filter type of each row and the filtered pixels, once every checksum has passed."""
     if not content or not content.startswith(_PNG_SIGNATURE):

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import clip, sum_or_zero
+from tallyloom.functions.numbers import clip, indicator, sum_or_zero
 from tallyloom.operators.grids import grid_cells
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import running_totals
@@ -48,8 +48,7 @@ def rmse(actual: Column, predicted: Column) -> Column:
 
 def cross_entropy(probability_of_actual: Column) -> Column:
     """Aggregate: the mean log loss, with probabilities kept away from 0 and 1."""
-    bounded = clip(probability_of_actual, _SMALLEST_PROBABILITY, 1 - _SMALLEST_PROBABILITY)
-    return F.avg(-F.log(bounded))
+    return F.avg(_log_loss(probability_of_actual))
 
 
 def confusion_matrix(cases: DataFrame) -> DataFrame:
@@ -123,25 +122,39 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     It is null unless both kinds of case occur.
     """
-    outscoring = F.col("true_positives") - F.col("positives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    area = F.try_divide(F.sum(F.col("negatives") * outscoring), pairs)
-    return _operating_points(scores, by).groupBy(*by).agg(area.alias("roc_auc"))
+    return _operating_points(scores, by).groupBy(*by).agg(_roc_area().alias("roc_auc"))
 
 
 def score_metrics(scores: DataFrame) -> DataFrame:
-    """One row: the number of cases, accuracy, majority baseline, log loss, RMSE and ROC area."""
-    positive, score = F.col("positive"), F.col("score")
-    scores = materialize(scores.select(positive, score))
-    larger_class = F.greatest(F.count_if(positive), F.count_if(~positive))
-    figures = scores.agg(
-        F.count("*").alias("case_count"),
-        accuracy(positive, score > THRESHOLD).alias("accuracy"),
-        F.try_divide(larger_class, F.count("*")).alias("majority_baseline"),
-        cross_entropy(F.when(positive, score).otherwise(1 - score)).alias("log_loss"),
-        rmse(positive, score).alias("rmse"),
+    """One row: the number of cases, accuracy, majority baseline, log loss, RMSE and ROC area.
+
+    All of them follow from the counts per score, so the cases are read only once.
+    """
+    positives, negatives, score = map(F.col, ("positives", "negatives", "score"))
+    cases = F.sum(positives + negatives)
+
+    def mean(if_positive: Column, otherwise: Column) -> Column:
+        return F.sum(positives * if_positive + negatives * otherwise) / cases
+
+    return _operating_points(scores, by=()).agg(
+        F.coalesce(cases, F.lit(0)).alias("case_count"),
+        mean(indicator(score > THRESHOLD), indicator(score <= THRESHOLD)).alias("accuracy"),
+        (F.greatest(F.sum(positives), F.sum(negatives)) / cases).alias("majority_baseline"),
+        mean(_log_loss(score), _log_loss(1 - score)).alias("log_loss"),
+        F.sqrt(mean((1 - score) ** 2, score**2)).alias("rmse"),
+        _roc_area().alias("roc_auc"),
     )
-    return figures.withColumn("roc_auc", roc_auc(scores).scalar())
+
+
+def _log_loss(probability_of_actual: Column) -> Column:
+    return -F.log(clip(probability_of_actual, _SMALLEST_PROBABILITY, 1 - _SMALLEST_PROBABILITY))
+
+
+def _roc_area() -> Column:
+    """Aggregate over operating points."""
+    outscoring = F.col("true_positives") - F.col("positives") / 2
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return F.try_divide(F.sum(F.col("negatives") * outscoring), pairs)
 
 
 def _cell_counts(cases: DataFrame) -> DataFrame:
@@ -165,7 +178,8 @@ def _class_counts(cells: DataFrame) -> DataFrame:
 
 
 def _operating_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    levels = scores.groupBy(*by, "score").agg(
+    complete = scores.where(F.col("positive").isNotNull() & F.col("score").isNotNull())
+    levels = complete.groupBy(*by, "score").agg(
         F.count_if(F.col("positive")).alias("positives"),
         F.count_if(~F.col("positive")).alias("negatives"),
         F.lit(1).alias("step"),

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tallyloom.operators.partitioning import estimated_bytes
+from tallyloom.functions.arrays import integer_array
+from tallyloom.operators.partitioning import fits_broadcast
 
 HOT_KEY_ROWS = 200_000
 
 # Any key beyond the heaviest 256 holds under 1/256 of the rows, which adaptive execution can split.
 _HEAVIEST_KEYS = 256
 _SAMPLED_ROWS_OF_HOT_KEY = 200
+_SALTS_OF_BARELY_HOT_KEY = 8
 _SALT = "_salt"
 _GROUP = "_group"
 
@@ -29,27 +32,28 @@ def lookup_join(
     """Join many ``rows`` to a ``table`` that has one row, or few, per key.
 
     A table under the session's broadcast threshold is left to Spark, which broadcasts it. Beyond
-    that, keys with about ``hot_key_rows`` rows or more are salted: their rows are dealt out over
-    all shuffle partitions, and only their table rows are repeated. The result is always that of
-    the plain join.
+    that, keys with about ``hot_key_rows`` rows or more are salted: their rows are dealt out in
+    as many pieces as their number calls for, and only their table rows are repeated. The result is
+    always that of the plain join.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(table, keys, how)
 
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot_hashes = _frequent_values(rows, key_hash, hot_key_rows)
-    if not hot_hashes:
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot = _salts_per_hot_value(rows, key_hash, hot_key_rows)
+    if not hot:
         return rows.join(table, keys, how)
 
-    salts = F.when(key_hash.isin(hot_hashes), 4 * settings.numShufflePartitions()).otherwise(1)
-    # Unlike a random number, this stays the same when a lost task is run again. The partition id
-    # is part of it so that exact copies are separated too.
+    by_hash = F.map_from_arrays(integer_array(hot), integer_array(hot.values()))
+    salts = F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
+    # Unlike a random number, this stays the same when a lost task is run again. Adding the
+    # partition id deals even exact copies out in turn.
     plain = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, NumericType | StringType)]
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *plain), salts))
+    lot = F.hash(*keys, *plain).cast("bigint") + F.spark_partition_id()
+    salted = rows.withColumn(_SALT, F.pmod(lot, salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
@@ -75,9 +79,14 @@ def keep_top_groups(rows: DataFrame, column: str, count: int) -> DataFrame:
     return rows.where(F.col(column).isin([group[column] for group in largest]))
 
 
-def _frequent_values(rows: DataFrame, value: Column, at_least: int) -> list[int]:
+def _salts_per_hot_value(rows: DataFrame, value: Column, hot_rows: int) -> dict[int, int]:
     """Estimate from a sample which values are frequent. A miss costs time, never rows."""
-    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / at_least)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
+    barely_hot = hot_rows * fraction
     counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= at_least * fraction).orderBy(F.desc("count"))
-    return [row.value for row in frequent.limit(_HEAVIEST_KEYS).collect()]
+    frequent = counts.where(F.col("count") >= barely_hot).orderBy(F.desc("count"))
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        hot_value: min(most, math.ceil(_SALTS_OF_BARELY_HOT_KEY * count / barely_hot))
+        for hot_value, count in frequent.limit(_HEAVIEST_KEYS).collect()
+    }

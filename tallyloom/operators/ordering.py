@@ -8,7 +8,7 @@ folder in between, so losing an executor cannot change a number that was already
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,8 @@ _PART = "_part"
 _INDEX = "_index"
 _BLOCK = "_block"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_INDEX_MASK = (1 << 33) - 1
+_INDEX_BITS = 33
+_INDEX_MASK = (1 << _INDEX_BITS) - 1
 _SHORTLISTS_PER_GROUP = 256
 
 
@@ -50,16 +51,43 @@ def number_rows(
     return placed.select(*_quoted(rows), *added)
 
 
+def with_provisional_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Add unique keys with gaps, which cost nothing. They are fixed only once they are stored."""
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
+def close_gaps(stored: DataFrame, key: str) -> DataFrame:
+    """Turn the provisional keys of a whole stored table into 1 to n, without a shuffle.
+
+    For a table that is rewritten anyway, this saves the copy that ``number_rows`` would make.
+    """
+    place = {_PART: F.shiftright(key, _INDEX_BITS), _INDEX: F.col(key).bitwiseAND(_INDEX_MASK)}
+    placed = _with_offsets(stored.withColumns(place), {"rows": F.lit(1)}, by=())
+    return placed.withColumn(key, F.col("_before_rows") + F.col(_INDEX) + 1).select(_quoted(stored))
+
+
 def running_totals(
-    rows: DataFrame, counts: Mapping[str, str], order: Order, by: Sequence[str] = ()
+    rows: DataFrame,
+    counts: Mapping[str, str],
+    order: Order,
+    by: Sequence[str] = (),
+    needed: Callable[[Column, Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Running sums of integer columns within each ``by`` group, the current row included.
 
     ``counts`` maps each new column to the column it sums. A second column, with ``_total``
     appended to the name, holds the sum over the whole group.
+
+    A caller that looks only for the rows at certain sums can spare the others a second shuffle.
+    ``needed`` is given the first running sum before and after a stretch of rows, and its total,
+    and tells whether to return that stretch.
     """
     weights = {name: F.col(column) for name, column in counts.items()}
     placed = _with_offsets(_place(rows, [*by, *order]), weights, by)
+    if needed:
+        first = next(iter(counts))
+        before, own, total = (F.col(f"_{part}_{first}") for part in ("before", "sum", "total"))
+        placed = placed.where(needed(before, before + own, total))
     block = Window.partitionBy(_BLOCK).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, 0)
     added = []
     for name, weight in weights.items():
@@ -132,6 +160,7 @@ def _with_offsets(placed: DataFrame, weights: Mapping[str, Column], by: Sequence
     offsets = []
     for name in weights:
         own = F.col(f"_sum_{name}")
+        offsets.append(own)
         offsets.append((F.sum(own).over(group.orderBy(_PART)) - own).alias(f"_before_{name}"))
         offsets.append(F.sum(own).over(group).alias(f"_total_{name}"))
     joined = placed.select("*", block).join(blocks.select(block, "_start", *offsets), _BLOCK)
@@ -142,10 +171,12 @@ def _constant_offsets(blocks: DataFrame, weights: Mapping[str, Column]) -> dict[
     """Offsets of an ungrouped table: one collected row per partition, and no join."""
     by_part = {block[_PART]: block for block in blocks.collect()}
     parts = range(max(by_part, default=0) + 1)
+    own_part = F.col(_PART).cast("int")
     offsets = {}
     for name in weights:
         sums = [by_part[part][f"_sum_{name}"] if part in by_part else 0 for part in parts]
-        offsets[f"_before_{name}"] = F.get(integer_array(accumulate(sums, initial=0)), F.col(_PART))
+        offsets[f"_sum_{name}"] = F.get(integer_array(sums), own_part)
+        offsets[f"_before_{name}"] = F.get(integer_array(accumulate(sums, initial=0)), own_part)
         offsets[f"_total_{name}"] = F.lit(sum(sums)).cast("bigint")
     return offsets
 

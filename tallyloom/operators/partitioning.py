@@ -11,9 +11,11 @@ _FILES_PER_TASK = 2000
 TEXT_WORTH_SPREADING = 1 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of the result."""
-    return _size_of(rows._jdf.queryExecution().optimizedPlan())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be under the session's broadcast threshold."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _size_of(plan) <= settings.autoBroadcastJoinThreshold()
 
 
 def input_bytes(rows: DataFrame) -> int:

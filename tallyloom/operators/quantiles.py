@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +26,20 @@ def exact_quantiles(
 
     Nulls are skipped, and a group without values has no row. Spark's ``percentile`` holds all
     values of a group in one task's memory. Here equal values are counted first and the counts are
-    accumulated across partitions, so only the two neighbours of each position meet.
+    accumulated across partitions. Only the partitions that hold a neighbour of some position are
+    then searched.
     """
+
+    def holds_a_neighbour(before: Column, after: Column, total: Column) -> Column:
+        def near(q: Fraction) -> Column:
+            scaled = (total - 1) * q.numerator
+            return ((before - 1) * q.denominator < scaled) & (scaled < after * q.denominator)
+
+        return reduce(or_, map(near, quantiles.values()))
+
     present = rows.where(F.col(value).isNotNull())
     counts = present.groupBy(*by, F.col(value).cast("double").alias("_value")).count()
-    ranked = running_totals(counts, {"_reached": "count"}, ["_value"], by)
+    ranked = running_totals(counts, {"_reached": "count"}, ["_value"], by, holds_a_neighbour)
     return ranked.groupBy(*by).agg(*[_interpolate(q).alias(name) for name, q in quantiles.items()])
 
 

@@ -13,6 +13,7 @@ from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.ordering import number_rows, top_k
 from tallyloom.plans.catalog import reviews
 from tallyloom.plans.catalog.inventory import RESTOCK, alert_conditions
+from tallyloom.workspace import run_steps
 
 logger = logging.getLogger(__name__)
 
@@ -63,36 +64,41 @@ def key_figures(products: DataFrame) -> DataFrame:
 
 def insights(products: DataFrame, k: int = 5) -> Insights:
     """What to restock, reprice or promote, and which products and categories disappoint."""
-    conditions = alert_conditions(products)
-    flagged = {
-        "restock": products.where(conditions["restock"]),
-        "overpriced": products.where(conditions["overpriced"]),
-        "overstock": products.where(conditions["overstocked"]),
-        "discrepancy": reviews.discrepancies(products),
+    gaps = reviews.most_overstated(products, k)
+    passes = {
+        "alerts": lambda: alert_conditions(products),
+        "gaps": lambda: number_rows(gaps, "position", [F.desc("rating_difference"), "product_id"]),
+        "categories": lambda: reviews.category_ranking(products),
+    }
+    alerts, overstated, categories = run_steps(products.sparkSession, passes).values()
+    rules = {
+        "restock": alerts["restock"],
+        "overpriced": alerts["overpriced"],
+        "overstock": alerts["overstocked"],
+        "discrepancy": F.abs(reviews.rating_difference()) > reviews.LARGE_RATING_GAP,
     }
 
     def first(rule: str, *order: Column) -> DataFrame:
-        return top_k(flagged[rule], [*order, "product_id"], k)
-
-    def section(name: str, rows: DataFrame, subject: str, figure: str) -> DataFrame:
-        return rows.select(
-            F.lit(name).alias("section"),
-            F.col("position").cast("int"),
-            F.col(subject).alias("subject"),
-            F.col(figure).cast("double").alias("figure"),
-        )
-
-    largest_first = [F.desc("rating_difference"), "product_id"]
-    overstated = number_rows(reviews.most_overstated(products, k), "position", largest_first)
+        return top_k(products.where(rules[rule]), [*order, "product_id"], k)
+
     sections = [
-        section("restock", first("restock", F.asc("stock")), "title", "stock"),
-        section("overpriced", first("overpriced"), "title", "price"),
-        section("overstock", first("overstock", F.desc("stock")), "title", "stock"),
-        section("discrepancy", overstated, "title", "rating_difference"),
-        section("negative", reviews.most_criticized(products, k), "title", "negative_count"),
-        section("category", reviews.category_ranking(products), "category", "avg_rating"),
+        _section("restock", first("restock", F.asc("stock")), "title", "stock"),
+        _section("overpriced", first("overpriced"), "title", "price"),
+        _section("overstock", first("overstock", F.desc("stock")), "title", "stock"),
+        _section("discrepancy", overstated, "title", "rating_difference"),
+        _section("negative", reviews.most_criticized(products, k), "title", "negative_count"),
+        _section("category", categories, "category", "avg_rating"),
     ]
-    tallies = [rows.agg(F.lit(rule), F.count("*")) for rule, rows in flagged.items()]
-    rule_counts = dict(reduce(DataFrame.union, tallies).collect())
+    tallies = [F.count_if(condition).alias(rule) for rule, condition in rules.items()]
+    rule_counts = reviews.with_review_sums(products).agg(*tallies).first().asDict()
     logger.info("products per rule: %s", rule_counts)
     return Insights(reduce(DataFrame.unionByName, sections), rule_counts)
+
+
+def _section(name: str, rows: DataFrame, subject: str, figure: str) -> DataFrame:
+    return rows.select(
+        F.lit(name).alias("section"),
+        F.col("position").cast("int"),
+        F.col(subject).alias("subject"),
+        F.col(figure).cast("double").alias("figure"),
+    )

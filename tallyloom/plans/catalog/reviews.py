@@ -32,6 +32,8 @@ NEGATIVE_WORDS = (
     "waste",
     "useless",
 )
+# A listed rating that is further than this from the mean of its reviews is a discrepancy.
+LARGE_RATING_GAP = 1.0
 
 
 def is_negative(comment: Column) -> Column:
@@ -164,7 +166,7 @@ def listed_versus_reviewed(products: DataFrame) -> DataFrame:
     )
 
 
-def discrepancies(products: DataFrame, above: float = 1.0) -> DataFrame:
+def discrepancies(products: DataFrame, above: float = LARGE_RATING_GAP) -> DataFrame:
     """The products whose listed rating is far from their reviews, in either direction."""
     return listed_versus_reviewed(products).drop("price").where(F.abs("rating_difference") > above)
 

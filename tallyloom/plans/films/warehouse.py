@@ -13,7 +13,7 @@ from tallyloom.functions.dates import parse_event_date
 from tallyloom.operators.changes import last_key
 from tallyloom.operators.constraints import Unique
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.ordering import close_gaps, number_rows, with_provisional_keys
 from tallyloom.sources.delimited import TextFormat
 from tallyloom.sources.stores import FolderStore, Store, replace_all
 from tallyloom.sources.tables import SCHEMAS
@@ -37,11 +37,15 @@ class FilmLoad(NamedTuple):
 
 
 def read_exports(
-    spark: SparkSession, movies_csv: str, ratings_csv: str
+    spark: SparkSession, movies_csv: str, ratings_csv: str, multiline_ratings: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The two CSV exports with their declared types. Ratings are one per line, so they split."""
+    """The two CSV exports with their declared types.
+
+    Ratings are taken to be one per line, which lets Spark split a large file, unless
+    ``multiline_ratings`` says that a quoted field may hold a line break.
+    """
     movies = TextFormat(header=True, line_end=None)
-    ratings = TextFormat(header=True, line_end=None, multiline=False)
+    ratings = TextFormat(header=True, line_end=None, multiline=multiline_ratings)
     return (
         movies.read(spark, movies_csv, SCHEMAS["movies"]),
         ratings.read(spark, ratings_csv, SCHEMAS["movie_ratings"]),
@@ -61,17 +65,18 @@ def build_warehouse(movies: DataFrame, ratings: DataFrame, target: FolderStore)
     }
     stored = replace_all(target, dimensions)
     target.replace(FACT_RATINGS, rating_facts(stored[DIM_USER], stored[DIM_MOVIE]))
-    facts = add_date_columns(target)
+    facts = finish_facts(target)
     keys = {DIM_MOVIE: "movie_key", DIM_USER: "user_key", FACT_RATINGS: "rating_key"}
     run_each(target.spark, lambda table: _verify_keys(target, table, keys[table]), keys)
     return facts
 
 
 def rating_facts(dim_user: DataFrame, dim_movie: DataFrame) -> DataFrame:
-    """One numbered row per rating of a known film, with the keys of both dimensions."""
+    """One row per rating of a known film, with both dimensions' keys and a provisional own one."""
     joined = lookup_join(dim_user, dim_movie.drop("load_no"), "movie_id", "inner")
     keys = ("rating_key", "user_key", "movie_key")
-    return number_rows(joined, "rating_key").select(*keys, *_RATING_COLUMNS, "title", "genres")
+    keyed = with_provisional_keys(joined, "rating_key")
+    return keyed.select(*keys, *_RATING_COLUMNS, "title", "genres")
 
 
 def distinct_users(ratings: DataFrame) -> DataFrame:
@@ -87,9 +92,12 @@ def with_rating_dates(ratings: DataFrame) -> DataFrame:
     )
 
 
-def add_date_columns(target: FolderStore) -> DataFrame:
-    """Extend the stored fact table by its date columns, and partition it by year."""
-    dated = with_rating_dates(target.read(FACT_RATINGS))
+def finish_facts(target: FolderStore) -> DataFrame:
+    """Add the three date columns to the stored fact table and fill them.
+
+    The same rewrite closes the gaps between its keys and partitions it by year.
+    """
+    dated = with_rating_dates(close_gaps(target.read(FACT_RATINGS), "rating_key"))
     return target.replace(FACT_RATINGS, dated, partition_by=["rating_year"])
 
 

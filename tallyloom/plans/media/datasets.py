@@ -13,16 +13,19 @@ from tallyloom.functions.arrays import class_index
 from tallyloom.media.audio import with_clip_properties
 from tallyloom.media.images import with_tensors
 from tallyloom.ml.sampling import SEED, random_order, stratified_split
+from tallyloom.operators.changes import last_key
 from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.partitioning import pack_small_files, spread
+from tallyloom.sources import media_folders
 from tallyloom.sources.delimited import TextFormat
-from tallyloom.sources.filesystem import count_files
-from tallyloom.sources.media_folders import read_class_folders, read_files
 from tallyloom.sources.stores import Store
+from tallyloom.sources.tables import declared_schema
 from tallyloom.workspace import run_each
 
 logger = logging.getLogger(__name__)
 
+MEDIA_FILES = "media_files"
+
 DIGITS = tuple("0123456789")
 PETS = ("cat", "dog")
 SENTIMENTS = ("Negative", "Neutral", "Positive")
@@ -68,11 +71,35 @@ def split_datasets(
     return reduce(DataFrame.unionByName, parts).select(*files.columns, "split", "shuffle_position")
 
 
+def import_pictures(root: str, dataset: str, classes: Sequence[str], target: Store) -> DataFrame:
+    """Add the pictures under ``<root>/<dataset>/<class>`` to the table that the trainers read.
+
+    They are converted to PNG once, so JPEG sets can be learned from too. An unreadable file is
+    listed without bytes, and a path that the table holds already is left as it is. Returns the
+    whole table.
+    """
+    target.create(MEDIA_FILES, declared_schema(MEDIA_FILES))
+    known = target.read(MEDIA_FILES)
+    found = media_folders.convert_class_folders(target.spark, f"{root}/{dataset}", classes).select(
+        F.lit(dataset).alias("dataset"),
+        F.concat_ws("/", F.lit(dataset), "class_name", "file_name").alias("file_path"),
+        F.lit("image/png").alias("content_type"),
+        F.col("class_name").alias("label"),
+        "file_bytes",
+    )
+    new = found.join(known, "file_path", "left_anti")
+    added = number_rows(new, "file_id", start=last_key(known, "file_id") + 1)
+    target.append(MEDIA_FILES, added)
+    logger.info("%s: imported %d files", dataset, added.count())
+    return target.read(MEDIA_FILES)
+
+
 def load_image_folders(root: str, dataset: str, classes: Sequence[str], target: Store) -> DataFrame:
     """Store one labelled tensor per readable picture under ``<root>/<dataset>/<class>``."""
-    found = sum(count_files(target.spark, f"{root}/{dataset}/{name}") for name in classes)
-    files = pack_small_files(read_class_folders(target.spark, root, dataset, classes), found)
-    stored = target.replace(f"{dataset}_tensors", with_tensors(files).dropna(subset="tensor"))
+    found = media_folders.count_class_files(target.spark, f"{root}/{dataset}", classes)
+    files = media_folders.read_class_folders(target.spark, root, dataset, classes)
+    tensors = with_tensors(pack_small_files(files, found)).dropna(subset="tensor")
+    stored = target.replace(f"{dataset}_tensors", tensors)
     loaded = stored.count()
     logger.info("%s: loaded %d pictures, skipped %d", dataset, loaded, found - loaded)
     return stored
@@ -85,7 +112,8 @@ def load_clip_manifest(manifest_csv: str, root: str, target: Store) -> DataFrame
     """
     text = TextFormat(header=True, null_mark="\\N", line_end=None)
     manifest = text.read(target.spark, manifest_csv, "Filename string, Class string")
-    named = read_files(spread(manifest.toDF("file_path", "label"), "file_path"), root)
+    listed = spread(manifest.toDF("file_path", "label"), "file_path")
+    named = media_folders.read_files(listed, root)
     readable = F.col("sample_rate").isNotNull()
     status = F.when(readable, "ok").when(F.col("file_bytes").isNull(), "missing")
     clips = with_clip_properties(named).withColumns(

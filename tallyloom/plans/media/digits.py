@@ -45,7 +45,8 @@ def classify_digits(
     training = training_set(in_split(rows, "train"), "file_id", cost_per_value=hidden_layers[0])
     if training.count:
         model = fit_dense_network(training, [SIDE * SIDE, *hidden_layers, len(DIGITS)], iterations)
-        target.replace("training_loss", loss_history(rows, model.summary().objectiveHistory))
+        losses = model.summary().objectiveHistory
+        target.replace("training_loss", loss_history(target.spark, losses))
     else:
         model = ConstantModel.fit(training.rows, len(DIGITS))
     scored = with_probabilities(model, rows, len(DIGITS)).drop("features")

@@ -38,6 +38,7 @@ def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
     if not has_two_classes(training):
         return store_predictions(with_only_class(faces), target)
     best = selection.fit_best_logistic(faces, "file_id", len(MASKS))
+    selection.store_training_loss(best, target)
     weights, bias = selection.raw_coefficients(best)
     path = LinearImageModel("shape_and_color", weights.tolist(), bias).publish(target.folder(MODEL))
     model = load_image_model(target.spark, path)

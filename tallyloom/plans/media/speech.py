@@ -33,8 +33,10 @@ def classify_sentiment(media: DataFrame, target: FolderStore) -> DataFrame:
 
     training = in_split(clips, "train")
     if has_two_classes(training):
+        best = selection.fit_best_logistic(clips, "file_id", len(SENTIMENTS))
+        selection.store_training_loss(best, target)
         with target.folder(MODEL).new_version() as path:
-            selection.fit_best_logistic(clips, "file_id", len(SENTIMENTS)).save(path)
+            best.save(path)
         model = PipelineModel.load(path)
     else:
         model = ConstantModel.fit(training, len(SENTIMENTS))

@@ -70,19 +70,18 @@ def judge_requests(requests: DataFrame, live_ids: DataFrame, last_id: int) -> Da
     )
     aimed = requests.where(valid & (kind != "create"))
 
-    births = live_ids.select(F.col("id").alias("record_id")).unionByName(
-        creates.select(F.col("affected_id").alias("record_id"), edit_id.alias("born")),
-        allowMissingColumns=True,
-    )
+    births = creates.select(F.col("affected_id").alias("record_id"), edit_id.alias("born"))
     after_birth = F.coalesce(edit_id > F.col("born"), F.lit(True))
     deletes = aimed.where(kind == "delete").select("record_id", "edit_id")
     deaths = (
-        lookup_join(deletes, births, "record_id", "inner")
+        lookup_join(deletes, births, "record_id")
         .where(after_birth)
         .groupBy("record_id")
         .agg(F.min(edit_id).alias("died"))
     )
-    lives = births.join(deaths, "record_id", "left").withColumn("known", F.lit(True))
+    initial = live_ids.select(F.col("id").alias("record_id"))
+    ever_held = initial.unionByName(births, allowMissingColumns=True)
+    lives = ever_held.join(deaths, "record_id", "left").withColumn("known", F.lit(True))
 
     in_life = F.col("known") & after_birth & F.coalesce(edit_id <= F.col("died"), F.lit(True))
     applied = F.when(kind == "update", "updated").otherwise("deleted")

@@ -43,6 +43,14 @@ def population_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(yearbooks.RECORDS)
 
 
+def population_repaired_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored records after the files were repaired and then loaded from the repaired CSV."""
+    target = FolderStore.scratch(spark, "population")
+    yearbooks.repair_files(_lines(spark, data_dir), target)
+    yearbooks.reload_repaired(target.folder(yearbooks.REPAIRED_FILES).current(), target)
+    return target.read(yearbooks.RECORDS)
+
+
 def population_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records after the whole request log was merged into them."""
     target = _loaded_store(spark, data_dir)

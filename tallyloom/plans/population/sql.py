@@ -24,6 +24,11 @@ RECORDS_SQL = f"""
            * EXCLUDE (line_id, file_name, line_no) REPLACE (coalesce(footnotes, '') AS footnotes)
     FROM {_DATA_ROWS}"""
 
+RENUMBERED_RECORDS_SQL = f"""
+    SELECT row_number() OVER (ORDER BY file_name, line_no) AS id,
+           * EXCLUDE (line_id, file_name, line_no) REPLACE (coalesce(footnotes, '') AS footnotes)
+    FROM {_DATA_ROWS}"""
+
 SEARCH_PAGES_SQL = f"""
     WITH records AS ({RECORDS_SQL})
     SELECT 'by_series' AS search_name, row_number() OVER (ORDER BY id) AS position, * FROM records

@@ -42,32 +42,43 @@ _HEADER_LINE = 2
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """One record per well-formed data line, under the line's id. Missing footnotes are ''."""
-    records = _with_fields(_data_lines(lines).where("well_formed"))
-    return records.select(F.col("line_id").alias("id"), *FIELDS).fillna("", "footnotes")
+    return _as_records(_with_fields(_data_lines(lines).where("well_formed")), "line_id")
 
 
 def reload_records(lines: DataFrame, target: Store) -> int:
     """Replace all stored records by those of the files, and return their number."""
-    loaded = target.replace(RECORDS, parse_records(lines)).count()
-    logger.info("%s: loaded %d records", RECORDS, loaded)
-    return loaded
+    return _replace_records(parse_records(lines), target)
+
+
+def reload_repaired(repaired_csv: str, target: Store) -> int:
+    """Like ``reload_records``, from the CSV that ``repair_files`` wrote.
+
+    The row index is dropped; the records get the ids 1 to n, in the order of files and rows.
+    """
+    schema = ", ".join(["row_index bigint", *(f"{name} string" for name in (*FIELDS, "file_name"))])
+    rows = CSV_WITH_HEADER.read(target.spark, repaired_csv, schema)
+    numbered = number_rows(rows, "id", ["file_name", "row_index"])
+    return _replace_records(_as_records(numbered, "id"), target)
 
 
-def repair_files(lines: DataFrame, target: FolderStore) -> DataFrame:
+def repair_files(lines: DataFrame, target: FolderStore, folder_per_file: bool = False) -> DataFrame:
     """Rewrite the files as regular CSV with a 0-based row index, and return their rows.
 
-    Each file becomes a folder of CSV parts under its own name. Lines without exactly seven
-    well-formed fields are stored apart, with their file and line number.
+    The output is one table with ``file_name`` as its last column. With ``folder_per_file`` each
+    file gets a folder of its own instead, which suits a few files but not millions. Lines without
+    exactly seven well-formed fields are stored apart, with their file and line number.
     """
     checked = materialize(_data_lines(lines).drop("line_id"))
     indexed = number_rows(checked.where("well_formed"), "row_index", ["line_no"], ["file_name"], 0)
-    repaired = _with_fields(indexed).select("file_name", "row_index", *FIELDS)
-    titled = repaired.sortWithinPartitions("file_name", "row_index").toDF(
-        "file_name", "row_index", *header_titles(lines)
+    repaired = _with_fields(indexed.sortWithinPartitions("file_name", "row_index"))
+    titled = [F.col(field).alias(title) for field, title in zip(FIELDS, header_titles(lines))]
+    CSV_WITH_HEADER.publish(
+        repaired.select("row_index", *titled, "file_name"),
+        target.folder(REPAIRED_FILES),
+        partition_by=["file_name"] if folder_per_file else [],
     )
-    CSV_WITH_HEADER.publish(titled, target.folder(REPAIRED_FILES), partition_by=["file_name"])
     target.replace(MALFORMED_LINES, checked.where(~F.col("well_formed")).drop("well_formed"))
-    return repaired
+    return _with_fields(indexed).select("file_name", "row_index", *FIELDS)
 
 
 def header_titles(lines: DataFrame) -> list[str]:
@@ -80,13 +91,23 @@ def header_titles(lines: DataFrame) -> list[str]:
     header = usual.select(csv_record(F.col("line_text"), FIELDS)).first()
     titles = list(header[0]) if header else list(FIELDS)
     titles[1] = AREA_TITLE
-    folded = [(title or "").lower() for title in titles]
+    folded = [(title or "").lower() for title in ("row_index", *titles, "file_name")]
     return [
         title if title and folded.count(title.lower()) == 1 else field
         for title, field in zip(titles, FIELDS)
     ]
 
 
+def _as_records(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(F.col(key).alias("id"), *FIELDS).fillna("", "footnotes")
+
+
+def _replace_records(records: DataFrame, target: Store) -> int:
+    loaded = target.replace(RECORDS, records).count()
+    logger.info("%s: loaded %d records", RECORDS, loaded)
+    return loaded
+
+
 def _well_formed() -> Column:
     return is_csv_record(F.col("line_text"), len(FIELDS))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyloom.functions.text import unescape_path
 from tallyloom.operators.ordering import number_rows
 from tallyloom.sources.versions import VersionedFolder
 
@@ -104,7 +105,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     order within that split.
     """
     lines = spark.read.text(path).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        unescape_path(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("line_text"),

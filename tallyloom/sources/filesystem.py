@@ -15,37 +15,37 @@ def literal_path(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark reports it: absolute, and with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """The path as an escaped URI, which PyArrow can open inside a task."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
-    system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    system, location = locate(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files below a folder, including the empty ones that Spark skips."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
 
 
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of one file, which is refused if it is larger than ``max_bytes``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     if system.getFileStatus(location).getLen() > max_bytes:
@@ -59,10 +59,10 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one file, which readers see either whole or not at all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    _, draft = locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(content)
@@ -72,6 +72,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's handles of the file system that holds a path, and of the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.arrays import class_index
+from tallyloom.functions.text import unescape_path
 from tallyloom.media.batches import map_batches
+from tallyloom.media.decoding import encode_png
+from tallyloom.operators.partitioning import pack_small_files
 from tallyloom.sources import filesystem
 from tallyloom.sources.stores import empty_table
 
@@ -22,8 +26,7 @@ def read_class_folders(
 
     Each has its folder's ``class_name``, and that name's place in ``classes`` as ``class_index``.
     """
-    folders = [f"{root}/{dataset}/{name}" for name in classes]
-    present = [filesystem.literal_path(path) for path in folders if filesystem.exists(spark, path)]
+    present = _existing_folders(spark, f"{root}/{dataset}", classes)
     if present:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
     else:
@@ -38,6 +41,39 @@ def read_class_folders(
     )
 
 
+def count_class_files(spark: SparkSession, folder: str, classes: Sequence[str]) -> int:
+    """The number of files in ``<folder>/<class>``, empty ones too."""
+    return sum(filesystem.count_files(spark, f"{folder}/{name}") for name in classes)
+
+
+def convert_class_folders(spark: SparkSession, folder: str, classes: Sequence[str]) -> DataFrame:
+    """The pictures directly in ``<folder>/<class>`` as ``class_name``, ``file_name`` and PNG bytes.
+
+    Spark's image source decodes them, so JPEG, BMP and GIF work too. ``file_bytes`` is null for a
+    file that it cannot read.
+    """
+
+    def as_png(image: dict) -> tuple[bytes] | None:
+        if image["height"] <= 0:
+            return None
+        stored = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+        # The source lists blue, green and red, and then alpha if there is one.
+        return (encode_png(np.dstack([stored[..., 2::-1], stored[..., 3:]])),)
+
+    present = _existing_folders(spark, folder, classes)
+    if not present:
+        columns = "class_name string, file_name string, file_bytes binary"
+        return empty_table(spark, StructType.fromDDL(columns))
+    images = spark.read.format("image").load(present)
+    parts = F.split(unescape_path(F.col("image.origin")), "/")
+    named = pack_small_files(images, count_class_files(spark, folder, classes)).select(
+        F.element_at(parts, -2).alias("class_name"),
+        F.element_at(parts, -1).alias("file_name"),
+        "image",
+    )
+    return map_batches(named, ["image"], lambda some: list(map(as_png, some)), "file_bytes binary")
+
+
 def read_files(named: DataFrame, root: str) -> DataFrame:
     """Add the ``file_bytes`` at each row's ``file_path`` under ``root``; null if there is no file.
 
@@ -60,3 +96,8 @@ def read_files(named: DataFrame, root: str) -> DataFrame:
         return [read(path) for path in paths]
 
     return map_batches(named, ["file_path"], convert, "file_bytes binary", keep_inputs=True)
+
+
+def _existing_folders(spark: SparkSession, parent: str, names: Sequence[str]) -> list[str]:
+    folders = (f"{parent}/{name}" for name in names)
+    return [filesystem.literal_path(path) for path in folders if filesystem.exists(spark, path)]

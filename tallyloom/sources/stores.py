@@ -77,8 +77,7 @@ class FolderStore:
 
     def create(self, name: str, schema: StructType) -> None:
         if not self.folder(name).versions():
-            with self.folder(name).new_version(manifest=_layout(schema, ())):
-                pass
+            self.folder(name).note(_layout(schema, ()))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         with self.folder(name).new_version(manifest=_layout(rows.schema, partition_by)) as path:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,15 @@ class VersionedFolder:
             complete.setdefault(int(folder.rpartition("/v")[2].partition("-")[0]), folder)
         return complete
 
+    def version(self, number: int) -> str | None:
+        """The folder of one version, if it is complete. The other versions are not listed."""
+        complete = (
+            folder
+            for folder in self._attempts(number)
+            if filesystem.exists(self.spark, f"{folder}/{_MANIFEST}")
+        )
+        return next(complete, None)
+
     def current(self) -> str:
         """The folder of the newest complete version."""
         versions = self.versions()
@@ -53,7 +63,18 @@ class VersionedFolder:
         """Give an unused folder to write to, and make it a version if the block ends normally."""
         if number is None:
             number = max(self.versions(), default=0) + 1
-        attempts = filesystem.find(self.spark, self.path, f"v{number:010d}-*")
-        folder = f"{self.path}/v{number:010d}-{len(attempts):04d}"
+        folder = self._attempt(number, len(self._attempts(number)))
         yield folder
         filesystem.write_bytes(self.spark, f"{folder}/{_MANIFEST}", manifest.encode())
+
+    def note(self, manifest: str, number: int | None = None) -> None:
+        """Make a version that holds nothing but its manifest."""
+        with self.new_version(number, manifest):
+            pass
+
+    def _attempts(self, number: int) -> list[str]:
+        folders = (self._attempt(number, attempt) for attempt in count())
+        return list(takewhile(lambda folder: filesystem.exists(self.spark, folder), folders))
+
+    def _attempt(self, number: int, attempt: int) -> str:
+        return f"{self.path}/v{number:010d}-{attempt:04d}"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.operators.changes import last_key
 from tallyloom.plans.population import edits
 from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
+from tallyloom.sources.versions import VersionedFolder
 from tallyloom.streaming.sinks import StreamTarget
 from tallyloom.streaming.sources import first_deliveries
 from tallyloom.workspace import materialize, run_steps
@@ -25,36 +26,48 @@ def start_record_edits(
     """Merge each batch of requests into the table, which starts out as ``records``.
 
     A batch rewrites only the records it aims at. It is judged against the table as it stood before
-    that batch, so a replay assigns the same ids. Deleted records stay behind as marks, which keeps
-    their ids from being used again. Refused requests go to the output ``refused_edits``.
+    that batch, and against the largest id used until then, so a replay assigns the same ids.
+    Refused requests go to the output ``refused_edits``.
     """
     table, refusals = target.table(RECORDS, "id"), target.log(edits.REFUSED_EDITS)
     never_edited = {"last_edit_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
     table.start_with(records.withColumns(never_edited))
+    # Version n holds the largest id after batch n, which saves searching the table for it.
+    last_ids = VersionedFolder(target.spark, f"{target.root}/last_ids")
+
+    def last_id_before(batch_id: int) -> int:
+        if batch_id == 0:
+            return last_key(table.read(before=0), "id")
+        return int(last_ids.manifest(last_ids.version(batch_id - 1)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch, before = edits.validate_requests(batch), table.read(before=batch_id)
+        batch, last_id = edits.validate_requests(batch), last_id_before(batch_id)
         aimed_at = batch.select(F.col("record_id").alias("id")).distinct()
-        touched = materialize(_live(before).join(aimed_at, "id", "left_semi"))
-        judged = edits.judge_requests(batch, touched, last_key(before, "id"))
-        stamp = {
-            "last_edit_id": F.col("edit_id"),
-            "named_fields": F.array_append("named_fields", "last_edit_id"),
-        }
-        kept = edits.merge_requests(touched, judged.withColumns(stamp), (*FIELDS, "last_edit_id"))
-        removed = judged.where(F.col("outcome") == "deleted").select(
-            F.col("affected_id").alias("id"), F.lit(True).alias("is_deleted")
-        )
-        changed = kept.withColumn("is_deleted", F.lit(False))
-        changed = changed.unionByName(removed, allowMissingColumns=True)
-        writes = {
+        touched = materialize(_live(table.read(before=batch_id, keys=aimed_at)))
+        judged = edits.judge_requests(batch, touched, last_id)
+        steps = {
             "refusals": lambda: refusals.write(edits.refused_requests(judged), batch_id),
-            "records": lambda: table.upsert(changed, batch_id),
+            "records": lambda: table.upsert(_changed_records(touched, judged), batch_id),
+            "created": judged.where(F.col("outcome") == "created").count,
         }
-        run_steps(target.spark, writes)
+        last_ids.note(str(last_id + run_steps(target.spark, steps)["created"]), batch_id)
 
     return target.start(first_deliveries(requests, "edit_id", horizon), merge)
 
 
+def _changed_records(touched: DataFrame, judged: DataFrame) -> DataFrame:
+    """The touched and the new records after a batch, with a mark in place of each deleted one."""
+    stamp = {
+        "last_edit_id": F.col("edit_id"),
+        "named_fields": F.array_append("named_fields", "last_edit_id"),
+    }
+    kept = edits.merge_requests(touched, judged.withColumns(stamp), (*FIELDS, "last_edit_id"))
+    removed = judged.where(F.col("outcome") == "deleted").select(
+        F.col("affected_id").alias("id"), F.lit(True).alias("is_deleted")
+    )
+    live = kept.withColumn("is_deleted", F.lit(False))
+    return live.unionByName(removed, allowMissingColumns=True)
+
+
 def _live(table: DataFrame) -> DataFrame:
     return table.where(~F.col("is_deleted")).drop("is_deleted")

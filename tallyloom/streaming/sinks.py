@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.sources.filesystem import literal_path
 from tallyloom.sources.versions import VersionedFolder
+from tallyloom.workspace import scratch_scope
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -65,20 +66,27 @@ class KeyedTable:
             self.snapshots.write(rows, 0)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace the given rows, which must have different keys."""
+        """Insert or replace rows with different keys. No batch may be left out, even if empty."""
         self.changes.write(rows, batch_id)
         if (batch_id + 1) % self.batches_per_snapshot == 0:
             self.snapshots.write(self.read(before=batch_id + 1), batch_id + 1)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The current rows, or those that a given batch started from."""
+    def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that a given batch started from.
+
+        With ``keys``, all other rows are dropped as they are scanned, before anything is merged.
+        """
+
+        def scan(log: BatchLog, path: str) -> DataFrame:
+            rows = log.read([path])
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
         snapshots = self.snapshots.folder.versions()
         since = max((number for number in snapshots if number <= before), default=0)
-        base = self.snapshots.read([snapshots[since]]) if since in snapshots else None
+        base = scan(self.snapshots, snapshots[since]) if since in snapshots else None
         batches = [
-            self.changes.read([path]).select(F.struct("*"), F.lit(number)).toDF("row", "batch")
-            for number, path in self.changes.folder.versions().items()
-            if since <= number < before
+            scan(self.changes, path).select(F.struct("*"), F.lit(number)).toDF("row", "batch")
+            for number, path in self._batches(since, before)
         ]
         if not batches:
             if base is None:
@@ -91,6 +99,12 @@ class KeyedTable:
         untouched = base.join(newest, base[self.key].eqNullSafe(newest["changed"]), "left_anti")
         return untouched.unionByName(newest.select("row.*"))
 
+    def _batches(self, first: int, before: float) -> Iterator[tuple[int, str]]:
+        number = first
+        while number < before and (path := self.changes.folder.version(number)):
+            yield number, path
+            number += 1
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -119,8 +133,16 @@ class StreamTarget:
     def start(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start the job, passing each micro-batch and its id to ``handle``."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        """Start the job, passing each micro-batch and its id to ``handle``.
+
+        A batch's intermediate tables are freed when it ends, so they do not pile up over time.
+        """
+
+        def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.tables import SCHEMAS
@@ -28,7 +32,21 @@ def first_deliveries(stream: DataFrame, key: str, horizon: str | None = None) ->
     ``"2 days"``, naming it lets Spark forget keys whose files arrived longer ago than that.
     """
     if horizon is None:
-        return stream.dropDuplicates([key])
+        return thin_copies(stream, key).dropDuplicates([key])
     timed = stream.withColumn(ARRIVED_AT, stream["_metadata.file_modification_time"])
-    recent = timed.withWatermark(ARRIVED_AT, horizon)
+    recent = thin_copies(timed, key).withWatermark(ARRIVED_AT, horizon)
     return recent.dropDuplicatesWithinWatermark([key]).drop(ARRIVED_AT)
+
+
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the repeats of a ``key`` that lie close together, without state or shuffle.
+
+    A stream's stateful steps do not combine rows before their shuffle, so a sender stuck in a
+    retry loop would otherwise send all its copies to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema)

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,15 +46,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyloom/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
     Unlike a cache, the copy outlives any executor, and Spark plans later joins from its real size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    _written_in_scope.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the copies that ``materialize`` made inside the block, and nothing else, when it ends.
+
+    Whatever is needed afterwards must have been stored by then.
+    """
+    written: list[str] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for own_copy in written:
+            system, location = filesystem.locate(spark, own_copy)
+            system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,7 +87,9 @@ def run_steps(
     """Run independent Spark steps side by side. Once all have ended, a failed one raises."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = {name: pool.submit(in_session(step)) for name, step in steps.items()}
+        running = {
+            name: pool.submit(copy_context().run, in_session(step)) for name, step in steps.items()
+        }
     return {name: future.result() for name, future in running.items()}
 
 

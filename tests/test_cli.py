@@ -7,9 +7,12 @@ import shutil
 import pytest
 
 from tallyloom.cli import main
+from tallyloom.plans.population.filters import UnfilteredDeleteError
+from tallyloom.plans.population.yearbooks import reload_records
 from tallyloom.plans.shop.rules import TABLES
 from tallyloom.sources.delimited import WAREHOUSE_TEXT
 from tallyloom.sources.tables import declared_schema, read_table
+from tallyloom.streaming import records, sales
 from tallyloom.streaming.sinks import StreamTarget
 
 
@@ -45,6 +48,8 @@ def test_shop_commands(spark, odd_dir, tmp_path, store, capsys):
     assert spark.table("copies.shop_orders").count() == 12
     main(["export-shop", f"{tmp_path}/hive", store.root])
     assert store.read("shop_orders").count() == 10
+    main(["check-shop", store.root, store.root])
+    assert store.read("violations").isEmpty()
 
 
 def test_loading_commands(odd_dir, tmp_path, store):
@@ -75,6 +80,43 @@ def test_loading_commands(odd_dir, tmp_path, store):
         assert store.read(table).count() == 1
     main(["edit-population", odd_dir, store.root])
     assert store.read("population").where("id = 3").first().value == "2"
+    main(["load-population", store.folder("repaired_csv").current(), store.root, "--repaired"])
+    assert [(row.id, row.value) for row in store.read("population").collect()] == [(1, "5")]
+
+
+def test_records_are_searched_and_deleted(spark, odd_dir, store, capsys):
+    reload_records(read_table(spark, odd_dir, "population_lines"), store)
+    main(["search-population", store.root, "--year", "2018", "--limit", "3"])
+    assert capsys.readouterr().out.count("|2018|") == 3
+    with pytest.raises(UnfilteredDeleteError):
+        main(["delete-population", store.root])
+    main(["delete-population", store.root, "--delete-all"])
+    assert store.read("population").isEmpty()
+
+
+def test_arriving_orders_and_requests_are_worked_off(spark, odd_dir, tmp_path, store):
+    for table in ("shop_orders", "population_edits"):
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{odd_dir}/{table}.parquet", tmp_path / table)
+    main(["watch-orders", f"{tmp_path}/shop_orders", f"{tmp_path}/sales"])
+    assert not sales.daily_sales(StreamTarget(spark, f"{tmp_path}/sales")).read().isEmpty()
+    reload_records(read_table(spark, odd_dir, "population_lines"), store)
+    main(["watch-edits", f"{tmp_path}/population_edits", store.root, f"{tmp_path}/records"])
+    current = records.current_records(StreamTarget(spark, f"{tmp_path}/records"))
+    assert not current.dropna(subset="last_edit_id").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("train-digits", "split_scores"),
+        ("train-speech", "class_balance"),
+        ("compare-pet-models", "leaderboard"),
+    ],
+)
+def test_training_commands_store_their_reports(empty_dir, store, command, table):
+    main([command, empty_dir, store.root])
+    assert table in store.tables()
 
 
 def test_listing_files_lead_to_a_submission(spark, tmp_path, store):

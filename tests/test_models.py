@@ -77,6 +77,8 @@ def test_the_mask_model_is_accurate_and_ready_for_scoring(spark, media, store):
         result.confidence, np.maximum(result.p_without_mask, 1 - result.p_without_mask)
     )
     assert store.read("validation_auc").first().roc_auc > 0.9
+    losses = [row.loss for row in store.read("training_loss").orderBy("iteration").collect()]
+    assert losses[-1] < losses[0]
     model = load_image_model(spark, store.folder(masks.MODEL).current())
     faces = datasets.labelled_files(media, "masks", datasets.MASKS)
     served = with_scores(faces, model).toPandas().dropna()

@@ -53,6 +53,24 @@ def test_running_totals_equal_a_window(skewed, by):
     )
 
 
+def test_only_the_needed_stretches_get_running_totals(skewed):
+    def holds_row_2000(before, after, total):
+        return (before < 2000) & (after >= 2000) & (total == 3000)
+
+    ones = skewed.withColumn("one", F.lit(1))
+    found = ordering.running_totals(ones, {"n": "one"}, ["id"], needed=holds_row_2000).collect()
+    assert 1999 in [row.id for row in found] and len(found) < 1000
+    assert all(row.n == row.id + 1 for row in found)
+
+
+def test_stored_provisional_keys_close_up(skewed, store):
+    with_empty_partitions = skewed.where("id < 100 OR id > 2000")
+    stored = store.replace("rows", ordering.with_provisional_keys(with_empty_partitions, "key"))
+    closed = ordering.close_gaps(stored, "key")
+    assert closed.columns == stored.columns
+    assert [row.key for row in closed.orderBy("id").collect()] == list(range(1, 1100))
+
+
 def test_ranks_leave_gaps_after_ties(skewed):
     expected = skewed.select("*", F.rank().over(Window.orderBy(F.desc("v"))))
     assert_same_rows(rows_of(ordering.rank_descending(skewed, "v", "rank")), rows_of(expected))

@@ -26,7 +26,7 @@ def loaded(lines, store):
 
 
 def test_repaired_files_have_the_real_header_and_malformed_lines_are_kept(lines, store):
-    yearbooks.repair_files(lines, store)
+    yearbooks.repair_files(lines, store, folder_per_file=True)
     (part,) = Path(store.root, yearbooks.REPAIRED_FILES).glob("*/file_name=a b.csv/part-*")
     header, first_row, *_ = part.read_text().splitlines()
     titles = 'Region/Country/Area,"Population, density and surface area",Year,Series,Value'
@@ -36,6 +36,13 @@ def test_repaired_files_have_the_real_header_and_malformed_lines_are_kept(lines,
     assert sorted(rows_of(malformed)) == [("b.csv", n) for n in range(6, 11)]
 
 
+def test_repaired_files_form_one_table_with_the_index_first(spark, lines, store):
+    yearbooks.repair_files(lines, store)
+    table = spark.read.csv(store.folder(yearbooks.REPAIRED_FILES).current(), header=True)
+    assert table.columns[:3] == ["row_index", "Region/Country/Area", yearbooks.AREA_TITLE]
+    assert (table.columns[-1], table.count()) == ("file_name", 9)
+
+
 @pytest.mark.parametrize(("offset", "limit"), [(0, 0), (0, 1001), (-1, 10)])
 def test_pages_out_of_bounds_are_refused(lines, offset, limit):
     with pytest.raises(ValueError, match="a page needs"):

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from tallyloom.sources.paged_json import fetch_from, read_pages
 from tallyloom.sources.spark_catalog import CatalogStore
 from tallyloom.sources.stores import FolderStore
 from tallyloom.sources.versions import VersionedFolder
-from tallyloom.workspace import scratch_folder, shared_folder
+from tallyloom.workspace import materialize, run_each, scratch_folder, scratch_scope, shared_folder
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_tables import AWKWARD_TEXTS, LAST_MICROSECOND
 
@@ -84,6 +85,16 @@ def test_the_first_complete_write_of_a_version_stands(spark, tmp_path):
     assert folder.manifest(folder.current()) == "first"
 
 
+def test_a_version_is_found_behind_an_abandoned_attempt(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(OSError), folder.new_version(3) as abandoned:
+        Path(abandoned).mkdir()
+        raise OSError("made-up failure")
+    assert folder.version(3) is None
+    folder.note("second", 3)
+    assert folder.manifest(folder.version(3)) == "second"
+
+
 @pytest.mark.parametrize(
     ("text", "lost"),
     [
@@ -146,6 +157,19 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert scratch_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_frees_its_own_copies_and_no_others(spark, store):
+    def is_there(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        copies = run_each(spark, lambda size: materialize(spark.range(size)), [1, 2])
+        stored = store.replace("kept", copies[2])
+        assert all(map(is_there, copies.values()))
+    assert not any(map(is_there, copies.values()))
+    assert is_there(earlier) and stored.count() == 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

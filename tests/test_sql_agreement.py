@@ -74,6 +74,7 @@ STATED_IN_SQL = {
     films.user_activity_rank: films_sql.USER_ACTIVITY_RANK_SQL,
     population.population_csv_repair: population_sql.REPAIRED_ROWS_SQL,
     population.population_reload: population_sql.RECORDS_SQL,
+    population.population_repaired_reload: population_sql.RENUMBERED_RECORDS_SQL,
     population.population_apply_edits: population_sql.EDITED_RECORDS_SQL,
     population.population_edit_outcomes: population_sql.EDIT_OUTCOMES_SQL,
     population.population_search: population_sql.SEARCH_PAGES_SQL,

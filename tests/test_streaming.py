@@ -17,7 +17,8 @@ from tallyloom.plans.shop.sql import DAILY_SALES_SUMMARY_SQL
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import cameras, frames, records, sales
 from tallyloom.streaming.sinks import KeyedTable, StreamTarget
-from tallyloom.streaming.sources import read_stream
+from tallyloom.streaming.sources import read_stream, thin_copies
+from tallyloom.workspace import shared_folder
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows, fetch, rows_of
 
@@ -78,10 +79,15 @@ def test_daily_sales_equal_the_batch_summary(run_with_crash, data_dir, target):
 
 
 def test_streamed_edits_equal_the_batch_merge(spark, run_with_crash, data_dir, target):
+    def intermediate_tables():
+        return set(Path(shared_folder(spark)).glob("tallyloom/*/step-*"))
+
     initial = parse_records(read_table(spark, data_dir, "population_lines"))
+    before = intermediate_tables()
     run_with_crash(
         "population_edits", lambda sent: records.start_record_edits(sent, initial, target)
     )
+    assert intermediate_tables() == before
     merged = population_sql.EDITED_RECORDS_WITH_LAST_EDIT_SQL
     assert_matches_sql(records.current_records(target), data_dir, merged)
     refused = [
@@ -200,3 +206,11 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, target):
     assert_same_rows(rows_of(table.read()), list(state.items()))
     for batch_id, before in enumerate(history):
         assert_same_rows(rows_of(table.read(before=batch_id)), list(before.items()))
+    wanted = spark.createDataFrame([("a",), ("untouched",), ("unknown",)], "key string")
+    assert sorted(rows_of(table.read(keys=wanted))) == [("a", 4), ("untouched", -1)]
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    keys = [row.key for row in thin_copies(spark.range(0, 900, 1, 3).select(key), "key").collect()]
+    assert sorted(keys) == [-1] * 3 + [n for n in range(900) if n % 3]
