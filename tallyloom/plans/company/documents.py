@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.documents import parse_object, typed_value
@@ -35,12 +34,7 @@ class Company(NamedTuple):
     @classmethod
     def parse(cls, documents: DataFrame) -> Company:
         """The collections of an export. A broken document keeps its row, with null fields."""
-
-        def collection(name: str) -> DataFrame:
-            parsed = _parse(documents, {name: COLLECTION_FIELDS[name]})
-            return parsed.select("doc_id", *COLLECTION_FIELDS[name])
-
-        return cls(*map(collection, cls._fields))
+        return cls(**_collections(_parse(documents)))
 
     @classmethod
     def read(cls, source: Source) -> Company:
@@ -77,30 +71,40 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def load_documents(documents: DataFrame, target: Store) -> DataFrame:
     """Replace the stored collections by those of an export, and return all its typed documents.
 
-    Each body is parsed once. Broken ones are also stored apart, with their text.
+    Broken ones are also stored apart, with their text.
     """
-    broken_text = F.when(~F.col("is_valid"), F.col("body"))
-    parsed = materialize(_parse(documents, COLLECTION_FIELDS).withColumn("body", broken_text))
-    tables = {
-        name: parsed.where(F.col("collection_name") == name).select("doc_id", *fields)
-        for name, fields in COLLECTION_FIELDS.items()
-    }
+    parsed = _parse(documents)
     broken = parsed.where(~F.col("is_valid")).select("doc_id", "collection_name", "body")
-    replace_all(target, {**tables, BROKEN_DOCUMENTS: broken})
+    replace_all(target, {**_collections(parsed), BROKEN_DOCUMENTS: broken})
     return parsed.drop("body")
 
 
-def _parse(documents: DataFrame, collections: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    types = {field: kind for fields in collections.values() for field, kind in fields.items()}
+def _parse(documents: DataFrame) -> DataFrame:
+    """The typed fields of every document, and the ``body`` of the broken ones.
+
+    Parsing costs far more than any later step, so it is done once and the result is stored.
+    """
+    types = {name: kind for fields in COLLECTION_FIELDS.values() for name, kind in fields.items()}
     collection, parsed = F.col("collection_name"), F.col("parsed")
-    values = [
-        F.when(
-            collection.isin([name for name, fields in collections.items() if field in fields]),
-            typed_value(parsed[field], kind),
-        ).alias(field)
-        for field, kind in types.items()
-    ]
-    chosen = spread(documents.where(collection.isin(*collections)), "doc_id", TEXT_WORTH_SPREADING)
-    return with_column_once(chosen, "parsed", parse_object(F.col("body"), types)).select(
-        "doc_id", collection, parsed.isNotNull().alias("is_valid"), *values, "body"
+
+    def value(field: str) -> Column:
+        owners = [name for name, fields in COLLECTION_FIELDS.items() if field in fields]
+        return F.when(collection.isin(owners), typed_value(parsed[field], types[field]))
+
+    known = documents.where(collection.isin(*COLLECTION_FIELDS))
+    shared_out = spread(known, "doc_id", TEXT_WORTH_SPREADING)
+    typed = with_column_once(shared_out, "parsed", parse_object(F.col("body"), types)).select(
+        "doc_id",
+        collection,
+        parsed.isNotNull().alias("is_valid"),
+        *[value(field).alias(field) for field in types],
+        F.when(parsed.isNull(), F.col("body")).alias("body"),
     )
+    return materialize(typed)
+
+
+def _collections(parsed: DataFrame) -> dict[str, DataFrame]:
+    return {
+        name: parsed.where(F.col("collection_name") == name).select("doc_id", *fields)
+        for name, fields in COLLECTION_FIELDS.items()
+    }

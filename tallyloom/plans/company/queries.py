@@ -34,7 +34,8 @@ def company_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_pay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with their department and salary, and the best paid one."""
-    return reports.pay_report(Company.parse(_export(spark, data_dir)))
+    needed = _export(spark, data_dir).where("collection_name <> 'projects'")
+    return reports.pay_report(Company.parse(needed))
 
 
 def project_relations(spark: SparkSession, data_dir: str) -> DataFrame:

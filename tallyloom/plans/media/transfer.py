@@ -106,7 +106,7 @@ def _fine_tune(
 ) -> MultilayerPerceptronClassificationModel:
     sizes = [len(layers[0][0]), *(len(biases) for _, biases in layers)]
     start = np.concatenate([part.ravel() for layer in layers for part in layer])
-    rows = training_set(_with_features(_balanced(training)), "file_id", cost_per_value=sizes[1])
+    rows = training_set(_with_features(_balanced(training)), "copy_id", cost_per_value=sizes[1])
     return fit_dense_network(rows, sizes, iterations, start)
 
 
@@ -125,7 +125,8 @@ def _balanced(training: DataFrame) -> DataFrame:
     lightest = training.agg(F.min("weight")).first()[0]
     lot = F.pmod(F.xxhash64("file_id"), F.lit(1000)) / 1000
     copies = F.floor(F.col("weight") / lightest + lot)
-    return training.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    repeated = training.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    return repeated.withColumn("copy_id", F.struct("file_id", "copy"))
 
 
 def _best_stage(valid: DataFrame, stages: list[str]) -> str:

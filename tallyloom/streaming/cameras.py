@@ -47,7 +47,8 @@ def throttle(frames: DataFrame, min_gap: timedelta = MIN_FRAME_GAP) -> DataFrame
 
     Frames are taken in ``frame_id`` order. A late frame or a second delivery is never far enough
     ahead, so one timestamp per camera is all the state there is. The rule is sequential within a
-    camera, but a task sees only two integers per frame, and only those of one micro-batch.
+    camera, so frames without a chance are dropped before the shuffle. Of the others a task sees
+    only two integers each, and only those of one micro-batch.
     """
     gap = min_gap // timedelta(microseconds=1)
     if gap <= 0:
@@ -73,7 +74,8 @@ def throttle(frames: DataFrame, min_gap: timedelta = MIN_FRAME_GAP) -> DataFrame
             yield arrived.iloc[places].assign(gap_us=gaps)
 
     timed = frames.select("camera_id", "frame_id", F.unix_micros("captured_at").alias("micros"))
-    kept = timed.dropna(subset="micros").groupBy("camera_id").applyInPandasWithState(
+    candidates = timed.dropna(subset="micros").mapInPandas(_drop_overtaken, timed.schema)
+    kept = candidates.groupBy("camera_id").applyInPandasWithState(
         keep_spaced,
         "camera_id bigint, frame_id bigint, micros bigint, gap_us bigint",
         "last_kept bigint",
@@ -123,3 +125,10 @@ def start_snapshots(frames: DataFrame, finder: FaceFinder, target: StreamTarget)
         snapshots(target).upsert(counted, batch_id)
 
     return target.start(readable.groupBy("camera_id").agg(newest), store, "update")
+
+
+def _drop_overtaken(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A frame that is no later than an earlier one of its camera can never be kept."""
+    for chunk in chunks:
+        ordered = chunk.sort_values("frame_id").drop_duplicates(["camera_id", "micros"])
+        yield ordered[ordered["micros"] == ordered.groupby("camera_id")["micros"].cummax()]

@@ -67,6 +67,7 @@ def test_figures_per_product_need_no_shuffle(plans_of):
     assert "Exchange" not in plans_of(catalog.rating_comparison)[0]
 
 
-def test_a_document_is_parsed_once_per_scan(plans_of):
-    (plan,) = plans_of(company.company_child_counts)
-    assert plan.count("from_json(") == plan.count("FileScan")
+def test_a_document_is_parsed_once_however_often_it_is_used(plans_of):
+    parsing, report = plans_of(company.company_child_counts)
+    assert parsing.count("from_json(") == parsing.count("FileScan") == 1
+    assert "from_json(" not in report
