@@ -11,6 +11,7 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import plans
+from tallyloom.media.models import load_onnx
 from tallyloom.ml.boosting import Boosting
 from tallyloom.operators.constraints import find_violations
 from tallyloom.plans.catalog import ingest
@@ -20,6 +21,7 @@ from tallyloom.plans.games import forecast, listings
 from tallyloom.plans.media import datasets, digits, masks, pet_comparison, speech, uploads
 from tallyloom.plans.media.baselines import WARM_FACES
 from tallyloom.plans.media.pets import PetPictures
+from tallyloom.plans.media.transfer import PretrainedNetwork, transfer_to_masks
 from tallyloom.plans.population import edits, filters, yearbooks
 from tallyloom.plans.shop import analytics, rules, transfers
 from tallyloom.sources.delimited import read_numbered_lines
@@ -172,9 +174,13 @@ def train_speech(spark: SparkSession, source: str, target_dir: str) -> None:
     speech.classify_sentiment(_media(spark, source), FolderStore(spark, target_dir))
 
 
-def train_masks(spark: SparkSession, source: str, target_dir: str) -> None:
-    """Train the mask model, and publish it in the folder mask_model of the target."""
-    masks.train_mask_model(_media(spark, source), FolderStore(spark, target_dir))
+def train_masks(spark: SparkSession, source: str, target_dir: str, trunk_onnx: str = "") -> None:
+    """Train the mask model, on a pretrained trunk if given, and publish it as mask_model."""
+    media, target = _media(spark, source), FolderStore(spark, target_dir)
+    if trunk_onnx:
+        transfer_to_masks(media, PretrainedNetwork(load_onnx(spark, trunk_onnx)), target)
+    else:
+        masks.train_mask_model(media, target)
 
 
 def compare_pet_models(spark: SparkSession, source: str, target_dir: str) -> None:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.media.images import with_embeddings
-from tallyloom.media.models import LinearImageModel, load_image_model, shape_and_color
+from tallyloom.media.models import FixedFeatures, LinearImageModel, Trunk, load_image_model
 from tallyloom.ml import metrics, selection
 from tallyloom.ml.classifiers import ConstantModel, has_two_classes
 from tallyloom.ml.sampling import class_balance, in_split, stratified_split
@@ -17,14 +14,10 @@ from tallyloom.ml.vectors import map_vectors
 from tallyloom.operators.joins import lookup_join
 from tallyloom.plans.media.datasets import MASKS, SPLIT_PERCENTAGES, labelled_files
 from tallyloom.sources.stores import FolderStore, Store
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, run_steps
 
 MODEL = "mask_model"
-
-
-def fixed_features(tensors: np.ndarray) -> np.ndarray:
-    """The shape and colour features of a batch of tensors."""
-    return np.array([shape_and_color(tensor) for tensor in tensors])
+FEATURES = FixedFeatures("shape_and_color")
 
 
 def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
@@ -33,22 +26,20 @@ def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
     The model becomes the next version in the store's ``mask_model`` folder, from where picture
     scoring and a running camera stream can pick it up.
     """
-    faces = weighted_faces(media, fixed_features, target)
+    faces = weighted_faces(media, FEATURES, target)
     training = in_split(faces, "train")
     if not has_two_classes(training):
         return store_predictions(with_only_class(faces), target)
     best = selection.fit_best_logistic(faces, "file_id", len(MASKS))
     selection.store_training_loss(best, target)
     weights, bias = selection.raw_coefficients(best)
-    path = LinearImageModel("shape_and_color", weights.tolist(), bias).publish(target.folder(MODEL))
+    path = LinearImageModel(FEATURES.name, weights.tolist(), bias).publish(target.folder(MODEL))
     model = load_image_model(target.spark, path)
     probability = map_vectors("vector", lambda rows: model.from_features(rows)[:, None])[0]
     return store_predictions(faces.withColumn("p_without_mask", probability), target)
 
 
-def weighted_faces(
-    media: DataFrame, network: Callable[[np.ndarray], np.ndarray], target: Store
-) -> DataFrame:
+def weighted_faces(media: DataFrame, network: Trunk, target: Store) -> DataFrame:
     """Every readable, labelled face with its features, its split and the weight of its class.
 
     The counts and weights of the training classes are stored as ``class_balance``.
@@ -84,9 +75,12 @@ def store_predictions(scored: DataFrame, target: Store) -> DataFrame:
     )
     predictions = target.replace("predictions", decided)
     both = predictions.withColumn("probabilities", F.array(1 - probability, probability))
-    selection.store_evaluation(both, "valid", target)
     scores = in_split(predictions, "valid").select(
         (F.col("label") == 1).alias("positive"), probability.alias("score")
     )
-    selection.report_rows("validation", target.replace("validation_auc", metrics.roc_auc(scores)))
+    reports = {
+        "classes": lambda: selection.store_evaluation(both, "valid", target),
+        "area": lambda: target.replace("validation_auc", metrics.roc_auc(scores)),
+    }
+    selection.report_rows("validation", run_steps(target.spark, reports)["area"])
     return predictions.drop("label")

@@ -99,7 +99,7 @@ def mask_transfer_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled face, classified by a network pretrained on pets and adapted to masks."""
     media = _media(spark, data_dir)
     pet_files = datasets.labelled_files(media, "pets", datasets.PETS)
-    network = PretrainedNetwork.pretrain(pet_files, len(datasets.PETS), masks.fixed_features)
+    network = PretrainedNetwork.pretrain(pet_files, len(datasets.PETS), masks.FEATURES)
     return transfer_to_masks(media, network, FolderStore.scratch(spark, "masks"))
 
 

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.media.images import with_embeddings
+from tallyloom.media.models import DenseLayer, LayeredImageModel, Trunk, forward
 from tallyloom.ml import selection
-from tallyloom.ml.classifiers import fit_dense_network, has_two_classes, with_probabilities
+from tallyloom.ml.classifiers import dense_layers, fit_dense_network, has_two_classes
 from tallyloom.ml.metrics import cross_entropy
 from tallyloom.ml.sampling import in_split
 from tallyloom.ml.training import training_set
-from tallyloom.ml.vectors import map_vectors, sigmoid
+from tallyloom.ml.vectors import map_vectors
 from tallyloom.plans.media import masks
 from tallyloom.plans.media.datasets import MASKS
 from tallyloom.sources.stores import FolderStore
@@ -27,21 +27,16 @@ from tallyloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-TUNED_LAYERS = "tuned_layers"
-
-# A layer's weights, inputs by outputs, and its biases.
-DenseLayer = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class PretrainedNetwork:
     """A ``trunk`` that always stays frozen, and the dense sigmoid layers on ``top`` of it.
 
-    The trunk is any function from a batch of tensors to one vector each, such as an ONNX model
-    from ``load_image_model``. Only the top layers can be fine-tuned.
+    The trunk turns a batch of tensors into one vector each; a convolutional one comes from
+    ``load_onnx``. Only the top layers can be fine-tuned.
     """
 
-    trunk: Callable[[np.ndarray], np.ndarray]
+    trunk: Trunk
     top: Sequence[DenseLayer] = ()
 
     @classmethod
@@ -49,7 +44,7 @@ class PretrainedNetwork:
         cls,
         files: DataFrame,
         class_count: int,
-        trunk: Callable[[np.ndarray], np.ndarray],
+        trunk: Trunk,
         units: int = 128,
         iterations: int = 15,
     ) -> PretrainedNetwork:
@@ -59,8 +54,7 @@ class PretrainedNetwork:
         if not training.count:
             return cls(trunk)
         model = fit_dense_network(training, [training.width, units, class_count], iterations)
-        first = model.weights.toArray()[: (training.width + 1) * units].reshape(-1, units)
-        return cls(trunk, [(first[:-1], first[-1])])
+        return cls(trunk, dense_layers(model)[:-1])
 
 
 def transfer_to_masks(
@@ -68,8 +62,8 @@ def transfer_to_masks(
 ) -> DataFrame:
     """Train a new head on the frozen network, then fine-tune head and top layers together.
 
-    The trunk runs once per picture. Every labelled face is classified by the stage with the lower
-    validation loss, which the result names as ``stage``.
+    The trunk runs once per picture. The stage with the lower validation loss, which the result
+    names as ``stage``, classifies every labelled face and is published as the next mask model.
     """
     faces = masks.weighted_faces(media, network.trunk, target)
     training = in_split(faces, "train")
@@ -77,43 +71,39 @@ def transfer_to_masks(
         predictions = masks.store_predictions(masks.with_only_class(faces), target)
         return predictions.withColumn("stage", F.lit("frozen"))
 
-    layers = [*network.top, _fit_head(faces, network.top)]
-    tuned = _fine_tune(training, layers, tuning_iterations)
-    with target.folder(TUNED_LAYERS).new_version() as path:
-        tuned.save(path)
-
-    stages = {
-        "frozen": map_vectors("vector", partial(_forward, layers))[1],
-        "fine_tuned": F.col("probabilities")[1],
-    }
-    scored = with_probabilities(tuned, _with_features(faces), len(MASKS)).withColumns(stages)
-    scored = materialize(scored.drop("vector", "features", "probabilities"))
+    frozen = [*network.top, _fit_head(faces, network.top)]
+    stages = {"frozen": frozen, "fine_tuned": _fine_tune(training, frozen, tuning_iterations)}
+    probabilities = {stage: _outputs(layers)[0] for stage, layers in stages.items()}
+    scored = materialize(faces.withColumns(probabilities).drop("vector"))
     best = _best_stage(in_split(scored, "valid"), list(stages))
+    LayeredImageModel(network.trunk, stages[best]).publish(target.folder(masks.MODEL))
     predictions = masks.store_predictions(scored.withColumnRenamed(best, "p_without_mask"), target)
     return predictions.withColumn("stage", F.lit(best))
 
 
 def _fit_head(faces: DataFrame, top: Sequence[DenseLayer]) -> DenseLayer:
-    """Logistic regression on the frozen outputs, as a softmax layer that scores class 0 with 0."""
-    outputs = materialize(faces.withColumn("vector", map_vectors("vector", partial(_forward, top))))
+    """Logistic regression on the frozen outputs, as a layer with one unit."""
+    outputs = materialize(faces.withColumn("vector", _outputs(top)))
     head = selection.fit_best_logistic(outputs, "file_id", len(MASKS))
     weights, bias = selection.raw_coefficients(head)
-    return np.outer(weights, [0, 1]), np.array([0, bias])
+    return weights[:, None], np.array([bias])
 
 
 def _fine_tune(
     training: DataFrame, layers: Sequence[DenseLayer], iterations: int
-) -> MultilayerPerceptronClassificationModel:
-    sizes = [len(layers[0][0]), *(len(biases) for _, biases in layers)]
-    start = np.concatenate([part.ravel() for layer in layers for part in layer])
+) -> list[DenseLayer]:
+    """MLlib's network ends in a softmax over two units, whose difference is the head's one unit."""
+    *top, head = layers
+    softmax = [np.insert(part, 0, 0.0, axis=-1) for part in head]
+    start = np.concatenate([part.ravel() for layer in (*top, softmax) for part in layer])
+    sizes = [*(len(weights) for weights, _ in layers), len(MASKS)]
     rows = training_set(_with_features(_balanced(training)), "copy_id", cost_per_value=sizes[1])
-    return fit_dense_network(rows, sizes, iterations, start)
+    *top, (weights, biases) = dense_layers(fit_dense_network(rows, sizes, iterations, start))
+    return [*top, (np.diff(weights), np.diff(biases))]
 
 
-def _forward(layers: Sequence[DenseLayer], rows: np.ndarray) -> np.ndarray:
-    for weights, biases in layers:
-        rows = sigmoid(rows @ weights + biases)
-    return rows
+def _outputs(layers: Sequence[DenseLayer]) -> Column:
+    return map_vectors("vector", partial(forward, layers))
 
 
 def _with_features(pictures: DataFrame) -> DataFrame:

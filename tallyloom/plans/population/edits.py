@@ -20,7 +20,7 @@ from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import number_rows
 from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
 from tallyloom.sources.stores import Store
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, run_steps
 
 logger = logging.getLogger(__name__)
 
@@ -119,8 +119,11 @@ def apply_edits(edits: DataFrame, target: Store) -> dict[str, int]:
     """
     records = target.read(RECORDS)
     judged = judge_requests(validate_requests(edits), records, last_key(records, "id"))
-    counts = dict.fromkeys(OUTCOMES, 0) | dict(judged.groupBy("outcome").count().collect())
-    target.replace(REFUSED_EDITS, refused_requests(judged))
+    reports = {
+        "counts": judged.groupBy("outcome").count().collect,
+        "refusals": lambda: target.replace(REFUSED_EDITS, refused_requests(judged)),
+    }
+    counts = dict.fromkeys(OUTCOMES, 0) | dict(run_steps(target.spark, reports)["counts"])
     target.replace(RECORDS, merge_requests(records, judged))
     logger.info("%s: requests by outcome: %s", RECORDS, counts)
     return counts

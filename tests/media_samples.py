@@ -1,4 +1,4 @@
-"""Small PNG, WAV and camera inputs for tests, encoded pixel by pixel from the specifications."""
+"""Small PNG, WAV, ONNX and camera inputs for tests, encoded by hand from the specifications."""
 
 import base64
 import io
@@ -69,3 +69,18 @@ def scene(*faces, height=96, width=160):
 
 def payload(content, prefix="data:image/png;base64,"):
     return prefix + base64.b64encode(content).decode()
+
+
+def averaging_network(*axes):
+    """An ONNX file whose one node averages its input over the axes, as protobuf fields."""
+
+    def field(number, *parts):
+        if isinstance(parts[0], int):
+            return bytes([number << 3, parts[0]])
+        return bytes([number << 3 | 2, len(b"".join(parts))]) + b"".join(parts)
+
+    floats = field(2, field(1, field(1, 1)))
+    over = field(5, field(1, b"axes"), *(field(8, axis) for axis in axes), b"\xa0\x01\x07")
+    node = field(1, field(1, b"x"), field(2, b"p"), field(4, b"ReduceMean"), over)
+    ends = field(11, field(1, b"x"), floats), field(12, field(1, b"p"), floats)
+    return field(1, 7) + field(7, node, field(2, b"g"), *ends) + field(8, field(2, 13))

@@ -2,14 +2,20 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from tallyloom.media.models import load_image_model, with_scores
+from tallyloom.cli import main
+from tallyloom.media.images import with_embeddings
+from tallyloom.media.models import LayeredImageModel, forward, load_image_model, with_scores
+from tallyloom.ml.classifiers import dense_layers, fit_dense_network
 from tallyloom.ml.neighbors import approximate_neighbors, exact_neighbors
+from tallyloom.ml.training import training_set
 from tallyloom.plans.media import datasets, digits, masks, pets, queries, speech
 from tallyloom.plans.media.pet_comparison import CANDIDATES, compare_models
 from tallyloom.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import rows_of
+from tests.media_samples import averaging_network
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +92,7 @@ def test_the_mask_model_is_accurate_and_ready_for_scoring(spark, media, store):
 
 
 def test_each_mask_class_weighs_half_of_the_training_faces(media, store):
-    weighted = masks.weighted_faces(media, masks.fixed_features, store)
+    weighted = masks.weighted_faces(media, masks.FEATURES, store)
     faces = weighted.where("split = 'train'").toPandas()
     assert faces.groupby("actual").weight.sum().tolist() == pytest.approx([len(faces) / 2] * 2)
 
@@ -95,6 +101,37 @@ def test_a_network_pretrained_on_pets_transfers_to_masks(spark, medium_dir):
     assert accuracy(queries.mask_transfer_learning(spark, medium_dir).toPandas(), "valid") >= 0.8
 
 
+def test_a_model_on_an_onnx_trunk_is_published_whole(spark, small_dir, store, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "row_colours.onnx").write_bytes(averaging_network(2))
+    main(["train-masks", small_dir, store.root, "--trunk-onnx", f"{tmp_path}/row_colours.onnx"])
+    model = load_image_model(spark, store.folder(masks.MODEL).current())
+    files = datasets.files_of(read_table(spark, small_dir, "media_files"), ["masks"])
+    both = with_embeddings(files, model).join(store.read("predictions"), "file_id").toPandas()
+    assert accuracy(both, "train") >= 0.8
+    assert np.allclose(np.concatenate(both.vector), both.p_without_mask, atol=1e-6)
+
+
+def test_layers_on_fixed_features_survive_publishing(spark, store):
+    lots = np.random.default_rng(0)
+    tensors = lots.random((3, 128, 128, 3))
+    sizes = [(masks.FEATURES(tensors).shape[1], 4), (4, 1)]
+    layers = [(lots.normal(size=size), lots.normal(size=size[1])) for size in sizes]
+    model = LayeredImageModel(masks.FEATURES, layers)
+    loaded = load_image_model(spark, model.publish(store.folder("model")))
+    assert loaded(tensors).tolist() == model(tensors).tolist()
+
+
+def test_the_layers_of_a_dense_network_reproduce_its_probabilities(spark):
+    points = np.random.default_rng(0).normal(size=(20, 3))
+    rows = [(n, n % 2, Vectors.dense(point)) for n, point in enumerate(points)]
+    training = training_set(spark.createDataFrame(rows, ["id", "label", "features"]), "id")
+    model = fit_dense_network(training, [3, 4, 2], iterations=2)
+    hidden, (weights, biases) = dense_layers(model)
+    rebuilt = forward([hidden, (np.diff(weights), np.diff(biases))], points)[:, 0]
+    assert np.allclose(rebuilt, [model.predictProbability(row[2])[1] for row in rows])
+
+
 def test_five_models_are_ranked_on_one_split(pictures, store):
     result = compare_models(pictures, store).toPandas()
     assert (result.groupby("file_id").split.nunique() == 1).all()

@@ -17,7 +17,7 @@ from tallyloom.plans.media.detector_training import NothingToLearnError, train_w
 from tallyloom.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, fetch, rows_of
-from tests.media_samples import png, scene
+from tests.media_samples import averaging_network, png, scene
 
 
 @pytest.fixture(params=["odd_dir", "small_dir", "empty_dir"])
@@ -74,24 +74,9 @@ def test_scoring_without_a_model_is_an_error(spark, odd_dir, store, tmp_path):
         frames.score_pictures(pictures, WARM_FACES, None, store)
 
 
-def brightness_network():
-    """An ONNX file whose one node gives the mean of each tensor, as protobuf fields by number."""
-
-    def field(number, *parts):
-        if isinstance(parts[0], int):
-            return bytes([number << 3, parts[0]])
-        return bytes([number << 3 | 2, len(b"".join(parts))]) + b"".join(parts)
-
-    floats = field(2, field(1, field(1, 1)))
-    axes = field(5, field(1, b"axes"), field(8, 1), field(8, 2), field(8, 3), b"\xa0\x01\x07")
-    node = field(1, field(1, b"x"), field(2, b"p"), field(4, b"ReduceMean"), axes)
-    ends = field(11, field(1, b"x"), floats), field(12, field(1, b"p"), floats)
-    return field(1, 7) + field(7, node, field(2, b"g"), *ends) + field(8, field(2, 13))
-
-
 def test_an_onnx_network_and_another_decoder_can_be_plugged_in(spark, tmp_path):
     pytest.importorskip("onnxruntime")
-    (tmp_path / "model.onnx").write_bytes(brightness_network())
+    (tmp_path / "model.onnx").write_bytes(averaging_network(1, 2, 3))
     files = spark.createDataFrame(
         [(bytes([51] * 3),), (None,), (bytes([255, 0, 0]),)], "file_bytes binary"
     )
