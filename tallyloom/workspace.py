@@ -75,6 +75,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query inside the block as soon as it ends.
+
+    Otherwise they stay until the next garbage collection, and a job's passes add up on disk.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order must stay as they are."""
     shared_folder(rows.sparkSession)
