@@ -1,10 +1,9 @@
-"""What the text classifiers share: held-out folds, a bounded labelled sample and sparse features."""
+"""What the text classifiers share: a held-out fold, and a bounded sample of labelled texts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,59 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import or_empty
-from tallyloom.llm.words import distinct, offsets_of, scramble
-
-FEATURE_BITS = 21
-FEATURES = 1 << FEATURE_BITS
 
 
 @dataclass(frozen=True)
 class SampleLimit:
     """The most labelled texts, and bytes of them, that a model is fitted on.
 
-    Fitting runs in one process and needs about four times ``text_bytes`` of its memory.
+    Fitting runs in one process and needs about eight times ``text_bytes`` of its memory.
     """
 
     texts: int = 20_000
     text_bytes: int = 48 << 20
 
 
-class Indicators(NamedTuple):
-    """Which hashed features each text has: those of text ``i`` start at ``offsets[i]``."""
-
-    features: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of_hashes(cls, texts: int, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Indicators:
-        """Gather several kinds of features, each given as hashes and the texts they belong to."""
-        cells = distinct(
-            np.concatenate(
-                [
-                    owners << FEATURE_BITS | (scramble(hashes + kind) % FEATURES).view(np.int64)
-                    for kind, (hashes, owners) in enumerate(found)
-                ]
-            )
-        )
-        offsets = cells.searchsorted(np.arange(texts + 1) << FEATURE_BITS)
-        return cls((cells % FEATURES).astype(np.int32), offsets.astype(np.int32))
-
-    @classmethod
-    def from_arrow(cls, lists: pa.Array) -> Indicators:
-        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-
-    def to_arrow(self) -> pa.Array:
-        return pa.ListArray.from_arrays(self.offsets, self.features)
-
-    def rows(self) -> list[np.ndarray]:
-        """The features of each text."""
-        return np.split(self.features, self.offsets[1:])[:-1]
-
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """Per text, the sum of its features' weights."""
-        return np.array([weights[row].sum(dtype=np.float64) for row in self.rows()], np.float64)
-
-
 def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document is in the fold whose labels no model may see. Null for a null id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0
@@ -105,8 +64,3 @@ def labelled_sample(
         .sort_by("lot")
     )
     return sample["description"].combine_chunks(), sample["label"].to_numpy()
-
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -19,10 +19,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.learning import FEATURES, Indicators, SampleLimit, labelled_sample, sigmoid
-from tallyloom.llm.words import hash_strings, ngram_hashes, split_words, text_function
-
-log = logging.getLogger("tallyloom")
+from tallyloom.llm.learning import SampleLimit, labelled_sample
+from tallyloom.llm.words import (
+    distinct,
+    hash_strings,
+    ngram_hashes,
+    scramble,
+    split_words,
+    text_function,
+)
+from tallyloom.ml.vectors import sigmoid
+
+logger = logging.getLogger(__name__)
+
+_FEATURE_BITS = 21
+FEATURES = 1 << _FEATURE_BITS
 
 _WORD_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (1, 2, 3)
@@ -60,9 +71,9 @@ def fit_quality(
 
     With labels of one kind only, all texts score near that label; without any, they score 0.5.
     """
-    describe = text_function(lambda texts: _features(texts).to_arrow(), "array<int>", _CHUNK_BYTES)
+    describe = text_function(_features, "array<int>", _CHUNK_BYTES)
     described, marks = labelled_sample(docs, labels, label, describe, limit)
-    rows, good = Indicators.from_arrow(described).rows(), marks == 1
+    rows, good = _rows(described), marks == 1
 
     unseen = np.zeros(len(rows))
     for fold in range(_FOLDS):
@@ -79,7 +90,7 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
 
     def score(texts: pa.Array) -> pa.Array:
         model = QualityModel(*shared.value)
-        margins = model.margins(_features(texts).rows())
+        margins = model.margins(_rows(_features(texts)))
         return pa.array(sigmoid(model.slope * margins + model.intercept))
 
     return docs.withColumn(name, text_function(score, "double", _CHUNK_BYTES)("text"))
@@ -114,11 +125,12 @@ def fit_support_vectors(
             break
         active = np.array(unsettled) if violation > _TOLERANCE else np.arange(len(rows))
     else:
-        log.warning("the quality model did not converge in %d epochs", max_epochs)
+        logger.warning("the quality model did not converge in %d epochs", max_epochs)
     return QualityModel(ratios, weights, float(bias))
 
 
-def _features(texts: pa.Array) -> Indicators:
+def _features(texts: pa.Array) -> pa.Array:
+    """Per text, the rising numbers of the hashed n-grams that it has."""
     words = split_words(texts)
     owners, shapes = words.owners(), words.vocabulary
     for pattern, sign in _SHAPES:
@@ -129,7 +141,17 @@ def _features(texts: pa.Array) -> Indicators:
         (hash_strings(shapes)[words.codes] + words.stutters(), _SHAPE_NGRAMS),
     )
     runs = (ngram_hashes(hashes, owners, size) for hashes, sizes in streams for size in sizes)
-    return Indicators.of_hashes(len(texts), ((hashes, owners[starts]) for hashes, starts in runs))
+    found = [
+        owners[starts] << _FEATURE_BITS | scramble(hashes + kind).view(np.int64) & (FEATURES - 1)
+        for kind, (hashes, starts) in enumerate(runs)
+    ]
+    cells = distinct(np.concatenate(found))
+    bounds = cells.searchsorted(np.arange(len(texts) + 1) << _FEATURE_BITS).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, (cells & (FEATURES - 1)).astype(np.int32))
+
+
+def _rows(features: pa.Array) -> list[np.ndarray]:
+    return np.split(features.values.to_numpy(), features.offsets.to_numpy())[1:-1]
 
 
 def _log_count_ratios(rows: Sequence[np.ndarray], good: np.ndarray) -> np.ndarray:

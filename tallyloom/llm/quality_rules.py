@@ -22,7 +22,7 @@ from tallyloom.llm.columns import with_fields
 from tallyloom.llm.learning import SampleLimit, labelled_sample
 from tallyloom.llm.text_statistics import text_counts
 
-log = logging.getLogger("tallyloom")
+logger = logging.getLogger(__name__)
 
 # The statistics that rules may test: quotients that do not drift with a text's length. 0 / 0 is 0.
 STATISTICS = {
@@ -73,7 +73,7 @@ def fit_rules(
     }
     rules = list(cover_sequentially(statistics, marks != 1, min_precision))
     for rule in rules:
-        log.info("reject a text if %s", describe_rule(rule))
+        logger.info("reject a text if %s", describe_rule(rule))
     return rules
 
 

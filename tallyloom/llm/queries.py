@@ -23,7 +23,7 @@ from tallyloom.llm.tokenization import WordTokenizer
 from tallyloom.llm.toxicity import fit_severity, score_severity
 from tallyloom.llm.url_filter import judge_urls
 
-log = logging.getLogger("tallyloom")
+logger = logging.getLogger(__name__)
 
 MIN_QUALITY = 0.3
 SHARDS = 16
@@ -137,7 +137,7 @@ def pseudonym_key(spark: SparkSession) -> str:
     """The session's key. Without one, a public key is used, whose pseudonyms anyone can undo."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
-        log.warning("%s is not set: these pseudonyms protect nothing", KEY_SETTING)
+        logger.warning("%s is not set: these pseudonyms protect nothing", KEY_SETTING)
     return key or TRIAL_KEY
 
 

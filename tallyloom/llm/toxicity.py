@@ -1,44 +1,54 @@
 """Toxicity as an ordered severity grade, by cumulative-link ordinal regression.
 
 The model is ``P(grade > k) = sigmoid(weights . features - thresholds[k])`` (McCullagh, 1980): one
-weight vector shared by rising thresholds. Its features tell which words and word stems occur
-anywhere in a text, so a few insults count as much in a long text as in a short one. An L1 penalty
-gives ordinary words no weight at all, so a clean text does not drift upwards with its length.
+weight vector shared by rising thresholds. Its sparse features tell which words and word stems occur
+anywhere in a text, and which stems start several different words. So a few insults count as much in
+a long text as in a short one, and unseen forms of a known insult count too. Ordinary words get no
+weight at all, so a clean text does not drift upwards with its length.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import with_fields
-from tallyloom.llm.learning import FEATURES, Indicators, SampleLimit, labelled_sample, sigmoid
-from tallyloom.llm.words import hash_strings, offsets_of, split_words, text_function
+from tallyloom.llm.learning import SampleLimit, labelled_sample
+from tallyloom.llm.words import CHUNK_BYTES, chunks, distinct, offsets_of, split_words, text_function
+from tallyloom.ml.vectors import sigmoid
 
-log = logging.getLogger("tallyloom")
+logger = logging.getLogger(__name__)
 
-_STEM_LETTERS = (4, 5)
-_NEW_FEATURES_PER_ROUND = 64
+_STEM_LETTERS = (4, 5, 6, 7)
+_MIN_TOXIC_TEXTS = 3
+_NEW_FEATURES_PER_ROUND = 32
 _RIDGE = 0.05
 _TOLERANCE = 1e-4
 _SCORES = "expected_severity double, severity_grade int, toxic_probability double, toxic boolean"
 
 
-@dataclass(frozen=True)
-class SeverityModel:
-    """A weight per hashed feature, and one threshold between each two neighbouring grades."""
+class SeverityModel(NamedTuple):
+    """Words and stems such as ``idio*``, and one threshold between each two neighbouring grades.
 
+    Entry ``i`` has weight ``2 * i`` if it occurs, and weight ``2 * i + 1`` too if in several words.
+    """
+
+    lexicon: pa.Array
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def exceedance(self, texts: Indicators) -> np.ndarray:
+    def exceedance(self, texts: pa.Array) -> np.ndarray:
         """Per text and threshold ``k``, the probability of a grade above ``k``."""
-        return sigmoid(texts.dot(self.weights)[:, None] - self.thresholds)
+        rows, features = _features(texts, self.lexicon)
+        scores = np.bincount(rows, self.weights[features], len(texts))
+        return sigmoid(scores[:, None] - self.thresholds)
 
 
 def fit_severity(
@@ -46,7 +56,7 @@ def fit_severity(
     labels: DataFrame,
     grade: str,
     flag_levels: int | None = None,
-    penalty: float = 1.0,
+    penalty: float = 0.5,
     limit: SampleLimit = SampleLimit(),
 ) -> SeverityModel:
     """Learn from a sample of ``labels``, whose ``grade`` counts up from 0 for a clean text.
@@ -55,17 +65,21 @@ def fit_severity(
     weighs the abuse in each flagged text, and they are split by it into that many equal levels.
     Without any labels, every text is clean.
     """
-    describe = text_function(lambda texts: _features(texts).to_arrow(), "array<int>")
-    described, grades = labelled_sample(docs, labels, grade, describe, limit)
+    texts, grades = labelled_sample(docs, labels, grade, F.make_valid_utf8, limit)
     if (grades < 0).any():
         raise ValueError("grades count up from 0")
-    texts = Indicators.from_arrow(described)
-    if flag_levels and grades.any():
-        flagged = grades > 0
-        abuse = texts.dot(fit_cumulative_link(texts, flagged.astype(int), penalty).weights)
+    flagged = grades > 0
+    lexicon = _common_forms(texts.filter(flagged))
+    rows, features = _telling_features(*_features(texts, lexicon), flagged)
+    if flag_levels and flagged.any():
+        weights, _ = fit_cumulative_link(rows, features, flagged.astype(int), penalty)
+        abuse = np.bincount(rows, weights[features], len(texts))
         steps = np.quantile(abuse[flagged], np.arange(1, flag_levels) / flag_levels)
         grades = flagged * (1 + steps.searchsorted(abuse))
-    return fit_cumulative_link(texts, grades, penalty)
+    weights, thresholds = fit_cumulative_link(rows, features, grades, penalty)
+    per_entry = np.pad(weights, (0, 2 * len(lexicon) - len(weights))).reshape(-1, 2)
+    used = per_entry.any(axis=1)
+    return SeverityModel(lexicon.filter(used), per_entry[used].ravel(), thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -74,10 +88,9 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     That chance is ``toxic_probability``, and ``toxic`` tells whether it is above a half. Every
     text is read whole. One without words is scored by the thresholds alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
     def score(texts: pa.Array) -> pa.Array:
-        above = SeverityModel(*shared.value).exceedance(_features(texts))
+        above = model.exceedance(texts)
         scores = {
             "expected_severity": above.sum(axis=1),
             "severity_grade": (above > 0.5).sum(axis=1, dtype=np.int32),
@@ -90,51 +103,96 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def fit_cumulative_link(
-    texts: Indicators, grades: np.ndarray, penalty: float, max_rounds: int = 1000
-) -> SeverityModel:
-    """Maximize the likelihood less ``penalty`` times the weights' L1 norm, by coordinate descent.
+    rows: np.ndarray,
+    features: np.ndarray,
+    grades: np.ndarray,
+    penalty: float,
+    max_rounds: int = 1000,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest non-negative weights and thresholds, less ``penalty`` times the weights' sum.
 
-    Each round admits the features whose gradient beats the penalty most, and takes a bounded Newton
-    step in every admitted weight and every threshold. A grade that no text has gets no probability.
+    ``rows`` and ``features`` list the ones of a sparse matrix. Each round admits the features whose
+    gradient beats the penalty most, and takes a bounded Newton step in every admitted weight and
+    every threshold. A grade that no text has gets no probability.
     """
     levels, ranks, counts = np.unique(grades, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1]
     cuts = np.array([-np.inf, *np.log(below / (len(grades) - below)), np.inf])
-    weights, scores = np.zeros(FEATURES, np.float32), np.zeros(len(grades))
-    holders: dict[int, np.ndarray] = {}
-    loss = np.inf
+    holders = np.split(rows[features.argsort(kind="stable")], np.cumsum(np.bincount(features)))
+    weights, scores, loss = np.zeros(len(holders) - 1), np.zeros(len(grades)), np.inf
     for _ in range(max_rounds):
-        slopes, _ = _derivatives(scores, ranks, cuts)
-        holders |= _admit_features(texts, slopes, weights, penalty)
-        for feature, rows in holders.items():
-            slope, curvature = map(np.sum, _derivatives(scores[rows], ranks[rows], cuts))
-            step = _shrunk_step(float(weights[feature]), slope, curvature, penalty)
+        gradient = np.bincount(features, _derivatives(scores, ranks, cuts)[0][rows])
+        waiting = np.flatnonzero((gradient < -penalty) & (weights == 0))
+        admitted = waiting[gradient[waiting].argsort(kind="stable")[:_NEW_FEATURES_PER_ROUND]]
+        for feature in (*np.flatnonzero(weights), *admitted):
+            own = holders[feature]
+            slope, curvature = map(np.sum, _derivatives(scores[own], ranks[own], cuts))
+            newton = -(slope + penalty) / (curvature + _RIDGE)
+            step = min(max(newton, -weights[feature], -1.0), 1.0)
             weights[feature] += step
-            scores[rows] += step
-        holders = {feature: rows for feature, rows in holders.items() if weights[feature]}
+            scores[own] += step
         _move_thresholds(scores, ranks, cuts)
         under_lower, under_upper = _cumulative(scores, ranks, cuts)
         misfit = -np.log(np.maximum(under_upper - under_lower, 1e-300)).sum()
-        before, loss = loss, misfit + penalty * np.abs(weights[list(holders)]).sum()
+        before, loss = loss, misfit + penalty * weights.sum()
         if abs(before - loss) <= _TOLERANCE * loss:
             break
     else:
-        log.warning("the severity model did not converge in %d rounds", max_rounds)
+        logger.warning("the severity model did not converge in %d rounds", max_rounds)
     reached = levels.searchsorted(np.arange(grades.max(initial=1)), side="right")
-    return SeverityModel(weights, cuts[reached] if len(grades) else cuts[-1:])
+    return weights, cuts[reached] if len(grades) else cuts[-1:]
 
 
-def _features(texts: pa.Array) -> Indicators:
-    """Lower-cased runs of letters and digits, and the stems that they start with."""
-    words = split_words(texts)
-    terms = split_words(
-        pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{M}\p{N}]+", " ")
-    )
-    per_word = pa.ListArray.from_arrays(offsets_of(terms.counts), terms.codes).take(words.codes)
-    codes, owners = per_word.values.to_numpy(), words.owners().repeat(terms.counts[words.codes])
-    stems = [pc.utf8_slice_codeunits(terms.vocabulary, 0, letters) for letters in _STEM_LETTERS]
-    found = [(hash_strings(form)[codes], owners) for form in (terms.vocabulary, *stems)]
-    return Indicators.of_hashes(len(texts), found)
+def _forms_in(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Per kind of form: that form of each distinct term, and which text has which term.
+
+    A term is a lower-cased run of letters and digits. Its forms are itself and its stems.
+    """
+    first_row = 0
+    for chunk in chunks(texts, CHUNK_BYTES):
+        words = split_words(chunk)
+        lowered = pc.utf8_lower(words.vocabulary)
+        terms = split_words(pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}\p{N}]+", " "))
+        per_word = pa.ListArray.from_arrays(offsets_of(terms.counts), terms.codes).take(words.codes)
+        owners = words.owners().repeat(terms.counts[words.codes]) + first_row
+        pairs = distinct(owners << 32 | per_word.values.to_numpy())
+        rows, codes = pairs >> 32, pairs.astype(np.int32)
+        yield terms.vocabulary, rows, codes
+        for letters in _STEM_LETTERS:
+            starts = pc.utf8_slice_codeunits(terms.vocabulary, 0, letters)
+            stems = pc.binary_join_element_wise(starts, "*", "")
+            yield pc.if_else(pc.equal(pc.utf8_length(starts), letters), stems, None), rows, codes
+        first_row += len(chunk)
+
+
+def _common_forms(toxic_texts: pa.Array) -> pa.Array:
+    """The forms that enough toxic texts have to learn a weight from."""
+    seen = pa.concat_arrays([forms for forms, *_ in _forms_in(toxic_texts)]).drop_null().unique()
+    _, features = _features(toxic_texts, seen)
+    return seen.filter(np.bincount(features, minlength=2 * len(seen))[::2] >= _MIN_TOXIC_TEXTS)
+
+
+def _features(texts: pa.Array, lexicon: pa.Array) -> np.ndarray:
+    """Which text has which feature, as two rows of places."""
+    found = []
+    for forms, rows, codes in _forms_in(texts):
+        entries = pc.index_in(forms, lexicon).fill_null(-1).to_numpy()[codes]
+        listed = np.flatnonzero(entries >= 0)
+        cells, words = np.unique(rows[listed] << 32 | 2 * entries[listed], return_counts=True)
+        cells = np.append(cells, cells[words > 1] + 1)
+        found.append(np.array([cells >> 32, cells]).astype(np.int32))
+    return np.hstack(found)
+
+
+def _telling_features(
+    rows: np.ndarray, features: np.ndarray, flagged: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the features that at least halve the share of clean texts."""
+    holders = np.bincount(features)
+    toxic = np.bincount(features[flagged[rows]], minlength=len(holders))
+    halving = 2 * (holders - toxic) * len(flagged) <= holders * (~flagged).sum()
+    kept = (halving & (toxic >= _MIN_TOXIC_TEXTS))[features]
+    return rows[kept], features[kept]
 
 
 def _cumulative(
@@ -152,28 +210,6 @@ def _derivatives(
     return 1 - lower - upper, lower * (1 - lower) + upper * (1 - upper)
 
 
-def _admit_features(
-    texts: Indicators, slopes: np.ndarray, weights: np.ndarray, penalty: float
-) -> dict[int, np.ndarray]:
-    """The most promising features without a weight, best first, and the texts that have them."""
-    gradient = np.zeros(FEATURES, np.float32)
-    np.add.at(gradient, texts.features, slopes.astype(np.float32).repeat(np.diff(texts.offsets)))
-    promising = np.flatnonzero((np.abs(gradient) > penalty) & (weights == 0))
-    order = np.argsort(-np.abs(gradient[promising]), kind="stable")
-    best = promising[order[:_NEW_FEATURES_PER_ROUND]]
-    is_best = np.zeros(FEATURES, bool)
-    is_best[best] = True
-    cells = np.flatnonzero(is_best[texts.features])
-    features, rows = texts.features[cells], texts.offsets.searchsorted(cells, side="right") - 1
-    return {feature: rows[features == feature] for feature in best.tolist()}
-
-
-def _shrunk_step(weight: float, slope: float, curvature: float, penalty: float) -> float:
-    target = curvature * weight - slope
-    shrunk = np.sign(target) * max(abs(target) - penalty, 0.0) / (curvature + _RIDGE)
-    return min(max(shrunk - weight, -1.0), 1.0)
-
-
 def _move_thresholds(scores: np.ndarray, ranks: np.ndarray, cuts: np.ndarray) -> None:
     """A Newton step in each inner cut, of at most half the way to its neighbours."""
     for cut in range(1, len(cuts) - 1):
