@@ -6,8 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-from tallyloom.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -15,10 +13,8 @@ def duck(data_dir):
     """A DuckDB connection with a view for every input table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 
