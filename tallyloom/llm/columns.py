@@ -25,9 +25,9 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 
 
 def unboxed(rows: DataFrame, *added: str) -> DataFrame:
-    """Undo ``boxed``, keeping of the working columns only the ``added`` ones."""
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*[F.col("row")[name].alias(name) for name in own], *added)
+    """Undo ``boxed``. Each ``added`` working column takes its namesake's place, or comes last."""
+    own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(own | {name: F.col(name) for name in added}).values())
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
