@@ -2,8 +2,8 @@
 
 Two sets that are similar enough share a shingle among their first few, under any global order of
 the shingles. Candidates come from an index of these prefixes under one order. They must also share
-a prefix shingle under each further order before their sets are compared (Rong et al., "Efficient and
-Scalable Processing of String Similarity Join", 2013).
+a prefix shingle under each further order before their sets are compared (Rong et al., "Efficient
+and Scalable Processing of String Similarity Join", 2013).
 
 No filter can lose a link, and there is no cap. Three things keep the work near linear:
 
@@ -17,54 +17,31 @@ Shingles are compared by 64-bit hashes, and texts by their MD5.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import boxed, or_empty, unboxed
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.shingles import ordered_shingles, shingle_set
+from tallyloom.llm.shingles import Similarity, shingle_profiles
 from tallyloom.operators.joins import lookup_join
 from tallyloom.workspace import freeing_shuffles, materialize
 
-# The screening for texts without a partner counts this many times the length of a prefix.
-_SCREENED_PREFIXES = 1.6
 # The entries of one shingle are paired in tiles of about this many on each side.
 _TILE = 1024
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Sets of ``words``-word shingles link from a Jaccard index of ``percent`` / 100.
-
-    ``orders`` is the number of global orders. It changes the work, never the result.
-    """
-
-    words: int = 5
-    percent: int = 80
-    orders: int = 3
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or self.orders < 1 or not 0 < self.percent <= 100:
-            raise ValueError(f"{self} is out of range")
-
-    def spare(self, size: Column) -> Column:
-        """How many shingles of a set a partner can lack."""
-        return F.floor(size * (100 - self.percent) / 100)
-
-
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, the set's size ``n_shingles``, ``component_id`` and ``component_size``.
 
     The component is all that links reach from the document, and its id is their smallest
     ``doc_id``, or null if none has one. A text without words links to nothing, not even to a copy.
     """
-    return _grouped(docs, similarity).select(
+    rows, alone = _listed(docs), F.col("size") == 0
+    return lookup_join(rows, _grouped_texts(docs, rows, similarity), "digest", "inner").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.col("leader.doc_id").alias("component_id"),
-        "component_size",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("component_id"),
+        F.when(alone, 1).otherwise(F.col("members")).alias("component_size"),
     )
 
 
@@ -73,108 +50,58 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Texts without words all stay. Of a row that is repeated, id and all, one stays.
     """
-    grouped = _grouped(docs, similarity).where(F.col("size") > 0)
-    leaders = materialize(grouped.select(F.col("leader").alias("identity")).distinct())
+    grouped = _grouped_texts(docs, _listed(docs), similarity).where(F.col("size") > 0)
+    leaders = grouped.select(F.col("leader").alias("identity")).distinct()
     has_words = or_empty("text").rlike(r"[^\x20\x09-\x0D]")
-    rows = boxed(docs.where(has_words), identity=_identity())
+    rows = boxed(docs.where(has_words), identity=_identity(_digest()))
     kept = rows.join(leaders, "identity", "left_semi").dropDuplicates(["identity"])
     return unboxed(kept).union(docs.where(~has_words))
 
 
-def _identity() -> Column:
-    """What tells documents apart, and orders them by id with nulls last."""
-    digest = F.unhex(F.md5(or_empty("text"))).alias("digest")
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest)
-
-
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, the identity of its ``leader`` and ``component_size``."""
-    texts = docs.select(_identity().alias("identity"), F.xxhash64("text").alias("owner"), "text")
-    size = shingle_set("text", similarity.words, share=0)["size"].alias("size")
-    with freeing_shuffles(docs.sparkSession):
-        rows = materialize(texts.select("identity", "identity.*", "owner", size))
-        originals = materialize(
-            rows.where(F.col("size") > 0)
-            .groupBy("digest", "owner", "size")
-            .agg(F.min("identity").alias("identity"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        nodes = materialize(_with_possible_partners(originals, texts, similarity))
-        roots = _roots(_profiles(nodes, texts, similarity), similarity)
-
-        rooted = _with_roots(originals, roots)
-        components = rooted.groupBy("root").agg(
-            F.min("identity").alias("leader"), F.sum("copies").alias("component_size")
-        )
-        shared = materialize(components.where(F.col("component_size") > 1))
-        by_text = lookup_join(rooted.select("digest", "node", "root"), shared, "root", "inner")
-        by_text = materialize(by_text.drop("node", "root"))
-    return lookup_join(rows, by_text, "digest").select(
-        "doc_id",
-        "size",
-        F.coalesce("leader", "identity").alias("leader"),
-        F.coalesce("component_size", F.lit(1)).alias("component_size"),
-    )
+def _digest() -> Column:
+    return F.unhex(F.md5(or_empty("text"))).alias("digest")
 
 
-def _with_possible_partners(
-    originals: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Leave out the texts that have more shingles of their own than a partner can lack.
+def _identity(digest: Column | str) -> Column:
+    """What tells documents apart, and orders them by id with nulls last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest)
 
-    Counting a fixed share of all shingles proves that for most texts. The others simply stay in.
-    """
-    share = _SCREENED_PREFIXES * (100 - similarity.percent) / 100
-    screened = shingle_set("text", similarity.words, share)["shingles"]
-    private = (
-        texts.select("owner", F.explode(screened).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-        .where(F.col("owner") == F.col("last_owner"))
-        .groupBy("owner")
-        .agg(F.count("*").alias("private"))
-    )
-    possible = F.coalesce("private", F.lit(0)) <= similarity.spare(F.col("size"))
-    return originals.join(private, "owner", "left").where(possible).select("identity", "node")
 
+def _listed(docs: DataFrame) -> DataFrame:
+    return materialize(docs.select("doc_id", _digest(), F.octet_length("text").alias("bytes")))
 
-def _profiles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per node: its ``size``, its shared ``shingles`` in the first order, and its prefixes.
 
-    A shingle that no other node has comes first in every order and matches nothing. So it is not
-    stored, and only shortens the prefixes.
-    """
-    chosen = texts.join(nodes, "identity").dropDuplicates(["identity"])
-    shingled = chosen.select("node", shingle_set("text", similarity.words).alias("set"))
-    sets = materialize(shingled.select("node", "set.*"))
-    entries = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = materialize(entries.groupBy("shingle").count().where(F.col("count") > 1))
-    private = F.col("size") - F.size("entries")
-    gathered = (
-        lookup_join(entries, shared, "shingle", "inner")
-        .groupBy("node", "size")
-        .agg(F.collect_list(F.struct("shingle", "count")).alias("entries"))
-        .withColumn("prefix_length", similarity.spare(F.col("size")) + 1 - private)
-        .where(F.col("prefix_length") > 0)
-    )
-    ordered = ordered_shingles(
-        F.col("entries.shingle"), F.col("entries.count"), F.col("prefix_length"), similarity.orders
+def _grouped_texts(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``digest``: its set's ``size``, and the ``leader`` and ``members`` of its component."""
+    text_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
+    with freeing_shuffles(docs.sparkSession):
+        texts = docs.select(_digest(), or_empty("text").alias("text"))
+        profiles = materialize(shingle_profiles(texts, text_bytes, similarity))
+        roots = _roots(profiles.where(F.col("prefix_length") > 0), similarity)
+        copies = rows.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
+        nodes = _with_roots(profiles.select("digest", "node", "size"), roots)
+        rooted = materialize(nodes.join(copies, "digest"))
+    components = rooted.groupBy("root").agg(
+        F.min(_identity("digest")).alias("leader"), F.sum("copies").alias("members")
     )
-    profiles = gathered.withColumn("ordered", ordered)
-    return materialize(profiles.select("node", "size", "prefix_length", "ordered.*"))
+    return lookup_join(rooted, components, "root").select("digest", "size", "leader", "members")
 
 
 def _roots(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the graph of all links, as ``node`` and ``root``."""
     index = _prefix_index(profiles, similarity)
-    contested = materialize(_contested(index.withColumn("root", F.col("node"))))
-    crowded = F.struct("entries", "centre")
+    # The centre has the fewest rarer shingles for its size. A hash settles ties alike everywhere.
+    strain = F.col("size") / (F.col("reach") + 1) + F.hash("node") / 2.0**60
+    figures = F.count("*").alias("entries"), F.min_by("node", strain).alias("centre")
+    contested = _contested(index, index.groupBy("shingle").agg(*_extremes(), *figures))
     spokes = contested.where(F.col("node") != F.col("centre")).groupBy("node")
-    spokes = spokes.agg(F.max(crowded)["centre"].alias("partner"))
+    spokes = spokes.agg(F.max_by("centre", "entries").alias("partner"))
     roots = connected_components(_links(spokes, profiles, similarity))
 
-    regrouped = _with_roots(contested.select(*index.columns), roots)
-    pairs = _pairs_across_groups(materialize(_contested(regrouped)))
+    regrouped = _with_roots(contested.select(index.columns), roots)
+    pairs = _pairs_across_groups(_contested(regrouped, _shingles_of_several_groups(regrouped)))
     bridges = materialize(_links(pairs, profiles, similarity))
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
 
@@ -184,7 +111,7 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _prefix_index(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """An entry per node and prefix shingle in the first order. A pair counts at its first in common.
+    """An entry per node and prefix shingle. A pair counts at the first shingle it has in common.
 
     ``reach`` is the largest partner for which the shingles from here on could still be enough.
     ``previous`` is the shingle before: if two entries agree in it, this is not their first.
@@ -198,34 +125,34 @@ def _prefix_index(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     return entries.select("col.shingle", "col.previous", "node", "size", reach.alias("reach"))
 
 
-def _contested(index: DataFrame) -> DataFrame:
-    """The entries that could link two different ``root`` groups, with figures of their shingle.
-
-    These are its number of ``entries``, the root that holds the ``most`` of them, how many it
-    leaves to the ``rest``, and the ``centre``: the node with the fewest rarer shingles for its size.
-    """
-    centrality = F.struct((F.col("size") / F.col("reach")).alias("strain"), "node")
-    groups = index.groupBy("shingle", "root").agg(
-        F.count("*").alias("entries"),
-        F.min(centrality).alias("centre"),
+def _extremes() -> list[Column]:
+    """Aggregates over index entries that bound what any of them could link with."""
+    return [
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
         F.min("previous").alias("least_previous"),
         F.max("previous").alias("most_previous"),
-    )
+    ]
+
+
+def _shingles_of_several_groups(index: DataFrame) -> DataFrame:
+    """With their ``entries``, the root that holds the ``most``, and how many the ``rest`` hold."""
+    groups = index.groupBy("shingle", "root").agg(F.count("*").alias("held"), *_extremes())
     shingles = groups.groupBy("shingle").agg(
-        F.sum("entries").alias("entries"),
-        F.max(F.struct("entries", "root"))["root"].alias("most"),
-        (F.sum("entries") - F.max("entries")).alias("rest"),
-        F.min("centre")["node"].alias("centre"),
-        F.min("least_size").alias("least_size"),
-        F.max("most_reach").alias("most_reach"),
-        (F.min("least_previous") != F.max("most_previous")).alias("comes_first"),
+        F.sum("held").alias("entries"),
+        F.max_by("root", "held").alias("most"),
+        (F.sum("held") - F.max("held")).alias("rest"),
+        *[F.min(name).alias(name) for name in ("least_size", "least_previous")],
+        *[F.max(name).alias(name) for name in ("most_reach", "most_previous")],
     )
-    open_shingles = materialize(shingles.where(F.col("comes_first") & (F.col("rest") > 0)))
+    return shingles.where(F.col("rest") > 0)
+
+
+def _contested(index: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The entries at which some pair could count, with the figures of their shingle."""
+    firsts = materialize(shingles.where(F.col("least_previous") != F.col("most_previous")))
     in_reach = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-    entries = lookup_join(index, open_shingles, "shingle", "inner").where(in_reach)
-    return entries.select(*index.columns, "entries", "most", "rest", "centre")
+    return materialize(lookup_join(index, firsts, "shingle", "inner").where(in_reach))
 
 
 def _pairs_across_groups(contested: DataFrame) -> DataFrame:
@@ -240,7 +167,8 @@ def _pairs_across_groups(contested: DataFrame) -> DataFrame:
         )
 
     outside = tiled(contested.where(F.col("root") != F.col("most")), "rest", "entries")
-    pairs = outside.join(tiled(contested, "entries", "rest"), ["shingle", "rest_tile", "entries_tile"])
+    everyone = tiled(contested, "entries", "rest")
+    pairs = outside.join(everyone, ["shingle", "rest_tile", "entries_tile"])
     one, other = F.col("rest"), F.col("entries")
     once = (other["root"] == other["most"]) | (other["root"] < one["root"])
     in_reach = (one["reach"] >= other["size"]) & (other["reach"] >= one["size"])
@@ -249,12 +177,14 @@ def _pairs_across_groups(contested: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that pass the prefix filter of every further order, and then the exact test."""
+    """The pairs that pass the prefix filter of every further order, and then the exact test.
+
+    Nothing relies on how the joins are partitioned, so adaptive execution splits a busy node.
+    """
     profile = F.struct("size", "shingles", "prefixes")
-    pairs = materialize(pairs)
     for end, side in (("partner", "other"), ("node", "one")):
         sides = profiles.select(F.col("node").alias(end), profile.alias(side))
-        pairs = lookup_join(pairs, sides, end, "inner")
+        pairs = pairs.join(sides, end)
     one, other = F.col("one"), F.col("other")
     overlaps = F.zip_with(one["prefixes"], other["prefixes"], lambda a, b: F.arrays_overlap(a, b))
     common = F.size(F.array_intersect(one["shingles"], other["shingles"])).cast("bigint")

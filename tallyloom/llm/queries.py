@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import packing, sharding
 from tallyloom.llm.columns import or_empty
-from tallyloom.llm.jaccard_join import Similarity, near_duplicate_groups
+from tallyloom.llm.jaccard_join import near_duplicate_groups
 from tallyloom.llm.learning import is_held_out
 from tallyloom.llm.pseudonyms import pseudonymize
 from tallyloom.llm.quality_classifier import fit_quality, score_quality
 from tallyloom.llm.quality_rules import apply_rules, fit_rules
+from tallyloom.llm.shingles import Similarity
 from tallyloom.llm.tables import read_table
 from tallyloom.llm.tokenization import WordTokenizer
 from tallyloom.llm.toxicity import fit_severity, score_severity
@@ -67,7 +68,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    rules = spark.createDataFrame(pa.table({"rule": [*URL_RULES], "verdict": [*URL_RULES.values()]}))
+    rules = spark.createDataFrame(
+        pa.table({"rule": [*URL_RULES], "verdict": [*URL_RULES.values()]})
+    )
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return judged.drop("url")
 
@@ -130,7 +133,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_tokenizer(spark: SparkSession, folder: str | None = None) -> WordTokenizer:
     """The corpus vocabulary from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return WordTokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return WordTokenizer(
+        spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    )
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -1,78 +1,169 @@
-"""The shingle sets of texts, and their prefixes under several global orders."""
+"""The shingle sets of a corpus, ordered by how many texts have each shingle.
+
+Shuffling one row per shingle would move many times the corpus. Instead, texts are dealt into blocks
+of a few megabytes. A block counts its own shingles and sends the counts, four bytes per distinct
+shingle, to buckets of the same size. Those answer only for the shingles that several texts share.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.words import (
+    CHUNK_BYTES,
     distinct,
     hash_strings,
     ngram_hashes,
     offsets_of,
     scramble,
     split_words,
-    text_function,
 )
 
+_COUNTS = "bucket bigint, sender bigint, keys array<int>, counts array<int>"
+_PROFILES = """
+    digest binary, node bigint, size bigint, prefix_length int, shingles array<bigint>,
+    prefixes array<array<bigint>>"""
+
 
-def shingle_set(text: Column | str, words: int, share: float = 1.0) -> Column:
-    """A struct of the ``size`` of a text's set of shingles, and the ``shingles`` as 64-bit hashes.
+@dataclass(frozen=True)
+class Similarity:
+    """Sets of ``words``-word shingles link from a Jaccard index of ``percent`` / 100.
 
-    A shingle is a run of ``words`` words with A to Z lower-cased. A text with fewer words is one
-    shingle, and one without words has none. Only the hashes in the lowest ``share`` of their range
-    are listed, which picks the same shingles from every text.
+    A to Z are lower-cased. A text with fewer words is one shingle, and one without words has none.
+    ``orders`` is the number of global orders; it changes the work, never the result.
     """
-    highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
-    def convert(texts: pa.Array) -> pa.Array:
-        sets = _shingle_sets(texts, words)
-        listed = [own[: own.searchsorted(highest, side="right")].view(np.int64) for own in sets]
-        columns = [pa.array(map(len, sets), pa.int64()), pa.array(listed, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["size", "shingles"])
+    words: int = 5
+    percent: int = 80
+    orders: int = 3
 
-    return text_function(convert, "size bigint, shingles array<bigint>")(text)
+    def __post_init__(self) -> None:
+        if self.words < 1 or self.orders < 1 or not 0 < self.percent <= 100:
+            raise ValueError(f"{self} is out of range")
 
 
-def ordered_shingles(
-    shingles: Column, frequencies: Column, prefix_length: Column, orders: int
-) -> Column:
-    """A struct of the ``shingles`` in the first global order, and ``prefixes`` under the others.
+def shingle_profiles(texts: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
+    """Per distinct ``digest`` of a non-null ``text``: a ``node`` number and its set's ``size``.
 
-    The first order is rarest first. Each further one only ranks frequencies by powers of four and
-    shuffles the shingles within those bands, so it picks other shingles, but rare ones too.
+    A shingle that no other text has comes first in every order and matches nothing, so it only
+    shortens ``prefix_length``. Where some prefix is left, ``shingles`` has the shared ones in the
+    first order, and ``prefixes`` their first few under each further order.
     """
-
-    def arrange(shingle_lists, frequency_lists, lengths):
-        arranged, prefixes = [], []
-        for own, counts, length in zip(shingle_lists, frequency_lists, lengths.to_pylist()):
-            own, counts = own.values.to_numpy(), counts.values.to_numpy()
-            bands = np.frexp(counts)[1] // 2
-            shuffles = (scramble(own.view(np.uint64) + order) for order in range(1, orders))
-            arranged.append(own[np.lexsort((own, counts))])
-            prefixes.append([own[np.lexsort((lots, bands))[:length]] for lots in shuffles])
-        hashes = pa.list_(pa.int64())
-        columns = [pa.array(arranged, hashes), pa.array(prefixes, pa.list_(hashes))]
-        return pa.StructArray.from_arrays(columns, ["shingles", "prefixes"])
-
-    returns = "shingles array<bigint>, prefixes array<array<bigint>>"
-    return F.arrow_udf(arrange, returns)(shingles, frequencies, prefix_length)
-
-
-def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """Per text, its distinct shingle hashes in rising order."""
-    words = split_words(pc.ascii_lower(texts))
+    blocks = max(1, math.ceil(text_bytes / CHUNK_BYTES))
+    dealt = (
+        texts.select("digest", F.make_valid_utf8("text").alias("text"))
+        .mapInArrow(_thin_copies, "digest binary, text string")
+        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+        .repartition("block")
+        .dropDuplicates(["block", "digest"])
+        .groupBy("block")
+    )
+    counts = dealt.applyInArrow(lambda block: _count(block, similarity.words, blocks), _COUNTS)
+    shared = counts.groupBy("bucket").applyInArrow(_add_up, _COUNTS)
+    return dealt.cogroup(shared.groupBy("sender")).applyInArrow(
+        lambda block, answers: _profiles(block, answers, similarity, blocks), _PROFILES
+    )
+
+
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per digest and batch, so that a crowd of copies does not meet in one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+
+def _shingle_sets(texts: pa.ChunkedArray, size: int) -> list[np.ndarray]:
+    """Per text, the 64-bit hashes of its distinct shingles in rising order."""
+    words = split_words(pc.ascii_lower(texts.combine_chunks()))
     hashes, bounds = hash_strings(words.vocabulary)[words.codes], offsets_of(words.counts)
     runs, starts = ngram_hashes(hashes, words.owners(), size)
-    runs = scramble(runs)
     sets = [distinct(runs[low:high]) for low, high in pairwise(starts.searchsorted(bounds))]
     for short in np.flatnonzero((words.counts > 0) & (words.counts < size)):
         whole = hashes[bounds[short] : bounds[short + 1]]
         sets[short] = np.array([xxhash.xxh3_64_intdigest(whole.tobytes())], np.uint64)
     return sets
+
+
+def _counters(sets: list[np.ndarray], buckets: int) -> np.ndarray:
+    """Per shingle, its bucket in the high half and its key there in the low half.
+
+    The odd shingle shares its counter and looks more frequent, which is still a global order.
+    """
+    shingles = np.concatenate(sets)
+    return ((shingles >> 32) * buckets >> 32 << 32 | shingles & 0xFFFFFFFF).view(np.int64)
+
+
+def _count(block: pa.Table, words: int, buckets: int) -> pa.Table:
+    sets = _shingle_sets(block["text"], words)
+    counters, counts = np.unique(_counters(sets, buckets), return_counts=True)
+    firsts = np.flatnonzero(np.diff(counters >> 32, prepend=-1))
+    senders = pa.repeat(block["block"][0], len(firsts))
+    bounds = np.append(firsts, len(counters))
+    return _as_counts(counters[firsts] >> 32, senders, bounds, counters, counts)
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    keys, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "counts"))
+    places, _ = pd.factorize(keys)
+    totals = np.bincount(places, counts).clip(max=np.iinfo(np.int32).max)[places]
+    shared = totals > 1
+    bounds = offsets_of(shared)[offsets_of(pc.list_value_length(bucket["keys"]).to_numpy())]
+    answers = _as_counts(bucket["bucket"], bucket["sender"], bounds, keys[shared], totals[shared])
+    return answers.filter(np.diff(bounds) > 0)
+
+
+def _as_counts(buckets, senders, bounds, keys, counts) -> pa.Table:
+    bounds, keys, counts = (values.astype(np.int32) for values in (bounds, keys, counts))
+    keys, counts = (pa.ListArray.from_arrays(bounds, values) for values in (keys, counts))
+    return pa.table({"bucket": buckets, "sender": senders, "keys": keys, "counts": counts})
+
+
+def _profiles(block: pa.Table, answers: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
+    block = block.sort_by("digest")
+    sets = _shingle_sets(block["text"], similarity.words)
+    keys, totals = (pc.list_flatten(answers[name]).to_numpy() for name in ("keys", "counts"))
+    homes = answers["bucket"].to_numpy().repeat(pc.list_value_length(answers["keys"]).to_numpy())
+    answered = pd.Index(homes << 32 | keys.view(np.uint32))
+    frequencies = np.append(totals, 1)[answered.get_indexer(_counters(sets, buckets))]
+
+    sizes = np.array(list(map(len, sets)))
+    per_text = zip(sets, np.split(frequencies, sizes.cumsum()))
+    lengths, shingles, prefixes = zip(*(_arrange(*text, similarity) for text in per_text))
+    hashes = pa.list_(pa.int64())
+    return pa.table(
+        {
+            "digest": block["digest"],
+            "node": block["block"].to_numpy() << 32 | np.arange(len(block)),
+            "size": sizes,
+            "prefix_length": pa.array(lengths, pa.int32()),
+            "shingles": pa.array(shingles, hashes),
+            "prefixes": pa.array(prefixes, pa.list_(hashes)),
+        }
+    )
+
+
+def _arrange(own: np.ndarray, frequencies: np.ndarray, similarity: Similarity) -> tuple:
+    """The prefix length, shared shingles and further prefixes of one text.
+
+    The first order is rarest first. Each further one ranks frequencies only by powers of four and
+    shuffles the shingles within those bands, so it picks other shingles, but rare ones too.
+    """
+    shared = np.flatnonzero(frequencies > 1)
+    length = len(shared) - math.ceil(len(own) * similarity.percent / 100) + 1
+    if length < 1 or not len(own):
+        return 0, None, None
+    own, frequencies = own[shared], frequencies[shared]
+    signed, bands = own.view(np.int64), np.frexp(frequencies)[1] // 2
+    shuffles = (scramble(own + order) for order in range(1, similarity.orders))
+    prefixes = [signed[np.lexsort((lots, bands))[:length]] for lots in shuffles]
+    return length, signed[frequencies.argsort(kind="stable")], prefixes

@@ -98,7 +98,9 @@ def ngram_hashes(
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in rising order. On millions of hashes, sorting beats ``np.unique``."""
     values = np.sort(values)
-    return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return values[is_first]
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
