@@ -26,7 +26,8 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     """Undo ``boxed``. Each ``added`` working column takes its namesake's place, or comes last."""
-    own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    names = rows.schema["row"].dataType.names
+    own = {name.lower(): F.col("row")[name].alias(name) for name in names}
     return rows.select(*(own | {name: F.col(name) for name in added}).values())
 
 

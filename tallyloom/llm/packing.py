@@ -4,8 +4,9 @@ Best-two-fit (Friesen and Langston, 1991) fills one sequence at a time, longest
 swaps the sequence's shortest piece for two unpacked ones, if they close the gap more tightly.
 
 Pieces of one length are interchangeable, so the rule runs on the number of pieces per length, and
-decides all sequences of the same make-up at once. The plan is that of packing the whole corpus piece
-by piece, yet its size depends on the capacity alone. Each piece then looks up its place by its rank.
+decides all sequences of the same make-up at once. The plan is that of packing the whole corpus
+piece by piece, yet its size depends on the capacity alone. Each piece then looks up its place by
+its rank.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ class Pattern(NamedTuple):
     repeats: int
 
 
-def cut_pieces(docs: DataFrame, ids: Column, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, ids: Column, capacity: int = CAPACITY, end_id: int = 0
+) -> DataFrame:
     """End each document's ``ids`` with ``end_id``, and cut only those longer than ``capacity``.
 
     Gives ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its

@@ -1,8 +1,8 @@
 """The kinds of personal values: how each is found, validated, taken apart and put together.
 
-A valid value is read as digits that are free to take any value below their radix. Whatever must stay
-or follows from them, such as separators, mail domains and check digits, is left out and restored on
-writing. So any digits give a valid value of the same kind, layout and length.
+A valid value is read as digits that are free to take any value below their radix. Whatever must
+stay or follows from them, such as separators, mail domains and check digits, is left out and
+restored on writing. So any digits give a valid value of the same kind, layout and length.
 """
 
 from __future__ import annotations
@@ -192,7 +192,8 @@ FORMATS = (
     _email(),
     _free_digits(
         "iban",
-        rf"{_START}[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: \d{{1,3}})?){_END}",
+        rf"{_START}[A-Z]{{2}}\d\d"
+        rf"(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: \d{{1,3}})?){_END}",
         free=r"(?<=.{4})\d",
         sealed=_with_iban_digits,
     ),

@@ -1,9 +1,9 @@
 """Readable quality rules, learned as a decision list from the statistics of labelled texts.
 
 Sequential covering learns one rule at a time (Fürnkranz and Widmer, 1994; Cohen, 1995). A
-conjunction of thresholds is grown on two thirds of the texts that no earlier rule covers, and pruned
-on the other third. The list is applied as one ordered ``CASE WHEN``: the first rule that fits
-rejects the text, and a text that none fits is kept.
+conjunction of thresholds is grown on two thirds of the texts that no earlier rule covers, and
+pruned on the other third. The list is applied as one ordered ``CASE WHEN``: the first rule that
+fits rejects the text, and a text that none fits is kept.
 """
 
 from __future__ import annotations

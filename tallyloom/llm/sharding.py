@@ -126,7 +126,7 @@ def _split_oversized(members: DataFrame, shard_bytes: float, parts: int) -> Data
 def _pack_lanes(
     groups: DataFrame, lanes: int, room: np.ndarray, capacity: np.ndarray, fill_up: bool
 ) -> DataFrame:
-    """Add each group's shard. With ``fill_up``, a lane gets just the share of room that it needs."""
+    """Add each group's shard. With ``fill_up``, a lane gets just the share of room it needs."""
     shares = room / np.maximum(room.sum(axis=0), np.finfo(float).tiny)
 
     def pack(lane: pa.Table) -> pa.Table:

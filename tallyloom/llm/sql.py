@@ -11,7 +11,8 @@ URL_VERDICTS_SQL = """
                regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
         FROM pages
     )
-    SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+    SELECT page_id, host, path, rule_host || rule_path AS rule,
+           coalesce(verdict, 'allow') AS verdict
     FROM urls LEFT JOIN rules
       ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
     QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1"""
@@ -25,7 +26,8 @@ BASE_CHECKS_SQL = r"""
                            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
         FROM documents
     ), runs AS (
-        SELECT row_no, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS run
+        SELECT row_no, place,
+               word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS run
         FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
         WINDOW own AS (PARTITION BY row_no ORDER BY place)
     ), repeated AS (

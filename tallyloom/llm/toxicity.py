@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import with_fields
 from tallyloom.llm.learning import SampleLimit, labelled_sample
-from tallyloom.llm.words import CHUNK_BYTES, chunks, distinct, offsets_of, split_words, text_function
+from tallyloom.llm.words import (
+    CHUNK_BYTES,
+    chunks,
+    distinct,
+    offsets_of,
+    split_words,
+    text_function,
+)
 from tallyloom.ml.vectors import sigmoid
 
 logger = logging.getLogger(__name__)

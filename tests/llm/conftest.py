@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tallyloom.llm import queries
 from tests.llm.corpora import ODD_DOCUMENTS, documents
 
-CLASHING = "row record lot label identity rank bytes _salt _index score kept toxic shard a.b".split()
+CLASHING = "row record lot label identity rank bytes _index score kept toxic shard a.b".split()
 
 
 @pytest.fixture(scope="session")

@@ -19,7 +19,9 @@ def hex_by_hand(text):
 
 
 def test_odd_documents_get_the_sum_of_their_paragraphs(odd_documents):
-    for text, written in rows_of(odd_documents.select("text", fingerprints.to_hex(fingerprint("text")))):
+    for text, written in rows_of(
+        odd_documents.select("text", fingerprints.to_hex(fingerprint("text")))
+    ):
         assert written == hex_by_hand(text)
 
 
@@ -48,6 +50,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     lines = prose(2400, 0).split("\n")
     pairs = [("\n".join(lines[:100]), "\n".join(lines[n : n + 100])) for n in (0, 25, 50, 100)]
     texts = table(spark, [*pairs, (None, ""), ("a", "")], "one string, other string")
-    found = [row[0] for row in texts.select(likeness(fingerprint("one"), fingerprint("other"))).collect()]
+    found = [
+        row[0] for row in texts.select(likeness(fingerprint("one"), fingerprint("other"))).collect()
+    ]
     assert found[1:4] == pytest.approx([0.75, 0.5, 0], abs=0.2) and min(found) >= 0
     assert (found[0], found[4], found[5]) == (1, 1, 0)

@@ -49,7 +49,7 @@ VALUES = {
     "02/29/2024": day("%m/%d/%Y"),
     "1900-01-01": day("%Y-%m-%d"),
     "2099-12-31": day("%Y-%m-%d"),
-    "Ann.lee-91@mail7.example.com": re.compile(r"[A-Z][a-z.]{6}-\d\d@mail7\.example\.com").fullmatch,
+    "Ann.lee-91@m7.example.com": re.compile(r"[A-Z][a-z.]{6}-\d\d@m7\.example\.com").fullmatch,
     "x@example.org": re.compile(r"[a-z]@example\.org").fullmatch,
 }
 NOT_PERSONAL = [
@@ -124,4 +124,6 @@ def test_the_permutation_is_one_to_one_without_fixed_points_or_a_pattern(spark):
 def test_odd_documents_pass_unchanged_without_python_or_a_shuffle(odd_documents):
     result = pseudonymize(odd_documents.coalesce(2), KEY)
     assert rows_of(result) == [(*row, 0) for row in rows_of(odd_documents)]
-    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString()
+    )

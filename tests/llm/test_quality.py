@@ -18,7 +18,9 @@ def corpus(spark):
 
 
 def test_copies_count_once_with_their_most_frequent_label(spark):
-    docs = documents(spark, [*enumerate(["a", "a", "a", "b", "b", None, "c"]), (0, "a"), (None, "d")])
+    docs = documents(
+        spark, [*enumerate(["a", "a", "a", "b", "b", None, "c"]), (0, "a"), (None, "d")]
+    )
     marks = [*enumerate([0, 1, 1, 1, 0, 1, None]), (0, 0), (None, 1), (99, 1)]
     labels = table(spark, marks, "doc_id bigint, quality int")
     texts, drawn = labelled_sample(docs, labels, "quality", F.col, SampleLimit())
@@ -27,7 +29,9 @@ def test_copies_count_once_with_their_most_frequent_label(spark):
 
 def test_the_sample_keeps_both_bounds_however_the_rows_are_partitioned(corpus):
     by_count, _ = labelled_sample(corpus, corpus, "quality", F.col, SampleLimit(30, 100_000))
-    by_size, _ = labelled_sample(corpus.repartition(3), corpus, "quality", F.col, SampleLimit(30, 5000))
+    by_size, _ = labelled_sample(
+        corpus.repartition(3), corpus, "quality", F.col, SampleLimit(30, 5000)
+    )
     assert len(by_count) == 30 and 3000 < len("".join(by_size.to_pylist()).encode()) <= 5000
     assert by_size == by_count[: len(by_size)]
 
@@ -35,7 +39,9 @@ def test_the_sample_keeps_both_bounds_however_the_rows_are_partitioned(corpus):
 def test_dual_coordinate_descent_reaches_the_least_hinge_objective():
     lots = np.random.default_rng(0)
     good = lots.random(300) < 0.6
-    present = lots.random((300, 6)) < np.where(good[:, None], [0.7, 0.6, 0.3] * 2, [0.3, 0.4, 0.6] * 2)
+    present = lots.random((300, 6)) < np.where(
+        good[:, None], [0.7, 0.6, 0.3] * 2, [0.3, 0.4, 0.6] * 2
+    )
     model = fit_support_vectors([np.flatnonzero(row) for row in present], good, cost=1.0)
     shares = [present[kind].sum(axis=0) / present[kind].sum() for kind in (good, ~good)]
     assert model.ratios[:6] == pytest.approx(np.log(shares[0] / shares[1]), abs=0.02)

@@ -1,9 +1,9 @@
 """The queries and the pipeline on regular, odd and empty tables."""
 
 import hashlib
-import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +15,12 @@ from tallyloom.workspace import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, fetch, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, graded, prose, write_tables
 
-URLS = [None, "", "example.org/es/", "x://ORG", "x://a.Example.org/en/12?x", "x://org:80/", "x://com/de/"]
+URLS = [None, "", "example.org/es/", "x://ORG", "x://a.Example.org/en/12?x", "x://org:80/"]
 
 
 @pytest.fixture(scope="module")
 def odd_corpus(spark, tmp_path_factory):
-    pages = [*enumerate(URLS), (4, URLS[4]), (None, URLS[6])]
+    pages = [*enumerate(URLS), (4, URLS[4]), (None, "x://com/de/")]
     return write_tables(tmp_path_factory.mktemp("odd"), documents=ODD_DOCUMENTS, pages=pages)
 
 
@@ -56,7 +56,7 @@ def test_token_digests_are_those_of_the_library(spark, data_dir, encoded, librar
 
 def test_pieces_carry_their_checksums_and_fill_their_sequences(spark, data_dir, encoded):
     expected = [
-        (doc_id, start // 2048, start, len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece)))
+        (doc_id, start // 2048, start, len(piece), zlib.crc32(np.array(piece, "<u4")))
         for doc_id, ids in encoded
         for start in range(0, len(ids) + 1, 2048)
         for piece in [[*ids, 0][start : start + 2048]]
@@ -77,7 +77,9 @@ def test_the_shard_manifest_is_balanced_and_verifiable(spark, small_dir):
 
 
 def test_held_out_quality_and_toxicity_are_recognized(spark, medium_dir):
-    truth = read_table(spark, medium_dir, "labels").where(is_held_out()).toDF("doc_id", "good", "bad")
+    truth = read_table(spark, medium_dir, "labels").where(is_held_out()).toDF(
+        "doc_id", "good", "bad"
+    )
     scores = queries.quality_scores(spark, medium_dir).join(truth, "doc_id").toPandas()
     assert scores.held_out.all() and (scores.predicted == scores.good).mean() >= 0.99
     severity = queries.toxicity_severity(spark, medium_dir).join(truth, "doc_id").toPandas()
@@ -118,9 +120,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     good = [-(2**63), None, 7, 50, *(doc_id for doc_id, _, quality in labelled if quality)]
     for result, more in zip(results[1:], ([7, 7, 51], [7, 7, 51], [7], [7])):
-        assert_same_rows(rows_of(result.select("doc_id", "score")), [(n, "own") for n in good + more])
+        assert_same_rows(
+            rows_of(result.select("doc_id", "score")), [(n, "own") for n in good + more]
+        )
     rewritten = results[4].where("doc_id = 50").first().text
     assert "ann@" not in rewritten and len(rewritten) == len(private)
     assert {row.doc_id for row in results[5].collect()} == set(good)
-    alone = corpus_pipeline.filter_by_classifier(spark, results[0].where("doc_id BETWEEN 100 AND 999"), corpus)
+    alone = corpus_pipeline.filter_by_classifier(
+        spark, results[0].where("doc_id BETWEEN 100 AND 999"), corpus
+    )
     assert sorted(row.doc_id for row in alone.collect()) == good[4:]

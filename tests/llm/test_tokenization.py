@@ -76,7 +76,9 @@ def test_odd_documents_are_coded_as_by_the_library(odd_documents, tokenizer, lib
 
 def test_all_characters_and_awkward_mixtures_are_coded_alike(spark, tokenizer, library_tokenizer):
     lots = random.Random(0)
-    parts = [*"aabest'!. \n\u00a0İΣς\u0301é😀中12ßẞЙ\x1c\x85", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [
+        *"aabest'!. \n\u00a0İΣς\u0301é😀中12ßẞЙ\x1c\x85", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"
+    ]
     texts = ["".join(lots.choices(parts, k=lots.randrange(40))) for _ in range(2000)]
     characters = [chr(code) for code in range(0x11000) if not 0xD800 <= code < 0xE000]
     texts += [" ".join(f"E{own}'s" for own in characters[n::200]) for n in range(200)]

@@ -32,7 +32,9 @@ def test_weights_and_thresholds_of_a_known_model_are_recovered():
 
 
 def test_a_grade_that_no_text_has_gets_no_probability():
-    _, thresholds = fit_cumulative_link(np.array([2, 3]), np.array([0, 0]), np.array([1, 1, 3, 3]), 0.5)
+    _, thresholds = fit_cumulative_link(
+        np.array([2, 3]), np.array([0, 0]), np.array([1, 1, 3, 3]), 0.5
+    )
     assert thresholds[0] == -np.inf and thresholds[1] == thresholds[2]
 
 

@@ -37,8 +37,12 @@ def test_the_longest_rule_wins_in_one_trie_or_several(spark, max_trie_bytes):
     rules = [(address(3), lots.choice(["allow", "block"])) for _ in range(60)]
     rules += [("tie/", "allow"), ("tie/", "block"), ("tie/", "allow")]
     urls = [f"https://{address(4)}{lots.choice(['', '?q=/x', '#/x'])}" for _ in range(500)]
-    urls += [None, "", "a/x", "://", "x://TIE/", "x://TIE/", "x://É.A?://b", "x://a/\n" + "x/" * 50_000]
-    pages = table(spark, [("own", "old", url) for url in urls], "best string, host string, url string")
+    urls += [
+        None, "", "a/x", "://", "x://TIE/", "x://TIE/", "x://É.A?://b", "x://a/\n" + "x/" * 50_000
+    ]
+    pages = table(
+        spark, [("own", "old", url) for url in urls], "best string, host string, url string"
+    )
     listed = table(spark, [*rules, (None, None)], RULES)
     judged = judge_urls(pages, listed, default="block", max_trie_bytes=max_trie_bytes)
     assert_same_rows(rows_of(judged), [("own", url, *judge_by_hand(url, rules)) for url in urls])
