@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import queries
 from tallyloom.llm.columns import boxed, unboxed
-from tallyloom.llm.jaccard_join import Similarity, drop_near_duplicates
+from tallyloom.llm.jaccard_join import drop_near_duplicates
 from tallyloom.llm.pseudonyms import pseudonymize
 from tallyloom.llm.quality_classifier import fit_quality, score_quality
 from tallyloom.llm.quality_rules import apply_rules, fit_rules
+from tallyloom.llm.shingles import Similarity
 from tallyloom.llm.tables import read_table
 from tallyloom.workspace import materialize
 
@@ -43,11 +44,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write pseudonyms into the texts, which keep their length. A null text stays null."""
     rewritten = pseudonymize(boxed(docs, text=F.col("text")), queries.pseudonym_key(spark))
-    return unboxed(rewritten.withColumn("row", F.col("row").withField("text", F.col("text"))))
+    return unboxed(rewritten, "text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List where each piece of each row lies in the training sequences. A null text is one token."""
+    """List where each piece of each row lies in the sequences. A null text is one token."""
     return queries.packing_manifest(docs)
 
 
