@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _DATE_AND_TIME = r"^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _EPOCH_SECONDS = r"^\d{1,10}\z"
 _DAY_FIRST = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
@@ -18,7 +18,9 @@ _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 date and time with ``Z`` or an offset as a timestamp; anything else is null."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), instant)
 
 
 def parse_event_date(text: Column) -> Column:

@@ -14,13 +14,18 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """A JSON object as a struct of variants; null unless the whole text is exactly one object.
 
     An absent field is a SQL null and an explicit null is a variant null, so callers can tell them
-    apart. Spark ignores whatever follows a first JSON value; parsing the text as the first of two
-    array elements turns such a tail into an error.
+    apart. Spark ignores whatever follows a first JSON value. So the text is parsed as the first of
+    two array elements, and the second must be the seal put there, which no text can foresee.
     """
     members = ", ".join(f"`{field}`: variant" for field in fields)
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    pair = F.from_json(wrapped, f"array<struct<{members}>>", _STANDARD_JSON)
-    complete = F.filter(F.array(pair), lambda parsed: F.array_size(parsed) == 2)
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    pair = F.from_json(wrapped, f"array<struct<{members}, _seal: variant>>", _STANDARD_JSON)
+
+    def is_sealed(parsed: Column) -> Column:
+        return F.get(parsed, 1)["_seal"].try_cast("bigint") == seal
+
+    complete = F.filter(F.array(pair), is_sealed)
     return F.get(F.get(complete, 0), 0)
 
 

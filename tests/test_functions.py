@@ -49,6 +49,7 @@ def test_exact_ratio_is_rounded_only_once(check):
 def test_instants_need_a_valid_time_and_a_zone(check):
     instant = datetime(2024, 2, 1, 4, 30, tzinfo=UTC)
     valid = ["2024-02-01T04:30:00.000Z", "2024-01-31T23:30:00-05:00", "2024-02-01T10:00:00+0530"]
+    valid += ["2024-02-01T04:30Z", "2024-02-01T10:00+05:30", "2024-01-31T23:30-05"]
     invalid = ["2024-02-01T04:30:00", "2023-02-29T04:30:00Z", "2024-02-01T24:00:00Z", "2024", "now"]
     check(dates.parse_instant, "string", dict.fromkeys(valid, instant) | dict.fromkeys(invalid))
 
@@ -96,6 +97,7 @@ def test_data_urls_round_trip(check):
 
 def test_a_json_object_must_be_the_whole_text(check):
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}, {}", "[{}]", "{'a': 1}", "null", "", None]
+    broken += ['{"a": 1},null]xx', '{"a": 1},{"_seal": 0}]', '{"a": 1},']
     expected = dict.fromkeys([" {} ", '{"b": {"a": 1}}'], True) | dict.fromkeys(broken, False)
     check(lambda v: documents.parse_object(v, ["a"]).isNotNull(), "string", expected)
 
