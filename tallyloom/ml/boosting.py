@@ -1,16 +1,30 @@
-"""Boosted regression trees with early stopping by patience."""
+"""Boosted regression trees with early stopping by patience.
+
+MLlib's own booster gives its first tree the full weight, doubles the rate of the others and cannot
+be resumed. Here the model starts from the mean, and each round fits one MLlib tree to the
+residuals.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.ml.sampling import SEED
 from tallyloom.ml.training import TrainingSet
+from tallyloom.workspace import checkpoint
+
+# Residuals are stored, and errors measured, after at most this many rounds.
+_ROUNDS_PER_STRETCH = 10
 
 
 @dataclass(frozen=True)
@@ -26,15 +40,10 @@ class Boosting:
 
     def fit(self, training: TrainingSet, trees: int) -> GBTRegressionModel:
         """Grow exactly ``trees`` trees. Any longer fit on these rows starts with the same."""
-        return GBTRegressor(
-            maxIter=trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.depth,
-            subsamplingRate=self.sampling,
-            featureSubsetStrategy=str(self.sampling),
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=SEED,
-        ).fit(training.rows)
+        booster = _Booster(self, training.rows)
+        while len(booster.trees) < trees:
+            booster.grow_towards(trees)
+        return booster.model(trees)
 
 
 class BoostingRun(NamedTuple):
@@ -47,22 +56,15 @@ class BoostingRun(NamedTuple):
 
 
 def boost_until_stalled(training: TrainingSet, valid: DataFrame, settings: Boosting) -> BoostingRun:
-    """Boost until the validation error has not improved for ``patience`` rounds.
-
-    MLlib's own rule stops at the first round without improvement, and it cannot resume a model.
-    So the number of trees is doubled until the stall shows in the errors, which in all grows fewer
-    than twice the trees of the last fit.
-    """
-    trees = min(2 * settings.patience, settings.tree_limit)
-    while True:
-        model = settings.fit(training, trees)
-        errors = _rmse_per_round(model, valid)
-        best = best_round(errors, settings.patience)
-        last = min(best + settings.patience, settings.tree_limit)
-        if last <= trees:
-            training_errors = _rmse_per_round(model, training.rows)[:last]
-            return BoostingRun(training_errors, errors[:last], best, first_trees(model, best))
-        trees = min(2 * trees, settings.tree_limit)
+    """Boost until the validation error has not improved for ``patience`` rounds."""
+    booster, best = _Booster(settings, training.rows, valid.select("features", "label")), 1
+    errors: tuple[list[float], list[float]] = [], []
+    while len(booster.trees) < (last := min(best + settings.patience, settings.tree_limit)):
+        rounds = booster.grow_towards(last)
+        for history, residuals in zip(errors, booster.residuals):
+            history += residuals.agg(*[F.sqrt(F.avg(F.pow(name, 2))) for name in rounds]).first()
+        best = best_round(errors[1], settings.patience)
+    return BoostingRun(*errors, best, booster.model(best))
 
 
 def best_round(errors: list[float], patience: int) -> int:
@@ -76,13 +78,53 @@ def best_round(errors: list[float], patience: int) -> int:
     return best
 
 
-def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model as it stood after ``count`` trees. Only the JVM class has a constructor for it."""
-    grown = model._java_obj
-    build = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    trees, weights = grown.trees()[:count], grown.treeWeights()[:count]
-    return GBTRegressionModel(build(grown.uid(), trees, weights, model.numFeatures))
-
-
-def _rmse_per_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
+class _Booster:
+    """The trees so far, and as ``label`` what they leave of the training and any further rows."""
+
+    def __init__(self, settings: Boosting, training: DataFrame, *watched: DataFrame) -> None:
+        self._settings = settings
+        self._mean = DecisionTreeRegressor(maxDepth=0).fit(training)
+        self.trees: list[DecisionTreeRegressionModel] = []
+        self.residuals = [_less(rows, self._mean, 1.0) for rows in (training, *watched)]
+
+    def grow_towards(self, trees: int) -> list[str]:
+        """Grow one stretch of rounds, and name the columns with the residuals after each."""
+        rounds = range(len(self.trees), min(trees, len(self.trees) + _ROUNDS_PER_STRETCH))
+        tables = [rows.select("features", "label") for rows in self.residuals]
+        for number in rounds:
+            self.trees.append(self._fit_tree(tables[0], SEED + number))
+            stepped = (_less(rows, self.trees[-1], self._settings.learning_rate) for rows in tables)
+            tables = [rows.withColumn(f"after_{number}", F.col("label")) for rows in stepped]
+        self.residuals = list(map(checkpoint, tables))
+        return [f"after_{number}" for number in rounds]
+
+    def model(self, trees: int) -> GBTRegressionModel:
+        """The mean and the first trees as one model. Only the JVM class has a constructor."""
+        members = [self._mean, *self.trees[:trees]]
+        gateway = SparkSession.active().sparkContext._gateway
+        package = gateway.jvm.org.apache.spark.ml.regression
+        array = gateway.new_array(package.DecisionTreeRegressionModel, len(members))
+        weights = gateway.new_array(gateway.jvm.double, len(members))
+        for place, member in enumerate(members):
+            array[place] = member._java_obj
+            weights[place] = self._settings.learning_rate if place else 1.0
+        built = package.GBTRegressionModel(self._mean.uid, array, weights, self._mean.numFeatures)
+        return GBTRegressionModel(built)
+
+    def _fit_tree(self, residuals: DataFrame, seed: int) -> DecisionTreeRegressionModel:
+        """A forest of one tree, since only forests sample their rows and features."""
+        forest = RandomForestRegressor(
+            numTrees=1,
+            bootstrap=False,
+            maxDepth=self._settings.depth,
+            subsamplingRate=self._settings.sampling,
+            featureSubsetStrategy=str(float(self._settings.sampling)),
+            minInstancesPerNode=self._settings.min_leaf_rows,
+            seed=seed,
+        )
+        return forest.fit(residuals).trees[0]
+
+
+def _less(rows: DataFrame, tree: DecisionTreeRegressionModel, rate: float) -> DataFrame:
+    residual = F.col("label") - rate * F.col("prediction")
+    return tree.transform(rows).withColumn("label", residual).drop("prediction")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import clip
-from tallyloom.ml.boosting import Boosting, BoostingRun, boost_until_stalled, first_trees
+from tallyloom.ml.boosting import Boosting, BoostingRun, boost_until_stalled
 from tallyloom.ml.metrics import rmse
 from tallyloom.ml.sampling import holdout_split, in_split, random_order
 from tallyloom.ml.training import training_set
@@ -17,7 +17,7 @@ from tallyloom.plans.games.features import feature_vectors
 from tallyloom.plans.games.listings import usable_listings
 from tallyloom.sources.delimited import CSV_WITH_HEADER
 from tallyloom.sources.stores import FolderStore
-from tallyloom.workspace import materialize, run_steps
+from tallyloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -35,16 +35,10 @@ def forecast_ratings(
     listings; a refit on all of them, saved and loaded again, predicts the test listings.
     """
     labelled, unlabelled = _split_features(listings)
-    everything = training_set(labelled, "listing_id")
-    steps = {"search": lambda: _search_tree_count(labelled, settings)}
-    if settings.tree_limit <= settings.patience:
-        # So few trees are cheaper to grow during the search, and cut back, than to wait for.
-        steps["refit"] = lambda: settings.fit(everything, settings.tree_limit)
-    done = run_steps(target.spark, steps)
-    run = done["search"]
-    refit = done["refit"] if "refit" in done else settings.fit(everything, run.best_round)
+    run = _search_tree_count(labelled, settings)
+    refit = settings.fit(training_set(labelled, "listing_id"), run.best_round)
     with target.folder(MODEL).new_version() as path:
-        first_trees(refit, run.best_round).save(path)
+        refit.save(path)
     forecast = materialize(_predict(GBTRegressionModel.load(path), unlabelled))
     submission = forecast.select("app_id", "prediction").toDF("ID", "Average User Rating")
     CSV_WITH_HEADER.publish(submission, target.folder(SUBMISSION))
@@ -82,6 +76,8 @@ def _search_tree_count(labelled: DataFrame, settings: Boosting) -> BoostingRun:
     run = boost_until_stalled(training, in_split(labelled, "valid"), settings)
     best_error = run.valid_rmse[run.best_round - 1]
     logger.info("best boosting round %d, held-out RMSE %.4f", run.best_round, best_error)
+    if run.best_round + settings.patience > settings.tree_limit:
+        logger.warning("the limit of %d trees came before patience ran out", settings.tree_limit)
     return run
 
 

@@ -11,8 +11,7 @@ from tallyloom.plans.games.listings import usable_listings
 from tallyloom.sources.stores import FolderStore
 from tallyloom.sources.tables import read_table
 
-# Every tree level is a pass over the data, so these runs stop well short of the default limit.
-SHORT_RUN = Boosting(tree_limit=50)
+TRIAL_TREES = 50
 
 
 def game_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +37,29 @@ def game_description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.description_weights(listings, features.fit_description_weights(listings))
 
 
-def game_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_rating_forecast(
+    spark: SparkSession, data_dir: str, tree_limit: int = Boosting.tree_limit
+) -> DataFrame:
     """The predicted rating of every usable listing, beside the actual one where it is known."""
     target = FolderStore.scratch(spark, "games")
-    return forecast.forecast_ratings(_listings(spark, data_dir), target, SHORT_RUN)
+    return forecast.forecast_ratings(_listings(spark, data_dir), target, Boosting(tree_limit))
 
 
-def game_boosting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_boosting_history(
+    spark: SparkSession, data_dir: str, tree_limit: int = Boosting.tree_limit
+) -> DataFrame:
     """Training and held-out error after every boosting round, with the best one marked."""
-    return forecast.boosting_history(_listings(spark, data_dir), SHORT_RUN)
+    return forecast.boosting_history(_listings(spark, data_dir), Boosting(tree_limit))
+
+
+def trial_game_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast from at most 50 trees, for a quick look."""
+    return game_rating_forecast(spark, data_dir, TRIAL_TREES)
+
+
+def trial_game_boosting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of at most 50 boosting rounds, for a quick look."""
+    return game_boosting_history(spark, data_dir, TRIAL_TREES)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyloom.ml.boosting import Boosting, best_round, boost_until_stalled
@@ -15,6 +15,19 @@ from tallyloom.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 
 
+@pytest.fixture
+def grown(monkeypatch):
+    """The seed of every tree that is grown."""
+    seeds, fit = [], RandomForestRegressor.fit
+
+    def record_and_fit(forest, rows):
+        seeds.append(forest.getSeed())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", record_and_fit)
+    return seeds
+
+
 def test_store_exports_are_read_by_their_titles(spark, tmp_path, store):
     (tmp_path / "train.csv").write_text(
         ',ID,Description,Average User Rating,Unnamed: 18\n0,11,"two\nlines, ""quoted""",4.5,x\n'
@@ -41,7 +54,18 @@ def test_a_later_improvement_does_not_count_once_patience_ran_out():
     assert (best_round(errors, patience=2), best_round(errors, patience=3)) == (2, 5)
 
 
-def test_boosting_stops_a_patience_after_its_best_round(spark, tmp_path):
+def test_each_round_moves_the_mean_by_the_rate_times_the_residual(spark):
+    side = (F.col("id") % 2).cast("double")
+    rows = spark.range(40).select(
+        "id", array_to_vector(F.array(side)).alias("features"), (side + 3).alias("label")
+    )
+    model = Boosting(sampling=1, min_leaf_rows=1).fit(training_set(rows, "id"), trees=2)
+    moved = 0.03 * 0.5 + 0.03 * (0.5 - 0.03 * 0.5)
+    predicted = [row.prediction for row in model.transform(rows.where("id < 2")).collect()]
+    assert predicted == pytest.approx([3.5 - moved, 3.5 + moved])
+
+
+def test_boosting_stops_a_patience_after_its_best_round(spark, tmp_path, grown):
     x = F.col("id") % 50
     noisy = x + F.pmod(F.xxhash64("id"), F.lit(30))
     rows = spark.range(300).select(
@@ -51,7 +75,7 @@ def test_boosting_stops_a_patience_after_its_best_round(spark, tmp_path):
     settings = Boosting(tree_limit=100, patience=2, learning_rate=0.3, depth=1, min_leaf_rows=1)
     run = boost_until_stalled(training, valid, settings)
     assert 2 < run.best_round == 1 + np.argmin(run.valid_rmse)
-    assert len(run.valid_rmse) == len(run.train_rmse) == run.best_round + 2
+    assert len(run.valid_rmse) == len(run.train_rmse) == len(grown) == run.best_round + 2
     refit = settings.fit(training, run.best_round).transform(valid).toPandas()
     error = math.sqrt(((refit.prediction - refit.label) ** 2).mean())
     assert error == pytest.approx(min(run.valid_rmse))
@@ -69,9 +93,16 @@ def test_the_history_marks_the_best_round(spark, odd_dir):
     assert history.baseline_rmse.nunique() == 1
 
 
+def test_a_forecast_stops_by_patience_and_refits_that_many_trees(spark, odd_dir, store, grown):
+    games = read_table(spark, odd_dir, "game_listings")
+    assert forecast.forecast_ratings(games, store, Boosting(patience=2, sampling=1)).count()
+    searched = len(set(grown))
+    assert searched < 10 and grown[searched:] == grown[: searched - 2]
+
+
 def test_the_forecast_beats_the_mean_and_writes_its_submission(spark, medium_dir, store):
     games = read_table(spark, medium_dir, "game_listings")
-    result = forecast.forecast_ratings(games, store, queries.SHORT_RUN).toPandas()
+    result = forecast.forecast_ratings(games, store, Boosting(queries.TRIAL_TREES)).toPandas()
     train, valid, test = (result[result.split == name] for name in ("train", "valid", "test"))
     assert len(result) == result.listing_id.nunique() == listings.usable_listings(games).count()
     assert len(valid) == math.ceil((len(train) + len(valid)) / 5)
