@@ -19,6 +19,7 @@ import numpy as np
 ImageDecoder = Callable[[bytes | None], np.ndarray | None]
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_PNG_END = b"IEND\xae\x42\x60\x82"
 # Channels of the PNG colour types: gray, RGB, gray with alpha, RGBA.
 _PNG_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
@@ -64,6 +65,11 @@ def png_size(content: bytes | None) -> tuple[int, int] | None:
     return None if scanlines is None else scanlines[1].shape[1::-1]
 
 
+def is_cut_png(content: bytes) -> bool:
+    """Whether a file starts like a PNG but lacks the end chunk, which lenient decoders overlook."""
+    return content.startswith(_PNG_SIGNATURE) and _PNG_END not in content
+
+
 def encode_png(pixels: np.ndarray) -> bytes:
     """Height x width x channels bytes as a PNG whose rows are quick to decode."""
     height, width, channels = pixels.shape

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 # Below this size per core, a scan has fewer splits or Parquet row groups than there are cores.
 _SCAN_BYTES_PER_CORE = 32 << 20
-_FILES_PER_TASK = 2000
 # Parsing less text than this on one core is quicker than shuffling it first.
 TEXT_WORTH_SPREADING = 1 << 20
 
@@ -34,12 +33,5 @@ def spread(rows: DataFrame, key: str, min_bytes: int = 0) -> DataFrame:
     return rows.repartition(cores, key) if underused else rows
 
 
-def pack_small_files(files: DataFrame, file_count: int) -> DataFrame:
-    """Merge the scan tasks of many tiny files, of which Spark gives a task only about thirty."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    by_size = input_bytes(files) // _SCAN_BYTES_PER_CORE
-    return files.coalesce(max(cores, by_size, file_count // _FILES_PER_TASK))
-
-
 def _size_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -15,12 +15,12 @@ from tallyloom.media.images import with_tensors
 from tallyloom.ml.sampling import SEED, random_order, stratified_split
 from tallyloom.operators.changes import last_key
 from tallyloom.operators.ordering import number_rows
-from tallyloom.operators.partitioning import pack_small_files, spread
+from tallyloom.operators.partitioning import spread
 from tallyloom.sources import media_folders
 from tallyloom.sources.delimited import TextFormat
 from tallyloom.sources.stores import Store
 from tallyloom.sources.tables import declared_schema
-from tallyloom.workspace import run_each
+from tallyloom.workspace import materialize, run_each
 
 logger = logging.getLogger(__name__)
 
@@ -80,14 +80,15 @@ def import_pictures(root: str, dataset: str, classes: Sequence[str], target: Sto
     """
     target.create(MEDIA_FILES, declared_schema(MEDIA_FILES))
     known = target.read(MEDIA_FILES)
-    found = media_folders.convert_class_folders(target.spark, f"{root}/{dataset}", classes).select(
+    listed = media_folders.list_class_folders(target.spark, root, dataset, classes)
+    unknown = media_folders.spread_files(materialize(listed.join(known, "file_path", "left_anti")))
+    new = media_folders.convert_to_png(media_folders.read_files(unknown, root)).select(
         F.lit(dataset).alias("dataset"),
-        F.concat_ws("/", F.lit(dataset), "class_name", "file_name").alias("file_path"),
+        "file_path",
         F.lit("image/png").alias("content_type"),
         F.col("class_name").alias("label"),
         "file_bytes",
     )
-    new = found.join(known, "file_path", "left_anti")
     added = number_rows(new, "file_id", start=last_key(known, "file_id") + 1)
     target.append(MEDIA_FILES, added)
     logger.info("%s: imported %d files", dataset, added.count())
@@ -96,12 +97,12 @@ def import_pictures(root: str, dataset: str, classes: Sequence[str], target: Sto
 
 def load_image_folders(root: str, dataset: str, classes: Sequence[str], target: Store) -> DataFrame:
     """Store one labelled tensor per readable picture under ``<root>/<dataset>/<class>``."""
-    found = media_folders.count_class_files(target.spark, f"{root}/{dataset}", classes)
-    files = media_folders.read_class_folders(target.spark, root, dataset, classes)
-    tensors = with_tensors(pack_small_files(files, found)).dropna(subset="tensor")
+    listed = media_folders.list_class_folders(target.spark, root, dataset, classes)
+    files = media_folders.read_files(media_folders.spread_files(listed), root)
+    tensors = with_tensors(files).dropna(subset="tensor")
     stored = target.replace(f"{dataset}_tensors", tensors)
     loaded = stored.count()
-    logger.info("%s: loaded %d pictures, skipped %d", dataset, loaded, found - loaded)
+    logger.info("%s: loaded %d pictures, skipped %d", dataset, loaded, listed.count() - loaded)
     return stored
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -31,16 +32,21 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for one of Spark's URIs."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
     system, location = locate(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files below a folder, including the empty ones that Spark skips."""
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run. No other may be passed."""
     system, location = locate(spark, folder)
-    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+    system.delete(location, True)
 
 
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:

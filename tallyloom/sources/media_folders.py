@@ -1,89 +1,70 @@
-"""Media files that lie in folders, as tables with ``file_path`` and ``file_bytes``."""
+"""Media files that lie in folders, as tables with ``file_path`` and ``file_bytes``.
+
+Tasks list and open the files themselves. Spark's readers skip empty files and names that start with
+``_`` or ``.``, as those of some cameras do, and fail on a name with a colon.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyloom.functions.arrays import class_index
-from tallyloom.functions.text import unescape_path
 from tallyloom.media.batches import map_batches
-from tallyloom.media.decoding import encode_png
-from tallyloom.operators.partitioning import pack_small_files
-from tallyloom.sources import filesystem
-from tallyloom.sources.stores import empty_table
+from tallyloom.media.decoding import encode_png, is_cut_png, png_size
+from tallyloom.sources.filesystem import as_uri, exists, literal_path, open_in_task
+from tallyloom.workspace import materialize, scratch_folder
+
+_FILES_PER_TASK = 2000
 
 
-def read_class_folders(
+def list_class_folders(
     spark: SparkSession, root: str, dataset: str, classes: Sequence[str]
 ) -> DataFrame:
-    """The non-empty files in ``<root>/<dataset>/<class>``, with paths relative to ``root``.
+    """Every file below ``<root>/<dataset>/<class>``, with its ``file_path`` relative to ``root``.
 
     Each has its folder's ``class_name``, and that name's place in ``classes`` as ``class_index``.
     """
-    present = _existing_folders(spark, f"{root}/{dataset}", classes)
-    if present:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
-    else:
-        files = empty_table(spark, StructType.fromDDL("path string, content binary"))
-    relative = F.substr("path", F.lit(len(filesystem.qualified(spark, root)) + 2))
-    folder = F.substring_index(F.substr(relative, F.lit(len(dataset) + 2)), "/", 1)
-    return files.select(
-        relative.alias("file_path"),
-        folder.alias("class_name"),
-        class_index(folder, classes).alias("class_index"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def count_class_files(spark: SparkSession, folder: str, classes: Sequence[str]) -> int:
-    """The number of files in ``<folder>/<class>``, empty ones too."""
-    return sum(filesystem.count_files(spark, f"{folder}/{name}") for name in classes)
-
-
-def convert_class_folders(spark: SparkSession, folder: str, classes: Sequence[str]) -> DataFrame:
-    """The pictures directly in ``<folder>/<class>`` as ``class_name``, ``file_name`` and PNG bytes.
-
-    Spark's image source decodes them, so JPEG, BMP and GIF work too. ``file_bytes`` is null for a
-    file that it cannot read.
-    """
+    location = as_uri(spark, root)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = open_in_task(location)
+        for index in (index for batch in batches for index in batch["id"].to_pylist()):
+            below = f"{folder}/{dataset}/{classes[index]}"
+            found = system.get_file_info(FileSelector(below, allow_not_found=True, recursive=True))
+            paths = [entry.path.removeprefix(f"{folder}/") for entry in found if entry.is_file]
+            listed = {
+                "file_path": pa.array(paths, pa.string()),
+                "class_name": pa.repeat(classes[index], len(paths)),
+                "class_index": np.full(len(paths), index, np.int32),
+            }
+            yield from pa.table(listed).to_batches(_FILES_PER_TASK)
+
+    one_task_each = spark.range(len(classes), numPartitions=max(1, len(classes)))
+    columns = "file_path string, class_name string, class_index int"
+    return materialize(one_task_each.mapInArrow(walk, columns))
 
-    def as_png(image: dict) -> tuple[bytes] | None:
-        if image["height"] <= 0:
-            return None
-        stored = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-        # The source lists blue, green and red, and then alpha if there is one.
-        return (encode_png(np.dstack([stored[..., 2::-1], stored[..., 3:]])),)
 
-    present = _existing_folders(spark, folder, classes)
-    if not present:
-        columns = "class_name string, file_name string, file_bytes binary"
-        return empty_table(spark, StructType.fromDDL(columns))
-    images = spark.read.format("image").load(present)
-    parts = F.split(unescape_path(F.col("image.origin")), "/")
-    named = pack_small_files(images, count_class_files(spark, folder, classes)).select(
-        F.element_at(parts, -2).alias("class_name"),
-        F.element_at(parts, -1).alias("file_name"),
-        "image",
-    )
-    return map_batches(named, ["image"], lambda some: list(map(as_png, some)), "file_bytes binary")
+def spread_files(named: DataFrame) -> DataFrame:
+    """Deal the rows of a listing out to tasks by their number, before the files are opened."""
+    cores = named.sparkSession.sparkContext.defaultParallelism
+    return named.repartition(max(cores, named.count() // _FILES_PER_TASK), "file_path")
 
 
 def read_files(named: DataFrame, root: str) -> DataFrame:
     """Add the ``file_bytes`` at each row's ``file_path`` under ``root``; null if there is no file.
 
-    Executors open the files directly, so a folder of any size is never listed. A path that leads
-    out of ``root`` counts as missing.
+    A path that leads out of ``root`` counts as missing.
     """
-    location = filesystem.as_uri(named.sparkSession, root)
+    location = as_uri(named.sparkSession, root)
 
     def convert(paths: list[str | None]) -> list[tuple[bytes] | None]:
-        system, folder = FileSystem.from_uri(location)
+        system, folder = open_in_task(location)
 
         def read(path: str | None) -> tuple[bytes] | None:
             if not path or ".." in path.split("/"):
@@ -98,6 +79,43 @@ def read_files(named: DataFrame, root: str) -> DataFrame:
     return map_batches(named, ["file_path"], convert, "file_bytes binary", keep_inputs=True)
 
 
-def _existing_folders(spark: SparkSession, parent: str, names: Sequence[str]) -> list[str]:
-    folders = (f"{parent}/{name}" for name in names)
-    return [filesystem.literal_path(path) for path in folders if filesystem.exists(spark, path)]
+def convert_to_png(files: DataFrame) -> DataFrame:
+    """Turn ``file_bytes`` into a plain PNG, or into null if they are no complete picture.
+
+    Spark's image source decodes JPEG, BMP, GIF and the rarer kinds of PNG. It only reads files, so
+    those are handed to it under plain names in the shared folder.
+    """
+    spark = files.sparkSession
+    handover = scratch_folder(spark, "pictures")
+    location = as_uri(spark, handover)
+
+    def sort_out(content: bytes | None) -> tuple[bytes | None, str | None] | None:
+        if png_size(content):
+            return content, None
+        if not content or is_cut_png(content):
+            return None
+        system, folder = open_in_task(location)
+        name = hashlib.sha256(content).hexdigest()
+        system.create_dir(folder)
+        with system.open_output_stream(f"{folder}/{name}") as stream:
+            stream.write(content)
+        return None, name
+
+    def as_png(image: dict) -> tuple[bytes] | None:
+        if image["height"] <= 0:
+            return None
+        stored = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+        # The source lists blue, green and red, and then alpha if there is one.
+        return (encode_png(np.dstack([stored[..., 2::-1], stored[..., 3:]])),)
+
+    columns = "file_bytes binary, handed_over string"
+    checked = map_batches(files, ["file_bytes"], lambda some: list(map(sort_out, some)), columns)
+    checked = materialize(checked)
+    settled = checked.where(F.col("handed_over").isNull()).drop("handed_over")
+    if not exists(spark, handover):
+        return settled
+    images = spark.read.format("image").load(literal_path(handover))
+    named = images.withColumn("handed_over", F.substring_index("image.origin", "/", -1))
+    pngs = map_batches(named, ["image"], lambda some: list(map(as_png, some)), "file_bytes binary")
+    converted = checked.dropna(subset="handed_over").drop("file_bytes").join(pngs, "handed_over")
+    return settled.unionByName(converted.drop("handed_over"))

@@ -46,14 +46,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyloom/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
     Unlike a cache, the copy outlives any executor, and Spark plans later joins from its real size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**limit).partitionBy(*partition_by).parquet(path)
     _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
@@ -71,8 +74,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(outer)
         for own_copy in written:
-            system, location = filesystem.locate(spark, own_copy)
-            system.delete(location, True)
+            filesystem.remove_own(spark, own_copy)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ import pytest
 
 from tallyloom.cli import main
 from tallyloom.media.decoding import decode_png, encode_png
-from tallyloom.plans.media.datasets import MEDIA_FILES, import_pictures
+from tallyloom.plans.media.datasets import MEDIA_FILES, import_pictures, load_image_folders
 from tests.media_samples import noise, png, scene
 
 
@@ -46,5 +46,23 @@ def test_pictures_keep_their_pixels_and_are_imported_once(spark, tmp_path, store
         assert np.array_equal(decode_png(row.file_bytes), originals[path])
 
 
+def test_no_file_is_lost_for_its_name_or_for_being_broken(tmp_path, store):
+    whole = png(noise(4, 6))
+    sound = dict.fromkeys(["_a.png", ".b.png", "c 12:30.png", "_old/[d].png"], whole)
+    # Files that are made up to be unreadable: an empty one, and one without its end chunk.
+    broken = {"empty.png": b"", "cut.png": whole[:-12]}
+    (tmp_path / "in" / "pets" / "cat" / "_old").mkdir(parents=True)
+    for name, content in (sound | broken).items():
+        (tmp_path / "in" / "pets" / "cat" / name).write_bytes(content)
+
+    imported = import_pictures(f"{tmp_path}/in", "pets", ["cat", "dog"], store).collect()
+    found = {row.file_path.removeprefix("pets/cat/"): row.file_bytes for row in imported}
+    assert found == sound | dict.fromkeys(broken)
+    loaded = load_image_folders(f"{tmp_path}/in", "pets", ["dog", "cat"], store).collect()
+    assert sorted(row[:4] for row in loaded) == [
+        (f"pets/cat/{n}", "cat", 1, 6) for n in sorted(sound)
+    ]
+
+
 def test_without_class_folders_nothing_is_imported(tmp_path, store):
     assert import_pictures(str(tmp_path), "pets", ["cat"], store).isEmpty()
