@@ -28,13 +28,15 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     hot_key_rows: int = HOT_KEY_ROWS,
+    keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or few, per key.
 
     A table under the session's broadcast threshold is left to Spark, which broadcasts it. Beyond
     that, keys with about ``hot_key_rows`` rows or more are salted: their rows are dealt out in
     as many pieces as their number calls for, and only their table rows are repeated. The result is
-    always that of the plain join.
+    always that of the plain join. If ``rows`` are costly, as after another join, ``keys_of`` names
+    a cheaper table with the same keys to look for the hot ones in.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -43,7 +45,7 @@ def lookup_join(
         return rows.join(table, keys, how)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = _salts_per_hot_value(rows, key_hash, hot_key_rows)
+    hot = _salts_per_hot_value(rows if keys_of is None else keys_of, key_hash, hot_key_rows)
     if not hot:
         return rows.join(table, keys, how)
 

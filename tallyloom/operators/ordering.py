@@ -57,9 +57,10 @@ def with_provisional_keys(rows: DataFrame, name: str) -> DataFrame:
 
 
 def close_gaps(stored: DataFrame, key: str) -> DataFrame:
-    """Turn the provisional keys of a whole stored table into 1 to n, without a shuffle.
+    """Turn the provisional keys of a whole table into 1 to n, without a shuffle.
 
-    For a table that is rewritten anyway, this saves the copy that ``number_rows`` would make.
+    For a table that is written anyway, this saves the copy that ``number_rows`` would make. It is
+    read twice and must have the same keys both times, as a scan of files does.
     """
     place = {_PART: F.shiftright(key, _INDEX_BITS), _INDEX: F.col(key).bitwiseAND(_INDEX_MASK)}
     placed = _with_offsets(stored.withColumns(place), {"rows": F.lit(1)}, by=())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from tallyloom.operators.constraints import Unique
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import close_gaps, number_rows, with_provisional_keys
 from tallyloom.sources.delimited import TextFormat
-from tallyloom.sources.stores import FolderStore, Store, replace_all
+from tallyloom.sources.stores import FolderStore, Store
 from tallyloom.sources.tables import SCHEMAS
-from tallyloom.workspace import run_each
+from tallyloom.workspace import materialize, run_each
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ DIM_MOVIE = "dim_movie"
 DIM_USER = "dim_user"
 FACT_RATINGS = "fact_ratings"
 
+_KEYS = {DIM_MOVIE: "movie_key", DIM_USER: "user_key", FACT_RATINGS: "rating_key"}
 _RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 _DIM_MOVIE_SCHEMA = "movie_id bigint, movie_key bigint, title string, genres string, load_no int"
 
@@ -56,19 +58,27 @@ def build_warehouse(movies: DataFrame, ratings: DataFrame, target: FolderStore)
     """Rebuild both dimensions and the fact table, and return the stored facts.
 
     The user dimension has one row per rating. Ratings of unknown films stay in it but give no
-    fact.
+    fact. The tables replace the old ones only once all three are complete and verified.
     """
     _refuse_repeated_films(movies)
+    keyed_ratings = with_provisional_keys(ratings.select(*_RATING_COLUMNS), "user_key")
     dimensions = {
         DIM_MOVIE: lambda: _keyed_films(movies, first_key=1, load_no=1),
-        DIM_USER: lambda: number_rows(ratings.select(*_RATING_COLUMNS), "user_key"),
+        DIM_USER: lambda: close_gaps(keyed_ratings, "user_key"),
     }
-    stored = replace_all(target, dimensions)
-    target.replace(FACT_RATINGS, rating_facts(stored[DIM_USER], stored[DIM_MOVIE]))
-    facts = finish_facts(target)
-    keys = {DIM_MOVIE: "movie_key", DIM_USER: "user_key", FACT_RATINGS: "rating_key"}
-    run_each(target.spark, lambda table: _verify_keys(target, table, keys[table]), keys)
-    return facts
+    with ExitStack() as drafts:
+
+        def draft(table: str) -> DataFrame:
+            return drafts.enter_context(target.draft(table, dimensions[table]()))
+
+        stored = run_each(target.spark, draft, dimensions)
+        undated = materialize(rating_facts(stored[DIM_USER], stored[DIM_MOVIE]))
+        # The rewrite that adds the dates also closes the gaps between the keys.
+        facts = with_rating_dates(close_gaps(undated, "rating_key"))
+        by_year = target.draft(FACT_RATINGS, facts, partition_by=["rating_year"])
+        stored[FACT_RATINGS] = drafts.enter_context(by_year)
+        run_each(target.spark, lambda table: _verify_keys(table, stored[table]), stored)
+    return stored[FACT_RATINGS]
 
 
 def rating_facts(dim_user: DataFrame, dim_movie: DataFrame) -> DataFrame:
@@ -92,15 +102,6 @@ def with_rating_dates(ratings: DataFrame) -> DataFrame:
     )
 
 
-def finish_facts(target: FolderStore) -> DataFrame:
-    """Add the three date columns to the stored fact table and fill them.
-
-    The same rewrite closes the gaps between its keys and partitions it by year.
-    """
-    dated = with_rating_dates(close_gaps(target.read(FACT_RATINGS), "rating_key"))
-    return target.replace(FACT_RATINGS, dated, partition_by=["rating_year"])
-
-
 def append_films(movies: DataFrame, target: Store, load_no: int) -> FilmLoad:
     """Add the films of a new export to the dimension. Known films keep their row and key."""
     _refuse_repeated_films(movies)
@@ -128,8 +129,10 @@ def _refuse_repeated_films(movies: DataFrame) -> None:
         raise ValueError(f"the export lists movie_id {repeated.movie_id} more than once")
 
 
-def _verify_keys(target: Store, table: str, key: str) -> None:
-    rows, highest = target.read(table).agg(F.count("*"), F.max(key)).first()
-    if rows != (highest or 0):
-        raise RuntimeError(f"{table} holds {rows} rows, but its keys reach {highest}")
+def _verify_keys(table: str, stored: DataFrame) -> None:
+    key = F.col(_KEYS[table])
+    summed = F.sum(key.cast("decimal(20,0)"))
+    rows, highest, total = stored.agg(F.count("*"), F.max(key), summed).first()
+    if (highest or 0, total or 0) != (rows, rows * (rows + 1) // 2):
+        raise RuntimeError(f"the keys of {table} are not 1 to {rows}; did its input change?")
     logger.info("%s: %d rows", table, rows)

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.documents import has_type, parse_object, typed_value
-from tallyloom.operators.changes import last_key, patch_by_key
+from tallyloom.operators.changes import patch_by_key
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.ordering import number_rows
+from tallyloom.plans.population import history
+from tallyloom.plans.population.history import JOURNAL, Marks
 from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
 from tallyloom.sources.stores import Store
 from tallyloom.workspace import materialize, run_steps
@@ -27,6 +29,7 @@ logger = logging.getLogger(__name__)
 REFUSED_EDITS = "refused_edits"
 OUTCOMES = ("created", "updated", "deleted", "invalid", "not_found")
 
+_SENT = ("edit_id", "sent_at", "edit_kind", "record_id", "body")
 _REQUIRED_FIELDS = tuple(field for field in FIELDS if field != "footnotes")
 
 
@@ -107,23 +110,52 @@ def merge_requests(
 
 def refused_requests(judged: DataFrame) -> DataFrame:
     """The requests that changed nothing, as they were sent, with the ``reason``."""
-    sent = ("edit_id", "sent_at", "edit_kind", "record_id", "body")
     refused = judged.where(F.col("affected_id").isNull())
-    return refused.select(*sent, F.col("outcome").alias("reason"))
+    return refused.select(*_SENT, F.col("outcome").alias("reason"))
 
 
 def apply_edits(edits: DataFrame, target: Store) -> dict[str, int]:
-    """Merge the requests into the stored records, and return the number per outcome.
+    """Merge the requests not seen before into the stored records; return the number per outcome.
 
-    The records are replaced last, so after a failure they are untouched and the job can be rerun.
+    Each request is entered in a journal with its outcome before the records are replaced. So a
+    replayed log changes nothing, and the next call finishes a failed one with the same ids.
     """
-    records = target.read(RECORDS)
-    judged = judge_requests(validate_requests(edits), records, last_key(records, "id"))
+    marks = history.current_marks(target, target.read(RECORDS))
+    if JOURNAL in target.tables():
+        unfinished = target.read(JOURNAL).where(F.col("run_no") > marks.merged_run)
+        if not unfinished.isEmpty():
+            _, marks = _merge_run(validate_requests(unfinished), target, marks)
+        edits = edits.distinct().join(target.read(JOURNAL), "edit_id", "left_anti")
+        if edits.isEmpty():
+            return dict.fromkeys(OUTCOMES, 0)
+
+    judged = judge_requests(validate_requests(edits), target.read(RECORDS), marks.last_id)
+    run_no = F.lit(marks.merged_run + 1).alias("run_no")
+    entries = judged.select(*_SENT, "outcome", "affected_id", run_no)
+    target.create(JOURNAL, entries.schema)
+    target.append(JOURNAL, entries)
+    counts, _ = _merge_run(judged, target, marks)
+    return counts
+
+
+def _merge_run(judged: DataFrame, target: Store, marks: Marks) -> tuple[dict[str, int], Marks]:
+    """Bring one run of the journal into the records. Doing so twice gives the same records."""
+    figures = judged.groupBy("outcome").agg(
+        F.count("*"), F.min("affected_id"), F.max("affected_id")
+    )
     reports = {
-        "counts": judged.groupBy("outcome").count().collect,
+        "figures": figures.collect,
         "refusals": lambda: target.replace(REFUSED_EDITS, refused_requests(judged)),
     }
-    counts = dict.fromkeys(OUTCOMES, 0) | dict(run_steps(target.spark, reports)["counts"])
+    counts, last_id, records = dict.fromkeys(OUTCOMES, 0), marks.last_id, target.read(RECORDS)
+    for outcome, count, lowest, highest in run_steps(target.spark, reports)["figures"]:
+        counts[outcome] = count
+        if highest is not None:
+            last_id = max(last_id, highest)
+        if outcome == "created":
+            records = records.where(~F.col("id").between(lowest, highest))
     target.replace(RECORDS, merge_requests(records, judged))
+    merged = Marks(last_id, marks.merged_run + 1)
+    history.store_marks(target, merged)
     logger.info("%s: requests by outcome: %s", RECORDS, counts)
-    return counts
+    return counts, merged

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.changes import delete_where
 from tallyloom.operators.ordering import number_rows, top_k
+from tallyloom.plans.population import history
 from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
 from tallyloom.sources.stores import Store
 
@@ -85,6 +86,7 @@ def delete_matching(target: Store, doomed: RecordFilter, delete_all: bool = Fals
     change = delete_where(target.read(RECORDS), doomed.condition())
     deleted = change.affected.count()
     if deleted:
+        history.store_marks(target, history.current_marks(target, target.read(RECORDS)))
         target.replace(RECORDS, change.table)
     logger.info("%s: deleted %d records matching %s", RECORDS, deleted, doomed)
     return deleted

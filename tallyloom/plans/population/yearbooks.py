@@ -14,6 +14,7 @@ from tallyloom.functions.text import csv_record, is_csv_record
 from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.partitioning import TEXT_WORTH_SPREADING, spread
 from tallyloom.operators.reshape import with_column_once
+from tallyloom.plans.population import history
 from tallyloom.sources.delimited import CSV_WITH_HEADER
 from tallyloom.sources.stores import FolderStore, Store
 from tallyloom.workspace import materialize
@@ -104,6 +105,7 @@ def _as_records(rows: DataFrame, key: str) -> DataFrame:
 
 def _replace_records(records: DataFrame, target: Store) -> int:
     loaded = target.replace(RECORDS, records).count()
+    history.start_afresh(target)
     logger.info("%s: loaded %d records", RECORDS, loaded)
     return loaded
 

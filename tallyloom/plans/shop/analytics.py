@@ -41,8 +41,8 @@ class AnalyticsRun(NamedTuple):
 def run_analytics(source: Source, target: Store, run_date: date) -> AnalyticsRun:
     """Rebuild the three summary tables and append one run to the metric log.
 
-    The four steps are independent and run side by side. If one fails, the job raises its error
-    and that table keeps its old rows, so running the job again completes the work.
+    The summaries are built side by side. If one fails, it keeps its old rows and the job raises
+    before anything is logged, so running the job again completes the work and logs one run.
     """
     orders, items, payments = (read_declared(source, name) for name in TABLES)
     builders = {
@@ -51,14 +51,12 @@ def run_analytics(source: Source, target: Store, run_date: date) -> AnalyticsRun
         PRODUCT_RANKING: lambda: summaries.products_by_revenue(orders, items, run_date),
     }
 
-    def write(table: str) -> int:
-        if table == METRIC_LOG:
-            return append_metrics(target, summaries.headline_metrics(orders, payments), run_date)
-        return rebuild(target, table, builders[table]())
-
     # Creating the first table also creates the namespace, which the steps must not race for.
     target.create(METRIC_LOG, StructType.fromDDL(_METRIC_LOG_SCHEMA))
-    return AnalyticsRun(run_each(target.spark, write, [*builders, METRIC_LOG]), leaders(target))
+    written = run_each(target.spark, lambda name: rebuild(target, name, builders[name]()), builders)
+    metrics = summaries.headline_metrics(orders, payments)
+    written[METRIC_LOG] = append_metrics(target, metrics, run_date)
+    return AnalyticsRun(written, leaders(target))
 
 
 def rebuild(target: Store, table: str, summary: DataFrame) -> int:

@@ -5,13 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.changes import apply_defaults
 from tallyloom.operators.constraints import TableRules, parents_first, screen
 from tallyloom.operators.statistics import profile
 from tallyloom.sources import filesystem
@@ -87,13 +85,6 @@ def create_managed_tables(warehouse: CatalogStore, schemas: Mapping[str, StructT
     _verify_listed(warehouse, list(schemas))
 
 
-def insert_batch(
-    target: Store, table: str, batch: DataFrame, defaults: Mapping[str, Any] | None = None
-) -> None:
-    """Append a batch to a table. Columns that the batch omits take their default, or null."""
-    target.append(table, apply_defaults(batch, target.read(table).schema, defaults))
-
-
 def export_tables(
     warehouse_dir: str,
     target: Store,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tallyloom.sources.stores import empty_table
-from tallyloom.workspace import materialize
+
+logger = logging.getLogger(__name__)
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
@@ -58,10 +60,22 @@ class JdbcStore:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Empty and refill the table, which keeps its keys, indexes and grants.
 
-        The rows are computed first, so an error in them leaves the table as it was.
+        The rows are loaded into a staging table, and the database then moves them in one
+        transaction. So any failure, also a row that the table refuses, leaves the old rows.
         """
         self.create(name, rows.schema)
-        self._writer(name, materialize(rows)).option("truncate", "true").mode("overwrite").save()
+        staging = f"staging_{uuid.uuid4().hex[:20]}"
+        table, staged = (self._table_options(each)["dbtable"] for each in (name, staging))
+        spelled = {column.lower(): column for column in self._catalog_table(name).columns}
+        columns = [spelled.get(column.lower(), column) for column in rows.columns]
+        listed = ", ".join(map(self._dialect().quoteIdentifier, columns))
+        self.create(staging, rows.schema)
+        try:
+            self.append(staging, rows)
+            move = f"INSERT INTO {table} ({listed}) SELECT * FROM {staged}"
+            self._in_one_transaction(name, f"DELETE FROM {table}", move)
+        finally:
+            self._in_one_transaction(staging, f"DROP TABLE {staged}")
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -73,11 +87,34 @@ class JdbcStore:
         stored = [table.tableName for table in listed]
         return {name.lower() if name.isupper() else name: name for name in stored}
 
+    def _catalog_table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self._in_catalog}.`{self._spellings().get(name, name)}`")
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _in_one_transaction(self, table: str, *statements: str) -> None:
+        """Run SQL on a connection that is opened just as Spark's reader would open it."""
+        java = self.spark._jvm
+        settings = java.PythonUtils.toScalaMap(self._table_options(table))
+        options = java.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = self._dialect().createConnectionFactory(options).apply(-1)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _key_ranges(self, name: str) -> dict[str, object]:
-        table = self.spark.table(f"{self._in_catalog}.`{self._spellings().get(name, name)}`")
+        table = self._catalog_table(name)
         first = table.schema[0]
         default = first.name if isinstance(first.dataType, IntegralType) else None
         column = self._split_by.get(name, default)
+        if column is None:
+            logger.warning("%s is read by a single task; name a column in split_by", name)
         low, high = table.agg(F.min(column), F.max(column)).first() if column else (None, None)
         if low is None:
             return {}

@@ -66,6 +66,15 @@ class CatalogStore:
         """Add columns to a table. Its existing rows read as null there."""
         self.spark.sql(f"ALTER TABLE {self._table(name)} ADD COLUMNS ({columns.toDDL()})")
 
+    def set_property(self, name: str, key: str, value: str) -> None:
+        """Keep a text in a table's definition."""
+        setting = f"{_text(key)} = {_text(value)}"
+        self.spark.sql(f"ALTER TABLE {self._table(name)} SET TBLPROPERTIES ({setting})")
+
+    def properties(self, name: str) -> dict[str, str]:
+        """The texts kept in a table's definition."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._table(name)}").collect())
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write new files and point the table at them, so that a failure leaves the old rows."""
         self.create(name, rows.schema)

@@ -7,7 +7,8 @@ Jobs are written against ``Source`` and ``Store``, so the same job runs on plain
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -80,9 +81,17 @@ class FolderStore:
             self.folder(name).note(_layout(schema, ()))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        with self.draft(name, rows, partition_by) as stored:
+            return stored
+
+    @contextmanager
+    def draft(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> Iterator[DataFrame]:
+        """Give the stored rows, which replace the table's only if the block ends normally."""
         with self.folder(name).new_version(manifest=_layout(rows.schema, partition_by)) as path:
             rows.write.partitionBy(*partition_by).parquet(path)
-        return self._scan(path, rows.schema)
+            yield self._scan(path, rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         folder = self.folder(name)
@@ -93,7 +102,7 @@ class FolderStore:
 
     def _is_table(self, name: str) -> bool:
         folder = self.folder(name)
-        return bool(folder.versions() and folder.manifest(folder.current()))
+        return bool(folder.versions()) and '"schema"' in folder.manifest(folder.current())
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         scan = self.spark.read.schema(schema).parquet(filesystem.literal_path(path))

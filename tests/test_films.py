@@ -2,8 +2,9 @@
 
 import pytest
 
-from tallyloom.plans.films import queries, sql, warehouse
+from tallyloom.plans.films import migration, queries, sql, warehouse
 from tallyloom.plans.films.warehouse import DIM_MOVIE, DIM_USER, FACT_RATINGS
+from tallyloom.sources.spark_catalog import CatalogStore
 from tallyloom.sources.tables import read_table
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -41,6 +42,34 @@ def test_keys_have_no_gaps_and_lead_to_the_right_dimension_rows(
     assert facts.select("user_key").distinct().count() == sizes[FACT_RATINGS]
 
 
+def test_a_failed_build_leaves_all_three_old_tables(movies, ratings, store, monkeypatch):
+    def fail(_):
+        raise OSError("made-up failure")
+
+    for table in KEYS:
+        store.replace(table, movies)
+    monkeypatch.setattr(warehouse, "with_rating_dates", fail)
+    with pytest.raises(OSError, match="made-up failure"):
+        warehouse.build_warehouse(movies, ratings, store)
+    assert [store.read(table).columns for table in KEYS] == [movies.columns] * 3
+
+
+def test_a_migration_dates_every_row_and_a_second_one_writes_nothing(
+    spark, movies, ratings, odd_dir
+):
+    catalog = CatalogStore.scratch(spark, "films")
+    catalog.replace(
+        "old", ratings.join(movies, "movie_id").select(*ratings.columns, "title", "genres")
+    )
+    stages = migration.add_rating_dates(catalog, "old")
+    count = assert_matches_sql(catalog.read("old"), odd_dir, sql.DATED_RATINGS_SQL)
+    added = stages.where("stage = 'added'").select("rating_date", "row_count")
+    assert rows_of(added) == [(None, count)]
+    files = catalog.read("old").inputFiles()
+    migration.add_rating_dates(catalog, "old")
+    assert sorted(catalog.read("old").inputFiles()) == sorted(files)
+
+
 def test_a_repeated_film_is_refused(movies, ratings, store):
     with pytest.raises(ValueError, match="movie_id 2"):
         warehouse.build_warehouse(movies.union(movies.where("movie_id = 2")), ratings, store)

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyloom.plans.population import edits, filters, yearbooks
+from tallyloom.plans.population import edits, filters, history, yearbooks
 from tallyloom.plans.population.filters import RecordFilter
 from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
+from tallyloom.sources.stores import FolderStore
 from tallyloom.sources.tables import SCHEMAS, read_table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -111,3 +112,49 @@ def test_merged_edits_equal_a_replay(spark, loaded, as_if_large, seed):
     assert refused == {
         n: outcome for n, outcome in outcomes.items() if outcome in edits.OUTCOMES[3:]
     }
+
+
+def log_of(spark, *requests):
+    """Requests given as edit id, kind and record id, whose bodies name every field."""
+    body = json.dumps(dict.fromkeys(FIELDS, "new"))
+    rows = [(edit_id, None, kind, record_id, body) for edit_id, kind, record_id in requests]
+    return spark.createDataFrame(rows, SCHEMAS["population_edits"])
+
+
+def ids_in(store):
+    return sorted(row.id for row in store.read(RECORDS).collect())
+
+
+def test_later_calls_reuse_no_id_and_apply_no_request_again(spark, loaded):
+    *others, last = ids_in(loaded)
+    first_log = log_of(spark, (1, "delete", last), (2, "update", -5))
+    edits.apply_edits(first_log, loaded)
+    both_logs = first_log.union(log_of(spark, (3, "create", None)))
+    assert +Counter(edits.apply_edits(both_logs, loaded)) == {"created": 1}
+    assert not any(edits.apply_edits(both_logs, loaded).values())
+    assert ids_in(loaded) == [*others, last + 1]
+
+
+def test_ids_deleted_by_a_filter_are_not_reused_until_a_reload(spark, lines, loaded):
+    before = ids_in(loaded)
+    filters.delete_matching(loaded, RecordFilter(), delete_all=True)
+    edits.apply_edits(log_of(spark, (1, "create", None)), loaded)
+    assert ids_in(loaded) == [before[-1] + 1]
+    yearbooks.reload_records(lines, loaded)
+    assert history.current_marks(loaded, loaded.read(RECORDS)) == (before[-1], 0)
+
+
+@pytest.mark.parametrize("failing", [RECORDS, history.MARKS])
+def test_a_rerun_finishes_a_failed_merge_once(spark, loaded, failing):
+    class FailingStore(FolderStore):
+        def replace(self, name, rows):
+            if name == failing:
+                raise OSError("made-up failure")
+            return super().replace(name, rows)
+
+    *others, last = ids_in(loaded)
+    log = log_of(spark, (1, "delete", last), (2, "create", None))
+    with pytest.raises(OSError, match="made-up failure"):
+        edits.apply_edits(log, FailingStore(spark, loaded.root))
+    edits.apply_edits(log, loaded)
+    assert ids_in(loaded) == [*others, last + 1]

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyloom.plans.shop import analytics, queries, sql, summaries, transfers, upkeep
+from tallyloom.plans.shop import analytics, intake, queries, sql, summaries, transfers, upkeep
 from tallyloom.plans.shop.rules import ITEMS, ORDERS, PAYMENTS, RULES, TABLES
 from tallyloom.sources.delimited import IMPORT_TEXT, WAREHOUSE_TEXT
 from tallyloom.sources.jdbc import JdbcStore
@@ -18,6 +18,7 @@ from tallyloom.sources.versions import VersionedFolder
 from tests.comparison import assert_matches_sql, assert_same_rows, fetch, rows_of
 
 RUN_DATE = date(2025, 1, 1)
+NOW = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 @pytest.fixture
@@ -71,8 +72,7 @@ def test_a_rerun_completes_a_failed_analytics_run(spark, shop, store, odd_dir):
     assert_matches_sql(run.leaders, odd_dir, sql.SHOP_LEADERS_SQL)
     users = store.read(analytics.USER_SUMMARY)
     assert run.rows_written[analytics.USER_SUMMARY] == users.count() == 7
-    log = store.read(analytics.METRIC_LOG)
-    assert log.select("result_id").distinct().count() == 2 * run.rows_written[analytics.METRIC_LOG]
+    assert store.read(analytics.METRIC_LOG).count() == run.rows_written[analytics.METRIC_LOG]
 
 
 def test_analytics_and_imports_run_on_databases(spark, shop, odd_dir, warehouse):
@@ -106,14 +106,32 @@ def test_external_tables_leave_their_files_and_are_not_imported_twice(spark, sho
 def test_managed_tables_take_batches_and_survive_being_created_again(shop, warehouse):
     schemas, orders = {ORDERS: declared_schema(ORDERS)}, shop.read(ORDERS)
     transfers.create_managed_tables(warehouse, schemas)
+    intake.declare_defaults(
+        warehouse, {ORDERS: intake.Defaults(constants={"order_status": "pending"})}
+    )
     for batch in (orders.where("order_id = 9"), orders.where("order_id = 1").drop("order_status")):
-        transfers.insert_batch(warehouse, ORDERS, batch, {"order_status": "pending"})
+        intake.insert_batch(warehouse, ORDERS, batch, NOW)
     transfers.create_managed_tables(warehouse, schemas)
     assert not warehouse.is_external(ORDERS)
     stored = warehouse.read(ORDERS).select("order_id", "order_status")
     assert sorted(rows_of(stored)) == [(1, "pending"), (9, None)]
 
 
+def test_new_orders_get_ids_and_times_and_their_items_follow(spark, shop, warehouse):
+    transfers.create_managed_tables(warehouse, {table: declared_schema(table) for table in TABLES})
+    intake.declare_defaults(warehouse, intake.SHOP_DEFAULTS)
+    warehouse.append(ORDERS, shop.read(ORDERS).where("order_id = 5"))
+    arrivals = {
+        ORDERS: spark.createDataFrame([(20, 8), (10, 9)], [intake.ARRIVAL, "user_id"]),
+        ITEMS: spark.createDataFrame([(20, 77), (5, 78)], ["order_id", "product_id"]),
+    }
+    taken = intake.take_orders(warehouse, arrivals, NOW)
+    orders = warehouse.read(ORDERS).select("order_id", "user_id", "order_date")
+    assert_same_rows(rows_of(orders), [(5, 3, None), (6, 9, NOW), (7, 8, NOW)])
+    assert rows_of(warehouse.read(ITEMS)) == [(1, 7, 77, None, None)]
+    assert rows_of(taken[ITEMS].refused) == [(5, 78)]
+
+
 @pytest.mark.parametrize("to_database", [False, True])
 def test_an_export_sets_refused_rows_aside_and_can_be_rerun(
     spark, shop, store, tmp_path, to_database

@@ -60,6 +60,14 @@ def test_database_scans_are_split_by_key(spark, any_store):
     assert stored.select(F.spark_partition_id()).distinct().count() == 3
 
 
+@pytest.mark.parametrize("any_store", ["database"], indirect=True)
+def test_rows_that_the_database_refuses_leave_the_old_ones(spark, any_store):
+    any_store.replace("numbers", spark.range(3).select(F.col("id").cast("smallint")))
+    with pytest.raises(Exception, match="SMALLINT"):
+        any_store.replace("numbers", spark.range(32_760, 32_770))
+    assert any_store.read("numbers").count() == 3 and any_store.tables() == ["numbers"]
+
+
 @pytest.mark.parametrize("any_store", ["catalog"], indirect=True)
 def test_added_columns_are_null_in_old_rows(spark, any_store):
     any_store.replace("numbers", spark.range(1))
