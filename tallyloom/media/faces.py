@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallyloom.media.batches import map_batches, map_decoded
 from tallyloom.media.decoding import ImageDecoder, decode_rgb
-from tallyloom.media.models import ImageModel, predict
+from tallyloom.media.models import ImageModel, OnnxModel, predict
 
 Box = tuple[int, int, int, int]
 Detector = Callable[[np.ndarray], Iterable[Box]]
@@ -40,6 +40,11 @@ def warm_regions(pixels: np.ndarray, margin: int = 30) -> list[Box]:
     return boxes
 
 
+def network_detector(network: OnnxModel) -> Detector:
+    """A saved network that turns a batch of one RGB picture, with values in 0..1, into boxes."""
+    return lambda pixels: network(pixels[None] / 255)
+
+
 @dataclass(frozen=True)
 class FaceFinder:
     """A detector with the rules around it.
@@ -60,8 +65,9 @@ class FaceFinder:
             if min(w, h) >= self.min_size:
                 margin = min(w, h) * self.padding_pct // 100
                 left, top = max(x - margin, 0), max(y - margin, 0)
-                crop = pixels[top : y + h + margin, left : x + w + margin]
-                faces.append(((left, top, crop.shape[1], crop.shape[0]), crop))
+                crop = pixels[top : max(y + h + margin, 0), left : max(x + w + margin, 0)]
+                if crop.size:
+                    faces.append(((left, top, crop.shape[1], crop.shape[0]), crop))
         return faces
 
 

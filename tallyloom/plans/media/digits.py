@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import argmax, class_index, one_hot
 from tallyloom.media.images import with_gray_pixels
-from tallyloom.ml.classifiers import ConstantModel, fit_dense_network, with_probabilities
+from tallyloom.ml.classifiers import (
+    MAX_ITERATIONS,
+    ConstantModel,
+    fit_dense_network,
+    with_probabilities,
+)
 from tallyloom.ml.sampling import holdout_split, in_split
 from tallyloom.ml.selection import store_evaluation
 from tallyloom.ml.training import loss_history, training_set
@@ -32,7 +37,10 @@ def digit_vectors(media: DataFrame) -> DataFrame:
 
 
 def classify_digits(
-    media: DataFrame, target: Store, hidden_layers: Sequence[int] = (128, 64), iterations: int = 60
+    media: DataFrame,
+    target: Store,
+    hidden_layers: Sequence[int] = (128, 64),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train a dense network and classify every labelled digit; store its losses and evaluation.
 
@@ -44,7 +52,8 @@ def classify_digits(
     rows = images.select("file_id", _split(images).alias("split"), "label", features)
     training = training_set(in_split(rows, "train"), "file_id", cost_per_value=hidden_layers[0])
     if training.count:
-        model = fit_dense_network(training, [SIDE * SIDE, *hidden_layers, len(DIGITS)], iterations)
+        layers = [SIDE * SIDE, *hidden_layers, len(DIGITS)]
+        model = fit_dense_network(training, layers, max_iterations)
         losses = model.summary().objectiveHistory
         target.replace("training_loss", loss_history(target.spark, losses))
     else:

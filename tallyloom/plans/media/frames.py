@@ -25,8 +25,11 @@ def with_images(frames: DataFrame) -> DataFrame:
 
 
 def stored_pictures(deliveries: DataFrame) -> DataFrame:
-    """The ``frame_id`` and ``image`` of every stored frame, once however often it was delivered."""
-    return with_images(spread(deliveries.select("frame_id", "payload").distinct(), "frame_id"))
+    """The ``frame_id`` and ``image`` of every delivery of a frame.
+
+    The jobs below drop the few repeats from their results, so that no picture needs a shuffle.
+    """
+    return with_images(spread(deliveries.select("frame_id", "payload"), "frame_id"))
 
 
 def with_detections(
@@ -54,7 +57,7 @@ def score_pictures(
     """Store every picture's face count and detections, and return one captioned row per face."""
     if model is None:
         raise ValueError("stored pictures cannot be scored without a model")
-    scored = target.replace("scored_pictures", with_detections(pictures, finder, model))
+    scored = target.replace("scored_pictures", _once(with_detections(pictures, finder, model)))
     logger.info("%d pictures were unreadable", scored.where(F.col("status") == "error").count())
     wording = F.when(F.col("label") == MASKS[0], "MASK").otherwise("NO MASK")
     caption = percent_caption(wording, F.col("confidence"))
@@ -63,13 +66,53 @@ def score_pictures(
 
 def crop_faces(pictures: DataFrame, finder: FaceFinder, target: Store) -> DataFrame:
     """Store one row per face with its box, its pixels and their hash, and return those rows."""
-    crops = _face_rows(with_face_crops(pictures, finder), "faces")
+    crops = _face_rows(_once(with_face_crops(pictures, finder)), "faces")
     return target.replace("face_crops", crops.withColumn("crop_sha256", F.sha2("crop", 256)))
 
 
 def locate_faces(pictures: DataFrame, finder: FaceFinder) -> DataFrame:
     """One row per face with its box."""
-    return _face_rows(with_face_boxes(pictures, finder), "faces")
+    return _face_rows(_once(with_face_boxes(pictures, finder)), "faces")
+
+
+def match_marks(
+    pictures: DataFrame, marks: DataFrame, finder: FaceFinder, min_overlap: float = 0.5
+) -> DataFrame:
+    """Judge a detector on the readable frames whose ``faces`` a person has marked.
+
+    Per frame: the distinct complete marks and how many of them were found, and the detections and
+    how many of them are marked. Two boxes match from ``min_overlap`` of their joint area.
+    """
+
+    def overlap(one: Column, other: Column) -> Column:
+        def shared(start: str, size: str) -> Column:
+            end = F.least(one[start] + one[size], other[start] + other[size])
+            return F.greatest(end - F.greatest(one[start], other[start]), F.lit(0))
+
+        common = shared("x", "w") * shared("y", "h")
+        return F.try_divide(common, one["w"] * one["h"] + other["w"] * other["h"] - common)
+
+    def matched(boxes: str, others: str) -> Column:
+        def has_partner(box: Column) -> Column:
+            return F.exists(others, lambda other: overlap(box, other) >= min_overlap)
+
+        return F.size(F.filter(boxes, has_partner))
+
+    wide = F.col("faces").cast("array<struct<x: double, y: double, w: double, h: double>>")
+    complete = F.filter(wide, lambda box: (box["x"] + box["y"] + box["w"] + box["h"]).isNotNull())
+    marked = marks.select("frame_id", F.array_distinct(complete).alias("marked"))
+    found = with_face_boxes(pictures, finder).select("frame_id", F.col("faces.box").alias("found"))
+    return _once(found).join(marked, "frame_id").dropna().select(
+        "frame_id",
+        F.size("marked").alias("marked_count"),
+        matched("marked", "found").alias("recalled_count"),
+        F.size("found").alias("detected_count"),
+        matched("found", "marked").alias("confirmed_count"),
+    )
+
+
+def _once(results: DataFrame) -> DataFrame:
+    return results.dropDuplicates(["frame_id"])
 
 
 def _face_rows(pictures: DataFrame, faces: str) -> DataFrame:

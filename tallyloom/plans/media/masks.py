@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.media.images import with_embeddings
 from tallyloom.media.models import FixedFeatures, LinearImageModel, Trunk, load_image_model
 from tallyloom.ml import metrics, selection
-from tallyloom.ml.classifiers import ConstantModel, has_two_classes
+from tallyloom.ml.classifiers import MAX_ITERATIONS, ConstantModel, has_two_classes
 from tallyloom.ml.sampling import class_balance, in_split, stratified_split
 from tallyloom.ml.vectors import map_vectors
 from tallyloom.operators.joins import lookup_join
@@ -20,7 +20,9 @@ MODEL = "mask_model"
 FEATURES = FixedFeatures("shape_and_color")
 
 
-def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
+def train_mask_model(
+    media: DataFrame, target: FolderStore, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Train, publish and evaluate the mask model, and classify every labelled face with it.
 
     The model becomes the next version in the store's ``mask_model`` folder, from where picture
@@ -30,7 +32,7 @@ def train_mask_model(media: DataFrame, target: FolderStore) -> DataFrame:
     training = in_split(faces, "train")
     if not has_two_classes(training):
         return store_predictions(with_only_class(faces), target)
-    best = selection.fit_best_logistic(faces, "file_id", len(MASKS))
+    best = selection.fit_best_logistic(faces, "file_id", len(MASKS), max_iterations)
     selection.store_training_loss(best, target)
     weights, bias = selection.raw_coefficients(best)
     path = LinearImageModel(FEATURES.name, weights.tolist(), bias).publish(target.folder(MODEL))

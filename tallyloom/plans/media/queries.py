@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.media.faces import Detector, FaceFinder, network_detector
 from tallyloom.media.images import with_descriptors
+from tallyloom.media.model_store import newest_layered, newest_network
 from tallyloom.ml import sampling
 from tallyloom.ml.neighbors import approximate_neighbors
 from tallyloom.plans.media import datasets, digits, frames, masks, pets, speech, uploads
 from tallyloom.plans.media.baselines import MASK_BY_COLOR, PET_BY_COLOR, WARM_FACES
 from tallyloom.plans.media.pet_comparison import compare_models
-from tallyloom.plans.media.transfer import PretrainedNetwork, transfer_to_masks
+from tallyloom.plans.media.pet_models import MODELS, score_with_saved
+from tallyloom.plans.media.transfer import transfer_to_masks
 from tallyloom.sources.stores import FolderStore
 from tallyloom.sources.tables import read_table
 
@@ -67,6 +71,19 @@ def pet_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(_pet_pictures(spark, data_dir), FolderStore.scratch(spark, "pets"))
 
 
+def pet_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pets and uploads, scored from what a comparison saved: by its best model and by its SVM."""
+    saved = FolderStore.scratch(spark, "pets")
+    compare_models(_pet_pictures(spark, data_dir), saved)
+
+    def later_run(name: str | None) -> DataFrame:
+        target = FolderStore.scratch(spark, "pet_scores")
+        scores = score_with_saved(_media(spark, data_dir), saved.folder(MODELS), target, name)
+        return scores.select(F.lit(name or "best").alias("requested"), "*")
+
+    return later_run(None).union(later_run("svm"))
+
+
 def pet_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pets and uploads, scored by a logistic regression fitted to convergence."""
     target = FolderStore.scratch(spark, "pets")
@@ -96,11 +113,23 @@ def mask_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_transfer_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled face, classified by a network pretrained on pets and adapted to masks."""
-    media = _media(spark, data_dir)
-    pet_files = datasets.labelled_files(media, "pets", datasets.PETS)
-    network = PretrainedNetwork.pretrain(pet_files, len(datasets.PETS), masks.FEATURES)
-    return transfer_to_masks(media, network, FolderStore.scratch(spark, "masks"))
+    """Every labelled face, classified by the newest saved image network, adapted to masks."""
+    store = (read_table(spark, data_dir, name) for name in ("saved_models", "model_layers"))
+    network = newest_layered(*store, "image_trunk")
+    return transfer_to_masks(_media(spark, data_dir), network, FolderStore.scratch(spark, "masks"))
+
+
+def trained_face_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box of every face from 50 pixels a side, found by the newest saved detector."""
+    finder = FaceFinder(_saved_detector(spark, data_dir), padding_pct=0)
+    return frames.locate_faces(_pictures(spark, data_dir), finder)
+
+
+def face_detector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frame that a person marked, the hits and misses of the newest saved detector."""
+    finder = FaceFinder(_saved_detector(spark, data_dir), min_size=1, padding_pct=0)
+    marks = read_table(spark, data_dir, "frame_marks")
+    return frames.match_marks(_pictures(spark, data_dir), marks, finder)
 
 
 def mask_image_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +158,10 @@ def _pet_pictures(spark: SparkSession, data_dir: str) -> pets.PetPictures:
     return pets.PetPictures.extract(_media(spark, data_dir))
 
 
+def _saved_detector(spark: SparkSession, data_dir: str) -> Detector:
+    saved_models = read_table(spark, data_dir, "saved_models")
+    return network_detector(newest_network(saved_models, "face_detector"))
+
+
 def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.stored_pictures(read_table(spark, data_dir, "camera_frames"))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arrays import argmax, class_name
 from tallyloom.media.audio import with_mfcc
 from tallyloom.ml import selection
-from tallyloom.ml.classifiers import ConstantModel, has_two_classes, with_probabilities
+from tallyloom.ml.classifiers import (
+    MAX_ITERATIONS,
+    ConstantModel,
+    has_two_classes,
+    with_probabilities,
+)
 from tallyloom.ml.sampling import SEED, class_balance, in_split, stratified_split
 from tallyloom.plans.media.datasets import SENTIMENTS, files_of, labelled_files
 from tallyloom.sources.stores import FolderStore
@@ -23,7 +28,9 @@ def clip_features(media: DataFrame) -> DataFrame:
     return with_mfcc(files_of(media, ["speech"])).dropna(subset="mfcc")
 
 
-def classify_sentiment(media: DataFrame, target: FolderStore) -> DataFrame:
+def classify_sentiment(
+    media: DataFrame, target: FolderStore, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Train, save and evaluate a sentiment model, and classify every labelled clip with it."""
     decoded = with_mfcc(labelled_files(media, "speech", SENTIMENTS)).dropna(subset="mfcc")
     features = materialize(decoded.withColumnRenamed("mfcc", "vector"))
@@ -33,7 +40,7 @@ def classify_sentiment(media: DataFrame, target: FolderStore) -> DataFrame:
 
     training = in_split(clips, "train")
     if has_two_classes(training):
-        best = selection.fit_best_logistic(clips, "file_id", len(SENTIMENTS))
+        best = selection.fit_best_logistic(clips, "file_id", len(SENTIMENTS), max_iterations)
         selection.store_training_loss(best, target)
         with target.folder(MODEL).new_version() as path:
             best.save(path)

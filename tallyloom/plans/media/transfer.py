@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -12,10 +11,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.media.images import with_embeddings
-from tallyloom.media.models import DenseLayer, LayeredImageModel, Trunk, forward
+from tallyloom.media.models import DenseLayer, LayeredImageModel, forward
 from tallyloom.ml import selection
-from tallyloom.ml.classifiers import dense_layers, fit_dense_network, has_two_classes
+from tallyloom.ml.classifiers import (
+    MAX_ITERATIONS,
+    dense_layers,
+    fit_dense_network,
+    has_two_classes,
+)
 from tallyloom.ml.metrics import cross_entropy
 from tallyloom.ml.sampling import in_split
 from tallyloom.ml.training import training_set
@@ -27,43 +30,20 @@ from tallyloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class PretrainedNetwork:
-    """A ``trunk`` that always stays frozen, and the dense sigmoid layers on ``top`` of it.
-
-    The trunk turns a batch of tensors into one vector each; a convolutional one comes from
-    ``load_onnx``. Only the top layers can be fine-tuned.
-    """
-
-    trunk: Trunk
-    top: Sequence[DenseLayer] = ()
-
-    @classmethod
-    def pretrain(
-        cls,
-        files: DataFrame,
-        class_count: int,
-        trunk: Trunk,
-        units: int = 128,
-        iterations: int = 15,
-    ) -> PretrainedNetwork:
-        """Learn one top layer from other labelled pictures. Without any, the trunk stands alone."""
-        pictures = materialize(with_embeddings(files, trunk).dropna(subset="vector"))
-        training = training_set(_with_features(pictures), "file_id", cost_per_value=units)
-        if not training.count:
-            return cls(trunk)
-        model = fit_dense_network(training, [training.width, units, class_count], iterations)
-        return cls(trunk, dense_layers(model)[:-1])
+_COPIES_PER_BUNDLE = 256
 
 
 def transfer_to_masks(
-    media: DataFrame, network: PretrainedNetwork, target: FolderStore, tuning_iterations: int = 15
+    media: DataFrame,
+    network: LayeredImageModel,
+    target: FolderStore,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train a new head on the frozen network, then fine-tune head and top layers together.
 
-    The trunk runs once per picture. The stage with the lower validation loss, which the result
-    names as ``stage``, classifies every labelled face and is published as the next mask model.
+    The trunk never changes, and runs once per picture. Both stages are saved, as ``frozen_model``
+    and ``fine_tuned_model``. The one with the lower validation loss, which the result names as
+    ``stage``, classifies every labelled face and is published as the next mask model.
     """
     faces = masks.weighted_faces(media, network.trunk, target)
     training = in_split(faces, "train")
@@ -71,8 +51,10 @@ def transfer_to_masks(
         predictions = masks.store_predictions(masks.with_only_class(faces), target)
         return predictions.withColumn("stage", F.lit("frozen"))
 
-    frozen = [*network.top, _fit_head(faces, network.top)]
-    stages = {"frozen": frozen, "fine_tuned": _fine_tune(training, frozen, tuning_iterations)}
+    frozen = [*network.layers, _fit_head(faces, network.layers, max_iterations)]
+    stages = {"frozen": frozen, "fine_tuned": _fine_tune(training, frozen, max_iterations)}
+    for stage, layers in stages.items():
+        LayeredImageModel(network.trunk, layers).publish(target.folder(f"{stage}_model"))
     probabilities = {stage: _outputs(layers)[0] for stage, layers in stages.items()}
     scored = materialize(faces.withColumns(probabilities).drop("vector"))
     best = _best_stage(in_split(scored, "valid"), list(stages))
@@ -81,16 +63,16 @@ def transfer_to_masks(
     return predictions.withColumn("stage", F.lit(best))
 
 
-def _fit_head(faces: DataFrame, top: Sequence[DenseLayer]) -> DenseLayer:
+def _fit_head(faces: DataFrame, top: Sequence[DenseLayer], max_iterations: int) -> DenseLayer:
     """Logistic regression on the frozen outputs, as a layer with one unit."""
     outputs = materialize(faces.withColumn("vector", _outputs(top)))
-    head = selection.fit_best_logistic(outputs, "file_id", len(MASKS))
+    head = selection.fit_best_logistic(outputs, "file_id", len(MASKS), max_iterations)
     weights, bias = selection.raw_coefficients(head)
     return weights[:, None], np.array([bias])
 
 
 def _fine_tune(
-    training: DataFrame, layers: Sequence[DenseLayer], iterations: int
+    training: DataFrame, layers: Sequence[DenseLayer], max_iterations: int
 ) -> list[DenseLayer]:
     """MLlib's network ends in a softmax over two units, whose difference is the head's one unit."""
     *top, head = layers
@@ -98,7 +80,7 @@ def _fine_tune(
     start = np.concatenate([part.ravel() for layer in (*top, softmax) for part in layer])
     sizes = [*(len(weights) for weights, _ in layers), len(MASKS)]
     rows = training_set(_with_features(_balanced(training)), "copy_id", cost_per_value=sizes[1])
-    *top, (weights, biases) = dense_layers(fit_dense_network(rows, sizes, iterations, start))
+    *top, (weights, biases) = dense_layers(fit_dense_network(rows, sizes, max_iterations, start))
     return [*top, (np.diff(weights), np.diff(biases))]
 
 
@@ -111,11 +93,17 @@ def _with_features(pictures: DataFrame) -> DataFrame:
 
 
 def _balanced(training: DataFrame) -> DataFrame:
-    """MLlib's network takes no weights, so rows are repeated in proportion to theirs instead."""
+    """MLlib's network takes no weights, so rows are repeated in proportion to theirs instead.
+
+    The copies of a row are dealt out in bundles first, so a very rare class burdens no single task.
+    """
     lightest = training.agg(F.min("weight")).first()[0]
     lot = F.pmod(F.xxhash64("file_id"), F.lit(1000)) / 1000
     copies = F.floor(F.col("weight") / lightest + lot)
-    repeated = training.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BUNDLE)))
+    bundles = training.withColumn("first", firsts).repartition("file_id", "first")
+    last = F.least(F.col("first") + _COPIES_PER_BUNDLE - 1, copies)
+    repeated = bundles.withColumn("copy", F.explode(F.sequence("first", last)))
     return repeated.withColumn("copy_id", F.struct("file_id", "copy"))
 
 

@@ -49,6 +49,11 @@ SCHEMAS = {
         file_id bigint, dataset string, file_path string, content_type string, label string,
         file_bytes binary""",
     "camera_frames": "frame_id bigint, camera_id bigint, captured_at timestamp, payload string",
+    "frame_marks": "frame_id bigint, faces array<struct<x: int, y: int, w: int, h: int>>",
+    "saved_models": "model_id bigint, model_name string, model_bytes binary",
+    "model_layers": """
+        layer_id bigint, model_id bigint, layer_no int, weights array<double>,
+        bias array<double>""",
 }
 
 

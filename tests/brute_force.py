@@ -7,6 +7,8 @@ from fractions import Fraction
 from itertools import groupby, product
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 from tallyloom.media.decoding import decode_rgb
 
@@ -115,6 +117,27 @@ def faces(pixels):
     return found
 
 
+def saved_network(data_dir, name):
+    """The newest saved model of a name, as a function of one RGB picture."""
+    versions = pq.read_table(f"{data_dir}/saved_models.parquet").sort_by("model_id").to_pylist()
+    content = [row["model_bytes"] for row in versions if row["model_name"] == name][-1]
+    session = pytest.importorskip("onnxruntime").InferenceSession(content)
+    entry = session.get_inputs()[0].name
+    return lambda pixels: session.run(None, {entry: (pixels[None] / 255).astype(np.float32)})[0]
+
+
+def detected_faces(detect, pixels, padding=10):
+    """The padded box and the crop of each of a detector's boxes of at least 50 x 50 pixels."""
+    found = []
+    for x, y, w, h in sorted(detect(pixels).tolist()):
+        pad = min(w, h) * padding // 100
+        left, right = np.clip([x - pad, x + w + pad], 0, pixels.shape[1]).tolist()
+        top, bottom = np.clip([y - pad, y + h + pad], 0, pixels.shape[0]).tolist()
+        if min(w, h) >= 50:
+            found.append(((left, top, right - left, bottom - top), pixels[top:bottom, left:right]))
+    return found
+
+
 def detections(payload, offset=2):
     """Label, confidence and box of each face in a frame, or ``None`` if it is unreadable."""
     pixels = decode_rgb(frame_bytes(payload))

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables they read."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -84,12 +85,19 @@ def medium_dir(data_root):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark, tmp_path_factory):
+def odd_dir(spark, tmp_path_factory, tiny_dir):
     """Hand-made tables of nulls, ties, edge values and malformed text."""
-    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.ROWS)
+    return odd_tables.write(_with_models(tmp_path_factory.mktemp("odd"), tiny_dir), odd_tables.ROWS)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    """All tables, without rows."""
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.ROWS, []))
+def empty_dir(spark, tmp_path_factory, tiny_dir):
+    """All tables but the saved models, without rows."""
+    folder = _with_models(tmp_path_factory.mktemp("empty"), tiny_dir)
+    return odd_tables.write(folder, dict.fromkeys(odd_tables.ROWS, []))
+
+
+def _with_models(folder, data_dir):
+    for table in ("saved_models", "model_layers"):
+        shutil.copyfile(f"{data_dir}/{table}.parquet", folder / f"{table}.parquet")
+    return folder

@@ -6,12 +6,15 @@ from pyspark.ml.linalg import Vectors
 
 from tallyloom.cli import main
 from tallyloom.media.images import with_embeddings
+from tallyloom.media.model_store import newest_layered
 from tallyloom.media.models import LayeredImageModel, forward, load_image_model, with_scores
 from tallyloom.ml.classifiers import dense_layers, fit_dense_network
 from tallyloom.ml.neighbors import approximate_neighbors, exact_neighbors
 from tallyloom.ml.training import training_set
 from tallyloom.plans.media import datasets, digits, masks, pets, queries, speech
 from tallyloom.plans.media.pet_comparison import CANDIDATES, compare_models
+from tallyloom.plans.media.pet_models import MODELS, score_with_saved
+from tallyloom.plans.media.transfer import transfer_to_masks
 from tallyloom.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import rows_of
@@ -97,8 +100,18 @@ def test_each_mask_class_weighs_half_of_the_training_faces(media, store):
     assert faces.groupby("actual").weight.sum().tolist() == pytest.approx([len(faces) / 2] * 2)
 
 
-def test_a_network_pretrained_on_pets_transfers_to_masks(spark, medium_dir):
-    assert accuracy(queries.mask_transfer_learning(spark, medium_dir).toPandas(), "valid") >= 0.8
+def test_fine_tuning_moves_the_saved_top_layers_and_not_the_trunk(spark, media, medium_dir, store):
+    tables = (read_table(spark, medium_dir, name) for name in ("saved_models", "model_layers"))
+    network = newest_layered(*tables, "image_trunk")
+    assert accuracy(transfer_to_masks(media, network, store).toPandas(), "valid") >= 0.8
+    frozen, tuned = (
+        load_image_model(spark, store.folder(f"{stage}_model").current())
+        for stage in ("frozen", "fine_tuned")
+    )
+    assert tuned.trunk.content.value == network.trunk.content.value
+    assert [weights.shape for weights, _ in tuned.layers] == [(128, 64), (64, 32), (32, 1)]
+    for (saved, _), (kept, _), (moved, _) in zip(network.layers, frozen.layers, tuned.layers):
+        assert np.array_equal(kept, saved) and np.abs(moved - saved).max() > 1e-3
 
 
 def test_a_model_on_an_onnx_trunk_is_published_whole(spark, small_dir, store, tmp_path):
@@ -122,17 +135,18 @@ def test_layers_on_fixed_features_survive_publishing(spark, store):
     assert loaded(tensors).tolist() == model(tensors).tolist()
 
 
-def test_the_layers_of_a_dense_network_reproduce_its_probabilities(spark):
+def test_the_layers_of_a_dense_network_reproduce_its_probabilities(spark, caplog):
     points = np.random.default_rng(0).normal(size=(20, 3))
     rows = [(n, n % 2, Vectors.dense(point)) for n, point in enumerate(points)]
     training = training_set(spark.createDataFrame(rows, ["id", "label", "features"]), "id")
-    model = fit_dense_network(training, [3, 4, 2], iterations=2)
+    model = fit_dense_network(training, [3, 4, 2], max_iterations=2)
+    assert "limit of 2 iterations" in caplog.text
     hidden, (weights, biases) = dense_layers(model)
     rebuilt = forward([hidden, (np.diff(weights), np.diff(biases))], points)[:, 0]
     assert np.allclose(rebuilt, [model.predictProbability(row[2])[1] for row in rows])
 
 
-def test_five_models_are_ranked_on_one_split(pictures, store):
+def test_five_models_are_ranked_on_one_split_and_predict_alike_once_saved(media, pictures, store):
     result = compare_models(pictures, store).toPandas()
     assert (result.groupby("file_id").split.nunique() == 1).all()
     assert (result.groupby("model").size() == pictures.labelled.count()).all()
@@ -152,6 +166,16 @@ def test_five_models_are_ranked_on_one_split(pictures, store):
         assert store.read(f"roc_{name}").where("tpr = 1 AND fpr = 1").count() == 1
         assert store.read(f"confusion_{name}").count() == 4
 
+    for name in (None, *board.model[1:]):
+        later = score_with_saved(media.where("file_id % 9 = 0"), store.folder(MODELS), store, name)
+        both = later.toPandas().merge(result, on=["model", "file_id", "split", "actual"])
+        assert set(both.model) == {name or board.model[0]} and len(both) > 100
+        assert np.allclose(both.p_dog_x, both.p_dog_y, atol=1e-9)
+    with pytest.raises(LookupError, match="no saved model"):
+        score_with_saved(media, store.folder(MODELS), store, "oracle")
+    with pytest.raises(FileNotFoundError):
+        score_with_saved(media, store.folder("elsewhere"), store)
+
 
 def test_the_logistic_fit_reaches_the_exact_minimum(pictures, standardized, store):
     known, uploads, known_features, upload_features = standardized
@@ -194,6 +218,10 @@ def test_neighbours_are_exact_across_many_tiles_and_a_crowd_of_copies(spark):
     assert found == dict(enumerate(distances.argsort(axis=1, kind="stable")[:, :4].tolist()))
     starved = approximate_neighbors(known, asking, 40, recall=0.05)
     assert [len(set(row.neighbor_ids)) for row in starved.collect()] == [40] * 25
+    many_centres = approximate_neighbors(
+        known, asking, 4, 1.0, fitting_rounds=1, values_per_tile=40
+    )
+    assert dict(rows_of(many_centres.drop("mean_label"))) == found
 
 
 @pytest.mark.parametrize(
@@ -223,3 +251,4 @@ def test_one_class_alone_gives_no_logistic_scores_and_a_tied_comparison(
     ranks = dict(rows_of(compare_models(only_dogs, store).select("model_rank", "model")))
     assert ranks == dict(enumerate(sorted(CANDIDATES), 1))
     assert queries.pet_model_comparison(spark, empty_dir).isEmpty()
+    assert queries.pet_saved_model_scoring(spark, empty_dir).isEmpty()

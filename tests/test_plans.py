@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyloom.operators import partitioning
 from tallyloom.plans.catalog import queries as catalog
 from tallyloom.plans.company import queries as company
 from tallyloom.plans.films import queries as films
 from tallyloom.plans.games import queries as games
+from tallyloom.plans.media import queries as media
 from tallyloom.plans.population import queries as population
 from tallyloom.plans.shop import queries as shop
 
@@ -71,3 +73,24 @@ def test_a_document_is_parsed_once_however_often_it_is_used(plans_of):
     parsing, report = plans_of(company.company_child_counts)
     assert parsing.count("from_json(") == parsing.count("FileScan") == 1
     assert "from_json(" not in report
+
+
+def test_the_warehouse_writes_the_ratings_three_times_and_joins_them_once(plans_of):
+    *writes, _ = plans_of(films.ratings_warehouse_build)
+    assert sum("rated_at" in plan for plan in writes) == 3
+    assert sum(plan.count("Join") for plan in writes) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [media.mask_image_scoring, media.face_crops, media.trained_face_detection]
+)
+def test_stored_pictures_are_decoded_where_they_are_read(plans_of, monkeypatch, query):
+    monkeypatch.setattr(partitioning, "_SCAN_BYTES_PER_CORE", 0)
+    above, _, below = plans_of(query)[0].partition("MapInArrow")
+    assert "payload" in below and "Exchange" not in below
+    assert not re.search("payload|image#", above)
+
+
+def test_the_neighbour_search_deals_out_tile_names_and_copies_no_vector(plans_of):
+    *writes, search = plans_of(media.pet_nearest_neighbors)
+    assert "vector" not in search and not any("Generate" in plan for plan in writes)

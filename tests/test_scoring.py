@@ -5,16 +5,14 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.media.decoding import decode_rgb
-from tallyloom.media.faces import BOX_TYPE, FaceFinder
+from tallyloom.media.faces import FaceFinder
+from tallyloom.media.model_store import newest_network
 from tallyloom.media.models import load_image_model, with_scores
-from tallyloom.media.window_detector import overlaps
 from tallyloom.plans.media import frames, queries, uploads
 from tallyloom.plans.media.baselines import PET_BY_COLOR, WARM_FACES
-from tallyloom.plans.media.detector_training import NothingToLearnError, train_window_detector
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, fetch, rows_of
 from tests.media_samples import averaging_network, png, scene
@@ -125,26 +123,29 @@ def test_faces_in_stored_frames_are_cropped(spark, data_dir):
     assert_same_rows(rows_of(queries.face_crops(spark, data_dir)), expected)
 
 
-def test_a_trained_detector_finds_faces_of_several_sizes_in_unseen_pictures(spark):
-    lots = np.random.default_rng(0)
-
-    def picture(number):
-        side = int(lots.integers(52, 90))
-        box = (int(lots.integers(160 - side)), int(lots.integers(96 - side)), side, side)
-        boxes = [box] if number % 4 else []
-        return number, png(scene(*[(*box, number % 3 == 0) for box in boxes])), boxes
-
-    rows = [picture(number) for number in range(160)]
-    annotated = spark.createDataFrame(rows, f"frame_id int, image binary, boxes array<{BOX_TYPE}>")
-    detector = train_window_detector(annotated.where("frame_id >= 40"))
-    unseen = annotated.where("frame_id < 40").drop("boxes")
-    found = rows_of(frames.locate_faces(unseen, FaceFinder(detector, padding_pct=0)))
-    right = {
-        n
-        for n, _, *box in found
-        if any(overlaps(np.array([box]), true) > 0.5 for true in rows[n][2])
-    }
-    assert len(right) >= 27 and len(found) - len(right) <= 3
-    assert detector(scene(height=20, width=20)) == []
-    with pytest.raises(NothingToLearnError):
-        train_window_detector(annotated.where(F.size("boxes") == 0))
+def test_the_saved_detector_finds_the_faces_that_people_marked(spark, small_dir):
+    audit = queries.face_detector_audit(spark, small_dir).toPandas()
+    assert audit.frame_id.is_unique and audit.marked_count.sum() > 50
+    assert audit.recalled_count.sum() >= 0.7 * audit.marked_count.sum()
+    assert audit.confirmed_count.sum() >= 0.7 * audit.detected_count.sum()
+
+
+def test_the_boxes_are_those_of_the_newest_saved_detector(spark, data_dir):
+    detect, expected = brute_force.saved_network(data_dir, "face_detector"), []
+    for frame_id, text in distinct_frames(data_dir):
+        pixels = decode_rgb(brute_force.frame_bytes(text))
+        found = [] if pixels is None else brute_force.detected_faces(detect, pixels, padding=0)
+        expected += [(frame_id, number, *box) for number, (box, _) in enumerate(found, 1)]
+    assert_same_rows(rows_of(queries.trained_face_detection(spark, data_dir)), expected)
+
+
+def test_marks_match_by_overlap_and_a_missing_detector_is_an_error(spark, tiny_dir):
+    pictures = spark.createDataFrame(
+        [(1, png(scene())), (2, None)] * 2, "frame_id int, image binary"
+    )
+    boxes = [(0, 0, 10, 20), (0, 0, 10, 20), (50, 50, 10, 21), (None, 0, 5, 5), None]
+    marks = spark.createDataFrame([(1, boxes), (2, boxes)], SCHEMAS["frame_marks"])
+    finder = FaceFinder(lambda _: [(0, 0, 10, 10), (50, 50, 10, 10), (-30, 0, 10, 10)], 1, 0)
+    assert rows_of(frames.match_marks(pictures, marks, finder)) == [(1, 2, 1, 2, 1)]
+    with pytest.raises(LookupError, match="no saved model"):
+        newest_network(read_table(spark, tiny_dir, "saved_models"), "hand_detector")
