@@ -6,22 +6,25 @@ import inspect
 from collections.abc import Callable
 from datetime import date
 from importlib import import_module
-from pkgutil import iter_modules
+from pkgutil import iter_modules, resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import plans
-from tallyloom.media.models import load_onnx
+from tallyloom.media.faces import FaceFinder, network_detector, warm_regions
+from tallyloom.media.model_store import newest_layered
+from tallyloom.media.models import LayeredImageModel, load_onnx
 from tallyloom.ml.boosting import Boosting
+from tallyloom.ml.classifiers import MAX_ITERATIONS
 from tallyloom.operators.constraints import find_violations
 from tallyloom.plans.catalog import ingest
 from tallyloom.plans.company import documents
-from tallyloom.plans.films import warehouse
+from tallyloom.plans.films import migration, warehouse
 from tallyloom.plans.games import forecast, listings
 from tallyloom.plans.media import datasets, digits, masks, pet_comparison, speech, uploads
-from tallyloom.plans.media.baselines import WARM_FACES
+from tallyloom.plans.media.pet_models import score_with_saved
 from tallyloom.plans.media.pets import PetPictures
-from tallyloom.plans.media.transfer import PretrainedNetwork, transfer_to_masks
+from tallyloom.plans.media.transfer import transfer_to_masks
 from tallyloom.plans.population import edits, filters, yearbooks
 from tallyloom.plans.shop import analytics, rules, transfers
 from tallyloom.sources.delimited import read_numbered_lines
@@ -31,7 +34,7 @@ from tallyloom.sources.spark_catalog import CatalogStore
 from tallyloom.sources.stores import FolderStore, Source, Store
 from tallyloom.sources.tables import ParquetSource, read_declared
 from tallyloom.sources.versions import VersionedFolder
-from tallyloom.streaming import frames, records, sales
+from tallyloom.streaming import cameras, frames, records, sales
 from tallyloom.streaming.sinks import StreamTarget
 from tallyloom.streaming.sources import read_stream
 
@@ -91,6 +94,11 @@ def film_warehouse(spark: SparkSession, movies_csv: str, ratings_csv: str, targe
     warehouse.build_warehouse(*exports, FolderStore(spark, target_dir))
 
 
+def add_rating_dates(spark: SparkSession, warehouse_dir: str, namespace: str, table: str) -> None:
+    """Add the day, month and year of each rating to a filled catalog table."""
+    migration.add_rating_dates(CatalogStore(spark, namespace, warehouse_dir), table).show()
+
+
 def repair_yearbooks(spark: SparkSession, yearbook_dir: str, target_dir: str) -> None:
     """Rewrite yearbook files as regular CSV."""
     yearbooks.repair_files(read_numbered_lines(spark, yearbook_dir), FolderStore(spark, target_dir))
@@ -164,61 +172,107 @@ def import_pictures(
     datasets.import_pictures(pictures_dir, dataset, classes.split(","), _target(spark, target))
 
 
-def train_digits(spark: SparkSession, source: str, target_dir: str) -> None:
+def train_digits(
+    spark: SparkSession, source: str, target_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> None:
     """Train the digit network, and store its predictions and their evaluation."""
-    digits.classify_digits(_media(spark, source), FolderStore(spark, target_dir))
+    target = FolderStore(spark, target_dir)
+    digits.classify_digits(_media(spark, source), target, max_iterations=max_iterations)
 
 
-def train_speech(spark: SparkSession, source: str, target_dir: str) -> None:
+def train_speech(
+    spark: SparkSession, source: str, target_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> None:
     """Train and save the speech sentiment model, and store its predictions and their evaluation."""
-    speech.classify_sentiment(_media(spark, source), FolderStore(spark, target_dir))
+    speech.classify_sentiment(_media(spark, source), FolderStore(spark, target_dir), max_iterations)
 
 
-def train_masks(spark: SparkSession, source: str, target_dir: str, trunk_onnx: str = "") -> None:
-    """Train the mask model, on a pretrained trunk if given, and publish it as mask_model."""
+def train_masks(
+    spark: SparkSession,
+    source: str,
+    target_dir: str,
+    trunk_onnx: str = "",
+    pretrained: str = "",
+    max_iterations: int = MAX_ITERATIONS,
+) -> None:
+    """Train and publish mask_model: anew, on an ONNX trunk, or on a network saved in the source."""
     media, target = _media(spark, source), FolderStore(spark, target_dir)
-    if trunk_onnx:
-        transfer_to_masks(media, PretrainedNetwork(load_onnx(spark, trunk_onnx)), target)
+    if pretrained:
+        store = (read_declared(_source(spark, source), n) for n in ("saved_models", "model_layers"))
+        transfer_to_masks(media, newest_layered(*store, pretrained), target, max_iterations)
+    elif trunk_onnx:
+        network = LayeredImageModel(load_onnx(spark, trunk_onnx), layers=())
+        transfer_to_masks(media, network, target, max_iterations)
     else:
-        masks.train_mask_model(media, target)
+        masks.train_mask_model(media, target, max_iterations)
 
 
 def compare_pet_models(spark: SparkSession, source: str, target_dir: str) -> None:
-    """Train five cat-or-dog classifiers, store their leaderboard and score the uploads."""
+    """Train and save five cat-or-dog classifiers, store their leaderboard and score the uploads."""
     pictures = PetPictures.extract(_media(spark, source))
     pet_comparison.compare_models(pictures, FolderStore(spark, target_dir))
 
 
+def score_pets(
+    spark: SparkSession, source: str, models_dir: str, target_dir: str, model: str = ""
+) -> None:
+    """Score pets and uploads with the best model that a comparison saved, or with a named one."""
+    saved, target = VersionedFolder(spark, models_dir), FolderStore(spark, target_dir)
+    score_with_saved(_media(spark, source), saved, target, model or None)
+
+
 def score_uploads(spark: SparkSession, source: str, model_dir: str, target_dir: str) -> None:
     """Score uploaded pictures with the model.onnx or model.json of a folder."""
     uploads.score_uploads(_media(spark, source), model_dir, FolderStore(spark, target_dir))
 
 
 def watch_cameras(
-    spark: SparkSession, frames_dir: str, models_dir: str, target_dir: str, interval: str = ""
+    spark: SparkSession,
+    frames_dir: str,
+    models_dir: str,
+    target_dir: str,
+    detector_onnx: str = "",
+    decoder: str = "tallyloom.media.decoding:decode_rgb",
+    interval: str = "",
+    horizon: str = "",
+    state_partitions: int = 0,
 ) -> None:
-    """Score arriving frames with the newest published model; without an interval, until drained."""
+    """Route, score, archive and count arriving frames; without an interval, until drained."""
     stream = read_stream(spark, frames_dir, "camera_frames")
+    detector = network_detector(load_onnx(spark, detector_onnx)) if detector_onnx else warm_regions
+    finder = FaceFinder(detector, decode=resolve_name(decoder))
     models = frames.PublishedModels(VersionedFolder(spark, models_dir))
-    target = StreamTarget(spark, target_dir, interval or None)
-    frames.start_scoring(stream, WARM_FACES, models, target).awaitTermination()
+    target = StreamTarget(spark, target_dir, interval or None, state_partitions or None)
+    cameras.start_camera_job(stream, finder, models, target, horizon or None).awaitTermination()
 
 
-def watch_orders(spark: SparkSession, orders_dir: str, target_dir: str, interval: str = "") -> None:
+def watch_orders(
+    spark: SparkSession,
+    orders_dir: str,
+    target_dir: str,
+    interval: str = "",
+    state_partitions: int = 0,
+) -> None:
     """Keep the daily sales current as orders arrive; without an interval, until drained."""
     orders = read_stream(spark, orders_dir, rules.ORDERS)
-    target = StreamTarget(spark, target_dir, interval or None)
+    target = StreamTarget(spark, target_dir, interval or None, state_partitions or None)
     sales.start_daily_sales(orders, target).awaitTermination()
 
 
 def watch_edits(
-    spark: SparkSession, requests_dir: str, source: str, target_dir: str, interval: str = ""
+    spark: SparkSession,
+    requests_dir: str,
+    source: str,
+    target_dir: str,
+    interval: str = "",
+    horizon: str = "",
+    state_partitions: int = 0,
 ) -> None:
     """Keep a copy of the source's population records current as change requests arrive."""
     requests = read_stream(spark, requests_dir, "population_edits")
     initial = _source(spark, source).read(yearbooks.RECORDS)
-    target = StreamTarget(spark, target_dir, interval or None)
-    records.start_record_edits(requests, initial, target).awaitTermination()
+    target = StreamTarget(spark, target_dir, interval or None, state_partitions or None)
+    records.start_record_edits(requests, initial, target, horizon or None).awaitTermination()
 
 
 COMMANDS = (
@@ -230,6 +284,7 @@ COMMANDS = (
     export_shop,
     fetch_catalog,
     film_warehouse,
+    add_rating_dates,
     repair_yearbooks,
     load_population,
     edit_population,
@@ -242,6 +297,7 @@ COMMANDS = (
     train_speech,
     train_masks,
     compare_pet_models,
+    score_pets,
     score_uploads,
     watch_cameras,
     watch_orders,

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
+from functools import partial
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.text import to_data_url
+from tallyloom.media.decoding import ImageDecoder, decode_rgb
 from tallyloom.media.faces import FaceFinder, with_face_boxes
-from tallyloom.streaming.frames import inspect_frames
+from tallyloom.plans.media.datasets import MASKS
+from tallyloom.streaming.frames import ModelSource, inspect_frames, route_frames, start_scoring
 from tallyloom.streaming.sinks import BatchLog, KeyedTable, StreamTarget
 from tallyloom.streaming.sources import first_deliveries
+from tallyloom.workspace import materialize
 
 MIN_FRAME_GAP = timedelta(milliseconds=40)
+# The bytes that the files of each picture format start with.
+SIGNATURES = {"png": b"\x89PNG", "jpeg": b"\xff\xd8\xff"}
+
+_SNAPSHOT = ("frame_id", "captured_at", "image")
 
 
 def kept_frames(target: StreamTarget) -> BatchLog:
@@ -38,73 +45,118 @@ def snapshots(target: StreamTarget) -> KeyedTable:
 
 def snapshots_for_display(target: StreamTarget) -> DataFrame:
     """The current snapshots, with each image as a data URL that a web page can show."""
-    current = snapshots(target).read()
-    return current.withColumn("image", to_data_url(F.col("image"), "image/png"))
+    image = F.col("image")
+    as_jpeg = F.when(image.startswith(F.lit(SIGNATURES["jpeg"])), to_data_url(image, "image/jpeg"))
+    shown = as_jpeg.otherwise(to_data_url(image, "image/png"))
+    return snapshots(target).read().withColumn("image", shown)
+
+
+def start_camera_job(
+    frames: DataFrame,
+    finder: FaceFinder,
+    models: ModelSource,
+    target: StreamTarget,
+    horizon: str | None = None,
+    formats: Mapping[str, bytes] = SIGNATURES,
+) -> StreamingQuery:
+    """Decode and score each frame once, and keep all camera outputs current from that.
+
+    Beside results and archive, it writes good frames and error events, each camera's snapshot, and
+    its counts: of frames, of readable frames in each of the ``formats``, and of faces. The finder's
+    decoder decides what is readable for all of them.
+    """
+    counts, shots, readable = frame_counts(target), snapshots(target), F.col("reason").isNull()
+    unmasked = F.filter("detections", lambda face: face["label"] == MASKS[1])
+    tallies = {
+        "processed": readable,
+        **{name: readable & F.startswith("image", F.lit(mark)) for name, mark in formats.items()},
+        "error": ~readable,
+        "face": F.col("face_count"),
+        "unmasked": F.size(unmasked),
+    }
+
+    def route(scored: DataFrame, batch_id: int) -> None:
+        sent = scored.select("frame_id", "camera_id", "captured_at", "image", "reason")
+        route_frames(sent, target, batch_id)
+
+    def count(scored: DataFrame, batch_id: int) -> None:
+        amounts = [amount.cast("bigint").alias(f"{name}_count") for name, amount in tallies.items()]
+        rows = counts.with_stored(scored.select("camera_id", *amounts), batch_id)
+        sums = [F.sum(name).alias(name) for name in rows.columns[1:]]
+        counts.upsert(rows.groupBy("camera_id").agg(*sums), batch_id)
 
+    def keep_newest(scored: DataFrame, batch_id: int) -> None:
+        rows = scored.where(readable).select("camera_id", *_SNAPSHOT, "face_count")
+        shots.upsert(_newest(shots.with_stored(rows, batch_id)), batch_id)
 
-def throttle(frames: DataFrame, min_gap: timedelta = MIN_FRAME_GAP) -> DataFrame:
+    return start_scoring(frames, finder, models, target, horizon, (route, count, keep_newest))
+
+
+def start_throttle(
+    frames: DataFrame, target: StreamTarget, min_gap: timedelta = MIN_FRAME_GAP
+) -> StreamingQuery:
     """Keep a frame only if it was captured at least ``min_gap`` after its camera's last kept one.
 
     Frames are taken in ``frame_id`` order. A late frame or a second delivery is never far enough
     ahead, so one timestamp per camera is all the state there is. The rule is sequential within a
-    camera, so frames without a chance are dropped before the shuffle. Of the others a task sees
-    only two integers each, and only those of one micro-batch.
+    camera: frames without a chance are dropped before the shuffle, Spark sorts the ids and times of
+    the others, and a task walks through them one chunk at a time.
     """
     gap = min_gap // timedelta(microseconds=1)
     if gap <= 0:
         raise ValueError("the gap between frames must be positive")
-
-    def keep_spaced(
-        camera: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(chunks).sort_values("frame_id")
-        times = arrived["micros"].to_numpy()
-        # A kept frame is later than all before it, so the running maximum finds the next one.
-        latest = np.maximum.accumulate(times)
-        successors = latest.searchsorted(times + gap)
-        mark = state.get[0] if state.exists else None
-        place, places = 0 if mark is None else latest.searchsorted(mark + gap), []
-        while place < len(times):
-            places.append(place)
-            place = successors[place]
-        if places:
-            kept_times = times[places]
-            state.update((int(kept_times[-1]),))
-            gaps = np.diff(kept_times, prepend=kept_times[0] if mark is None else mark)
-            yield arrived.iloc[places].assign(gap_us=gaps)
+    marks = target.table("last_kept", "camera_id")
+
+    def throttle(batch: DataFrame, batch_id: int) -> None:
+        # A camera's stored mark has no frame id, so it sorts before the frames.
+        by_camera = marks.with_stored(batch, batch_id).repartition("camera_id")
+        walked = by_camera.sortWithinPartitions("camera_id", "frame_id").mapInArrow(
+            partial(keep_spaced, gap=gap),
+            "camera_id bigint, frame_id bigint, micros bigint, gap_us bigint",
+        )
+        kept = materialize(walked)
+        marks.upsert(kept.groupBy("camera_id").agg(F.max("micros").alias("micros")), batch_id)
+        at = F.timestamp_micros("micros").alias("captured_at")
+        kept_frames(target).write(kept.select("frame_id", "camera_id", at, "gap_us"), batch_id)
 
     timed = frames.select("camera_id", "frame_id", F.unix_micros("captured_at").alias("micros"))
     candidates = timed.dropna(subset="micros").mapInPandas(_drop_overtaken, timed.schema)
-    kept = candidates.groupBy("camera_id").applyInPandasWithState(
-        keep_spaced,
-        "camera_id bigint, frame_id bigint, micros bigint, gap_us bigint",
-        "last_kept bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return kept.select(
-        "frame_id",
-        "camera_id",
-        F.timestamp_micros("micros").alias("captured_at"),
-        F.nullifzero("gap_us").alias("gap_us"),
-    )
+    return target.start(candidates, throttle)
 
 
-def start_throttle(
-    frames: DataFrame, target: StreamTarget, min_gap: timedelta = MIN_FRAME_GAP
-) -> StreamingQuery:
-    """Record which frames pass the rate limit, each with its gap to the one before."""
-    return target.start(throttle(frames, min_gap), kept_frames(target).write)
+def keep_spaced(chunks: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
+    """Throttle sorted chunks of camera, frame id and time. Only one mark passes between them."""
+    current, mark = None, None
+    for chunk in chunks:
+        places, gaps = [], []
+        for place, (camera, frame_id, micros) in enumerate(zip(*chunk.to_pydict().values())):
+            if camera != current:
+                current, mark = camera, None
+            if mark is None or micros - mark >= gap:
+                if frame_id is not None:
+                    places.append(place)
+                    gaps.append(None if mark is None else micros - mark)
+                mark = micros
+        kept = chunk.take(pa.array(places, pa.int64()))
+        yield kept.append_column("gap_us", pa.array(gaps, pa.int64()))
 
 
 def start_frame_counts(
-    frames: DataFrame, target: StreamTarget, horizon: str | None = None
+    frames: DataFrame,
+    target: StreamTarget,
+    horizon: str | None = None,
+    decode: ImageDecoder = decode_rgb,
 ) -> StreamingQuery:
-    """Count each camera's readable and unreadable frames."""
-    readable = F.col("reason").isNull()
-    cameras = inspect_frames(first_deliveries(frames, "frame_id", horizon)).groupBy("camera_id")
+    """Count each camera's readable and unreadable frames. No image is shuffled."""
+
+    def judge(deliveries: DataFrame) -> DataFrame:
+        judged = inspect_frames(deliveries, decode).withColumn("readable", F.col("reason").isNull())
+        return judged.drop("captured_at", "image", "width", "height", "reason")
+
+    cameras = first_deliveries(frames, "frame_id", horizon, judge).groupBy("camera_id")
     counts = cameras.agg(
-        F.count_if(readable).alias("processed_count"), F.count_if(~readable).alias("error_count")
+        F.count_if("readable").alias("processed_count"),
+        F.count_if(~F.col("readable")).alias("error_count"),
     )
     return target.start(counts, frame_counts(target).upsert, "update")
 
@@ -112,19 +164,23 @@ def start_frame_counts(
 def start_snapshots(frames: DataFrame, finder: FaceFinder, target: StreamTarget) -> StreamingQuery:
     """Keep each camera's newest readable frame, with its image and its number of faces.
 
-    Taking a maximum is unaffected by repeats and arrival order, and each task reduces its frames
-    to one per camera before the shuffle. Faces are counted only in the frames that win.
+    Faces are counted only in the frames that win.
     """
-    readable = inspect_frames(frames).where(F.col("reason").isNull())
-    newest = F.max(F.struct("captured_at", "frame_id", "image")).alias("newest")
+    readable = inspect_frames(frames, finder.decode).where(F.col("reason").isNull())
+    shots = snapshots(target)
 
     def store(winners: DataFrame, batch_id: int) -> None:
-        shots = winners.select("camera_id", "newest.frame_id", "newest.captured_at", "newest.image")
-        searched = with_face_boxes(shots, finder, keep_image=True)
+        searched = with_face_boxes(winners, finder, keep_image=True)
         counted = searched.withColumn("face_count", F.array_size("faces")).drop("faces")
-        snapshots(target).upsert(counted, batch_id)
+        shots.upsert(counted, batch_id)
+
+    return target.start(_newest(readable.select("camera_id", *_SNAPSHOT)), store, "update")
+
 
-    return target.start(readable.groupBy("camera_id").agg(newest), store, "update")
+def _newest(frames: DataFrame) -> DataFrame:
+    """A maximum ignores repeats and arrival order, and each task sends one frame per camera."""
+    newest = F.max_by(F.struct(*frames.columns[1:]), F.struct("captured_at", "frame_id"))
+    return frames.groupBy("camera_id").agg(newest.alias("newest")).select("camera_id", "newest.*")
 
 
 def _drop_overtaken(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

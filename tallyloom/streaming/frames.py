@@ -1,33 +1,34 @@
 """Work on every frame of a camera stream: routing, scoring and archiving.
 
-Frames are shuffled once, by ``frame_id``, to drop repeated deliveries. That also spreads the
-frames of a busy camera evenly over the tasks that decode them.
+These jobs store each image once, so its bytes are shuffled once, by ``frame_id``, to drop repeated
+deliveries. That also spreads the frames of a busy camera evenly over the tasks that score them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.dates import utc_date
 from tallyloom.functions.text import data_url_text
 from tallyloom.media.batches import map_decoded
-from tallyloom.media.decoding import png_size
+from tallyloom.media.decoding import ImageDecoder, decode_rgb, png_size
 from tallyloom.media.faces import FaceFinder
 from tallyloom.media.models import ImageModel, load_image_model
 from tallyloom.plans.media.frames import with_detections, with_images
 from tallyloom.sources.versions import VersionedFolder
-from tallyloom.streaming.sinks import StreamTarget
+from tallyloom.streaming.sinks import DatedLog, StreamTarget
 from tallyloom.streaming.sources import first_deliveries
+from tallyloom.workspace import run_each
 
 GOOD_FRAMES = "good_frames"
 ERROR_EVENTS = "error_events"
 RESULTS = "results"
-ARCHIVE = "archive"
 
 # Asked before every batch for the model to use, if any, and its version, if it has one.
 ModelSource = Callable[[], tuple[ImageModel | None, int | None]]
@@ -54,33 +55,47 @@ class PublishedModels:
         return self._model, self._version
 
 
-def inspect_frames(frames: DataFrame) -> DataFrame:
-    """Add ``image``, its ``width`` and ``height``, and for an unreadable one the ``reason``."""
-    is_empty = F.coalesce(data_url_text(F.col("payload")), F.lit("")) == ""
-    pictures = with_images(frames.withColumn("is_empty", is_empty))
+def archive(target: StreamTarget) -> DatedLog:
+    """The scored frames with their images, by the day on which they were processed."""
+    return DatedLog(target.spark, f"{target.root}/archive", "processing_date")
+
+
+def inspect_frames(frames: DataFrame, decode: ImageDecoder = decode_rgb) -> DataFrame:
+    """Add ``image``, its ``width`` and ``height``, and a ``reason`` if ``decode`` fails on it."""
+
+    def decoded_size(image: bytes | None) -> tuple[int, int] | None:
+        pixels = decode(image)
+        return None if pixels is None else pixels.shape[1::-1]
+
+    # The built-in reader can check a file without rebuilding its pixels.
+    measure = png_size if decode is decode_rgb else decoded_size
     size = "width int, height int"
-    sized = map_decoded(pictures, "image", png_size, tuple, size, keep_inputs=True)
-    reason = (
-        F.when(F.col("is_empty"), "empty")
-        .when(F.col("image").isNull(), "bad_base64")
-        .when(F.col("width").isNull(), "bad_image")
-    )
-    return sized.withColumn("reason", reason).drop("is_empty")
+    sized = map_decoded(_unpacked(frames), "image", measure, tuple, size, keep_inputs=True)
+    return _with_reason(sized, F.col("width").isNull())
 
 
 def start_routing(
-    frames: DataFrame, target: StreamTarget, horizon: str | None = None
+    frames: DataFrame,
+    target: StreamTarget,
+    horizon: str | None = None,
+    decode: ImageDecoder = decode_rgb,
 ) -> StreamingQuery:
     """Write readable frames to ``good_frames``, and an event for each other to ``error_events``."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        readable = F.col("reason").isNull()
         with _computed_once(batch) as inspected:
-            target.log(GOOD_FRAMES).write(inspected.where(readable).drop("reason"), batch_id)
-            errors = inspected.where(~readable).drop("image", "width", "height")
-            target.log(ERROR_EVENTS).write(errors, batch_id)
+            route_frames(inspected, target, batch_id)
+
+    inspect = partial(inspect_frames, decode=decode)
+    return target.start(first_deliveries(frames, "frame_id", horizon, inspect), route)
 
-    return target.start(inspect_frames(first_deliveries(frames, "frame_id", horizon)), route)
+
+def route_frames(frames: DataFrame, target: StreamTarget, batch_id: int) -> None:
+    """Write one batch's frames without a ``reason`` and those with one apart."""
+    readable = F.col("reason").isNull()
+    target.log(GOOD_FRAMES).write(frames.where(readable).drop("reason"), batch_id)
+    errors = frames.where(~readable).drop("image", "width", "height")
+    target.log(ERROR_EVENTS).write(errors, batch_id)
 
 
 def start_scoring(
@@ -89,27 +104,47 @@ def start_scoring(
     models: ModelSource,
     target: StreamTarget,
     horizon: str | None = None,
+    further_outputs: Sequence[Callable[[DataFrame, int], None]] = (),
 ) -> StreamingQuery:
     """Find and classify the faces of every frame.
 
-    ``results`` gets one event per frame, with the status ``error`` for an unreadable one.
-    ``archive`` gets every readable frame's image and detections, in folders by processing date.
-    While there is no model, frames pass with no detections.
+    ``results`` gets one event per frame, with the status ``error`` and a ``reason`` for one that
+    the finder cannot decode. The archive gets every readable frame's image and detections. While
+    there is no model, frames pass with no detections. ``further_outputs`` get each scored batch.
     """
 
+    def write_results(scored: DataFrame, batch_id: int) -> None:
+        target.log(RESULTS).write(scored.drop("image"), batch_id)
+
+    def write_archive(scored: DataFrame, batch_id: int) -> None:
+        readable = scored.where(F.col("status") == "ok").drop("status", "reason")
+        dated = readable.withColumn("processing_date", utc_date(F.col("processed_at")))
+        archive(target).write(dated, batch_id)
+
     def score(batch: DataFrame, batch_id: int) -> None:
         model, version = models()
         pictures = batch.withColumn("model_version", F.lit(version).cast("int"))
-        with _computed_once(with_detections(pictures, finder, model, keep_image=True)) as scored:
-            target.log(RESULTS).write(scored.drop("image"), batch_id)
-            readable = scored.where(F.col("status") == "ok").drop("status")
-            dated = readable.withColumn("processing_date", utc_date(F.col("processed_at")))
-            target.log(ARCHIVE).write(dated, batch_id, folders_by=["processing_date"])
+        detected = with_detections(pictures, finder, model, keep_image=True)
+        with _computed_once(_with_reason(detected, F.col("status") == "error")) as scored:
+            write_results(scored, batch_id)
+            outputs = (write_archive, *further_outputs)
+            run_each(target.spark, lambda output: output(scored, batch_id), outputs)
 
-    pictures = with_images(first_deliveries(frames, "frame_id", horizon))
+    pictures = first_deliveries(frames, "frame_id", horizon, _unpacked)
     return target.start(pictures.withColumn("processed_at", F.current_timestamp()), score)
 
 
+def _unpacked(frames: DataFrame) -> DataFrame:
+    is_empty = F.coalesce(data_url_text(F.col("payload")), F.lit("")) == ""
+    return with_images(frames.withColumn("is_empty", is_empty))
+
+
+def _with_reason(frames: DataFrame, unreadable: Column) -> DataFrame:
+    reason = F.when(F.col("is_empty"), "empty").when(F.col("image").isNull(), "bad_base64")
+    explained = frames.withColumn("reason", F.when(unreadable, reason.otherwise("bad_image")))
+    return explained.drop("is_empty")
+
+
 @contextmanager
 def _computed_once(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch for several writes. Its lineage stays, so a lost block is computed again."""

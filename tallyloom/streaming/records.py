@@ -10,28 +10,32 @@ from tallyloom.operators.changes import last_key
 from tallyloom.plans.population import edits
 from tallyloom.plans.population.yearbooks import FIELDS, RECORDS
 from tallyloom.sources.versions import VersionedFolder
+from tallyloom.streaming.ranges import IDS_PER_RANGE, RangedTable
 from tallyloom.streaming.sinks import StreamTarget
 from tallyloom.streaming.sources import first_deliveries
-from tallyloom.workspace import materialize, run_steps
+from tallyloom.workspace import run_steps
 
 
 def current_records(target: StreamTarget) -> DataFrame:
     """The job's output: the live records, each with the ``last_edit_id`` accepted for it."""
-    return _live(target.table(RECORDS, "id").read())
+    return _table(target).read()
 
 
 def start_record_edits(
-    requests: DataFrame, records: DataFrame, target: StreamTarget, horizon: str | None = None
+    requests: DataFrame,
+    records: DataFrame,
+    target: StreamTarget,
+    horizon: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
     """Merge each batch of requests into the table, which starts out as ``records``.
 
-    A batch rewrites only the records it aims at. It is judged against the table as it stood before
-    that batch, and against the largest id used until then, so a replay assigns the same ids.
-    Refused requests go to the output ``refused_edits``.
+    A batch reads and rewrites only the id ranges it aims at. It is judged against the table as it
+    stood before that batch, and against the largest id used until then, so a replay assigns the
+    same ids. Refused requests go to the output ``refused_edits``.
     """
-    table, refusals = target.table(RECORDS, "id"), target.log(edits.REFUSED_EDITS)
-    never_edited = {"last_edit_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
-    table.start_with(records.withColumns(never_edited))
+    table, refusals = _table(target), target.log(edits.REFUSED_EDITS)
+    table.start_with(records.withColumn("last_edit_id", F.lit(None).cast("bigint")), ids_per_range)
     # Version n holds the largest id after batch n, which saves searching the table for it.
     last_ids = VersionedFolder(target.spark, f"{target.root}/last_ids")
 
@@ -42,12 +46,13 @@ def start_record_edits(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch, last_id = edits.validate_requests(batch), last_id_before(batch_id)
-        aimed_at = batch.select(F.col("record_id").alias("id")).distinct()
-        touched = materialize(_live(table.read(before=batch_id, keys=aimed_at)))
+        aim = F.when(F.col("edit_kind") == "create", last_id + 1).otherwise(F.col("record_id"))
+        ranges = table.ranges_of(batch.where(F.col("is_valid") & (aim <= last_id + 1)), aim)
+        touched = table.read(before=batch_id, ranges=ranges)
         judged = edits.judge_requests(batch, touched, last_id)
         steps = {
             "refusals": lambda: refusals.write(edits.refused_requests(judged), batch_id),
-            "records": lambda: table.upsert(_changed_records(touched, judged), batch_id),
+            "records": lambda: table.rewrite(ranges, _edited(touched, judged), batch_id),
             "created": judged.where(F.col("outcome") == "created").count,
         }
         last_ids.note(str(last_id + run_steps(target.spark, steps)["created"]), batch_id)
@@ -55,19 +60,13 @@ def start_record_edits(
     return target.start(first_deliveries(requests, "edit_id", horizon), merge)
 
 
-def _changed_records(touched: DataFrame, judged: DataFrame) -> DataFrame:
-    """The touched and the new records after a batch, with a mark in place of each deleted one."""
+def _table(target: StreamTarget) -> RangedTable:
+    return RangedTable(VersionedFolder(target.spark, f"{target.root}/{RECORDS}"), "id")
+
+
+def _edited(records: DataFrame, judged: DataFrame) -> DataFrame:
     stamp = {
         "last_edit_id": F.col("edit_id"),
         "named_fields": F.array_append("named_fields", "last_edit_id"),
     }
-    kept = edits.merge_requests(touched, judged.withColumns(stamp), (*FIELDS, "last_edit_id"))
-    removed = judged.where(F.col("outcome") == "deleted").select(
-        F.col("affected_id").alias("id"), F.lit(True).alias("is_deleted")
-    )
-    live = kept.withColumn("is_deleted", F.lit(False))
-    return live.unionByName(removed, allowMissingColumns=True)
-
-
-def _live(table: DataFrame) -> DataFrame:
-    return table.where(~F.col("is_deleted")).drop("is_deleted")
+    return edits.merge_requests(records, judged.withColumns(stamp), (*FIELDS, "last_edit_id"))

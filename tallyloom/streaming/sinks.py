@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyloom.sources import filesystem
 from tallyloom.sources.filesystem import literal_path
+from tallyloom.sources.stores import empty_table
 from tallyloom.sources.versions import VersionedFolder
 from tallyloom.workspace import scratch_scope
 
@@ -34,17 +38,53 @@ class BatchLog:
 
     folder: VersionedFolder
 
-    def write(self, rows: DataFrame, batch_id: int, folders_by: Sequence[str] = ()) -> None:
-        """Store a batch. Columns in ``folders_by`` only name subfolders, and are not read back."""
-        with self.folder.new_version(batch_id, rows.drop(*folders_by).schema.json()) as path:
-            rows.write.partitionBy(*folders_by).parquet(path)
+    def write(self, rows: DataFrame, batch_id: int) -> str:
+        """Store a batch, and return its folder."""
+        with self.folder.new_version(batch_id, rows.schema.json()) as path:
+            rows.write.parquet(path)
+        return path
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The rows of all complete batches, or of those in the given folders."""
         paths = paths or list(self.folder.versions().values()) or [self.folder.current()]
         schema = StructType.fromJson(json.loads(self.folder.manifest(paths[-1])))
-        reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*map(literal_path, paths))
+        return self.folder.spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
+@dataclass(frozen=True)
+class DatedLog:
+    """An append-only table with a folder per value of a date ``column``, and the batches inside."""
+
+    spark: SparkSession
+    root: str
+    column: str
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, whose rows fall on one day or very few."""
+        if not self._schemas.version(0):
+            self._schemas.note(rows.schema.json(), 0)
+        for (day,) in rows.select(self.column).distinct().collect():
+            folder = VersionedFolder(self.spark, f"{self.root}/{self.column}={day}")
+            BatchLog(folder).write(
+                rows.where(F.col(self.column) == day).drop(self.column), batch_id
+            )
+
+    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of all complete batches from one day to another. No other day is listed."""
+        schema = StructType.fromJson(json.loads(self._schemas.manifest(self._schemas.current())))
+        paths = [
+            literal_path(path)
+            for day in filesystem.find(self.spark, self.root, f"{self.column}=*")
+            if first <= date.fromisoformat(day.rpartition("=")[2]) <= last
+            for path in VersionedFolder(self.spark, day).versions().values()
+        ]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+
+    @property
+    def _schemas(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/_schema")
 
 
 @dataclass(frozen=True)
@@ -53,23 +93,29 @@ class KeyedTable:
 
     Readers lay the changes over the last snapshot. A new snapshot every so many batches keeps the
     number of changes to merge bounded. Snapshot ``n`` holds the table as it was before batch ``n``.
+    Of what this object has written, all that is older than the snapshot before the last is freed.
     """
 
     snapshots: BatchLog
     changes: BatchLog
     key: str
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
-
-    def start_with(self, rows: DataFrame) -> None:
-        """Set the rows that the table holds before the first batch, unless that was done before."""
-        if not self.snapshots.folder.versions():
-            self.snapshots.write(rows, 0)
+    _written: deque[tuple[int, str]] = field(default_factory=deque, init=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows with different keys. No batch may be left out, even if empty."""
-        self.changes.write(rows, batch_id)
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
-            self.snapshots.write(self.read(before=batch_id + 1), batch_id + 1)
+        self._written.append((batch_id, self.changes.write(rows, batch_id)))
+        if (number := batch_id + 1) % self.batches_per_snapshot == 0:
+            self._written.append((number, self.snapshots.write(self.read(before=number), number)))
+            while self._written[0][0] < number - self.batches_per_snapshot:
+                filesystem.remove_own(self.changes.folder.spark, self._written.popleft()[1])
+
+    def with_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``rows``, and with them the rows that their keys had before the batch."""
+        if batch_id == 0:
+            return rows
+        stored = self.read(before=batch_id, keys=rows.select(self.key).distinct())
+        return rows.unionByName(stored, allowMissingColumns=True)
 
     def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that a given batch started from.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,17 +24,22 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def first_deliveries(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
-    """Drop the rows whose ``key`` was delivered before.
+def first_deliveries(
+    stream: DataFrame,
+    key: str,
+    horizon: str | None = None,
+    shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Drop the rows whose ``key`` was delivered before. ``shrink`` is applied before the shuffle.
 
     By default every key is remembered for good, which is exact however late a repeat comes; the
     state holds only the keys. If the sender never repeats after some ``horizon``, such as
     ``"2 days"``, naming it lets Spark forget keys whose files arrived longer ago than that.
     """
     if horizon is None:
-        return thin_copies(stream, key).dropDuplicates([key])
+        return thin_copies(shrink(stream), key).dropDuplicates([key])
     timed = stream.withColumn(ARRIVED_AT, stream["_metadata.file_modification_time"])
-    recent = thin_copies(timed, key).withWatermark(ARRIVED_AT, horizon)
+    recent = thin_copies(shrink(timed), key).withWatermark(ARRIVED_AT, horizon)
     return recent.dropDuplicatesWithinWatermark([key]).drop(ARRIVED_AT)
 
 

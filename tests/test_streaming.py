@@ -1,26 +1,32 @@
 """Streams must give the batch answer across several batches, restarts and replayed batches."""
 
 import os
+import re
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.media.decoding import png_size
+from tallyloom.media.decoding import decode_rgb, png_size
 from tallyloom.media.models import LinearImageModel
 from tallyloom.plans.media.baselines import MASK_BY_COLOR, WARM_FACES
 from tallyloom.plans.population import sql as population_sql
 from tallyloom.plans.population.edits import REFUSED_EDITS
-from tallyloom.plans.population.yearbooks import parse_records
+from tallyloom.plans.population.yearbooks import FIELDS, parse_records
 from tallyloom.plans.shop.sql import DAILY_SALES_SUMMARY_SQL
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import SCHEMAS, read_table
 from tallyloom.streaming import cameras, frames, records, sales
+from tallyloom.streaming.ranges import RangedTable
 from tallyloom.streaming.sinks import KeyedTable, StreamTarget
 from tallyloom.streaming.sources import read_stream, thin_copies
 from tallyloom.workspace import shared_folder
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows, fetch, rows_of
+from tests.media_samples import scene
 
 
 class Inbox:
@@ -121,12 +127,15 @@ def test_every_frame_is_scored_and_archived_once(run_with_crash, deliveries, tar
         assert event.status == ("error" if faces is None else "ok")
         assert (event.detections, event.face_count) == (faces or [], len(faces or []))
 
-    archive = target.log(frames.ARCHIVE).read()
+    archive = frames.archive(target).read()
     images = [
         (n, brute_force.frame_bytes(text)) for n, *_, text in deliveries if expected[n] is not None
     ]
     assert sorted(rows_of(archive.select("frame_id", "image"))) == images
-    assert all("/processing_date=2" in path for path in archive.inputFiles())
+    assert all("/archive/processing_date=2" in path for path in archive.inputFiles())
+    long_ago = archive.where("processing_date = DATE '2000-01-01'")
+    assert "PartitionFilters: [isnotnull(processing_date" in str(long_ago._jdf.queryExecution())
+    assert frames.archive(target).read(last=date(2000, 1, 1)).inputFiles() == []
 
 
 def test_the_throttle_equals_a_frame_by_frame_walk(run_with_crash, deliveries, target):
@@ -141,6 +150,78 @@ def test_the_throttle_equals_a_frame_by_frame_walk(run_with_crash, deliveries, t
     assert_same_rows(rows_of(cameras.kept_frames(target).read()), kept)
 
 
+def test_the_throttle_answers_each_chunk_before_it_reads_the_next():
+    chunks = iter(
+        pa.record_batch(columns, ["camera_id", "frame_id", "micros"])
+        for columns in (
+            [[1, 1, 1], [None, 1, 2], [0, 39, 40]],
+            [[1, 1, 2], [3, 4, 5], [79, 85, 86]],
+        )
+    )
+    kept = cameras.keep_spaced(chunks, gap=40)
+    assert next(kept)["frame_id"].to_pylist() == [2] and chunks.gi_frame is not None
+    assert next(kept)["gap_us"].to_pylist() == [45, None]
+
+
+def test_no_image_is_shuffled_to_count_frames(spark, odd_dir, tmp_path, target):
+    inbox = Inbox(spark, odd_dir, "camera_frames", tmp_path / "inbox")
+    inbox.deliver(0)
+    job = cameras.start_frame_counts(inbox.stream, replace(target, state_partitions=3))
+    job.awaitTermination()
+    steps = job._jsq.explainInternal(False).splitlines()
+    place = next(
+        n for n, step in enumerate(steps) if re.search(r"partitioning\(frame_id.*, 3\)", step)
+    )
+    sent = steps[place + 1].rpartition("[")[2]
+    assert re.findall(r"(\w+)#", sent) == ["frame_id", "camera_id", "readable"]
+
+
+@pytest.mark.parametrize("data_dir", ["odd_dir"], indirect=True)
+def test_the_callers_decoder_feeds_every_camera_output(run_with_crash, deliveries, target):
+    unmasked = scene((20, 10, 60, 60, False))
+
+    def decode(image):
+        """A made-up format: whatever is no PNG shows one unmasked face."""
+        return None if not image or decode_rgb(image) is not None else unmasked
+
+    finder, model = replace(WARM_FACES, decode=decode), frames.fixed_model(MASK_BY_COLOR)
+    run_with_crash("camera_frames", lambda s: cameras.start_camera_job(s, finder, model, target))
+    good = [frame for frame in deliveries if decode(brute_force.frame_bytes(frame[3])) is not None]
+    for output in (target.log(frames.GOOD_FRAMES), frames.archive(target)):
+        assert sorted(rows_of(output.read().select("frame_id"))) == [frame[:1] for frame in good]
+    assert target.log(frames.ERROR_EVENTS).read().count() == len(deliveries) - len(good)
+    counts = []
+    for camera in {frame[1] for frame in deliveries}:
+        sent, read = (sum(frame[1] == camera for frame in some) for some in (deliveries, good))
+        counts.append((camera, read, sent - read, read, read))
+    stored = cameras.frame_counts(target).read().drop("png_count", "jpeg_count")
+    assert_same_rows(rows_of(stored), counts)
+    oldest_first = sorted(good, key=lambda frame: frame[2].timestamp() if frame[2] else 0)
+    shots = cameras.snapshots(target).read().select("camera_id", "frame_id")
+    assert dict(rows_of(shots)) == {frame[1]: frame[0] for frame in oldest_first} != {}
+
+
+def test_an_edit_reads_one_id_range_and_frees_its_old_copies(spark, tmp_path, target, monkeypatch):
+    opened, read = [], RangedTable.read
+
+    def recording(table, before=None, ranges=None):
+        rows = read(table, before, ranges)
+        opened.append({re.search(r"id_range=(\d+)", path)[1] for path in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(RangedTable, "read", recording)
+    requests = [(n, None, "update", 25, '{"year": "new"}') for n in range(3)]
+    sent = spark.createDataFrame(requests, SCHEMAS["population_edits"]).coalesce(1)
+    sent.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    stream = read_stream(spark, f"{tmp_path}/inbox", "population_edits", files_per_batch=1)
+    initial = spark.range(50).withColumns(dict.fromkeys(FIELDS, F.lit("old")))
+    records.start_record_edits(stream, initial, target, ids_per_range=10).awaitTermination()
+    assert opened[1:] == [{"2"}] * 3
+    assert len(list(Path(target.root).glob("population/data/*/id_range=2"))) == 2
+    years = dict(rows_of(records.current_records(target).select("id", "year")))
+    assert years == dict.fromkeys(range(50), "old") | {25: "new"}
+
+
 def test_frames_are_counted_once(run_with_crash, deliveries, target):
     run_with_crash("camera_frames", lambda stream: cameras.start_frame_counts(stream, target))
     counts = {frame[1]: [0, 0] for frame in deliveries}
@@ -191,23 +272,23 @@ def test_a_running_stream_picks_up_complete_models_only(spark, odd_dir, tmp_path
     }
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, target):
+def test_a_keyed_table_reads_the_same_across_snapshots_and_frees_old_ones(spark, target):
     table = KeyedTable(
         target.log("snapshots"), target.log("changes"), "key", batches_per_snapshot=2
     )
-    state, history = {None: -1, "untouched": -1}, []
-    table.start_with(spark.createDataFrame(list(state.items()), "key string, value int"))
-    for batch_id, keys in enumerate([["a"], [None, "b"], [], ["a"], [None, "a"]]):
-        history.append(dict(state))
+    state = {}
+    for batch_id, keys in enumerate([["a", "untouched"], [None, "b"], [], ["a"], [None, "a"], []]):
+        before = list(state.items())
         state |= dict.fromkeys(keys, batch_id)
         changed = spark.createDataFrame([(key, batch_id) for key in keys], "key string, value int")
         table.upsert(changed, batch_id)
-    assert list(table.snapshots.folder.versions()) == [0, 2, 4]
+        if batch_id:
+            assert_same_rows(rows_of(table.read(before=batch_id)), before)
+    assert list(table.snapshots.folder.versions()) == [4, 6]
+    assert list(table.changes.folder.versions()) == [4, 5]
     assert_same_rows(rows_of(table.read()), list(state.items()))
-    for batch_id, before in enumerate(history):
-        assert_same_rows(rows_of(table.read(before=batch_id)), list(before.items()))
     wanted = spark.createDataFrame([("a",), ("untouched",), ("unknown",)], "key string")
-    assert sorted(rows_of(table.read(keys=wanted))) == [("a", 4), ("untouched", -1)]
+    assert sorted(rows_of(table.read(keys=wanted))) == [("a", 4), ("untouched", 0)]
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
