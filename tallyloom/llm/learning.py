@@ -1,23 +1,28 @@
-"""What the text classifiers share: a held-out fold, and a bounded sample of labelled texts."""
+"""What the text classifiers share: a held-out fold, and fitting on a bounded labelled sample."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import or_empty
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class SampleLimit:
     """The most labelled texts, and bytes of them, that a model is fitted on.
 
-    Fitting runs in one process and needs about eight times ``text_bytes`` of its memory.
+    Fitting runs in one task and needs about eight times ``text_bytes`` of its memory.
     """
 
     texts: int = 20_000
@@ -29,14 +34,15 @@ def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0
 
 
-def labelled_sample(
+def fit_on_sample(
     docs: DataFrame,
     labels: DataFrame,
     label: str,
     describe: Callable[[str], Column],
+    fit: Callable[[pa.Array, np.ndarray], Model],
     limit: SampleLimit,
-) -> tuple[pa.Array, np.ndarray]:
-    """``describe("text")`` and the label of distinct labelled texts, drawn by a hash of the text.
+) -> Model:
+    """Call ``fit`` on ``describe("text")`` and the labels of distinct texts, drawn by their hash.
 
     Copies count once, with their most frequent label and the lowest on a tie. Null labels and
     null ids are ignored. The draw does not depend on how either table is partitioned.
@@ -60,7 +66,14 @@ def labelled_sample(
         texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "lot")
         .dropDuplicates(["lot"])
         .select("lot", "label", describe("text").alias("description"))
-        .toArrow()
-        .sort_by("lot")
     )
-    return sample["description"].combine_chunks(), sample["label"].to_numpy()
+
+    def fit_rows(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("lot")
+        model = fit(rows["description"].combine_chunks(), rows["label"].to_numpy())
+        return pa.table({"model": [cloudpickle.dumps(model)]})
+
+    if not len(chosen):
+        return fit(sample.toArrow()["description"].combine_chunks(), np.zeros(0, np.int32))
+    (fitted,) = sample.groupBy(F.lit(True)).applyInArrow(fit_rows, "model binary").collect()
+    return pickle.loads(fitted.model)

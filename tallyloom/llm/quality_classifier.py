@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.learning import SampleLimit, labelled_sample
+from tallyloom.llm.learning import SampleLimit, fit_on_sample
 from tallyloom.llm.words import (
     distinct,
     hash_strings,
@@ -72,16 +72,17 @@ def fit_quality(
     With labels of one kind only, all texts score near that label; without any, they score 0.5.
     """
     describe = text_function(_features, "array<int>", _CHUNK_BYTES)
-    described, marks = labelled_sample(docs, labels, label, describe, limit)
-    rows, good = _rows(described), marks == 1
-
-    unseen = np.zeros(len(rows))
-    for fold in range(_FOLDS):
-        others = np.flatnonzero(np.arange(len(rows)) % _FOLDS != fold)
-        model = fit_support_vectors([rows[n] for n in others], good[others], cost)
-        unseen[fold::_FOLDS] = model.margins(rows[fold::_FOLDS])
-    slope, intercept = _fit_sigmoid(unseen, good)
-    return fit_support_vectors(rows, good, cost)._replace(slope=slope, intercept=intercept)
+
+    def fit(features: pa.Array, marks: np.ndarray) -> QualityModel:
+        rows, good, unseen = _rows(features), marks == 1, np.zeros(len(marks))
+        for fold in range(_FOLDS):
+            others = np.flatnonzero(np.arange(len(rows)) % _FOLDS != fold)
+            model = fit_support_vectors([rows[n] for n in others], good[others], cost)
+            unseen[fold::_FOLDS] = model.margins(rows[fold::_FOLDS])
+        slope, intercept = _fit_sigmoid(unseen, good)
+        return fit_support_vectors(rows, good, cost)._replace(slope=slope, intercept=intercept)
+
+    return fit_on_sample(docs, labels, label, describe, fit, limit)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -15,11 +15,12 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import with_fields
-from tallyloom.llm.learning import SampleLimit, labelled_sample
+from tallyloom.llm.learning import SampleLimit, fit_on_sample
 from tallyloom.llm.text_statistics import text_counts
 
 logger = logging.getLogger(__name__)
@@ -66,12 +67,15 @@ def fit_rules(
 
     Without both good and bad examples there is nothing to tell apart, and the list is empty.
     """
-    counts, marks = labelled_sample(docs, labels, label, text_counts, limit)
-    statistics = {
-        name: counts.field(part).to_numpy() / np.maximum(counts.field(whole).to_numpy(), 1)
-        for name, (part, whole) in STATISTICS.items()
-    }
-    rules = list(cover_sequentially(statistics, marks != 1, min_precision))
+
+    def fit(counts: pa.Array, marks: np.ndarray) -> list[Rule]:
+        statistics = {
+            name: counts.field(part).to_numpy() / np.maximum(counts.field(whole).to_numpy(), 1)
+            for name, (part, whole) in STATISTICS.items()
+        }
+        return list(cover_sequentially(statistics, marks != 1, min_precision))
+
+    rules = fit_on_sample(docs, labels, label, text_counts, fit, limit)
     for rule in rules:
         logger.info("reject a text if %s", describe_rule(rule))
     return rules

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import with_fields
-from tallyloom.llm.learning import SampleLimit, labelled_sample
+from tallyloom.llm.learning import SampleLimit, fit_on_sample
 from tallyloom.llm.words import (
     CHUNK_BYTES,
     chunks,
@@ -72,21 +73,8 @@ def fit_severity(
     weighs the abuse in each flagged text, and they are split by it into that many equal levels.
     Without any labels, every text is clean.
     """
-    texts, grades = labelled_sample(docs, labels, grade, F.make_valid_utf8, limit)
-    if (grades < 0).any():
-        raise ValueError("grades count up from 0")
-    flagged = grades > 0
-    lexicon = _common_forms(texts.filter(flagged))
-    rows, features = _telling_features(*_features(texts, lexicon), flagged)
-    if flag_levels and flagged.any():
-        weights, _ = fit_cumulative_link(rows, features, flagged.astype(int), penalty)
-        abuse = np.bincount(rows, weights[features], len(texts))
-        steps = np.quantile(abuse[flagged], np.arange(1, flag_levels) / flag_levels)
-        grades = flagged * (1 + steps.searchsorted(abuse))
-    weights, thresholds = fit_cumulative_link(rows, features, grades, penalty)
-    per_entry = np.pad(weights, (0, 2 * len(lexicon) - len(weights))).reshape(-1, 2)
-    used = per_entry.any(axis=1)
-    return SeverityModel(lexicon.filter(used), per_entry[used].ravel(), thresholds)
+    fit = partial(_fit, flag_levels=flag_levels, penalty=penalty)
+    return fit_on_sample(docs, labels, grade, F.make_valid_utf8, fit, limit)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -150,6 +138,26 @@ def fit_cumulative_link(
     return weights, cuts[reached] if len(grades) else cuts[-1:]
 
 
+def _fit(
+    texts: pa.Array, grades: np.ndarray, flag_levels: int | None, penalty: float
+) -> SeverityModel:
+    if (grades < 0).any():
+        raise ValueError("grades count up from 0")
+    flagged = grades > 0
+    lexicon, telling = _telling_forms(texts, flagged)
+    found = _features(texts, lexicon)
+    rows, features = found[:, telling[found[1]]]
+    if flag_levels and flagged.any():
+        weights, _ = fit_cumulative_link(rows, features, flagged.astype(int), penalty)
+        abuse = np.bincount(rows, weights[features], len(texts))
+        steps = np.quantile(abuse[flagged], np.arange(1, flag_levels) / flag_levels)
+        grades = flagged * (1 + steps.searchsorted(abuse))
+    weights, thresholds = fit_cumulative_link(rows, features, grades, penalty)
+    per_entry = np.pad(weights, (0, 2 * len(lexicon) - len(weights))).reshape(-1, 2)
+    used = per_entry.any(axis=1)
+    return SeverityModel(lexicon.filter(used), per_entry[used].ravel(), thresholds)
+
+
 def _forms_in(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Per kind of form: that form of each distinct term, and which text has which term.
 
@@ -172,11 +180,25 @@ def _forms_in(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarra
         first_row += len(chunk)
 
 
-def _common_forms(toxic_texts: pa.Array) -> pa.Array:
-    """The forms that enough toxic texts have to learn a weight from."""
+def _telling_forms(texts: pa.Array, flagged: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The forms with a telling feature, and which of their features are.
+
+    Enough toxic texts must have such a feature, and it must halve the share of clean texts.
+    """
+
+    def holders(some: pa.Array, forms: pa.Array) -> np.ndarray:
+        found = (_features(chunk, forms)[1] for chunk in chunks(some, CHUNK_BYTES))
+        return sum(np.bincount(own, minlength=2 * len(forms)) for own in found).reshape(-1, 2)
+
+    toxic_texts = texts.filter(flagged)
     seen = pa.concat_arrays([forms for forms, *_ in _forms_in(toxic_texts)]).drop_null().unique()
-    _, features = _features(toxic_texts, seen)
-    return seen.filter(np.bincount(features, minlength=2 * len(seen))[::2] >= _MIN_TOXIC_TEXTS)
+    toxic = holders(toxic_texts, seen)
+    common = toxic[:, 0] >= _MIN_TOXIC_TEXTS
+    seen, toxic = seen.filter(common), toxic[common]
+    clean = holders(texts.filter(~flagged), seen)
+    halving = 2 * clean * len(flagged) <= (toxic + clean) * (~flagged).sum()
+    telling = halving & (toxic >= _MIN_TOXIC_TEXTS)
+    return seen.filter(telling.any(axis=1)), telling[telling.any(axis=1)].ravel()
 
 
 def _features(texts: pa.Array, lexicon: pa.Array) -> np.ndarray:
@@ -191,17 +213,6 @@ def _features(texts: pa.Array, lexicon: pa.Array) -> np.ndarray:
     return np.hstack(found)
 
 
-def _telling_features(
-    rows: np.ndarray, features: np.ndarray, flagged: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keep the features that at least halve the share of clean texts."""
-    holders = np.bincount(features)
-    toxic = np.bincount(features[flagged[rows]], minlength=len(holders))
-    halving = 2 * (holders - toxic) * len(flagged) <= holders * (~flagged).sum()
-    kept = (halving & (toxic >= _MIN_TOXIC_TEXTS))[features]
-    return rows[kept], features[kept]
-
-
 def _cumulative(
     scores: np.ndarray, ranks: np.ndarray, cuts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -42,12 +42,12 @@ ODD_DOCUMENTS = [
     (4, "one"),
     (5, "ONE"),
     (6, "Two\u00a0words  É😀\x00\n\nTwo\u00a0words  É😀\x00\n"),
-    (7, prose(80, 7)),
-    (7, prose(80, 7)),
-    (7, prose(70, 8)),
-    (None, prose(60, 9)),
+    (7, prose(80, "a")),
+    (7, prose(80, "a")),
+    (7, prose(70, "b")),
+    (None, prose(60, "c")),
     (None, None),
-    (-(2**63), prose(60_000, 10)),
+    (-(2**63), prose(60_000, "d")),
     (2**63 - 1, "x" * 5000),
 ]
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.learning import SampleLimit, labelled_sample
+from tallyloom.llm.learning import SampleLimit, fit_on_sample
 from tallyloom.llm.quality_classifier import fit_quality, fit_support_vectors, score_quality
 from tallyloom.llm.quality_rules import Condition, apply_rules, cover_sequentially, fit_rules
 from tests.comparison import rows_of
@@ -17,21 +17,23 @@ def corpus(spark):
     return table(spark, graded(400) + extremes, "doc_id bigint, text string, quality int")
 
 
+def sample_of(docs, labels, limit):
+    return fit_on_sample(docs, labels, "quality", F.col, lambda *sample: sample, limit)
+
+
 def test_copies_count_once_with_their_most_frequent_label(spark):
     docs = documents(
         spark, [*enumerate(["a", "a", "a", "b", "b", None, "c"]), (0, "a"), (None, "d")]
     )
     marks = [*enumerate([0, 1, 1, 1, 0, 1, None]), (0, 0), (None, 1), (99, 1)]
     labels = table(spark, marks, "doc_id bigint, quality int")
-    texts, drawn = labelled_sample(docs, labels, "quality", F.col, SampleLimit())
+    texts, drawn = sample_of(docs, labels, SampleLimit())
     assert sorted(zip(texts.to_pylist(), drawn)) == [("", 1), ("a", 1), ("b", 0)]
 
 
 def test_the_sample_keeps_both_bounds_however_the_rows_are_partitioned(corpus):
-    by_count, _ = labelled_sample(corpus, corpus, "quality", F.col, SampleLimit(30, 100_000))
-    by_size, _ = labelled_sample(
-        corpus.repartition(3), corpus, "quality", F.col, SampleLimit(30, 5000)
-    )
+    by_count, _ = sample_of(corpus, corpus, SampleLimit(30, 100_000))
+    by_size, _ = sample_of(corpus.repartition(3), corpus, SampleLimit(30, 5000))
     assert len(by_count) == 30 and 3000 < len("".join(by_size.to_pylist()).encode()) <= 5000
     assert by_size == by_count[: len(by_size)]
 

@@ -109,7 +109,7 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     labelled = [(n + 100, text, quality) for n, text, quality in graded(200)]
     # The address is made up for the test.
-    private = f"{prose(100, -1)}\nWrite to ann@example.org."
+    private = f"{prose(100, 999)}\nWrite to ann@example.org."
     docs = [*ODD_DOCUMENTS, *(row[:2] for row in labelled), (50, private), (51, f"{private} Bye.")]
     corpus = write_tables(tmp_path, documents=docs, labels=[row[::2] for row in labelled])
     extra = {name: F.lit("own") for name in ("kept", "score", "row", "n_pseudonyms", "length")}
