@@ -10,15 +10,15 @@ merge ``left + right``, in the order of the merges:
 All arcs of a token lead to the same state, so a state is named by the token that enters it. Each
 word is spelled by exactly one path from the start state, and that path is its encoding.
 
-A full table would have billions of cells. Its columns are ordered so that each gadget closes one
-range of them, and only the ends of the closed ranges are stored.
+The table has a bit per state and token, billions in all. Its columns are ordered so that each
+gadget closes one range of them. Rows then consist of few different pages, each stored once.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
+from struct import iter_unpack
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ from tallyloom.llm.words import offsets_of
 WORD_END = 256
 SYMBOLS = 2 * WORD_END
 
+_PAGE_BYTES = 32
+
 Merge = tuple[int, int, int]
 
 
@@ -37,7 +39,9 @@ class Automaton(NamedTuple):
     """The transition table, and a trie that finds the arcs whose labels a word contains."""
 
     columns: np.ndarray  # Per token: its column in the table.
-    closed: np.ndarray  # Rising ends of the ranges of cells without an arc, row after row.
+    rows: np.ndarray  # Per state: where the page numbers of its row start.
+    page_numbers: np.ndarray
+    pages: np.ndarray  # Pages of bits, which are set where there is no arc.
     lengths: np.ndarray  # Per token: the symbols in its label.
     trie_edges: np.ndarray  # Per trie node: parent * SYMBOLS + symbol. The root is -1.
     trie_tokens: np.ndarray  # Per trie node: the token spelled there, or -1.
@@ -48,10 +52,11 @@ class Automaton(NamedTuple):
         return len(self.columns)
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Whether each token may follow in its state. Each distinct cell is searched once."""
-        asked = states.astype(np.int64) * len(self.columns) + self.columns[tokens]
-        places, cells = pd.factorize(asked)
-        return (self.closed.searchsorted(cells, side="right") % 2 == 0)[places]
+        """Whether each token may follow in its state."""
+        columns = self.columns[tokens]
+        page = self.page_numbers[self.rows[states] + columns // (8 * _PAGE_BYTES)]
+        byte = self.pages[page * _PAGE_BYTES + ((columns >> 3) & (_PAGE_BYTES - 1))]
+        return (byte >> (columns & 7)) & 1 == 0
 
     def encode(self, content: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of non-empty words whose bytes lie end to end, and their number per word.
@@ -112,19 +117,18 @@ def compile_merges(symbol_tokens: Sequence[int], merges: Sequence[Merge], size:
         spellings[merged] = spellings[left] + spellings[right]
     columns, widths = _order_columns(symbol_tokens, merges, size)
 
-    closed_after: list[list[int]] = [[] for _ in range(size)]
+    # Per state, with the start state last: the bits of the columns without an arc.
+    closed = [0] * (size + 1)
     for (left, right, merged), width in zip(merges, widths):
-        already_closed = bisect_right(closed_after[left], columns[right]) % 2
-        if already_closed or left not in spellings or right not in spellings:
+        if left in spellings and right in spellings and not closed[left] >> columns[right] & 1:
+            closed[merged] = closed[right]
+            closed[left] |= (1 << width) - 1 << columns[right]
+        else:
             del spellings[merged]
-            continue
-        closed_after[merged] = closed_after[right]
-        closed_after[left] = _with_range(closed_after[left], columns[right], columns[right] + width)
 
-    row_starts = np.repeat(np.arange(size) * size, list(map(len, closed_after)))
     return Automaton(
         np.array(columns, np.int32),
-        row_starts + np.fromiter(chain.from_iterable(closed_after), np.int64),
+        *_paged(closed, size),
         np.array([len(spellings.get(token, ())) for token in range(size)], np.int32),
         *_label_trie(spellings),
     )
@@ -151,12 +155,19 @@ def _order_columns(
     return columns, widths[::-1]
 
 
-def _with_range(ends: list[int], low: int, high: int) -> list[int]:
-    """Add ``[low, high)`` to disjoint ranges, which are given by their rising ends."""
-    before, after = bisect_left(ends, low), bisect_right(ends, high)
-    opening = [] if before % 2 else [low]
-    closing = [] if after % 2 else [high]
-    return ends[:before] + opening + closing + ends[after:]
+def _paged(closed: list[int], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Store each different row once, as the numbers of its pages, and each different page once."""
+    rows: dict[int, int] = {}
+    pages: dict[bytes, int] = {}
+    per_row = size // (8 * _PAGE_BYTES) + 1
+    starts = [rows.setdefault(bits, len(rows)) * per_row for bits in closed]
+    numbers = (
+        pages.setdefault(page, len(pages))
+        for row in (bits.to_bytes(per_row * _PAGE_BYTES, "little") for bits in rows)
+        for (page,) in iter_unpack(f"{_PAGE_BYTES}s", row)
+    )
+    page_numbers = np.fromiter(numbers, np.int32)
+    return np.array(starts, np.int32), page_numbers, np.frombuffer(b"".join(pages), np.uint8)
 
 
 def _label_trie(spellings: dict[int, tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:

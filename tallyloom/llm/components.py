@@ -1,40 +1,58 @@
-"""Connected components of a graph of links, without gathering any node's neighbours in one task."""
+"""Connected components of a graph of links, in rounds of bounded work per task."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup_join
 from tallyloom.workspace import materialize
 
+LINKS_PER_BLOCK = 500_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Each linked ``node`` but the smallest of its component, with that smallest as its ``root``.
 
-    ``links`` has two columns of nodes, in any order and with any repeats. In each round every node
-    takes its smallest lower neighbour as parent, skips to that one's parent, and hands its other
-    links to its parent (Liu and Tarjan, 2019). Paths shrink by half, so the rounds are few.
+    ``links`` is a stored table with two columns of nodes, in any order and with any repeats. A
+    round first deals the links into blocks and reduces each block to stars. Then every node takes
+    its smallest lower neighbour as parent, skips to that one's parent, and hands its other links to
+    its parent (Liu and Tarjan, 2019). Paths shrink by half or more, so the rounds are few.
     """
-    first, second = links.columns
-    edges = materialize(_oriented(links, first, second).distinct())
+    blocks = links.count() // links_per_block + 1
     while True:
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        of_low = parents.toDF("low", "low_parent")
-        known = lookup_join(lookup_join(edges, parents, "high"), of_low, "low")
-        to_parent = F.col("low") == F.col("parent")
-        moved = known.select(
-            F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("first"),
-            F.coalesce("low_parent", "low").alias("second"),
-            (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
-        )
-        merged = _oriented(moved, "first", "second", "moved").groupBy("high", "low")
-        outcome = materialize(merged.agg(F.max("moved").alias("moved")))
-        edges = outcome.drop("moved")
-        if outcome.where("moved").isEmpty():
-            return edges.toDF("node", "root")
-
-
-def _oriented(links: DataFrame, first: str, second: str, *others: str) -> DataFrame:
-    high, low = F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
-    return links.where(F.col(first) != F.col(second)).select(high, low, *others)
+        edges = materialize(_reduced(links.toDF("one", "other"), blocks))
+        as_high = edges.select(F.col("high").alias("node"), "low", F.lit(False).alias("is_low"))
+        as_low = edges.select("low", F.lit(None), F.lit(True))
+        unsettled = (F.min("low") < F.max("low")) | F.max("is_low")
+        ends = as_high.union(as_low).groupBy("node")
+        nodes = ends.agg(F.min("low").alias("root"), unsettled.alias("unsettled"))
+        nodes = materialize(nodes.dropna(subset="root"))
+        parents = nodes.drop("unsettled")
+        if nodes.where("unsettled").isEmpty():
+            return parents
+
+        known = lookup_join(edges, parents.toDF("high", "parent"), "high")
+        known = lookup_join(known, parents.toDF("low", "low_parent"), "low", keys_of=edges)
+        own = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+        links = known.select(own, F.coalesce("low_parent", "low")).distinct()
+
+
+def _reduced(links: DataFrame, blocks: int) -> DataFrame:
+    """Blocks go by both ends of a link, so the links of a busy node are spread over all of them."""
+    dealt = links.withColumn("block", F.pmod(F.xxhash64("one", "other"), F.lit(blocks)))
+    return dealt.groupBy("block").applyInArrow(_as_stars, "high bigint, low bigint")
+
+
+def _as_stars(block: pa.Table) -> pa.Table:
+    """Link each node straight to the smallest one that it reaches within the block."""
+    nodes, ends = np.unique([block["one"], block["other"]], return_inverse=True)
+    roots = places = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        roots, linked = roots.copy(), roots[ends]
+        np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.table({"high": nodes, "low": nodes[roots]}).filter(roots != places)

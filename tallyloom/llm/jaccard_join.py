@@ -102,7 +102,7 @@ def _roots(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     regrouped = _with_roots(contested.select(index.columns), roots)
     pairs = _pairs_across_groups(_contested(regrouped, _shingles_of_several_groups(regrouped)))
-    bridges = materialize(_links(pairs, profiles, similarity))
+    bridges = _links(pairs, profiles, similarity)
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
 
 
@@ -190,4 +190,5 @@ def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> Dat
     common = F.size(F.array_intersect(one["shingles"], other["shingles"])).cast("bigint")
     percent = similarity.percent
     similar = common * (100 + percent) >= percent * (one["size"] + other["size"])
-    return pairs.where(~F.array_contains(overlaps, False) & similar).select("node", "partner")
+    linked = pairs.where(~F.array_contains(overlaps, False) & similar)
+    return materialize(linked.select("node", "partner"))

@@ -26,6 +26,8 @@ from tallyloom.workspace import materialize
 
 CAPACITY = 2048
 
+_ID_BYTES = 4
+
 
 class Pattern(NamedTuple):
     """How many pieces of each length a sequence holds, and how many such sequences there are."""
@@ -39,12 +41,14 @@ def cut_pieces(
 ) -> DataFrame:
     """End each document's ``ids`` with ``end_id``, and cut only those longer than ``capacity``.
 
-    Gives ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its
-    ``ids``. All pieces but a document's last are full. Null or no ids give one piece, the end id.
+    Ids are the bytes of little-endian unsigned 32-bit numbers. Gives ``doc_id``, ``piece`` from 0,
+    its ``start`` in the document, its ``length`` and its ``ids``. All pieces but a document's last
+    are full. Null or no ids give one piece, the end id.
     """
-    ended = F.array_append(F.coalesce(ids, F.array()), end_id)
-    numbers = F.sequence(F.lit(0), F.floor((F.size("ids") - 1) / capacity).cast("int"))
-    slices = F.transform(numbers, lambda piece: F.slice("ids", piece * capacity + 1, capacity))
+    ended = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(end_id.to_bytes(_ID_BYTES, "little")))
+    full = capacity * _ID_BYTES
+    starts = F.sequence(F.lit(1), F.octet_length("ids"), F.lit(full))
+    slices = F.transform(starts, lambda start: F.substr("ids", start, F.lit(full)))
     return (
         docs.select("doc_id", ended.alias("ids"))
         .select("doc_id", F.posexplode_outer(slices).alias("piece", "ids"))
@@ -52,7 +56,7 @@ def cut_pieces(
             "doc_id",
             "piece",
             (F.col("piece").cast("bigint") * capacity).alias("start"),
-            F.size("ids").cast("bigint").alias("length"),
+            F.floor(F.octet_length("ids") / _ID_BYTES).alias("length"),
             "ids",
         )
     )
@@ -86,7 +90,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces)
         .select(
             "sequence_id",
-            F.flatten("pieces.ids").alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

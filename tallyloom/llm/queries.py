@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import logging
 import os
-import zlib
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import packing, sharding
@@ -122,8 +120,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Pack documents, and list their pieces with a checksum in place of the ids."""
-    pieces = packing.cut_pieces(docs, load_tokenizer(docs.sparkSession).encode("text"))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", _ids_crc32("ids")).drop("ids"))
+    pieces = packing.cut_pieces(docs, load_tokenizer(docs.sparkSession).encode_as_bytes("text"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,13 +146,3 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _ids_crc32(ids: str) -> Column:
-    """The CRC-32 of ids written as little-endian unsigned 32-bit numbers."""
-
-    def checksums(lists):
-        written = (np.asarray(own.values).astype("<u4") for own in lists)
-        return pa.array(map(zlib.crc32, written), pa.int64())
-
-    return F.arrow_udf(checksums, "bigint")(ids)

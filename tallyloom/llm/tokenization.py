@@ -24,8 +24,9 @@ from tallyloom.llm.words import Words, chunks, offsets_of, split_words, text_fun
 MAX_FILE_BYTES = 32 << 20
 
 # Each distinct word of a chunk is encoded once, so larger chunks save work.
-_TEXT_CHUNK_BYTES = 16 << 20
-_WORD_CHUNK_BYTES = 128 << 10
+_TEXT_CHUNK_BYTES = 8 << 20
+_WORD_CHUNK_BYTES = 64 << 10
+_REMEMBERED_BYTES = 16 << 20
 
 # The normalization that a vocabulary file must declare: composed, single-spaced, lower case.
 _NORMALIZERS = [
@@ -60,6 +61,17 @@ class WordTokenizer:
             lambda texts: _Codec(*tables.value).encode(texts), "array<int>", _TEXT_CHUNK_BYTES
         )(text)
 
+    def encode_as_bytes(self, text: Column | str) -> Column:
+        """The same ids as little-endian unsigned 32-bit numbers, as training files hold them."""
+        tables = self._tables
+
+        def convert(texts: pa.Array) -> pa.Array:
+            ids = _Codec(*tables.value).encode(texts)
+            parts = 4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+            return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, parts)])
+
+        return text_function(convert, "binary", _TEXT_CHUNK_BYTES)(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The labels of the ids' arcs, joined by spaces. Null and unknown ids give nothing."""
         tables = self._tables
@@ -84,11 +96,13 @@ class _Codec(NamedTuple):
     labels: pa.Array
     piece_pattern: str
     specials: dict[str, int]
+    # Pieces that this worker has encoded before, and their ids.
+    memory: list[pa.Array]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         pieces = split_words(self._presplit(words.vocabulary))
-        return _concatenated(_concatenated(self._encode_pieces(pieces.vocabulary), pieces), words)
+        return _concatenated(_concatenated(self._recall(pieces.vocabulary), pieces), words)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -121,6 +135,19 @@ class _Codec(NamedTuple):
                     pieces.extend(piece for piece, _ in found)
             yield " ".join(pieces)
 
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. New ones are remembered while there is room."""
+        known, known_ids = self.memory
+        place_of_known = pc.index_in(known, pieces)
+        places = np.full(len(pieces), -1)
+        places[place_of_known.drop_null()] = pc.indices_nonzero(place_of_known.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, self._encode_pieces(new)])
+        if known.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
+            self.memory[:] = pa.concat_arrays([known, new.cast(known.type)]), ids
+        return ids.take(places)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         lists = [pa.array([[token] for token in self.specials.values()], pa.list_(pa.int32()))]
         for chunk in chunks(pieces.cast(pa.binary()), _WORD_CHUNK_BYTES):
@@ -161,7 +188,8 @@ def _compile(file: dict) -> _Codec:
         len(labels),
     )
     ordered = pa.array([labels[token] for token in range(len(labels))])
-    return _Codec(tuple(automaton), ordered, steps[0]["pattern"]["Regex"], specials)
+    memory = [pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))]
+    return _Codec(tuple(automaton), ordered, steps[0]["pattern"]["Regex"], specials, memory)
 
 
 def _byte_characters() -> list[str]:

@@ -84,10 +84,12 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, odd_documents,
     assert sum(compared) < 2 * len(crowd)
 
 
-def test_components_of_a_long_path_a_star_and_loops(spark, as_if_large):
+@pytest.mark.parametrize("links_per_block", [3, 1000])
+def test_components_of_a_long_path_a_star_and_loops(spark, links_per_block):
     path = random.Random(0).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((900, n) for n in range(200, 260)), (500, 500), (200, 900)]
-    roots = rows_of(connected_components(table(spark, links, "one bigint, other bigint")))
+    stored = table(spark, links, "one bigint, other bigint")
+    roots = rows_of(connected_components(stored, links_per_block))
     assert sorted(roots) == [(n, 0) for n in range(1, 100)] + [
         (n, 200) for n in (*range(201, 260), 900)
     ]

@@ -3,13 +3,13 @@
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_sequences
-from tests.comparison import rows_of
 from tests.llm.corpora import table
 
 
@@ -58,9 +58,11 @@ def test_sequences_hold_every_document_whole(spark, as_if_large):
     sizes = [0, 1, 6, 7, 8, 15, 16, 100, *[2] * 30]
     docs = [(n, list(range(1, size + 1))) for n, size in enumerate(sizes)]
     docs += [(None, [9, 9]), (50, None), docs[2]]
-    pieces = cut_pieces(table(spark, docs, "doc_id bigint, start array<int>"), F.col("start"), 8)
+    written = [(n, None if ids is None else np.array(ids, "<u4").tobytes()) for n, ids in docs]
+    pieces = cut_pieces(table(spark, written, "doc_id bigint, start binary"), F.col("start"), 8)
     packed = pack_pieces(pieces.withColumns({"rank": F.lit("own"), "offset": F.lit("old")}), 8)
-    sequences = dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids")))
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == 8
