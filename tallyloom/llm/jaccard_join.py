@@ -54,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     leaders = grouped.select(F.col("leader").alias("identity")).distinct()
     has_words = or_empty("text").rlike(r"[^\x20\x09-\x0D]")
     rows = boxed(docs.where(has_words), identity=_identity(_digest()))
-    kept = rows.join(leaders, "identity", "left_semi").dropDuplicates(["identity"])
+    # Repeats go first: each task thins its own, so a crowd of them never meets in the join.
+    kept = rows.dropDuplicates(["identity"]).join(leaders, "identity", "left_semi")
     return unboxed(kept).union(docs.where(~has_words))
 
 
