@@ -45,7 +45,11 @@ def test_the_longest_rule_wins_in_one_trie_or_several(spark, max_trie_bytes):
     )
     listed = table(spark, [*rules, (None, None)], RULES)
     judged = judge_urls(pages, listed, default="block", max_trie_bytes=max_trie_bytes)
-    assert_same_rows(rows_of(judged), [("own", url, *judge_by_hand(url, rules)) for url in urls])
+    assert judged.columns == ["best", "host", "url", "path", "rule", "verdict"]
+    assert_same_rows(
+        rows_of(judged.select("best", "url", "host", "path", "rule", "verdict")),
+        [("own", url, *judge_by_hand(url, rules)) for url in urls],
+    )
 
 
 def test_no_rules_allow_everything_and_an_unknown_verdict_is_an_error(spark):
