@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import clip, indicator, sum_or_zero
 from tallyloom.operators.grids import grid_cells
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.ordering import running_totals
+from tallyloom.operators.ordering import totals_from_highest
 from tallyloom.workspace import materialize
 
 THRESHOLD = 0.5
@@ -184,4 +184,4 @@ def _operating_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(~F.col("positive")).alias("negatives"),
         F.lit(1).alias("step"),
     )
-    return running_totals(levels, _RUNNING_COUNTS, [F.desc("score")], by)
+    return totals_from_highest(levels, _RUNNING_COUNTS, "score", by)

@@ -8,9 +8,11 @@ folder in between, so losing an executor cannot change a number that was already
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,13 +91,27 @@ def running_totals(
         first = next(iter(counts))
         before, own, total = (F.col(f"_{part}_{first}") for part in ("before", "sum", "total"))
         placed = placed.where(needed(before, before + own, total))
-    block = Window.partitionBy(_BLOCK).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    added = []
-    for name, weight in weights.items():
-        within = F.coalesce(F.sum(weight).over(block), F.lit(0))
-        added.append((F.col(f"_before_{name}") + within).alias(name))
-        added.append(F.col(f"_total_{name}").alias(f"{name}_total"))
-    return placed.select(*_quoted(rows), *added)
+    return placed.select(*_quoted(rows), *_running_sums(weights, _INDEX))
+
+
+def totals_from_highest(
+    rows: DataFrame, counts: Mapping[str, str], score: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """``running_totals`` by a falling ``score``, in one shuffle instead of two.
+
+    The score is a number that is never null and unique within its group. Its quantiles cut the rows
+    into bands, so no sort is needed to place them. The cuts share out the work and change no sum.
+    """
+    rows = materialize(rows)
+    bands = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = rows.approxQuantile(score, [band / bands for band in range(bands)], 0.1 / bands)
+    # A Bucketizer needs at least one finite cut, which an empty table would not give.
+    cuts = sorted({-math.inf, 0.0, math.inf, *quantiles})
+    banding = Bucketizer(splits=cuts, inputCol=score, outputCol=_PART, handleInvalid="keep")
+    place = {_PART: (len(cuts) - F.col(_PART)).cast("int"), _INDEX: F.lit(0)}
+    weights = {name: F.col(column) for name, column in counts.items()}
+    placed = _with_offsets(banding.transform(rows).withColumns(place), weights, by)
+    return placed.select(*_quoted(rows), *_running_sums(weights, F.desc(score)))
 
 
 def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
@@ -168,6 +184,17 @@ def _with_offsets(placed: DataFrame, weights: Mapping[str, Column], by: Sequence
     return joined.withColumn(_INDEX, F.col(_INDEX) - F.col("_start"))
 
 
+def _running_sums(weights: Mapping[str, Column], order: Column | str) -> list[Column]:
+    """Per weight, its running sum and its total, for rows with offsets."""
+    block = Window.partitionBy(_BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = []
+    for name, weight in weights.items():
+        within = F.coalesce(F.sum(weight).over(block), F.lit(0))
+        sums.append((F.col(f"_before_{name}") + within).alias(name))
+        sums.append(F.col(f"_total_{name}").alias(f"{name}_total"))
+    return sums
+
+
 def _constant_offsets(blocks: DataFrame, weights: Mapping[str, Column]) -> dict[str, Column]:
     """Offsets of an ungrouped table: one collected row per partition, and no join."""
     by_part = {block[_PART]: block for block in blocks.collect()}

@@ -53,6 +53,23 @@ def test_running_totals_equal_a_window(skewed, by):
     )
 
 
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_totals_from_the_highest_score_equal_a_window(skewed, by):
+    extremes = F.lit([float("nan"), float("inf"), float("-inf"), 0.0])
+    score = F.coalesce(F.get(extremes, F.col("id").cast("int")), (F.col("id") - 500.5) ** 3)
+    scored, group = skewed.withColumn("score", score), Window.partitionBy(*by)
+    so_far = F.coalesce(F.sum("v").over(group.orderBy(F.desc("score"))), F.lit(0))
+    expected = scored.select("id", so_far, F.sum("v").over(group))
+    totals = ordering.totals_from_highest(scored, {"sum": "v"}, "score", by)
+    assert_same_rows(rows_of(totals.select("id", "sum", "sum_total")), rows_of(expected))
+
+
+def test_totals_from_the_highest_score_take_one_spread_shuffle(skewed):
+    totals = ordering.totals_from_highest(skewed, {"sum": "v"}, "id")
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 1
+
+
 def test_only_the_needed_stretches_get_running_totals(skewed):
     def holds_row_2000(before, after, total):
         return (before < 2000) & (after >= 2000) & (total == 3000)
