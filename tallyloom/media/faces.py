@@ -42,7 +42,7 @@ def warm_regions(pixels: np.ndarray, margin: int = 30) -> list[Box]:
 
 def network_detector(network: OnnxModel) -> Detector:
     """A saved network that turns a batch of one RGB picture, with values in 0..1, into boxes."""
-    return lambda pixels: network(pixels[None] / 255)
+    return lambda pixels: network(np.divide(pixels[None], 255, dtype=np.float32))
 
 
 @dataclass(frozen=True)
