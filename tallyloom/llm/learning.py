@@ -5,15 +5,18 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import or_empty
+from tallyloom.sources.filesystem import open_in_task
+from tallyloom.workspace import materialize
 
 Model = TypeVar("Model")
 
@@ -29,6 +32,27 @@ class SampleLimit:
     text_bytes: int = 48 << 20
 
 
+class StoredModel(Generic[Model]):
+    """A model in the shared folder. Tasks read it from there, so the application never holds it."""
+
+    def __init__(self, files: list[str]) -> None:
+        self.files = files
+        self._model = None
+
+    def __getstate__(self) -> dict:
+        return {"files": self.files, "_model": None}
+
+    @property
+    def value(self) -> Model:
+        """The model itself, which is read when first asked for."""
+        if self._model is None:
+            for system, path in map(open_in_task, self.files):
+                with pq.ParquetFile(path, filesystem=system) as file:
+                    for content in file.read()["model"]:
+                        self._model = pickle.loads(content.as_buffer())
+        return self._model
+
+
 def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document is in the fold whose labels no model may see. Null for a null id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0
@@ -47,6 +71,31 @@ def fit_on_sample(
     Copies count once, with their most frequent label and the lowest on a tie. Null labels and
     null ids are ignored. The draw does not depend on how either table is partitioned.
     """
+    (fitted,) = _fitted(docs, labels, label, describe, fit, limit).collect()
+    return pickle.loads(fitted.model)
+
+
+def fit_and_store(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    describe: Callable[[str], Column],
+    fit: Callable[[pa.Array, np.ndarray], Model],
+    limit: SampleLimit,
+) -> StoredModel[Model]:
+    """Like ``fit_on_sample``, for a large model that only tasks need."""
+    return StoredModel(materialize(_fitted(docs, labels, label, describe, fit, limit)).inputFiles())
+
+
+def _fitted(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    describe: Callable[[str], Column],
+    fit: Callable[[pa.Array, np.ndarray], Model],
+    limit: SampleLimit,
+) -> DataFrame:
+    """One row with the pickled ``model``."""
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     texts = texts.withColumn("lot", F.xxhash64("text"))
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct()
@@ -74,6 +123,7 @@ def fit_on_sample(
         return pa.table({"model": [cloudpickle.dumps(model)]})
 
     if not len(chosen):
-        return fit(sample.toArrow()["description"].combine_chunks(), np.zeros(0, np.int32))
-    (fitted,) = sample.groupBy(F.lit(True)).applyInArrow(fit_rows, "model binary").collect()
-    return pickle.loads(fitted.model)
+        untrained = sample.toArrow()
+        once = docs.sparkSession.range(0, 1, 1, 1)
+        return once.groupBy("id").applyInArrow(lambda _: fit_rows(untrained), "model binary")
+    return sample.groupBy(F.lit(True)).applyInArrow(fit_rows, "model binary")

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.learning import SampleLimit, fit_on_sample
+from tallyloom.llm.learning import SampleLimit, StoredModel, fit_and_store
 from tallyloom.llm.words import (
     distinct,
     hash_strings,
@@ -66,10 +66,11 @@ def fit_quality(
     label: str = "quality",
     cost: float = 1.0,
     limit: SampleLimit = SampleLimit(),
-) -> QualityModel:
+) -> StoredModel[QualityModel]:
     """Learn from a sample of ``labels``, in which 1 marks a good text and other values a bad one.
 
     With labels of one kind only, all texts score near that label; without any, they score 0.5.
+    The model has 16 MB and stays in the shared folder; its ``value`` fetches it.
     """
     describe = text_function(_features, "array<int>", _CHUNK_BYTES)
 
@@ -82,12 +83,15 @@ def fit_quality(
         slope, intercept = _fit_sigmoid(unseen, good)
         return fit_support_vectors(rows, good, cost)._replace(slope=slope, intercept=intercept)
 
-    return fit_on_sample(docs, labels, label, describe, fit, limit)
+    return fit_and_store(docs, labels, label, describe, fit, limit)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: StoredModel[QualityModel] | QualityModel, name: str = "score"
+) -> DataFrame:
     """Add the probability that each whole text is good. The bias alone scores one without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    context = docs.sparkSession.sparkContext
+    shared = model if isinstance(model, StoredModel) else context.broadcast(tuple(model))
 
     def score(texts: pa.Array) -> pa.Array:
         model = QualityModel(*shared.value)

@@ -1,5 +1,7 @@
 """The labelled sample, the classifier and the decision list."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,17 @@ def test_the_classifier_separates_held_out_texts_and_scores_odd_ones(corpus, odd
     assert len({row.score for row in odd if not (row.text or "").strip()}) == 1
 
 
+def test_the_weights_reach_the_tasks_without_passing_through_the_application(corpus):
+    tracemalloc.start()
+    model = fit_quality(corpus, corpus.where("doc_id < 250"))
+    scored = score_quality(corpus, model).select("doc_id", "score")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 << 20
+    in_memory = score_quality(corpus, model.value).select("doc_id", "score")
+    assert sorted(rows_of(scored)) == sorted(rows_of(in_memory))
+
+
 def test_without_labels_nothing_is_learned(spark, odd_documents):
     labels = table(spark, [], "doc_id bigint, quality int")
     assert fit_rules(odd_documents, labels) == []
