@@ -5,9 +5,14 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import functions as F
 
+from tallyloom.ml import boosting
 from tallyloom.ml.boosting import Boosting, best_round, boost_until_stalled
 from tallyloom.ml.training import training_set
 from tallyloom.plans.games import features, forecast, listings, queries
@@ -85,6 +90,34 @@ def test_boosting_stops_a_patience_after_its_best_round(spark, tmp_path, grown):
     assert reloaded.prediction.tolist() == refit.prediction.tolist()
 
 
+def test_cached_residuals_give_the_same_model_and_apply_each_tree_once(spark, monkeypatch):
+    scored, transform = spark.sparkContext.accumulator(0), DecisionTreeRegressionModel.transform
+    inputs, caches = [], []
+
+    @F.udf("double")
+    def counted(prediction):
+        scored.add(1)
+        return prediction
+
+    def count_and_transform(tree, rows):
+        inputs.append(rows)
+        caches.append(sum(seen.storageLevel.useMemory for seen in inputs))
+        return transform(tree, rows).withColumn("prediction", counted("prediction"))
+
+    x = (F.col("id") % 7).cast("double")
+    rows = spark.range(60).select(
+        "id", array_to_vector(F.array(x)).alias("features"), x.alias("label")
+    )
+    training, settings = training_set(rows, "id"), Boosting(depth=1)
+    expected = settings.fit(training, trees=12).transform(rows).collect()
+    monkeypatch.setattr(boosting, "_ROWS_WORTH_CACHING", training.count)
+    monkeypatch.setattr(DecisionTreeRegressionModel, "transform", count_and_transform)
+    model = settings.fit(training, trees=12)
+    assert model.transform(rows).collect() == expected
+    assert scored.value == training.count * len(model.trees)
+    assert max(caches) == 1 and not any(seen.storageLevel.useMemory for seen in inputs)
+
+
 def test_the_history_marks_the_best_round(spark, odd_dir):
     games = read_table(spark, odd_dir, "game_listings")
     history = forecast.boosting_history(games, Boosting(tree_limit=6, min_leaf_rows=1)).toPandas()
